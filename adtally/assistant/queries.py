@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.assistant import answers, chat, saved_queries
 from adtally.reports import views
-from adtally.reports.queries import daily_detail, read_ads_and_daily_sales
+from adtally.reports.queries import daily_detail
 from adtally.sources.feeds import read_input
 from adtally.sources.scratch import pin, scratch_folder
+from adtally.warehouse.rows import read_ads_and_daily_sales
 
 
 def chat_context(spark: SparkSession, data_dir: str) -> DataFrame:

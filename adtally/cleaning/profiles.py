@@ -4,8 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from adtally.cleaning.copies import distinct_rows
-from adtally.cleaning.rows import parse_cells
+from adtally.cleaning.rows import parse_distinct_rows
 from adtally.functions.cells import UNKNOWN, is_missing
 from adtally.operators.frames import as_rows, union_all
 from adtally.sources.feeds import ADS, Feed, Kind
@@ -15,8 +14,8 @@ type Counters = Mapping[Feed, DataFrame]
 
 def parse_for_profiling(raw: DataFrame, feed: Feed) -> DataFrame:
     """The parsed distinct rows, with what parsing hides: their copies, and which numbers were missing."""
-    missing = [f"{is_missing(field.raw)} AS {field.clean}_is_missing" for field in feed.of_kind(Kind.NUMBER)]
-    return parse_cells(distinct_rows(raw), feed, ["copies", *missing])
+    missing = (f"{is_missing(f'first({n.raw})')} AS {n.clean}_is_missing" for n in feed.of_kind(Kind.NUMBER))
+    return parse_distinct_rows(raw, feed, "count(*) AS copies", *missing)
 
 
 def count_defects(parsed: DataFrame, feed: Feed) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from adtally.cleaning.copies import ROW_KEY, with_row_key
-from adtally.cleaning.rows import parse_cells
+from adtally.cleaning.rows import parse_rows
 from adtally.functions import cells
 from adtally.functions.arithmetic import total
 from adtally.operators.frames import aggregate, quoted
@@ -38,7 +38,7 @@ def dropped_rows(raw: DataFrame, feed: Feed) -> DataFrame:
 
 def losses_by_brand(dropped: DataFrame, feed: Feed) -> DataFrame:
     """Per brand and reason: the dropped rows, and the spend or gross sales that they hold."""
-    amounts = parse_cells(dropped, feed, ["reason"]).selectExpr(
+    amounts = parse_rows(dropped, feed, ["reason"]).selectExpr(
         f"'{feed.name}' AS feed", "brand", "reason", f"{cells.repaired(AMOUNT_AT_STAKE[feed.name])} AS amount"
     )
     return aggregate(amounts, ["feed", "brand", "reason"], "count(*) AS row_count", f"{total('amount')} AS amount_inr")

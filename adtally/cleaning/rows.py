@@ -1,14 +1,16 @@
 """Cleaning both feeds: drop copies and undated rows, repair numbers and make labels uniform."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from adtally.cleaning.copies import distinct_rows
+from adtally.cleaning.copies import ROW_KEY, with_row_key
 from adtally.cleaning.outliers import flag_outliers
 from adtally.functions import cells
 from adtally.functions.arithmetic import growth, ratio
-from adtally.sources.feeds import ADS, STORE, Feed, Kind, require_columns
+from adtally.operators.frames import aggregate
+from adtally.sources.feeds import ADS, RECEIVED_AT, STORE, Feed, Field, Kind, require_columns
 
 ROW_RATIOS = {
     "ctr_pct": ratio("clicks", "impressions", per=100),
@@ -28,20 +30,37 @@ CAMPAIGNS_CLEAN_SCHEMA = (
 SALES_CLEAN_SCHEMA = """brand string, date date, order_id string, sales_channel string, region string,
     total_sales_inr double, returns_inr double, total_orders double"""
 
+_FIRST_ARRIVAL = f"min(CAST({RECEIVED_AT} AS timestamp_ntz))"
 
-def parse_cells(rows: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
-    """Read each cell under its clean name, before any repair: a bad date or number is null, signs stay.
 
-    ``keep`` lists further select items to carry along.
-    """
-    require_columns(rows, feed.raw_columns, feed.table)
+def _read_cell(cell: str, field: Field, feed: Feed) -> str:
     readers = {
         Kind.LABEL: cells.label,
         Kind.NUMBER: cells.number,
         Kind.ORDER_ID: cells.order_id,
-        Kind.DATE: lambda cell: cells.day_first_date(cell, feed.other_date_formats),
+        Kind.DATE: partial(cells.day_first_date, other_formats=feed.other_date_formats),
     }
-    return rows.selectExpr(*(f"{readers[field.kind](field.raw)} AS {field.clean}" for field in feed.fields), *keep)
+    return f"{readers[field.kind](cell)} AS {field.clean}"
+
+
+def parse_rows(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
+    """Read each cell under its clean name, before any repair: a bad date or number is null, and signs stay.
+
+    ``keep`` names further columns to carry along.
+    """
+    require_columns(raw, feed.raw_columns, feed.table)
+    return raw.selectExpr(*(_read_cell(field.raw, field, feed) for field in feed.fields), *keep)
+
+
+def parse_distinct_rows(raw: DataFrame, feed: Feed, *aggregates: str) -> DataFrame:
+    """As ``parse_rows``, but one row per set of copies, with its row key and any ``aggregates`` over the set.
+
+    Copies merge within each task before the shuffle, so one row sent countless times does no harm. The cells
+    are read as part of the aggregate, because Spark would repeat a projection in every filter on its result.
+    """
+    require_columns(raw, feed.raw_columns, feed.table)
+    parsed = (_read_cell(f"first({field.raw})", field, feed) for field in feed.fields)
+    return aggregate(with_row_key(raw), ROW_KEY, *parsed, *aggregates)
 
 
 def any_bad_number(feed: Feed) -> str:
@@ -70,16 +89,23 @@ def repair_sales(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _repair(parsed, STORE, keep)
 
 
-def clean_ad_rows(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Clean ad rows without the outlier flags, as one lazy pass. ``keep`` names columns of ``distinct_rows``."""
-    return repair_ads(parse_cells(distinct_rows(raw), ADS, keep), keep)
+def _extras(keep: Sequence[str]) -> list[str]:
+    return [f"{_FIRST_ARRIVAL if name == 'arrived_at' else f'first({name})'} AS {name}" for name in keep if name not in ROW_KEY]
+
+
+def clean_ad_rows(raw: DataFrame, keep: Sequence[str] = (), feed: Feed = ADS) -> DataFrame:
+    """Clean ad rows without the outlier flags, as one lazy pass.
+
+    ``keep`` can name spare columns, the row key, and ``arrived_at``: when the row's first copy was received.
+    """
+    return repair_ads(parse_distinct_rows(raw, feed, *_extras(keep)), keep)
 
 
-def clean_campaigns(raw: DataFrame) -> DataFrame:
+def clean_campaigns(raw: DataFrame, feed: Feed = ADS) -> DataFrame:
     """The clean ad table. Rows that become equal only through cleaning all stay."""
-    return flag_outliers(clean_ad_rows(raw))
+    return flag_outliers(clean_ad_rows(raw, feed=feed))
 
 
-def clean_sales(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The clean store table. ``keep`` names columns of ``distinct_rows`` to carry along."""
-    return repair_sales(parse_cells(distinct_rows(raw), STORE, keep), keep)
+def clean_sales(raw: DataFrame, keep: Sequence[str] = (), feed: Feed = STORE) -> DataFrame:
+    """The clean store table. ``keep`` is as for ``clean_ad_rows``."""
+    return repair_sales(parse_distinct_rows(raw, feed, *_extras(keep)), keep)

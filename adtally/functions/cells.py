@@ -19,7 +19,7 @@ EMPTY_LABELS = ("nan", "none", "null", "na", "n/a", "unknown")
 
 _TOKEN_LIST = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 _SPACE = r"\p{IsWhite_Space}"
-_CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
+_CASED = r"\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}"
 
 
 def _whole_cell(pattern: str) -> str:
@@ -27,6 +27,7 @@ def _whole_cell(pattern: str) -> str:
 
 
 _EMPTY_LABEL = _whole_cell(f"(?i:{'|'.join(EMPTY_LABELS)})?")
+_PLAIN_NUMBER = r"r'^-?\d{1,18}+(?:\.\d*+)?+\z'"
 _NUMBER = _whole_cell(r"([+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+)")
 _NUMBER_PARTS = _whole_cell(r"([+-]?)(?=\.?\d)(\d*+)\.?(\d*+)(?:[eE]([+-]?)(\d++))?")
 _DAY_MONTH_YEAR = _whole_cell(r"([12]\d|3[01]|0?[1-9])-(1[0-2]|0?[1-9])-(?!0000)(\d{4})")
@@ -49,10 +50,10 @@ def stripped(cell: str) -> str:
 def title_case(text: str) -> str:
     """Capitalise every run of cased letters: ``tof_sale-2x`` gives ``Tof_Sale-2X``.
 
-    ``initcap`` starts a word only after a space, so each run borrows one and then gives it back.
+    ``initcap`` alone starts a word only after a space.
     """
-    spaced = f"regexp_replace({text}, r'{_CASED}++', ' $0')"
-    return f"regexp_replace(initcap({spaced}), r' (?={_CASED})', '')"
+    runs = f"regexp_extract_all({text}, r'[{_CASED}]*+[^{_CASED}]*+', 0)"
+    return f"array_join(transform({runs}, run -> initcap(run)), '')"
 
 
 def is_unknown(cell: str) -> str:
@@ -79,7 +80,10 @@ def finite(value: str) -> str:
 
 def number(cell: str) -> str:
     """The signed double of a plain decimal number; null for all else, such as ``7d``, ``1,000`` or ``inf``."""
-    return finite(f"double(nullif(regexp_extract({cell}, {_NUMBER}, 1), ''))")
+    return f"""CASE
+        WHEN {cell} RLIKE {_PLAIN_NUMBER} THEN double({cell})
+        WHEN {cell} RLIKE {_NUMBER} THEN {finite(f"double(regexp_extract({cell}, {_NUMBER}, 1))")}
+    END"""
 
 
 def needs_repair(value: str) -> str:
@@ -102,17 +106,15 @@ def day_first_date(cell: str, other_formats: Sequence[str] = ()) -> str:
 
 def _whole_part(cell: str) -> str:
     """A number cut toward zero as a bigint, null beyond that range. Works on the digits, so none is lost."""
-    sign, whole, fraction, exponent_sign, exponent = (
-        f"regexp_extract({cell}, {_NUMBER_PARTS}, {group})" for group in range(1, 6)
-    )
-    digits = f"trim(LEADING '0' FROM {whole} || {fraction})"
+    parts = f"split(regexp_replace({cell}, {_NUMBER_PARTS}, '$1,$2$3,$3,$4,$5'), ',')"
+    sign, all_digits, fraction, exponent_sign, exponent = (f"parts[{place}]" for place in range(5))
+    digits = f"trim(LEADING '0' FROM {all_digits})"
     width = f"(length({digits}) - length({fraction}) + double({exponent_sign} || '0' || {exponent}))"
-    return f"""CASE
-        WHEN NOT {cell} RLIKE {_NUMBER_PARTS} THEN NULL
+    whole = f"""CASE
         WHEN {digits} = '' OR {width} <= 0 THEN 0
-        WHEN {width} <= 19
-            THEN if({sign} = '-', -1, 1) * try_cast(rpad({digits}, int({width}), '0') AS bigint)
+        WHEN {width} <= 19 THEN if({sign} = '-', -1, 1) * try_cast(rpad({digits}, int({width}), '0') AS bigint)
     END"""
+    return f"if({cell} RLIKE {_NUMBER_PARTS}, transform(array({parts}), parts -> {whole})[0], NULL)"
 
 
 def order_id(cell: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from adtally.cleaning.copies import ROW_KEY, ROW_KEY_SCHEMA
 from adtally.cleaning.outliers import OUTLIER_FLAGS, Baseline
-from adtally.cleaning.rows import CAMPAIGNS_CLEAN_SCHEMA, clean_ad_rows, parse_cells
+from adtally.cleaning.rows import CAMPAIGNS_CLEAN_SCHEMA, clean_ad_rows, parse_rows
 from adtally.operators.frames import small_table
 from adtally.sources.feeds import ADS
 from adtally.sources.keyed_table import KeyedTable
@@ -59,7 +59,7 @@ class AdLoad:
         stored = table.versions().drop(*OUTLIER_FLAGS, "release_no")
         this_batch = f"DATE '{batch_start}'"
 
-        raw_rows, first, last = parse_cells(raw, ADS).selectExpr("count(*)", "min(date)", "max(date)").first()
+        raw_rows, first, last = parse_rows(raw, ADS).selectExpr("count(*)", "min(date)", "max(date)").first()
         seen = stored.where(F.col("date").between(first, last)).selectExpr(*ROW_KEY)
         unseen = clean_ad_rows(raw, keep=ROW_KEY).join(seen, list(ROW_KEY), "left_anti")
         inserted = stage(unseen).selectExpr("*", f"{this_batch} AS batch_start")

@@ -1,10 +1,9 @@
 """Backfills: the ad export of a folder, applied to the incremental loads in the order in which it arrived."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.incremental.ad_load import AdLoad
+from adtally.incremental.batches import calendar_batches
 from adtally.incremental.campaign_keys import CampaignDimension
 from adtally.incremental.restatements import LatestAdDays
 from adtally.sources.feeds import ADS, RECEIVED_AT, read_feed
@@ -13,15 +12,6 @@ from adtally.warehouse.rows import read_ads
 from adtally.warehouse.star import CAMPAIGN_LABELS
 
 
-def calendar_batches(rows: DataFrame, time: str, months: int) -> list[tuple[date, DataFrame]]:
-    """Cut rows by a timestamp into calendar periods, such as quarters, each with its first day. Oldest first."""
-    start = f"add_months(trunc(date({time}), 'year'), int((month({time}) - 1) DIV {months} * {months}))"
-    starts = sorted(row[0] for row in rows.selectExpr(start).distinct().collect())
-    return [
-        (day, rows.where(f"{time} >= DATE '{day}' AND {time} < add_months(DATE '{day}', {months})")) for day in starts
-    ]
-
-
 def incremental_ad_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the clean ad table quarter by quarter, with late and resent rows, and return the load log."""
     load = AdLoad(spark, output_dir or scratch_folder(spark, "ad-load"))

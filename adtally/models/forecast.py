@@ -7,6 +7,7 @@ that of all brands, the more so the fewer days it has sold on.
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adtally.functions.arithmetic import total
 from adtally.operators.frames import aggregate
@@ -34,7 +35,8 @@ def _forecast(days: DataFrame, last_known: date, horizon: int) -> DataFrame:
     seen = [mean for mean in means if mean is not None]
     shared = [mean * len(seen) / sum(seen) if mean is not None and sum(seen) else 1.0 for mean in means]
 
-    # A brand's level averages over the days since its first sale, but not those on which the whole feed is silent.
+    # A brand's level averages over the days since its first sale, but not those on which the whole feed is
+    # silent. This table has one row per calendar day, however large the data.
     exposure = calendar.selectExpr("date_id AS first_date", "sum(recency) OVER (ORDER BY date_id DESC) AS exposure")
     own_share = f"count(*) / (count(*) + {SHARED_PATTERN_DAYS})"
     pattern = ", ".join(
@@ -46,7 +48,7 @@ def _forecast(days: DataFrame, last_known: date, horizon: int) -> DataFrame:
         known, ["brand"], "min(date_id) AS first_date", "sum(recency * revenue) AS weighted", f"array({pattern}) AS pattern"
     )
     return (
-        brands.join(exposure, "first_date")
+        brands.join(F.broadcast(exposure), "first_date")
         .selectExpr("*", f"explode(sequence(date_add({origin}, 1), date_add({origin}, {horizon}))) AS date_id")
         .selectExpr("brand", "date_id", "coalesce(try_divide(weighted, exposure), 0d) * pattern[weekday(date_id)] AS forecast_inr")
     )

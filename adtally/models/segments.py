@@ -32,9 +32,9 @@ def campaign_segments(ads: DataFrame, segments: int = 5) -> DataFrame:
     scores = ", ".join(z_score(log, f"{mean!r}d", f"{spread!r}d") for log, (mean, spread) in zip(logs, scales))
     points = campaigns.withColumn("features", array_to_vector(F.expr(f"array({scores})")))
 
-    # An unlucky start can leave a segment empty.
+    # An unlucky start can leave a segment empty. Only the row solver copes with fewer points than segments.
     for seed in range(ATTEMPTS):
-        model = KMeans(k=segments, maxIter=50, tol=0.02, seed=seed, predictionCol="segment").fit(points)
+        model = KMeans(k=segments, maxIter=50, tol=0.02, seed=seed, solver="row", predictionCol="segment").fit(points)
         if sum(map(bool, model.summary.clusterSizes)) >= min(segments, count):
             break
     return model.transform(points).drop("features")

@@ -18,7 +18,7 @@ from adtally.warehouse.catalog import Warehouse, open_warehouse
 
 def _load_raw_tables(spark: SparkSession, landing_dir: str, raw_dir: str, run_name: str | None) -> Release:
     release = begin_release(spark, raw_dir, run_name)
-    run_together(spark, [partial(load_feed, spark, landing_dir, feed, release) for feed in FEEDS])
+    run_together(spark, [partial(load_feed, landing_dir, feed, release) for feed in FEEDS])
     release.publish()
     return release
 

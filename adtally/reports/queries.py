@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.operators.filters import RowFilter, slice_rows
 from adtally.reports import audits, rankings, views
-from adtally.session import run_together
 from adtally.sources.csv_export import export_csv
 from adtally.sources.releases import begin_release
-from adtally.sources.scratch import pin, scratch_folder
-from adtally.warehouse.rows import read_ads, read_flagged_ads, read_sales
+from adtally.sources.scratch import scratch_folder
+from adtally.warehouse.rows import read_ads, read_ads_and_daily_sales, read_flagged_ads, read_sales
 from adtally.warehouse.star import CAMPAIGN_LABELS
 
 STANDING_SLICES = {
@@ -20,13 +19,6 @@ STANDING_SLICES = {
 }
 
 
-def read_ads_and_daily_sales(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    """The flagged ad rows and the pinned daily store totals: the two inputs of the analyst views."""
-    return run_together(
-        spark, [lambda: read_flagged_ads(spark, data_dir), lambda: pin(sales_by_brand_day(spark, data_dir))]
-    )
-
-
 def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ad totals and ratios by brand and region, with store revenue attached per ad row."""
     return views.monthly_performance(read_ads(spark, data_dir), sales_by_brand_day(spark, data_dir))

@@ -28,6 +28,11 @@ def _cells(record: str) -> str:
     )"""
 
 
+def first_record(text: str) -> str:
+    """The first record of a CSV text as written, or an empty text if there is none."""
+    return f"regexp_extract({text}, {_RECORD}, 0)"
+
+
 def _headers(feed: Feed) -> str:
     return f"array({', '.join(repr(field.header) for field in feed.fields)})"
 
@@ -35,8 +40,8 @@ def _headers(feed: Feed) -> str:
 def split_records(files: DataFrame) -> DataFrame:
     """One row per data record of files given as ``feed`` and ``csv_text``; their other columns are kept.
 
-    Adds the file's ``header``, ``verdict`` and ``missing_headers``, and the record's ``record_no`` and
-    ``cells``. A file that is unusable or has no records gives one row with null cells.
+    Adds the file's ``header``, ``verdict`` and ``missing_headers``, and the record's ``cells``. A file that
+    is unusable or has no records gives one row with null cells.
     """
     kept = [column for column in files.columns if column != "csv_text"]
     required = " ".join(f"WHEN '{feed.name}' THEN {_headers(feed)}" for feed in FEEDS)
@@ -53,10 +58,8 @@ def split_records(files: DataFrame) -> DataFrame:
         .selectExpr("*", f"{_cells('get(records, 0)')} AS header")
         .selectExpr("*", f"{missing} AS missing_headers")
         .selectExpr("*", f"{verdict} AS verdict")
-        .selectExpr(
-            *of_file, "posexplode_outer(if(verdict = 'ok', slice(records, 2, size(records)), NULL)) AS (place, record)"
-        )
-        .selectExpr(*of_file, "place + 1 AS record_no", f"{_cells('record')} AS cells")
+        .selectExpr(*of_file, "explode_outer(if(verdict = 'ok', slice(records, 2, size(records)), NULL)) AS record")
+        .selectExpr(*of_file, f"{_cells('record')} AS cells")
     )
 
 
@@ -98,13 +101,9 @@ def validate_files(uploads: DataFrame) -> DataFrame:
         "short_records": "size(cells) < size(header)",
         "long_records": "size(cells) > size(header)",
     }
-    verdicts = pin(
-        aggregate(
-            split_records(texts),
-            ["file_id", "feed", "digest", "verdict", "missing_headers"],
-            *(f"if(verdict = 'ok', count(cells) FILTER (WHERE {test}), NULL) AS {name}" for name, test in counts.items()),
-        )
-    )
+    counters = (f"if(verdict = 'ok', count(cells) FILTER (WHERE {test}), NULL) AS {name}" for name, test in counts.items())
+    of_file = ["file_id", "feed", "digest", "verdict", "missing_headers"]
+    verdicts = pin(aggregate(split_records(texts), of_file, *counters))
     sent = aggregate(verdicts, ["feed", "digest"], "min(file_id) AS first_id", "count(*) AS times_sent")
     return lookup_join(verdicts, pin(sent.where("times_sent > 1")), ["feed", "digest"], "left").selectExpr(
         "file_id", "feed", "verdict", "missing_headers", *counts, "nullif(first_id, file_id) AS copy_of"

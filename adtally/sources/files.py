@@ -9,6 +9,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and working folder that Spark would give it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -21,10 +27,12 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def listed_by(scan: DataFrame) -> DataFrame:
-    """The ``file_path`` of every file behind a DataFrame. ``inputFiles`` would fetch them one call at a time."""
+    """The ``file_path`` of every file behind a scan, spelled as in its ``_metadata`` column."""
     spark = scan.sparkSession
-    paths = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join("\r\n", scan._jdf.inputFiles())
-    return spark.createDataFrame(pa.table({"file_path": pa.array(paths.split(), pa.string())}))
+    # One joined text, because DataFrame.inputFiles fetches the paths from the JVM one call at a time.
+    joined = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join("\r\n", scan._jdf.inputFiles())
+    paths = joined.replace(":///", ":/").splitlines()
+    return spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.operators.frames import small_table, union_all
 from adtally.session import run_together
 from adtally.sources import files
+from adtally.sources.csv_parts import cut_into_parts
 from adtally.sources.csv_records import raw_rows, rejects, split_records
 from adtally.sources.feeds import FEEDS, Feed
 from adtally.sources.releases import Release
 from adtally.sources.scratch import stage
 
+WHOLE_FILE_BYTES = 32 * 1024 * 1024
+
 
 def land_uploads(uploads: DataFrame, landing_dir: str, feeds: tuple[Feed, ...] = FEEDS) -> int:
     """Unpack a table of uploads into the landing folder, in parallel, and return the number of files."""
-    folder_uri = landing_dir.replace("s3a://", "s3://", 1)
+    folder_uri = files.full_uri(uploads.sparkSession, landing_dir).replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = arrow_fs.FileSystem.from_uri(folder_uri)
@@ -41,29 +44,40 @@ def land_uploads(uploads: DataFrame, landing_dir: str, feeds: tuple[Feed, ...] =
 
 
 def _records_of(texts: DataFrame, feed: Feed) -> DataFrame:
-    file_id = r"coalesce(try_cast(regexp_substr(file_path, r'(?<=/)-?\d+(?=_[^/]*\z)') AS bigint), xxhash64(file_path))"
+    named_id = r"try_cast(regexp_substr(file_path, r'(?<=/)-?\d+(?=_[^/]*\z)') AS bigint)"
+    file_id = f"coalesce({named_id}, xxhash64(file_path))"
     return split_records(texts.selectExpr(f"{file_id} AS file_id", "file_path", f"'{feed.name}' AS feed", "csv_text"))
 
 
-def load_feed(spark: SparkSession, landing_dir: str, feed: Feed, release: Release) -> DataFrame:
+def _read_texts(spark: SparkSession, folder: str, whole_file_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The ``file_path`` and ``csv_text`` of small files and of the parts of large ones, and all files' paths."""
+    if not files.exists(spark, folder):
+        return small_table(spark, [], "file_path string, csv_text string"), small_table(spark, [], "file_path string")
+
+    def scan(**options) -> DataFrame:
+        return spark.read.schema("value string").text(folder, recursiveFileLookup=True, **options)
+
+    whole = scan(wholetext=True)
+    is_small = f"_metadata.file_size <= {whole_file_bytes}"
+    texts = whole.where(is_small).selectExpr("_metadata.file_path", "value AS csv_text")
+    lines = scan(lineSep="\n").where(f"NOT {is_small}")
+    return texts if lines.isEmpty() else texts.unionByName(cut_into_parts(lines)), files.listed_by(whole)
+
+
+def load_feed(landing_dir: str, feed: Feed, release: Release, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
     """Store a feed's landed files as its raw table, and return that table.
 
     Unusable files and over-long records go to the table ``<feed>_rejects``. A file whose name starts with
-    no id gets the hash of its path as ``file_id``.
+    no id gets the hash of its path as ``file_id``. Files above ``whole_file_bytes`` are read by many tasks.
     """
-    folder = f"{landing_dir}/{feed.name}"
-    if files.exists(spark, folder):
-        landed = spark.read.schema("csv_text string").text(folder, wholetext=True, recursiveFileLookup=True)
-        texts = landed.selectExpr("_metadata.file_path", "csv_text")
-    else:
-        texts = small_table(spark, [], "file_path string, csv_text string")
+    texts, paths = _read_texts(release.spark, f"{landing_dir}/{feed.name}", whole_file_bytes)
     records = stage(_records_of(texts, feed))
 
     def store_rejects() -> DataFrame:
         # Spark lists files of no bytes but never opens them.
-        unopened = files.listed_by(texts).join(records.select("file_path").distinct(), "file_path", "left_anti")
+        unopened = paths.join(records.select("file_path").distinct(), "file_path", "left_anti")
         empty = _records_of(unopened.selectExpr("file_path", "'' AS csv_text"), feed)
         return release.write(f"{feed.name}_rejects", rejects(union_all([records, empty])))
 
-    raw, _ = run_together(spark, [lambda: release.write(feed.table, raw_rows(records, feed)), store_rejects])
+    raw, _ = run_together(release.spark, [lambda: release.write(feed.table, raw_rows(records, feed)), store_rejects])
     return raw

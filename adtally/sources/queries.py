@@ -13,7 +13,7 @@ def _read_uploads(spark: SparkSession, data_dir: str, feed: Feed, output_dir: st
     landing_dir = scratch_folder(spark, "landing")
     land_uploads(read_input(spark, data_dir, "export_files"), landing_dir, (feed,))
     release = begin_release(spark, output_dir or scratch_folder(spark, "raw"))
-    raw = load_feed(spark, landing_dir, feed, release)
+    raw = load_feed(landing_dir, feed, release)
     release.publish()
     return raw.drop("spare_cells")
 

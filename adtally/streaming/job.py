@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adtally.cleaning.copies import ROW_KEY, with_row_key
-from adtally.cleaning.rows import parse_cells, repair_ads, repair_sales
+from adtally.cleaning.rows import parse_rows, repair_ads, repair_sales
 from adtally.sources.feeds import ADS, RECEIVED_AT, STORE
 from adtally.sources.keyed_table import KeyedTable
 from adtally.streaming.deliveries import Deliveries
@@ -70,12 +70,12 @@ class StreamJob(ABC):
     def _clean_ads(self) -> DataFrame:
         """The cleaned ad stream, with row keys and still with its copies."""
         keep = [*ROW_KEY, RECEIVED_AT]
-        return repair_ads(parse_cells(with_row_key(self.deliveries.stream(self.spark, ADS)), ADS, keep), keep)
+        return repair_ads(parse_rows(with_row_key(self.deliveries.stream(self.spark, ADS)), ADS, keep), keep)
 
     def _clean_sales(self) -> DataFrame:
         """The cleaned store stream, with row keys and still with its copies."""
         raw = self.deliveries.stream(self.spark, STORE)
-        return repair_sales(parse_cells(with_row_key(raw), STORE, ROW_KEY), ROW_KEY)
+        return repair_sales(parse_rows(with_row_key(raw), STORE, ROW_KEY), ROW_KEY)
 
 
 class UpsertJob(StreamJob):

@@ -12,7 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.cleaning.outliers import flag_outliers
 from adtally.cleaning.rows import clean_ad_rows, clean_sales
 from adtally.functions.arithmetic import difference
+from adtally.reports.views import sales_by_brand_day
+from adtally.session import run_together
 from adtally.sources.feeds import ADS, STORE, read_feed
+from adtally.sources.scratch import pin
 
 _DATED = ("date AS date_id", "trunc(date, 'month') AS month_start", "* EXCEPT (date)")
 
@@ -38,3 +41,11 @@ def read_flagged_ads(spark: SparkSession, data_dir: str, columns: Sequence[str]
 def read_sales(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """Sales rows, as a lazy plan."""
     return as_sales_rows(clean_sales(read_feed(spark, data_dir, STORE), keep))
+
+
+def read_ads_and_daily_sales(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    """The flagged ad rows and the pinned daily store totals: the two inputs of the analyst views."""
+    return run_together(
+        spark,
+        [lambda: read_flagged_ads(spark, data_dir), lambda: pin(sales_by_brand_day(read_sales(spark, data_dir)))],
+    )

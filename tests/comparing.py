@@ -1,7 +1,9 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -54,3 +56,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns = [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
     assert result.dtypes == columns, f"found {result.dtypes}, expected {columns}"
     assert_same_rows(result, expected.fetchall())
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run the query and return the physical plan that it ended with."""
+    result.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().rpartition("== Initial Plan ==")[0] or printed.getvalue()
