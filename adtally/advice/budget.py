@@ -86,7 +86,11 @@ def allocate_budget(ads: DataFrame, budget: int = DEFAULT_BUDGET, region: str |
         WHEN total_weight IS NULL THEN 'none_eligible' WHEN weight > 0 THEN 'weighted_by_roas' ELSE 'negative_roi'
     END"""
     return _apportion(with_overall(markets, "total_weight", "nullif(sum(weight), 0)")).selectExpr(
-        *MARKET, "historical_roas", "100 * amount_inr / budget_inr AS allocation_pct", "amount_inr", f"{reason} AS reason"
+        *MARKET,
+        "historical_roas",
+        "100 * amount_inr / budget_inr AS allocation_pct",
+        "amount_inr",
+        f"{reason} AS reason",
     )
 
 

@@ -47,9 +47,12 @@ def repeated_outlier_clipping(ads: DataFrame, limit: float = 3.0, most_passes: i
         "min(spend_inr) AS lowest",
         "max(spend_inr) AS highest",
     ]
-    is_outlier = beyond(z_score("spend_inr", "mean_spend", "stddev_spend"), limit)
-    has_outlier = " OR ".join(beyond(z_score(end, "mean_spend", "stddev_spend"), limit) for end in ("lowest", "highest"))
 
+    def is_outlier(value: str) -> str:
+        return beyond(z_score(value, "mean_spend", "stddev_spend"), limit)
+
+    has_outlier = f"{is_outlier('lowest')} OR {is_outlier('highest')}"
+    stays = f"spend_inr BETWEEN lowest AND highest AND NOT {is_outlier('spend_inr')}"
     brands = pin(aggregate(values, ["brand"], *describe, "count(*) AS all_rows", "0 AS rounds"))
     settled = []
     for pass_no in range(1, most_passes + 1):
@@ -57,7 +60,7 @@ def repeated_outlier_clipping(ads: DataFrame, limit: float = 3.0, most_passes: i
         if unsettled.isEmpty():
             break
         settled.append(brands.where(f"NOT ({has_outlier})"))
-        kept = lookup_join(values, unsettled, ["brand"]).where(f"spend_inr BETWEEN lowest AND highest AND NOT {is_outlier}")
+        kept = lookup_join(values, unsettled, ["brand"]).where(stays)
         brands = pin(aggregate(kept, ["brand"], *describe, "max(all_rows) AS all_rows", f"{pass_no} AS rounds"))
     return union_all([*settled, brands]).selectExpr(
         "brand",

@@ -18,5 +18,6 @@ SELECT
     brand, region, historical_roas,
     amount / 5000 AS allocation_pct,
     amount::BIGINT AS amount_inr,
-    CASE WHEN whole IS NULL THEN 'none_eligible' WHEN weight > 0 THEN 'weighted_by_roas' ELSE 'negative_roi' END AS reason
+    CASE WHEN whole IS NULL THEN 'none_eligible'
+        WHEN weight > 0 THEN 'weighted_by_roas' ELSE 'negative_roi' END AS reason
 FROM amounts

@@ -30,7 +30,7 @@ CAMPAIGNS_CLEAN_SCHEMA = (
 SALES_CLEAN_SCHEMA = """brand string, date date, order_id string, sales_channel string, region string,
     total_sales_inr double, returns_inr double, total_orders double"""
 
-_FIRST_ARRIVAL = f"min(CAST({RECEIVED_AT} AS timestamp_ntz))"
+_ARRIVED_AT = f"min(CAST({RECEIVED_AT} AS timestamp_ntz)) AS arrived_at"
 
 
 def _read_cell(cell: str, field: Field, feed: Feed) -> str:
@@ -90,7 +90,8 @@ def repair_sales(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _extras(keep: Sequence[str]) -> list[str]:
-    return [f"{_FIRST_ARRIVAL if name == 'arrived_at' else f'first({name})'} AS {name}" for name in keep if name not in ROW_KEY]
+    wanted = (name for name in keep if name not in ROW_KEY)
+    return [_ARRIVED_AT if name == "arrived_at" else f"first({name}) AS {name}" for name in wanted]
 
 
 def clean_ad_rows(raw: DataFrame, keep: Sequence[str] = (), feed: Feed = ADS) -> DataFrame:

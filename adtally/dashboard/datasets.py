@@ -1,7 +1,6 @@
 """The table behind each visual of the three dashboard pages. A campaign is a ``campaign_name`` here."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adtally.dashboard.measures import (
     AD_SUMS,
@@ -13,7 +12,7 @@ from adtally.dashboard.measures import (
     with_spend_share,
 )
 from adtally.functions.arithmetic import total
-from adtally.functions.calendar import end_a_month_earlier, start_a_month_earlier
+from adtally.functions.calendar import date_literal, end_a_month_earlier, start_a_month_earlier
 from adtally.operators.filters import NO_SLICERS, Slicers
 from adtally.operators.frames import aggregate, as_rows, union_all, with_overall
 from adtally.operators.ranking import top_rows
@@ -39,16 +38,17 @@ def executive_kpis(ads: DataFrame, sales: DataFrame, slicers: Slicers = NO_SLICE
         ]
     )
     days = pin(aggregate(rows, ["date_id"], *(f"{total(name, where='selected')} AS {name}" for name in amounts)))
-    bounded = days
-    for bound, chosen, overall in (("first", slicers.date_from, "min(date_id)"), ("last", slicers.date_to, "max(date_id)")):
-        bounded = bounded.withColumn(bound, F.lit(chosen)) if chosen else with_overall(bounded, bound, overall, days)
-    month_before = f"first <= last AND date_id BETWEEN {start_a_month_earlier('first')} AND {end_a_month_earlier('last')}"
-    return bounded.selectExpr(
-        *(f"{total(name, where='date_id BETWEEN first AND last')} AS {name}" for name in amounts),
+    first = date_literal(slicers.date_from) if slicers.date_from else "min(date_id)"
+    last = date_literal(slicers.date_to) if slicers.date_to else "max(date_id)"
+    in_range = "date_id BETWEEN span.first AND span.last"
+    month_before = f"""span.first <= span.last
+        AND date_id BETWEEN {start_a_month_earlier("span.first")} AND {end_a_month_earlier("span.last")}"""
+    sums = with_overall(days, "span", f"struct({first} AS first, {last} AS last)").selectExpr(
+        *(f"{total(name, where=in_range)} AS {name}" for name in amounts),
         f"{total('total_spend', where=month_before)} AS previous_month_spend",
-    ).selectExpr(
-        *measure_columns(["total_spend", "total_store_revenue", "roi", "roas"]), f"{MOM_SPEND_CHANGE} AS mom_spend_change"
     )
+    cards = measure_columns(["total_spend", "total_store_revenue", "roi", "roas"])
+    return sums.selectExpr(*cards, f"{MOM_SPEND_CHANGE} AS mom_spend_change")
 
 
 def daily_trend(ads: DataFrame, slicers: Slicers = NO_SLICERS) -> DataFrame:

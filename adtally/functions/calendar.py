@@ -1,5 +1,7 @@
 """Calendar fields of ``date_id``, and the one-month shift behind month-over-month figures."""
 
+from datetime import date
+
 # The week is not the ISO week: the year's first Monday starts week 1, and earlier days are week 0.
 CALENDAR_FIELDS = {
     "day_of_week": "dayofweek({day}) - 1",
@@ -11,6 +13,10 @@ CALENDAR_FIELDS = {
 }
 
 
+def date_literal(day: date) -> str:
+    return f"DATE '{day.isoformat()}'"
+
+
 def calendar_field(name: str, day: str = "date_id") -> str:
     return CALENDAR_FIELDS[name].format(day=day)
 

@@ -4,13 +4,13 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adtally.cleaning.copies import ROW_KEY, ROW_KEY_SCHEMA
 from adtally.cleaning.outliers import OUTLIER_FLAGS, Baseline
-from adtally.cleaning.rows import CAMPAIGNS_CLEAN_SCHEMA, clean_ad_rows, parse_rows
+from adtally.cleaning.rows import CAMPAIGNS_CLEAN_SCHEMA, clean_ad_rows
+from adtally.functions.calendar import date_literal
+from adtally.incremental.batches import size_and_span
 from adtally.operators.frames import small_table
-from adtally.sources.feeds import ADS
 from adtally.sources.keyed_table import KeyedTable
 from adtally.sources.scratch import stage
 
@@ -57,10 +57,10 @@ class AdLoad:
             return
         before, counts_before = self._last_state()
         stored = table.versions().drop(*OUTLIER_FLAGS, "release_no")
-        this_batch = f"DATE '{batch_start}'"
+        this_batch = date_literal(batch_start)
 
-        raw_rows, first, last = parse_rows(raw, ADS).selectExpr("count(*)", "min(date)", "max(date)").first()
-        seen = stored.where(F.col("date").between(first, last)).selectExpr(*ROW_KEY)
+        raw_rows, in_span = size_and_span(raw, "date")
+        seen = stored.where(in_span).selectExpr(*ROW_KEY)
         unseen = clean_ad_rows(raw, keep=ROW_KEY).join(seen, list(ROW_KEY), "left_anti")
         inserted = stage(unseen).selectExpr("*", f"{this_batch} AS batch_start")
         summary = inserted.selectExpr(*Baseline.aggregates(), "count_if(date < batch_start) AS late_rows").first()

@@ -1,14 +1,27 @@
-"""Cutting stored history into the batches in which it arrived."""
+"""Batches of raw rows: cutting history into them, and finding the stored rows that one can touch."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from adtally.cleaning.rows import parse_rows
+from adtally.functions.calendar import date_literal
+from adtally.sources.feeds import ADS
+
 
 def calendar_batches(rows: DataFrame, time: str, months: int) -> list[tuple[date, DataFrame]]:
     """Cut rows by a timestamp into calendar periods, such as quarters, each with its first day. Oldest first."""
     start = f"add_months(trunc(date({time}), 'year'), int((month({time}) - 1) DIV {months} * {months}))"
-    starts = sorted(row[0] for row in rows.selectExpr(start).distinct().collect())
     return [
-        (day, rows.where(f"{time} >= DATE '{day}' AND {time} < add_months(DATE '{day}', {months})")) for day in starts
+        (day, rows.where(f"{time} >= {date_literal(day)} AND {time} < add_months({date_literal(day)}, {months})"))
+        for (day,) in sorted(rows.selectExpr(start).distinct().collect())
     ]
+
+
+def size_and_span(raw_ads: DataFrame, date_column: str) -> tuple[int, str]:
+    """A batch's row count, and a filter on ``date_column`` for the span of its report dates.
+
+    Copies and restatements share their report date, so a load can skip the stored files outside that span.
+    """
+    raw_rows, first, last = parse_rows(raw_ads, ADS).selectExpr("count(*)", "min(date)", "max(date)").first()
+    return raw_rows, f"{date_column} BETWEEN {date_literal(first)} AND {date_literal(last)}" if first else "false"

@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.functions.calendar import date_literal
 from adtally.operators.frames import aggregate
 from adtally.operators.ordering import number_rows
 from adtally.sources.keyed_table import KeyedTable
@@ -49,7 +50,7 @@ class CampaignDimension:
             numbered.selectExpr(
                 "coalesce(campaign_id, free_id) AS campaign_id",
                 *CAMPAIGN_LABELS,
-                f"coalesce(first_batch, DATE '{batch_start}') AS first_batch",
+                f"coalesce(first_batch, {date_literal(batch_start)}) AS first_batch",
                 "least(first_seen_date, first_date) AS first_seen_date",
                 "greatest(last_seen_date, last_date) AS last_seen_date",
             ),

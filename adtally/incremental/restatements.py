@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.cleaning.copies import ROW_KEY, ROW_KEY_SCHEMA
 from adtally.cleaning.rows import clean_ad_rows
+from adtally.incremental.batches import size_and_span
 from adtally.operators.frames import aggregate, small_table
 from adtally.sources.keyed_table import KeyedTable
 from adtally.warehouse.star import CAMPAIGN_LABELS
@@ -56,15 +57,14 @@ class LatestAdDays:
         table = self._table
         if table.has_batch(batch):
             return
+        _, in_span = size_and_span(raw, "date_id")
         clean = clean_ad_rows(raw, keep=["ad_id", "arrived_at", *ROW_KEY])
-        unseen = clean.selectExpr("ad_id", "date AS date_id", *VERSION, *ROW_KEY).join(
-            self.received(), list(ROW_KEY), "left_anti"
-        )
+        unseen = clean.join(self.received().where(in_span), list(ROW_KEY), "left_anti")
         release = table.begin(batch)
-        new = release.write("received", unseen).where("ad_id IS NOT NULL")
-        new = _best_versions(new.selectExpr(*AD_DAY, *VERSION, "1L AS versions"))
-        touched = table.latest(table.versions().join(new, list(AD_DAY), "left_semi"))
-        table.write(release, _best_versions(new.unionByName(touched)))
+        received = release.write("received", unseen.selectExpr("ad_id", "date AS date_id", *VERSION, *ROW_KEY))
+        new = received.where("ad_id IS NOT NULL").selectExpr(*AD_DAY, *VERSION, "1L AS versions")
+        restated = table.versions().where(in_span).join(new.selectExpr(*AD_DAY).distinct(), list(AD_DAY), "left_semi")
+        table.write(release, _best_versions(new.unionByName(table.latest(restated))))
         release.publish()
 
 

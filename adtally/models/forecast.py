@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adtally.functions.arithmetic import total
+from adtally.functions.calendar import date_literal
 from adtally.operators.frames import aggregate
 from adtally.sources.scratch import pin
 
@@ -26,7 +27,7 @@ def _daily_revenue(sales: DataFrame) -> tuple[DataFrame, date]:
 
 def _forecast(days: DataFrame, last_known: date, horizon: int) -> DataFrame:
     """``forecast_inr`` for the ``horizon`` days after ``last_known``, from the days up to it alone."""
-    origin = f"DATE '{last_known}'"
+    origin = date_literal(last_known)
     known = days.where(f"date_id <= {origin}").selectExpr(
         "*", "weekday(date_id) AS weekday", f"pow(0.5, datediff({origin}, date_id) / {HALF_LIFE_DAYS}) AS recency"
     )
@@ -45,12 +46,17 @@ def _forecast(days: DataFrame, last_known: date, horizon: int) -> DataFrame:
         for day in WEEKDAYS
     )
     brands = aggregate(
-        known, ["brand"], "min(date_id) AS first_date", "sum(recency * revenue) AS weighted", f"array({pattern}) AS pattern"
+        known,
+        ["brand"],
+        "min(date_id) AS first_date",
+        "sum(recency * revenue) AS weighted",
+        f"array({pattern}) AS pattern",
     )
+    level = "coalesce(try_divide(weighted, exposure), 0d)"
     return (
         brands.join(F.broadcast(exposure), "first_date")
         .selectExpr("*", f"explode(sequence(date_add({origin}, 1), date_add({origin}, {horizon}))) AS date_id")
-        .selectExpr("brand", "date_id", "coalesce(try_divide(weighted, exposure), 0d) * pattern[weekday(date_id)] AS forecast_inr")
+        .selectExpr("brand", "date_id", f"{level} * pattern[weekday(date_id)] AS forecast_inr")
     )
 
 
@@ -66,7 +72,7 @@ def backtest_store_revenue(sales: DataFrame, horizon: int = HORIZON_DAYS) -> Dat
     """
     days, latest = _daily_revenue(sales)
     last_known = latest - timedelta(days=horizon)
-    origin = f"DATE '{last_known}'"
+    origin = date_literal(last_known)
     recent = aggregate(
         days.where(f"date_id > date_sub({origin}, 7)"),
         ["brand"],

@@ -8,6 +8,7 @@ campaign with little history stays near its brand. Fitting a level is one aggreg
 from pyspark.sql import DataFrame
 
 from adtally.functions.arithmetic import totals
+from adtally.functions.calendar import date_literal
 from adtally.operators.frames import aggregate
 from adtally.operators.joins import lookup_join
 from adtally.sources.scratch import pin, stage
@@ -31,12 +32,13 @@ def predict_purchases(ads: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> Dat
     """
     days = stage(aggregate(ads, [*EXAMPLE, "metric_recalc_flag"], *totals("clicks", "purchases")))
     latest = days.selectExpr("coalesce(max(date_id), DATE '1970-01-01')").first()[0]
-    is_held_out = f"date_id > date_sub(DATE '{latest}', {held_out_days})"
+    is_held_out = f"date_id > date_sub({date_literal(latest)}, {held_out_days})"
     examples = days.where("metric_recalc_flag = 0")
 
     training = pin(aggregate(examples.where(f"NOT {is_held_out}"), LEVELS, *totals("clicks", "purchases")))
     rate = training.selectExpr("coalesce(try_divide(sum(purchases), sum(clicks)), 0d)").first()[0]
-    training, held_out = (rows.selectExpr("*", f"clicks * {rate!r}d AS expected") for rows in (training, examples.where(is_held_out)))
+    expected = f"clicks * {rate!r}d AS expected"
+    training, held_out = training.selectExpr("*", expected), examples.where(is_held_out).selectExpr("*", expected)
     factor = f"(sum(purchases) + {PRIOR_PURCHASES}) / (sum(expected) + {PRIOR_PURCHASES}) AS factor"
     for level in LEVELS:
         factors = pin(aggregate(training, [level], factor))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from adtally.functions.arithmetic import deviation, total, totals
+from adtally.functions.arithmetic import deviation, totals
 from adtally.operators.frames import aggregate, union_all, with_overall
 from adtally.sources.scratch import pin
 
@@ -53,11 +53,16 @@ def organic_revenue_baseline(ads: DataFrame, sales: DataFrame) -> DataFrame:
         f"pow({deviation('y')}, 2) AS active_yy",
         "if(min(y) = max(y), 0d, covar_pop(x, y)) AS active_xy",
     )
-    # Over all days, each (co)variance is this times the active share, a factor that cancels below.
+    # xx, yy and xy are the (co)variances over all days, divided by the active share, which cancels below.
     moments = (
         with_overall(active.where("in_both_feeds"), "observed_days", "int(count(DISTINCT date_id))", days)
         .selectExpr("*", "active_days / observed_days AS active_share")
-        .selectExpr("*", *(f"active_{a}{b} + (1 - active_share) * mean_{a} * mean_{b} AS {a}{b}" for a, b in ("xx", "yy", "xy")))
+        .selectExpr(
+            "*",
+            "active_xx + (1 - active_share) * mean_x * mean_x AS xx",
+            "active_yy + (1 - active_share) * mean_y * mean_y AS yy",
+            "active_xy + (1 - active_share) * mean_x * mean_y AS xy",
+        )
     )
     return moments.where("xx > 0").selectExpr(
         "brand",

@@ -19,7 +19,9 @@ def campaign_segments(ads: DataFrame, segments: int = 5) -> DataFrame:
 
     The ratios have long tails, so they are compared as standard scores of their logarithms.
     """
-    sums = aggregate(ads, ["brand", "campaign_name"], *totals("spend_inr", "impressions", "clicks", "conversion_value_inr"))
+    sums = aggregate(
+        ads, ["brand", "campaign_name"], *totals("spend_inr", "impressions", "clicks", "conversion_value_inr")
+    )
     campaigns = pin(
         sums.where("spend_inr > 0 AND impressions > 0 AND clicks > 0").selectExpr(
             "brand", "campaign_name", *(f"{ROW_RATIOS[name]} AS {name}" for name in FEATURES)

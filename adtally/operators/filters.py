@@ -1,4 +1,4 @@
-"""Filters that users set. Their values reach Spark as literals, never as SQL text."""
+"""Filters that users set. Their text reaches Spark as literals, never as SQL, so quotes in it do no harm."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adtally.functions.calendar import CALENDAR_FIELDS, calendar_field
+from adtally.functions.calendar import CALENDAR_FIELDS, calendar_field, date_literal
 from adtally.operators.frames import quoted
 
 
@@ -41,9 +41,11 @@ class Slicers:
         conditions = [F.col(column) == value for column, value in labels if value is not None]
         # The bounds on month_start change no result; they let a stored fact skip whole partitions.
         if self.date_from is not None:
-            conditions += [F.col("date_id") >= self.date_from, F.col("month_start") >= self.date_from.replace(day=1)]
+            first = date_literal(self.date_from)
+            conditions.append(F.expr(f"date_id >= {first} AND month_start >= trunc({first}, 'month')"))
         if self.date_to is not None:
-            conditions += [F.col("date_id") <= self.date_to, F.col("month_start") <= self.date_to]
+            last = date_literal(self.date_to)
+            conditions.append(F.expr(f"date_id <= {last} AND month_start <= {last}"))
         return conditions
 
     def condition(self, rows: DataFrame) -> Column:

@@ -15,7 +15,7 @@ def aggregate(rows: DataFrame, by: Sequence[str], *aggregates: str) -> DataFrame
 
 def with_overall(rows: DataFrame, name: str, overall: str, source: DataFrame | None = None) -> DataFrame:
     """Add one aggregate over all of ``source`` (by default ``rows``) to every row, without moving the rows."""
-    return rows.withColumn(name, (rows if source is None else source).selectExpr(overall).scalar())
+    return rows.withColumn(name, aggregate(rows if source is None else source, [], overall).scalar())
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

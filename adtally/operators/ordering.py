@@ -35,7 +35,9 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     return runs.selectExpr(f"_place + array({shift_of_run})[_run] AS {name}", *rows.columns)
 
 
-def running_totals(rows: DataFrame, order: Sequence[str], before: Mapping[str, str], onward: Mapping[str, str]) -> DataFrame:
+def running_totals(
+    rows: DataFrame, order: Sequence[str], before: Mapping[str, str], onward: Mapping[str, str]
+) -> DataFrame:
     """Add sums along ``order``, each given as new name to column.
 
     Those in ``before`` cover all earlier rows; those in ``onward`` the row itself and all later ones.

@@ -42,10 +42,11 @@ def refresh_from_csv(spark: SparkSession, landing_dir: str, output_dir: str, run
 def control_totals(warehouse: Warehouse) -> DataFrame:
     """Row counts and money per month and brand, to hold against the systems that the files came from."""
     keys = ["month_start", "brand"]
+    amounts = ["spend_inr", "conversion_value_inr", "net_revenue_inr"]
     rows = union_all(
         [
             warehouse.ads.selectExpr(*keys, f"{EITHER_FLAG} AS is_flagged", "spend_inr", "conversion_value_inr"),
-            warehouse.tables["fact_sales"].selectExpr(*keys, "net_revenue_inr"),
+            warehouse.sales.selectExpr(*keys, "net_revenue_inr"),
         ]
     )
     return aggregate(
@@ -54,5 +55,5 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
         "count(spend_inr) AS ad_rows",
         "count(net_revenue_inr) AS store_rows",
         "count_if(is_flagged) AS flagged_rows",
-        *(f"coalesce({total(name)}, 0d) AS {name}" for name in ("spend_inr", "conversion_value_inr", "net_revenue_inr")),
+        *(f"coalesce({total(name)}, 0d) AS {name}" for name in amounts),
     )

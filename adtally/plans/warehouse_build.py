@@ -10,7 +10,7 @@ from adtally.reports.views import sales_by_brand_day
 from adtally.session import run_together
 from adtally.sources.releases import Release, begin_release, read_table
 from adtally.warehouse import checks, star
-from adtally.warehouse.catalog import DAILY_SALES, Warehouse
+from adtally.warehouse.catalog import Warehouse
 from adtally.warehouse.rows import as_ad_rows, as_sales_rows
 
 log = logging.getLogger(__name__)
@@ -25,24 +25,24 @@ def write_star(campaigns_clean: DataFrame, sales_clean: DataFrame, release: Rele
     ads, sales = as_ad_rows(campaigns_clean), as_sales_rows(sales_clean)
     campaigns, channels = run_together(release.spark, [lambda: star.dim_campaign(ads), lambda: star.dim_channel(sales)])
     builders = {
-        "fact_campaign_performance": lambda: star.fact_campaign_performance(ads, campaigns, by_month=True),
-        "fact_sales": lambda: star.fact_sales(sales, channels, by_month=True),
+        "fact_campaign_performance": lambda: star.fact_campaign_performance(ads, campaigns, for_storage=True),
+        "fact_sales": lambda: star.fact_sales(sales, channels, for_storage=True),
         "dim_date": lambda: star.dim_date(ads, sales),
         "dim_campaign": lambda: campaigns,
         "dim_channel": lambda: channels,
-        DAILY_SALES: lambda: sales_by_brand_day(sales),
+        "sales_by_brand_day": lambda: sales_by_brand_day(sales),
     }
 
-    def store(name: str) -> DataFrame:
-        return release.write(name, builders[name](), ["month_start"] if name in checks.FOREIGN_KEYS else [])
+    def store(name: str) -> None:
+        release.write(name, builders[name](), ["month_start"] if name.startswith("fact_") else [])
 
-    stored = dict(zip(builders, run_together(release.spark, [partial(store, name) for name in builders])))
-    return Warehouse({name: stored[name] for name in checks.PRIMARY_KEYS}, stored[DAILY_SALES])
+    run_together(release.spark, [partial(store, name) for name in builders])
+    return Warehouse(release)
 
 
-def verify(warehouse: Warehouse, release: Release) -> dict[str, list[dict]]:
-    """Store the results of all checks in the release, and return the failed ones by the name of their table."""
-    tables = warehouse.tables
+def verify(warehouse: Warehouse) -> dict[str, list[dict]]:
+    """Store the results of all checks beside the tables, and return the failed ones of each kind."""
+    tables, release = warehouse.tables, warehouse.release
     every_column = {name: rows.columns for name, rows in tables.items()}
     audits = {
         "row_counts": lambda: checks.check_row_counts(tables, warehouse.views),
@@ -66,7 +66,7 @@ def build_warehouse(spark: SparkSession, clean_dir: str, warehouse_dir: str, run
     campaigns_clean = read_table(spark, clean_dir, "campaigns_clean", CAMPAIGNS_CLEAN_SCHEMA)
     sales_clean = read_table(spark, clean_dir, "sales_clean", SALES_CLEAN_SCHEMA)
     release = begin_release(spark, warehouse_dir, run_name)
-    failed = verify(write_star(campaigns_clean, sales_clean, release), release)
+    failed = verify(write_star(campaigns_clean, sales_clean, release))
     if broken := failed["null_checks"] + failed["key_checks"]:
         raise BrokenWarehouse(f"{release.path} failed these checks: {broken}")
     empty = sorted(check["relation_name"] for check in failed["row_counts"])

@@ -14,7 +14,7 @@ DECLARED_GRAIN = {
 def grain_conflicts(ads: DataFrame, sales: DataFrame) -> DataFrame:
     """Per feed and brand: how often several rows share a value of the grain, which no load enforces."""
     sizes = union_all(
-        aggregate(rows, DECLARED_GRAIN[feed], "count(*) AS key_rows").selectExpr(f"'{feed}' AS feed", "brand", "key_rows")
+        aggregate(rows, DECLARED_GRAIN[feed], f"'{feed}' AS feed", "count(*) AS key_rows")
         for feed, rows in (("ads", ads), ("store", sales))
     )
     return aggregate(

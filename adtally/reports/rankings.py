@@ -98,6 +98,7 @@ def leaderboards(ads: DataFrame, limit: int = 5, as_of: date | None = None) -> D
     by_member = ads.selectExpr("month_start", members, *AD_MEASURES)
     months = pin(aggregate(by_member, ["month_start", "dimension", "member"], *totals(*AD_MEASURES)))
     periods = "if(month_start = add_months(this_month, -1), array('all_time', 'last_month'), array('all_time'))"
+    directions = as_rows(["direction", "score"], [["'highest'", "-metric_value"], ["'lowest'", "metric_value"]])
     board = ["period_name", "dimension", "metric", "direction"]
     entries = (
         kpi_rollup(
@@ -106,7 +107,7 @@ def leaderboards(ads: DataFrame, limit: int = 5, as_of: date | None = None) -> D
         )
         .unpivot(["period_name", "dimension", "member"], list(AD_RATIOS), "metric", "metric_value")
         .where("metric_value IS NOT NULL")
-        .selectExpr("*", as_rows(["direction", "score"], [["'highest'", "-metric_value"], ["'lowest'", "metric_value"]]))
+        .selectExpr("*", directions)
     )
     ranked = top_per_group(entries, board, ["score", "member"], limit)
     return ranked.selectExpr(*board, "rank_no", "member", "metric_value")

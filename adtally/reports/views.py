@@ -178,4 +178,6 @@ def monthly_performance_conformed(ads: DataFrame, sales: DataFrame) -> DataFrame
         "count(campaign_name) AS active_campaigns",
         *(f"coalesce({total(column)}, 0d) AS {name}" for name, column in sums.items()),
     )
-    return months.selectExpr(*_month_fields("year", "month"), "brand", "region", "active_campaigns", *sums, *ad_ratios())
+    return months.selectExpr(
+        *_month_fields("year", "month"), "brand", "region", "active_campaigns", *sums, *ad_ratios()
+    )

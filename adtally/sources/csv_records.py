@@ -101,7 +101,9 @@ def validate_files(uploads: DataFrame) -> DataFrame:
         "short_records": "size(cells) < size(header)",
         "long_records": "size(cells) > size(header)",
     }
-    counters = (f"if(verdict = 'ok', count(cells) FILTER (WHERE {test}), NULL) AS {name}" for name, test in counts.items())
+    counters = (
+        f"if(verdict = 'ok', count(cells) FILTER (WHERE {test}), NULL) AS {name}" for name, test in counts.items()
+    )
     of_file = ["file_id", "feed", "digest", "verdict", "missing_headers"]
     verdicts = pin(aggregate(split_records(texts), of_file, *counters))
     sent = aggregate(verdicts, ["feed", "digest"], "min(file_id) AS first_id", "count(*) AS times_sent")

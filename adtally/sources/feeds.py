@@ -71,7 +71,9 @@ ADS = Feed(
         Field("Impressions", "impressions", "impressions", Kind.NUMBER),
         Field("Clicks (all)", "clicks_all", "clicks", Kind.NUMBER),
         Field("Purchases", "purchases", "purchases", Kind.NUMBER),
-        Field("Purchases Conversion Value (INR)", "purchases_conversion_value_inr", "conversion_value_inr", Kind.NUMBER),
+        Field(
+            "Purchases Conversion Value (INR)", "purchases_conversion_value_inr", "conversion_value_inr", Kind.NUMBER
+        ),
     ),
     spare_columns="ad_id bigint, ad_set_name string",
 )

@@ -36,16 +36,12 @@ class Release:
     def write(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store a Parquet table and return it as stored."""
         rows.write.parquet(self.table_path(table), partitionBy=list(partition_by) or None)
-        return self.spark.read.schema(rows.schema).parquet(self.table_path(table))
+        return self.read(table, rows.schema)
 
-    def read(self, table: str, expected_schema: str | None = None) -> DataFrame:
-        """Load a table. Fails at once if it is absent or its columns are not the expected ones."""
-        rows = self.spark.read.parquet(self.table_path(table))
-        if expected_schema:
-            found, expected = rows.schema.simpleString(), StructType.fromDDL(expected_schema).simpleString()
-            if found != expected:
-                raise ValueError(f"{table} has schema {found}, expected {expected}")
-        return rows
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
+        """Load a table. A partitioned table needs its ``schema``, since it has no files when it is empty."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.table_path(table))
 
     def publish(self, **details) -> None:
         """Make this the current release. ``details`` are kept with it as JSON."""
@@ -91,11 +87,17 @@ def replace_table(rows: DataFrame, folder: str, table: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, folder: str, table: str, expected_schema: str | None = None) -> DataFrame:
-    """A folder's table as last published."""
-    for release in reversed(published_releases(spark, folder)):
-        if files.exists(spark, release.table_path(table)):
-            return release.read(table, expected_schema)
-    raise FileNotFoundError(f"no table {table} has been published in {folder}")
+    """A folder's table as last published. Fails at once if it is absent or has other columns than expected."""
+    releases = reversed(published_releases(spark, folder))
+    latest = next((release for release in releases if files.exists(spark, release.table_path(table))), None)
+    if latest is None:
+        raise FileNotFoundError(f"no table {table} has been published in {folder}")
+    rows = latest.read(table)
+    if expected_schema:
+        found, expected = rows.schema.simpleString(), StructType.fromDDL(expected_schema).simpleString()
+        if found != expected:
+            raise ValueError(f"{table} has schema {found}, expected {expected}")
+    return rows
 
 
 def finished_run(spark: SparkSession, folder: str, run_name: str | None) -> Release | None:

@@ -8,6 +8,7 @@ from adtally.cleaning.outliers import EITHER_FLAG, OUTLIER_FLAGS, OUTLIER_LIMIT,
 from adtally.functions.arithmetic import beyond, z_score
 from adtally.operators.frames import aggregate, small_table, union_all
 from adtally.sources.feeds import RECEIVED_AT
+from adtally.streaming.first_copies import first_copies
 from adtally.streaming.job import UpsertJob
 
 ALERT_COLUMNS = ("date_id", "brand", "campaign_name", "region", "spend_inr", "cpc_inr")
@@ -25,11 +26,11 @@ class AnomalyAlerts(UpsertJob):
     keys = ()
 
     def _changes(self) -> DataFrame:
-        # Of copies within one batch, dropDuplicates keeps any one. So the day of every copy travels along,
+        # Of copies within one batch, any one may get through. So the day of every copy travels along,
         # and the earliest is picked when the batch is stored.
         ads = self._clean_ads().withColumnRenamed("date", "date_id")
-        first_seen = ads.selectExpr(*ROW_KEY, *ALERT_COLUMNS).dropDuplicates(list(ROW_KEY))
-        return union_all([first_seen, ads.selectExpr(*ROW_KEY, f"date({RECEIVED_AT}) AS arrival_date")])
+        days = ads.selectExpr(*ROW_KEY, f"date({RECEIVED_AT}) AS arrival_date")
+        return union_all([first_copies(ads, ALERT_COLUMNS), days])
 
     def _known_days(self) -> dict[str, Baseline]:
         batches = self._table.batches()
@@ -40,7 +41,7 @@ class AnomalyAlerts(UpsertJob):
         """One row per arrival day, with the mean and deviation of each column over all the days before it."""
         rows, earlier = [], Baseline()
         for day in sorted(days):
-            spreads = {f"{column}_before": [moments.mean, moments.deviation] for column, moments in earlier._asdict().items()}
+            spreads = {f"{name}_before": [past.mean, past.deviation] for name, past in earlier._asdict().items()}
             rows.append({"arrival_date": day, **spreads})
             earlier = earlier.merge(days[day])
         schema = "arrival_date date, spend_inr_before array<double>, cpc_inr_before array<double>"

@@ -44,7 +44,8 @@ def campaign_rename_groups(ads: DataFrame) -> DataFrame:
 
     Names and ads are both nodes of the graph, so an ad with many names adds one edge per name, not per pair.
     """
-    uses = pin(aggregate(_known(ads, *CAMPAIGN), [*CAMPAIGN, "ad_id"], "max(date_id) AS last_date", *totals("spend_inr")))
+    known = _known(ads, *CAMPAIGN)
+    uses = pin(aggregate(known, [*CAMPAIGN, "ad_id"], "max(date_id) AS last_date", *totals("spend_inr")))
     name_node, ad_node = "to_json(struct(brand, campaign_name))", "to_json(struct(brand, ad_id))"
     linked = connected_components(uses.where("ad_id IS NOT NULL").selectExpr(f"{name_node} AS a", f"{ad_node} AS b"))
     names = pin(
@@ -60,4 +61,5 @@ def campaign_rename_groups(ads: DataFrame) -> DataFrame:
         "count(*) AS group_size",
         f"{total('spend_inr')} AS group_spend_inr",
     )
-    return lookup_join(names, pin(groups), ["component"]).selectExpr(*CAMPAIGN, "group_name", "group_size", "group_spend_inr")
+    grouped = lookup_join(names, pin(groups), ["component"])
+    return grouped.selectExpr(*CAMPAIGN, "group_name", "group_size", "group_spend_inr")

@@ -1,37 +1,64 @@
 """A stored warehouse: its tables, the rows that reports read, and its six views."""
 
 from dataclasses import dataclass
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.operators.joins import lookup_join
+from adtally.cleaning.rows import AD_METRICS_SCHEMA
 from adtally.reports import views
-from adtally.session import run_together
-from adtally.sources.releases import current_release
-from adtally.warehouse.checks import PRIMARY_KEYS, Tables
+from adtally.sources.releases import Release, current_release
+from adtally.warehouse.checks import Tables
+from adtally.warehouse.star import CAMPAIGN_LABELS
 
-DAILY_SALES = "sales_by_brand_day"
+_CAMPAIGN_LABELS_SCHEMA = ", ".join(f"{label} string" for label in CAMPAIGN_LABELS)
+STORED_SCHEMAS = {
+    "dim_date": "date_id date, day_of_week int, week int, month int, month_name string, quarter int, year int",
+    "dim_campaign": f"campaign_id bigint, {_CAMPAIGN_LABELS_SCHEMA}",
+    "dim_channel": "channel_id bigint, brand string, sales_channel string",
+    "fact_campaign_performance": f"""perf_id bigint, date_id date, campaign_id bigint, {AD_METRICS_SCHEMA},
+        {_CAMPAIGN_LABELS_SCHEMA}, month_start date""",
+    "fact_sales": """sale_id bigint, date_id date, channel_id bigint, order_id string, brand string, region string,
+        total_sales_inr double, returns_inr double, total_orders double, net_revenue_inr double,
+        sales_channel string, month_start date""",
+    "sales_by_brand_day": """date_id date, brand string, total_sales_inr double, returns_inr double,
+        net_revenue_inr double, total_orders double, avg_order_value_inr double""",
+}
 
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The five tables of the star, and the daily store totals that three of the views attach to ad rows."""
+    """One build of the star schema.
 
-    tables: Tables
-    daily_sales: DataFrame
+    The facts' files hold the labels as well as the keys. Repeated labels cost little in Parquet, whereas the
+    campaign dimension grows with the data, so joining it would shuffle the fact in every report.
+    """
+
+    release: Release
+
+    def _stored(self, table: str) -> DataFrame:
+        return self.release.read(table, STORED_SCHEMAS[table])
 
     @cached_property
     def ads(self) -> DataFrame:
-        """The ad fact with its labels. Calendar fields follow from ``date_id``, so they need no join."""
-        fact = self.tables["fact_campaign_performance"]
-        return lookup_join(fact, self.tables["dim_campaign"], ["campaign_id"], spread_by=["perf_id"])
+        return self._stored("fact_campaign_performance")
 
     @cached_property
     def sales(self) -> DataFrame:
-        """The store fact with its sales channel."""
-        channels = self.tables["dim_channel"].drop("brand")
-        return lookup_join(self.tables["fact_sales"], channels, ["channel_id"], spread_by=["sale_id"])
+        return self._stored("fact_sales")
+
+    @cached_property
+    def daily_sales(self) -> DataFrame:
+        """The store totals per brand and day, which three of the views attach to ad rows."""
+        return self._stored("sales_by_brand_day")
+
+    @cached_property
+    def tables(self) -> Tables:
+        return {
+            **{name: self._stored(name) for name in ("dim_date", "dim_campaign", "dim_channel")},
+            "fact_campaign_performance": self.ads.drop(*CAMPAIGN_LABELS, "month_start"),
+            "fact_sales": self.sales.drop("sales_channel", "month_start"),
+        }
 
     @cached_property
     def views(self) -> Tables:
@@ -52,6 +79,4 @@ class Warehouse:
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
     """The warehouse last built in a folder, by any session. A later build doesn't change what it shows."""
-    release = current_release(spark, warehouse_dir)
-    *tables, daily_sales = run_together(spark, [partial(release.read, name) for name in (*PRIMARY_KEYS, DAILY_SALES)])
-    return Warehouse(dict(zip(PRIMARY_KEYS, tables)), daily_sales)
+    return Warehouse(current_release(spark, warehouse_dir))

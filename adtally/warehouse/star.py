@@ -1,7 +1,5 @@
 """Dimensions and facts, built from ad rows and sales rows."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from adtally.cleaning.rows import AD_METRICS
@@ -35,26 +33,32 @@ def dim_channel(sales: DataFrame) -> DataFrame:
     return number_rows(sales.selectExpr(*CHANNEL_LABELS).distinct(), CHANNEL_LABELS, "channel_id")
 
 
-def _fact(keyed: DataFrame, row_id: str, columns: Sequence[str], by_month: bool) -> DataFrame:
-    # Ids come after the last shuffle: given before one, a recomputed task could hand out an id twice.
-    rows = keyed.selectExpr(*columns)
-    if by_month:
-        months = keyed.selectExpr(*columns, "month_start").hint("rebalance", "month_start")
-        rows = months.sortWithinPartitions("month_start", "date_id")
-    return rows.selectExpr(f"monotonically_increasing_id() + 1 AS {row_id}", "*")
+def _with_row_id(rows: DataFrame, name: str) -> DataFrame:
+    # This must follow the last shuffle: before one, a recomputed task could hand out an id twice.
+    return rows.selectExpr(f"monotonically_increasing_id() + 1 AS {name}", "*")
+
+
+def _storage_order(rows: DataFrame, dimension_key: str) -> DataFrame:
+    """Evenly sized pieces of one month each, sorted so that filters on day and brand skip most of a file."""
+    return rows.hint("rebalance", "month_start").sortWithinPartitions("month_start", "date_id", dimension_key)
 
 
-def fact_campaign_performance(ads: DataFrame, campaigns: DataFrame, by_month: bool = False) -> DataFrame:
+def fact_campaign_performance(ads: DataFrame, campaigns: DataFrame, for_storage: bool = False) -> DataFrame:
     """One fact row per ad row, with its calendar and campaign keys.
 
-    ``by_month`` keeps ``month_start`` and lays the rows out for storage: evenly sized pieces of one month,
-    each sorted by day.
+    ``for_storage`` also keeps the labels and ``month_start``, and orders the rows for writing.
     """
     keyed = lookup_join(ads, campaigns, CAMPAIGN_LABELS)
-    return _fact(keyed, "perf_id", ["date_id", "campaign_id", *AD_METRICS], by_month)
+    columns = ["date_id", "campaign_id", *AD_METRICS]
+    if for_storage:
+        keyed, columns = _storage_order(keyed, "campaign_id"), [*columns, *CAMPAIGN_LABELS, "month_start"]
+    return _with_row_id(keyed.selectExpr(*columns), "perf_id")
 
 
-def fact_sales(sales: DataFrame, channels: DataFrame, by_month: bool = False) -> DataFrame:
-    """One fact row per sales row, with its calendar and channel keys. ``by_month`` is as for the ad fact."""
+def fact_sales(sales: DataFrame, channels: DataFrame, for_storage: bool = False) -> DataFrame:
+    """One fact row per sales row, with its calendar and channel keys. ``for_storage`` is as for the ad fact."""
     keyed = lookup_join(sales, channels, CHANNEL_LABELS)
-    return _fact(keyed, "sale_id", ["date_id", "channel_id", *SALES_COLUMNS], by_month)
+    columns = ["date_id", "channel_id", *SALES_COLUMNS]
+    if for_storage:
+        keyed, columns = _storage_order(keyed, "channel_id"), [*columns, "sales_channel", "month_start"]
+    return _with_row_id(keyed.selectExpr(*columns), "sale_id")

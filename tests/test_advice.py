@@ -24,7 +24,9 @@ def test_the_budget_follows_return_on_ad_spend(worked_ads):
 
 
 def test_leftover_rupees_go_by_name_and_the_smallest_loss_is_forgiven(spark, as_if_large):
-    markets = table(spark, MARKETS, [("c", "R", 1, 1), ("b", "R", 1, 1), ("a", "R", 2000, 1999.01), ("d", "R", 2000, 1999)])
+    markets = table(
+        spark, MARKETS, [("c", "R", 1, 1), ("b", "R", 1, 1), ("a", "R", 2000, 1999.01), ("d", "R", 2000, 1999)]
+    )
     split = budget.allocate_budget(markets, 10_000).select("brand", "amount_inr")
     assert_same_rows(split, [("a", 3334), ("b", 3333), ("c", 3333), ("d", 0)])
 
@@ -41,7 +43,14 @@ def test_a_budget_out_of_range_is_refused(worked_ads, amount):
 
 
 def test_every_request_gets_an_outcome(spark, worked_ads, as_if_large):
-    asked = [(1, None, None), (2, 2**62, "Qatar"), (3, 10_000, "qatar"), (4, 10_000, ""), (5, 10_000, "Canada"), (6, 10_000, "Qatar")]
+    asked = [
+        (1, None, None),
+        (2, 2**62, "Qatar"),
+        (3, 10_000, "qatar"),
+        (4, 10_000, ""),
+        (5, 10_000, "Canada"),
+        (6, 10_000, "Qatar"),
+    ]
     requests = table(spark, "request_id bigint, budget_inr bigint, region_filter string", asked)
     outcomes = ["invalid_budget", "invalid_budget", "no_history", "no_history", "none_eligible"]
     assert_same_rows(

@@ -15,21 +15,14 @@ from tests.exports import MORNING, ad, day, table, write_exports
 
 
 def test_clean_ad_table(spark, worked_dir):
-    assert_same_rows(
-        queries.clean_campaigns(spark, worked_dir),
-        [
-            ("Brand A", day(1), "Tof_Sale", "Active", "India", *floats(100, 1000, 10, 2, 300, 1, 10, 100, 3, 200), 0, 0, 0),
-            ("Brand A", day(1), "Tof_Sale", "Active", "India", *floats(50, 500, 5, 0, 25, 1, 10, 100, 0.5, -50), 1, 0, 0),
-            ("Brand A", day(1), "Bof", "Paused", "Canada", *floats(40, 0, 0, 0, 0, 0, 0, 0, 0, -100), 0, 0, 0),
-            ("Brand B", day(1, 5), "Unknown", "Unknown", "Unknown", *floats(0, 200, 4, 1, 80, 2, 0, 0, 0, 0), 1, 0, 0),
-            ("Brand A", day(3, 15), "Tof_Sale", "Active", "India", *floats(60, 600, 6, 1, 120, 1, 10, 100, 2, 100), 0, 0, 0),
-            ("Brand B", day(2, 2), "Mof", "Active", "Qatar", *floats(5e3, 1e4, 50, 5, 15e3, 0.5, 100, 500, 3, 200), 0, 1, 1),
-        ],
-    )
-
-
-def floats(*numbers: float) -> list[float]:
-    return [float(number) for number in numbers]
+    assert sorted(queries.clean_campaigns(spark, worked_dir).collect()) == [
+        ("Brand A", day(1), "Bof", "Paused", "Canada", 40, 0, 0, 0, 0, 0, 0, 0, 0, -100, 0, 0, 0),
+        ("Brand A", day(1), "Tof_Sale", "Active", "India", 50, 500, 5, 0, 25, 1, 10, 100, 0.5, -50, 1, 0, 0),
+        ("Brand A", day(1), "Tof_Sale", "Active", "India", 100, 1000, 10, 2, 300, 1, 10, 100, 3, 200, 0, 0, 0),
+        ("Brand A", day(3, 15), "Tof_Sale", "Active", "India", 60, 600, 6, 1, 120, 1, 10, 100, 2, 100, 0, 0, 0),
+        ("Brand B", day(1, 5), "Unknown", "Unknown", "Unknown", 0, 200, 4, 1, 80, 2, 0, 0, 0, 0, 1, 0, 0),
+        ("Brand B", day(2, 2), "Mof", "Active", "Qatar", 5000, 10000, 50, 5, 15000, 0.5, 100, 500, 3, 200, 0, 1, 1),
+    ]
 
 
 def test_clean_store_table(spark, worked_dir):
@@ -46,7 +39,14 @@ def test_clean_store_table(spark, worked_dir):
 def test_copies_agree_as_written_with_all_missing_cells_equal(spark, tmp_path):
     earlier = datetime(2026, 1, 2)
     copies = [ad(clicks=None), ad(clicks="N/A", received=earlier), ad(clicks="")]
-    distinct = [ad(clicks="NAN"), ad(clicks="10.0"), ad(), ad(ad_id=0), ad(clicks="2", purchases=None), ad(clicks="1", purchases="02")]
+    distinct = [
+        ad(clicks="NAN"),
+        ad(clicks="10.0"),
+        ad(),
+        ad(ad_id=0),
+        ad(clicks="2", purchases=None),
+        ad(clicks="1", purchases="02"),
+    ]
     raw = read_feed(spark, write_exports(tmp_path, copies + distinct), ADS)
     arrivals = clean_ad_rows(raw, keep=["arrived_at"]).select("arrived_at")
     assert_same_rows(arrivals, [[earlier]] + [[MORNING]] * len(distinct))
@@ -81,7 +81,15 @@ def test_the_cleaning_run_stores_tables_and_report(spark, worked_dir, tmp_path):
     release = clean_exports(spark, worked_dir, str(tmp_path))
     counts = {(row.feed, row.metric): row.metric_value for row in release.read("quality_report").collect()}
     shared = ("raw_rows", "duplicates_removed", "invalid_dates", "clean_rows", "negative_cells")
-    assert [counts["ads", metric] for metric in (*shared, "unknown_campaign_names", "repaired_rows")] == [9, 1, 2, 6, 1, 1, 2]
+    assert [counts["ads", metric] for metric in (*shared, "unknown_campaign_names", "repaired_rows")] == [
+        9,
+        1,
+        2,
+        6,
+        1,
+        1,
+        2,
+    ]
     assert [counts["store", metric] for metric in shared] == [5, 1, 1, 3, 1]
     assert [release.read(name).count() for name in ("campaigns_clean", "sales_clean")] == [6, 3]
     assert ("ads", "spend_inr", 0, 1, 1) in release.read("numeric_profile").collect()

@@ -83,14 +83,17 @@ def test_every_record_is_read_or_set_aside(spark, uploads, uploads_dir, tmp_path
     reasons = []
     for upload in own:
         verdict, *_, long_records = expected_verdict(upload)
-        reasons += [(upload["file_id"], "too_many_cells")] * long_records if verdict == "ok" else [(upload["file_id"], verdict)]
+        faults = ["too_many_cells"] * long_records if verdict == "ok" else [verdict]
+        reasons += [(upload["file_id"], fault) for fault in faults]
     rejects = current_release(spark, str(tmp_path)).read(f"{feed.name}_rejects")
     assert_same_rows(rejects.select("file_id", "reason"), reasons)
 
 
 def test_every_file_gets_a_verdict(spark, uploads, uploads_dir):
     def copy_of(upload: dict) -> int | None:
-        same = [other for other in uploads if (other["feed"], other["csv_text"]) == (upload["feed"], upload["csv_text"])]
+        same = [
+            other for other in uploads if (other["feed"], other["csv_text"]) == (upload["feed"], upload["csv_text"])
+        ]
         first = min(other["file_id"] for other in same)
         return None if upload["csv_text"] is None or first == upload["file_id"] else first
 
@@ -109,7 +112,9 @@ def test_large_files_are_split_even_inside_quoted_cells(spark, tmp_path, with_se
     with_settings({"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 0})
     lines = (f'b,d,{n},"two\r\n\n""{n}""\nlines",r,1,0,"1\n"' if n % 3 else f"b,d,{n},c,r,1,0,1" for n in range(200))
     texts = ["\r\n".join([HEADER, *lines]), *filter(None, ODD_TEXTS)]
-    raw = load_feed(land(tmp_path / "in", texts), STORE, begin_release(spark, str(tmp_path / "out")), whole_file_bytes=2)
+    raw = load_feed(
+        land(tmp_path / "in", texts), STORE, begin_release(spark, str(tmp_path / "out")), whole_file_bytes=2
+    )
     expected = [row for file_id, text in enumerate(texts) for row in expected_rows(file_id, text, STORE)]
     assert_same_rows(raw.drop("spare_cells"), expected)
 
@@ -123,7 +128,21 @@ def test_broken_quoting_stays_within_its_file(spark, tmp_path):
 
 
 def test_exported_cells_come_back_unchanged(spark, tmp_path):
-    names = ["a,b", 'say "hi"', '""', '"', "a\nb", "a\r\nb", "a\rb", "back\\", '\\"', " pad ", "#1", "null", "त्योहार 🔥"]
+    names = [
+        "a,b",
+        'say "hi"',
+        '""',
+        '"',
+        "a\nb",
+        "a\r\nb",
+        "a\rb",
+        "back\\",
+        '\\"',
+        " pad ",
+        "#1",
+        "null",
+        "त्योहार 🔥",
+    ]
     amounts = {1.005: "1.01", -2.675: "-2.68", -0.001: "0.00", 1e12: "1000000000000.00", None: None}
     rows = [(name, amount) for name in names for amount in amounts]
     release = begin_release(spark, str(tmp_path))

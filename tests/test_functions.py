@@ -56,7 +56,17 @@ def test_minus_zero_needs_no_repair(spark):
 
 def test_dates(spark):
     expected = {"5-1-2026": date(2026, 1, 5), " 29-02-2024\u00a0": date(2024, 2, 29), "1-1-0001": date(1, 1, 1)}
-    invalid = [None, "NAN", "29-02-2026", "01-13-2026", "1-1-0000", "2026-01-05", "05/01/2026", "5-1-26", "5-1-2026 9:00"]
+    invalid = [
+        None,
+        "NAN",
+        "29-02-2026",
+        "01-13-2026",
+        "1-1-0000",
+        "2026-01-05",
+        "05/01/2026",
+        "5-1-26",
+        "5-1-2026 9:00",
+    ]
     expected |= dict.fromkeys(invalid)
     assert read(spark, cells.day_first_date, expected) == expected
 
@@ -101,7 +111,9 @@ def test_totals_keep_tiny_and_huge_amounts(spark):
 
 
 def test_exact_halves_go_away_from_zero(spark):
-    pairs = [(Decimal(half) / 1000 * base, base) for half in range(-995, 9000, 10) for base in map(Decimal, ("0.2", "38"))]
+    pairs = [
+        (Decimal(half) / 1000 * base, base) for half in range(-995, 9000, 10) for base in map(Decimal, ("0.2", "38"))
+    ]
     rows = table(spark, "top double, base double", [(float(top), float(base)) for top, base in pairs])
     found = [row[0] for row in rows.selectExpr(f"round({arithmetic.ratio('top', 'base')}, 2)").collect()]
     assert found == [float((top / base).quantize(Decimal("0.01"), ROUND_HALF_UP)) for top, base in pairs]

@@ -46,7 +46,12 @@ def test_stored_flags_follow_the_feed_both_ways(spark, raw, tmp_path):
         assert_same_rows(load.read(), clean_campaigns(raw(*received)))
     assert_same_rows(
         load.log(),
-        [(day(1), 4, 4, 0, 4, 0, 0), (day(2), 10, 6, 6, 10, 1, 1), (day(3), 1, 0, 0, 10, 1, 1), (day(4), 1, 1, 0, 11, 1, 1)],
+        [
+            (day(1), 4, 4, 0, 4, 0, 0),
+            (day(2), 10, 6, 6, 10, 1, 1),
+            (day(3), 1, 0, 0, 10, 1, 1),
+            (day(4), 1, 1, 0, 11, 1, 1),
+        ],
     )
 
 

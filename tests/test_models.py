@@ -1,4 +1,4 @@
-"""Estimates against exact values, fits against numpy, and predictions against held-out days."""
+"""Estimates against exact values, and predictions against held-out days."""
 
 from collections import defaultdict
 
@@ -84,7 +84,9 @@ def test_the_forecast_is_set_beside_the_true_sales(sales, medium_dir):
 
 def test_the_outlook_continues_a_weekly_rhythm(spark):
     sales = spark.sql("SELECT 'B' AS brand, explode(sequence(DATE '2025-01-06', DATE '2026-01-04')) AS date_id")
-    outlook = forecast.store_revenue_outlook(sales.selectExpr("*", "if(weekday(date_id) < 5, 10d, 30d) AS total_sales_inr"))
+    outlook = forecast.store_revenue_outlook(
+        sales.selectExpr("*", "if(weekday(date_id) < 5, 10d, 30d) AS total_sales_inr")
+    )
     expected = {day(1, 5 + ahead): 10 if ahead % 7 < 5 else 30 for ahead in range(14)}
     assert {row.date_id: row.forecast_inr for row in outlook.collect()} == pytest.approx(expected, rel=0.02)
 
@@ -92,7 +94,9 @@ def test_the_outlook_continues_a_weekly_rhythm(spark):
 def test_predicted_purchases_beat_both_baselines_without_seeing_the_held_out_days(ads, medium_dir):
     examples = duckdb_on(medium_dir).sql(standalone_sql("purchase_examples"))
     predicted = purchases.predict_purchases(ads)
-    assert_same_rows(predicted.drop("predicted_purchases"), [row[:-1] for row in examples.filter("held_out").fetchall()])
+    assert_same_rows(
+        predicted.drop("predicted_purchases"), [row[:-1] for row in examples.filter("held_out").fetchall()]
+    )
 
     training, tested = examples.filter("NOT held_out").df(), predicted.toPandas()
     guesses = [training.purchases.mean(), tested.clicks * training.purchases.sum() / training.clicks.sum()]
@@ -103,7 +107,8 @@ def test_predicted_purchases_beat_both_baselines_without_seeing_the_held_out_day
 
 
 def test_nothing_is_predicted_without_training_days(worked_ads):
-    assert {row.predicted_purchases for row in purchases.predict_purchases(worked_ads, held_out_days=999).collect()} == {0}
+    predicted = purchases.predict_purchases(worked_ads, held_out_days=999)
+    assert {row.predicted_purchases for row in predicted.collect()} == {0}
 
 
 def test_only_clear_shortfalls_are_listed(spark):

@@ -26,7 +26,9 @@ def test_no_rows_are_numbered_as_none(spark):
 def test_running_totals_cross_partitions(spark, as_if_large):
     values = list(range(1, 101))
     summed = running_totals(spark.range(1, 101), ["id"], before={"earlier": "id"}, onward={"rest": "id"})
-    assert_same_rows(summed, [(value, upto - value, 5050 - upto + value) for value, upto in zip(values, accumulate(values))])
+    assert_same_rows(
+        summed, [(value, upto - value, 5050 - upto + value) for value, upto in zip(values, accumulate(values))]
+    )
 
 
 @pytest.mark.parametrize("sizes", [{1: 2, 2: 150, 3: 1}, {1: 9}])
@@ -40,7 +42,9 @@ def test_look_back_reaches_over_several_partitions(spark, as_if_large, sizes):
         recent={"texts": ("text", 4)},
     )
     earlier = {row: [other for other in rows if other[0] == row[0] and other[1] < row[1]] for row in rows}
-    expected = [(*row, "x" if len(past) > 1 else None, [other[2] for other in past[-4:]]) for row, past in earlier.items()]
+    expected = [
+        (*row, "x" if len(past) > 1 else None, [other[2] for other in past[-4:]]) for row, past in earlier.items()
+    ]
     assert_same_rows(found, expected)
 
 
@@ -63,9 +67,16 @@ def test_a_hot_key_is_spread_when_the_lookup_is_too_large(spark, as_if_large, ho
 def test_components_of_a_long_chain_a_hub_and_pairs(spark, as_if_large):
     chain = [f"n{number}" for number in random.Random(3).sample(range(10**6), 300)]
     groups = [chain, ["hub", *(f"spoke{number}" for number in range(200))], ["p", "q"], ["loop"]]
-    edges = [*zip(chain, chain[1:]), *(("hub", spoke) for spoke in groups[1][1:]), ("p", "q"), ("q", "p"), ("loop", "loop")]
+    edges = [
+        *zip(chain, chain[1:]),
+        *(("hub", spoke) for spoke in groups[1][1:]),
+        ("p", "q"),
+        ("q", "p"),
+        ("loop", "loop"),
+    ]
     found = {}
-    for node, component in connected_components(table(spark, "a string, b string", edges), nodes_per_piece=60).collect():
+    graph = table(spark, "a string, b string", edges)
+    for node, component in connected_components(graph, nodes_per_piece=60).collect():
         found.setdefault(component, []).append(node)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
 

@@ -100,11 +100,17 @@ def test_odd_selections(spark, worked_ads, worked_sales, as_if_large):
 def test_blocks_cover_each_day_of_a_range_once(spark, worked_sales, days):
     ones = (f"1d AS {measure}" for measure in views.AD_MEASURES if measure != "spend_inr")
     ads = spark.range(days).selectExpr(
-        f"date_add(DATE '{day(1)}', int(id)) AS date_id", "'B' AS brand", "'R' AS region", "pow(id, 2) AS spend_inr", *ones
+        f"date_add(DATE '{day(1)}', int(id)) AS date_id",
+        "'B' AS brand",
+        "'R' AS region",
+        "pow(id, 2) AS spend_inr",
+        *ones,
     )
     chance = random.Random(days)
     ranges = [(0, days - 1), *(sorted(chance.choices(range(days), k=2)) for _ in range(300))]
-    chosen = [(n, day(1) + timedelta(low), day(1) + timedelta(high), None, None) for n, (low, high) in enumerate(ranges)]
+    chosen = [
+        (n, day(1) + timedelta(low), day(1) + timedelta(high), None, None) for n, (low, high) in enumerate(ranges)
+    ]
     found = measures_by_selection(ads, worked_sales, table(spark, SELECTIONS, chosen))
     expected = [(n, float(sum(x * x for x in range(low, high + 1)))) for n, (low, high) in enumerate(ranges)]
     assert_same_rows(found.select("selection_id", "total_spend"), expected)

@@ -52,7 +52,12 @@ def test_a_copy_counts_once_across_a_restart(deliver, job_of):
 def test_the_ledger_survives_a_stop_in_the_middle_of_a_batch(deliver, job_of, after_publishing):
     deliver(STORE, order(), order(order_id="none"))
     stop_while_storing(job_of(OrderLedger), after_publishing)
-    deliver(STORE, order(), order(day="9-2-2026", order_id="1001", sales="0", returns="500"), order(order_id="7", sales=None))
+    deliver(
+        STORE,
+        order(),
+        order(day="9-2-2026", order_id="1001", sales="0", returns="500"),
+        order(order_id="7", sales=None),
+    )
     assert_same_rows(
         job_of(OrderLedger).catch_up(),
         [("1001", day(1), day(2, 9), 2, 500.0, 550.0, -50.0), ("7", day(1), day(1), 1, 0.0, 50.0, -50.0)],
@@ -72,5 +77,12 @@ def test_alerts_use_only_earlier_days_across_batches_and_stops(deliver, job_of):
     deliver(ADS, ad(spend="90", clicks="9", received=monday), ad(spend="110", clicks="11", received=monday))
     stop_while_storing(job_of(AnomalyAlerts), after_publishing=True)
     spike = {"spend": "5000", "clicks": "1"}
-    deliver(ADS, ad(**spike, received=wednesday), ad(spend="200", clicks="20", received=monday), ad(**spike, received=tuesday))
-    assert_same_rows(job_of(AnomalyAlerts).catch_up(), [(day(1, 6), day(1), "Brand A", "Tof_Sale", "India", 5e3, 5e3, 1, 0)])
+    deliver(
+        ADS,
+        ad(**spike, received=wednesday),
+        ad(spend="200", clicks="20", received=monday),
+        ad(**spike, received=tuesday),
+    )
+    assert_same_rows(
+        job_of(AnomalyAlerts).catch_up(), [(day(1, 6), day(1), "Brand A", "Tof_Sale", "India", 5e3, 5e3, 1, 0)]
+    )

@@ -48,7 +48,9 @@ def test_a_later_session_finds_tables_and_views_by_name(spark, warehouse_dir):
     assert later.sql("SELECT sum(store_revenue_inr) FROM kpi_summary").first()[0] == 2100
 
 
-def test_a_broken_build_is_not_published_and_a_rerun_doubles_nothing(spark, clean_dir, warehouse_dir, warehouse, monkeypatch):
+def test_a_broken_build_is_not_published_and_a_rerun_doubles_nothing(
+    spark, clean_dir, warehouse_dir, warehouse, monkeypatch
+):
     inputs = sorted(Path(clean_dir).rglob("*"))
     before = current_release(spark, warehouse_dir)
     with monkeypatch.context() as patch, pytest.raises(BrokenWarehouse, match="foreign_key"):
@@ -75,7 +77,9 @@ def test_planted_faults_are_found(warehouse):
     tables = dict(warehouse.tables)
     tables["dim_date"] = tables["dim_date"].union(tables["dim_date"].where("month = 1"))
     tables["dim_campaign"] = tables["dim_campaign"].where("campaign_id <> 2")
-    tables["fact_sales"] = tables["fact_sales"].selectExpr("* EXCEPT (channel_id)", "nullif(channel_id, 1) AS channel_id")
+    tables["fact_sales"] = tables["fact_sales"].selectExpr(
+        "* EXCEPT (channel_id)", "nullif(channel_id, 1) AS channel_id"
+    )
     assert_same_rows(
         checks.check_keys(tables).where("NOT passed").drop("passed"),
         [
@@ -113,7 +117,10 @@ def test_the_csv_refresh_resumes_and_counts_resent_records_once(spark, tmp_path,
         "ads/2_reversed_with_an_empty_spare.csv": [["Ad ID", *reversed(headers)], ["NA", *reversed(cells)]],
         "ads/3_with_spares.csv": [[*headers, "Ad ID", "Note"], [*cells, "7", "x"], [*cells, "x", "7"]],
         "ads/sent again.csv": [["Note", *headers, "Ad ID"], ["x", *cells, "7"]],
-        "store/4_orders.csv": [[field.header for field in STORE.fields], ["b", "2-2-2026", "1", "c", "r", "9", "2", "1"]],
+        "store/4_orders.csv": [
+            [field.header for field in STORE.fields],
+            ["b", "2-2-2026", "1", "c", "r", "9", "2", "1"],
+        ],
     }
     for name, records in landed.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
