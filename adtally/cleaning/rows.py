@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from adtally.cleaning.copies import ROW_KEY, with_row_key
+from adtally.cleaning.copies import ROW_KEY, shared_cell, with_row_key
 from adtally.cleaning.outliers import flag_outliers
 from adtally.functions import cells
 from adtally.functions.arithmetic import growth, ratio
@@ -59,7 +59,7 @@ def parse_distinct_rows(raw: DataFrame, feed: Feed, *aggregates: str) -> DataFra
     are read as part of the aggregate, because Spark would repeat a projection in every filter on its result.
     """
     require_columns(raw, feed.raw_columns, feed.table)
-    parsed = (_read_cell(f"first({field.raw})", field, feed) for field in feed.fields)
+    parsed = (_read_cell(shared_cell(field.raw), field, feed) for field in feed.fields)
     return aggregate(with_row_key(raw), ROW_KEY, *parsed, *aggregates)
 
 
@@ -91,7 +91,7 @@ def repair_sales(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def _extras(keep: Sequence[str]) -> list[str]:
     wanted = (name for name in keep if name not in ROW_KEY)
-    return [_ARRIVED_AT if name == "arrived_at" else f"first({name}) AS {name}" for name in wanted]
+    return [_ARRIVED_AT if name == "arrived_at" else f"{shared_cell(name)} AS {name}" for name in wanted]
 
 
 def clean_ad_rows(raw: DataFrame, keep: Sequence[str] = (), feed: Feed = ADS) -> DataFrame:

@@ -67,7 +67,7 @@ def label(cell: str) -> str:
     """
     return rf"""coalesce(CASE
         WHEN {is_unknown(cell)} THEN NULL
-        WHEN {cell} RLIKE r'^[A-Z][a-z]*+(?: [A-Z][a-z]*+)*+\z' THEN {cell}
+        WHEN {cell} RLIKE r'^(?:[A-Z]\p{{Ll}}*+(?:[ -@_|]++|\z))++(?<! )\z' THEN {cell}
         WHEN {cell} RLIKE r'^[A-Za-z]++\z' THEN initcap({cell})
         ELSE {title_case(stripped(cell))}
     END, '{UNKNOWN}')"""

@@ -30,6 +30,8 @@ def test_labels(spark):
         "Brand A\n": "Brand A",
         " #N/A": "#N/A",
         "Nancy": "Nancy",
+        "Décor & Co 9b": "Décor & Co 9B",
+        "McKay 2 ": "Mckay 2",
     }
     blanks = [None, "", " \u00a0", "#N/A", "-nan", " n/a ", "NAN", "nOnE", "Null", "Na", "unknown"]
     expected |= dict.fromkeys(blanks, "Unknown")
