@@ -30,7 +30,7 @@ def chat_context(messages: DataFrame) -> DataFrame:
         .dropDuplicates(["conv_id", "turn"])
     )
     in_context = look_back(
-        logged, "conv_id", "turn", latest={"previous_answer": "answer"}, recent={"lines": ("line", HISTORY_MESSAGES)}
+        logged, "conv_id", ["turn"], latest={"previous_answer": "answer"}, recent={"lines": ("line", HISTORY_MESSAGES)}
     )
     return in_context.where("question IS NOT NULL").selectExpr(
         "conv_id",

@@ -64,13 +64,15 @@ class RowFilter(Slicers):
     """An analyst's filter on ad rows: the slicers and further conditions, all of which must hold.
 
     ``equals``, ``above`` and ``below`` map columns or calendar fields to values; thresholds are strict.
-    ``name_contains`` is plain text to find in the campaign name, whatever its ASCII case.
+    ``name_contains`` is plain text to find in the campaign name, whatever its ASCII case, and ``name_like``
+    a pattern for the whole name, with ``%`` and ``_``.
     """
 
     equals: Mapping[str, object] = field(default_factory=dict)
     above: Mapping[str, float] = field(default_factory=dict)
     below: Mapping[str, float] = field(default_factory=dict)
     name_contains: str | None = None
+    name_like: str | None = None
 
     def _conditions(self, rows: DataFrame) -> list[Column]:
         def attribute(name: str) -> Column:
@@ -83,6 +85,8 @@ class RowFilter(Slicers):
         if self.name_contains is not None:
             plain_text = "".join(rf"\x{{{ord(character):x}}}" for character in self.name_contains)
             conditions.append(F.col("campaign_name").rlike(f"(?i){plain_text}"))
+        if self.name_like is not None:
+            conditions.append(F.col("campaign_name").ilike(self.name_like))
         return conditions
 
 

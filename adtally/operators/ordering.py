@@ -62,18 +62,18 @@ def running_totals(
 def look_back(
     rows: DataFrame,
     group: str,
-    position: str,
+    order: Sequence[str],
     latest: Mapping[str, str],
     recent: Mapping[str, tuple[str, int]] | None = None,
 ) -> DataFrame:
-    """Give each row values from the earlier rows of its group, which must have distinct positions.
+    """Give each row values from the earlier rows of its group, among which ``order`` must leave no ties.
 
     ``latest`` maps a new name to a column, and gets that column's last earlier value that is not null.
     ``recent`` maps a new name to a column without nulls and a count, and gets that many earlier values as
     an array, oldest first.
     """
     recent = recent or {}
-    in_run = f"PARTITION BY {group}, _run ORDER BY {position}"
+    in_run = f"PARTITION BY {group}, _run ORDER BY {', '.join(order)}"
     over_runs = f"PARTITION BY {group} ORDER BY _run"
 
     def last_value(column: str, window: str) -> str:
@@ -85,7 +85,7 @@ def look_back(
     def tail(values: str, count: int) -> str:
         return f"slice({values}, greatest(size({values}) - {count}, 0) + 1, {count})"
 
-    local = _sorted_runs(rows, [group, position]).selectExpr(
+    local = _sorted_runs(rows, [group, *order]).selectExpr(
         "*",
         f"lead(_run) OVER ({in_run}) IS NULL AS _ends_run",
         *(f"{last_value(column, in_run)} AS {name}" for name, column in latest.items()),

@@ -150,6 +150,8 @@ CONVERSATIONS = [
     ["What is the month-over-month spend trend for brand a?", "Same thing, since the relaunch please"],
     ["Is TOF_sale still worth running in India?", "Où en est Brand B côté purchase count ?"],
     ["and only India?", None],
+    ["Why is spend so odd for BOF_never ran? 🤔", "Is BOF_never ran still worth running in India?"],
+    ["How did net revenue move for Brand A in January?"],
 ]
 
 
@@ -189,6 +191,9 @@ def result_rows(answer) -> list[tuple]:
         ((8, 0), [("2026-01", 190.0), ("2026-03", 60.0)]),
         ((9, 0), [(445 / 210, 23500 / 210, 210.0)]),
         ((9, 1), [(6.0,)]),
+        ((11, 0), []),
+        ((11, 1), []),
+        ((12, 0), [("2026-01-01", 650.0)]),
     ],
 )
 def test_questions_and_follow_ups_get_the_right_figures(answers, message, expected):
@@ -221,6 +226,12 @@ def test_each_statement_alone_gives_the_result_found_in_bulk(spark, answers):
             assert_sql_gives_the_result(spark, answer)
 
 
+def test_each_sentence_of_a_message_is_a_question(spark, analyst_views):
+    messages = table(spark, MESSAGES, [(1, 1, "user", "Clicks for Brand A? 🤔 and only Canada? Spend for Brand B.")])
+    found = answer_questions(messages, analyst_views["daily_detail"]).orderBy("part").collect()
+    assert [result_rows(answer) for answer in found] == [[(21.0,)], [(0.0,)], [(5000.0,)]]
+
+
 def test_a_label_with_quotes_is_escaped_in_the_statement(spark, analyst_views):
     renamed = analyst_views["daily_detail"].replace("Brand A", "Baker'S \\")
     (answer,) = answer_questions(table(spark, MESSAGES, [(1, 1, "user", "Spend of baker's \\ ?")]), renamed).collect()

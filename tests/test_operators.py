@@ -37,7 +37,7 @@ def test_look_back_reaches_over_several_partitions(spark, as_if_large, sizes):
     found = look_back(
         table(spark, "key int, place bigint, text string, mark string", rows),
         "key",
-        "place",
+        ["place"],
         latest={"last_mark": "mark"},
         recent={"texts": ("text", 4)},
     )
@@ -87,6 +87,7 @@ def test_filter_values_are_data(worked_ads):
         "cheap": RowFilter(date_from=day(1, 2), date_to=day(3, 15), below={"spend_inr": 100}),
         "injected": RowFilter(brand="x' OR '1' = '1"),
         "wildcard": RowFilter(name_contains="T.f%"),
+        "pattern": RowFilter(name_like="b_F%"),
     }
     found = slice_rows(worked_ads, filters).select("slice_name", "spend_inr")
-    assert_same_rows(found, [("it's", 100.0), ("cheap", 0.0), ("cheap", 60.0)])
+    assert_same_rows(found, [("it's", 100.0), ("cheap", 0.0), ("cheap", 60.0), ("pattern", 40.0)])
