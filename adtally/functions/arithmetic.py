@@ -1,7 +1,7 @@
 """Sums and ratios of decimal amounts that don't depend on row order.
 
 Amounts are doubles, but they are added as whole numbers of ten-thousandths, which a double holds exactly
-up to about 900 billion per total. So 0.1 + 0.2 ties with 0.3, a ratio of exactly 1.005 becomes 1.01, and
+up to about 200 billion per total. So 0.1 + 0.2 ties with 0.3, a ratio of exactly 1.005 becomes 1.01, and
 totals of totals stay exact. Finer amounts and larger totals fall back to ordinary floating-point accuracy,
 where a decimal column would cut digits or overflow.
 """

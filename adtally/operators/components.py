@@ -11,7 +11,7 @@ from adtally.operators.frames import aggregate, as_rows
 from adtally.operators.joins import lookup_join
 from adtally.sources.scratch import pin
 
-NODES_PER_PIECE = 1_000_000
+NODES_PER_PIECE = 250_000
 
 
 def _local_roots(edges: DataFrame, seed: int, nodes_per_piece: int) -> DataFrame:

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.frames import aggregate
+from adtally.operators.frames import aggregate, with_overall
+from adtally.session import shuffle_partitions
+from adtally.sources.scratch import pin
 
 BROADCAST_SETTING = "spark.adtally.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 BYTES_PER_CELL = 16
+SALTS_PER_SHARE = 16
 
 
 def size_in_memory(rows: DataFrame) -> int:
@@ -27,31 +30,33 @@ def lookup_join(
     """Join ``rows`` to a stored or pinned ``lookup`` that has one or few rows per key, as an inner or left join.
 
     A lookup that measures at most ``spark.adtally.broadcastBytes`` is broadcast. A larger one is joined by
-    shuffle, and the rows of each hot key are spread over all tasks by their ``spread_by`` columns (by
-    default, all the others).
+    shuffle, with the rows of each hot key spread over many tasks. They are told apart by all their columns and
+    their partition, or by ``spread_by``, which lets later filters and column choices still reach the scan.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if size_in_memory(lookup) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, keys, how, spread_by or rows.columns)
+    return _salted_join(rows, lookup, keys, how, spread_by or [*rows.columns, "spark_partition_id()"])
 
 
-def _hot_keys(rows: DataFrame, key_hash: str, tasks: int) -> list[int]:
-    """Hashes of the keys that hold more than one task's fair share of rows: fewer than ``tasks`` of them."""
-    counts = aggregate(rows, [f"{key_hash} AS key_hash"], "count(*) AS key_rows")
-    fair_share = counts.selectExpr(f"sum(key_rows) / {tasks}").scalar()
-    return [row.key_hash for row in counts.where(F.col("key_rows") > fair_share).collect()]
+def _hot_keys(rows: DataFrame, key_hash: str) -> DataFrame:
+    """The keys with more than one task's fair share of rows, so fewer than there are tasks, and their ``_salts``."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    counts = aggregate(rows, [key_hash], "count(*) AS key_rows")
+    hot = with_overall(counts, "fair_share", f"sum(key_rows) / {tasks}").where("key_rows > fair_share")
+    return pin(hot.selectExpr("_key_hash", f"ceil({SALTS_PER_SHARE} * key_rows / fair_share) AS _salts"))
 
 
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
 ) -> DataFrame:
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot_keys = _hot_keys(rows, key_hash, tasks)
-    if not hot_keys:
-        return rows.join(lookup.hint("merge"), list(keys), how)
-    is_hot = f"{key_hash} IN ({', '.join(f'{key}L' for key in hot_keys)})"
-    salted = rows.selectExpr("*", f"if({is_hot}, int(pmod(xxhash64({', '.join(spread_by)}), {tasks})), 0) AS _salt")
-    copied = lookup.selectExpr("*", f"explode(sequence(0, if({is_hot}, {tasks - 1}, 0))) AS _salt")
+    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
+    hot_keys = F.broadcast(_hot_keys(rows, key_hash))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.selectExpr("*", key_hash).join(hot_keys, "_key_hash", "left")
+        return marked.selectExpr(*side.columns, f"{salt} AS _salt")
+
+    salted = with_salt(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))")
+    copied = with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -46,6 +46,7 @@ def running_totals(
     sums = [(name, column, "ASC", earlier) for name, column in before.items()]
     sums += [(name, column, "DESC", "ROWS UNBOUNDED PRECEDING") for name, column in onward.items()]
     runs = _sorted_runs(rows, order)
+    # One row per run, so no more than there are shuffle partitions.
     of_other_runs = aggregate(runs, ["_run"], *(f"sum({column}) AS {name}" for name, column, _, _ in sums)).selectExpr(
         "_run", *(f"sum({name}) OVER (ORDER BY _run {way} {earlier}) AS _{name}" for name, _, way, _ in sums)
     )

@@ -85,7 +85,8 @@ def daily_detail(ads: DataFrame, daily_sales: DataFrame) -> DataFrame:
     The store columns repeat on each ad row of the brand and day: they are context, and must not be summed.
     ``daily_sales`` should be stored or pinned.
     """
-    return lookup_join(ads, daily_sales, BRAND_DAY, "left", spread_by=["campaign_name", "spend_inr"]).selectExpr(
+    row_id = ["perf_id"] if "perf_id" in ads.columns else []
+    return lookup_join(ads, daily_sales, BRAND_DAY, "left", spread_by=row_id).selectExpr(
         "date_id",
         *calendar_columns(*CALENDAR_FIELDS),
         "brand",

@@ -20,21 +20,24 @@ WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
 
 def land_uploads(uploads: DataFrame, landing_dir: str, feeds: tuple[Feed, ...] = FEEDS) -> int:
-    """Unpack a table of uploads into the landing folder, in parallel, and return the number of files."""
+    """Unpack the uploads that are not yet in the landing folder, in parallel, and return how many those were."""
     folder_uri = files.full_uri(uploads.sparkSession, landing_dir).replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = arrow_fs.FileSystem.from_uri(folder_uri)
-        for batch in batches:
-            for upload in batch.to_pylist():
-                folder = f"{root}/{upload['feed']}"
+        written = 0
+        for upload in (upload for batch in batches for upload in batch.to_pylist()):
+            folder = f"{root}/{upload['feed']}"
+            path = f"{folder}/{upload['name']}"
+            if not file_system.get_file_info(path).is_file:
                 file_system.create_dir(folder)
                 # Spark skips names that start with "_", so no reader sees a failed attempt's half file.
                 draft = f"{folder}/_{uuid.uuid4().hex}"
                 with file_system.open_output_stream(draft) as stream:
                     stream.write(upload["content"])
-                file_system.move(draft, f"{folder}/{upload['name']}")
-            yield pa.record_batch({"files": [batch.num_rows]})
+                file_system.move(draft, path)
+                written += 1
+        yield pa.record_batch({"files": [written]})
 
     safe_name = r"left(regexp_replace(regexp_replace(file_name, r'\.csv\z', ''), r'[^\w.-]', '_'), 100)"
     named = uploads.where(f"feed IN ({', '.join(repr(feed.name) for feed in feeds)})").selectExpr(

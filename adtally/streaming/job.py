@@ -1,8 +1,6 @@
 """What all stream jobs share: starting from their checkpoint, and upserting each batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
 
@@ -11,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from adtally.cleaning.copies import ROW_KEY, with_row_key
 from adtally.cleaning.rows import parse_rows, repair_ads, repair_sales
+from adtally.session import PARTITIONS_SETTING, changed_settings, is_local, shuffle_partitions
 from adtally.sources.feeds import ADS, RECEIVED_AT, STORE
 from adtally.sources.keyed_table import KeyedTable
 from adtally.streaming.deliveries import Deliveries
@@ -26,18 +25,13 @@ STATE_SETTINGS = {
 }
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, for as long as it takes to start a query."""
-    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def _state_settings(spark: SparkSession) -> dict[str, object]:
+    """The state settings that the session leaves open."""
+    settings = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+    if is_local(spark):
+        # Every partition commits its own store in every batch, and one machine gains nothing from more than its cores.
+        settings[PARTITIONS_SETTING] = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return settings
 
 
 @dataclass(frozen=True)
@@ -59,7 +53,7 @@ class StreamJob(ABC):
         """Look for new files at an interval such as ``1 minute``, or by default stop after those now there."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._writer().option("checkpointLocation", f"{self.output_dir}/checkpoint").trigger(**trigger)
-        with _state_defaults(self.spark):
+        with changed_settings(self.spark, _state_settings(self.spark)):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

@@ -1,11 +1,12 @@
 """The session and the data that the tests share."""
 
 import os
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.session import get_session
+from adtally.session import changed_settings, get_session
 from adtally.sources.scratch import pin
 from adtally.warehouse.rows import read_flagged_ads, read_sales
 from tests.exports import WORKED_ADS, WORKED_ORDERS, write_exports
@@ -29,19 +30,8 @@ def spark() -> SparkSession:
 @pytest.fixture
 def with_settings(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict[str, object]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture

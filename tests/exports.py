@@ -1,5 +1,6 @@
 """Small inputs for the tests. All rows here, and the faults in them, are made up for the tests."""
 
+import random
 from collections.abc import Sequence
 from datetime import date, datetime
 from pathlib import Path
@@ -49,6 +50,28 @@ WORKED_ORDERS = [
 ]
 
 
+def awkward_rows(seed: int) -> tuple[list[tuple], list[tuple]]:
+    """Ads and orders full of ties, exact halves, odd labels and far-off dates. A third of the ads are one row."""
+    pick = random.Random(seed).choice
+    labels = [None, "a", "A ", "b", "'q\\", "🔥", "\uffee", "x\r\ny", "=", "unknown", '"']
+    numbers = [None, "0", "-0", "1", "2", "0.1", "0.2", "0.3", "1.005", "2.675", "200", "-3", "x", "1e2", "0.0001"]
+    days = [f"{number}-{month}-{year}" for number in range(1, 32) for month in (1, 2, 12) for year in (2025, 2026)]
+    days += ["NAN", None, "1-1-0226", "31-12-2999"]
+    times = [datetime(2025, month, number, hour) for month in (3, 7) for number in (1, 31) for hour in (0, 23)]
+    ids = [None, "12", "12.0", " 1.2e1", "#a", "-0.3", "7"]
+
+    def some(cells: list, count: int) -> list:
+        return [pick(cells) for _ in range(count)]
+
+    ads = [
+        ad(pick(labels), pick(days), *some(labels, 3), *some(numbers, 5), pick([None, *range(400)]), pick(times))
+        for _ in range(1000)
+    ]
+    orders = [order(pick(labels), pick(days), pick(ids), *some(labels, 2), *some(numbers, 3)) for _ in range(600)]
+    copies = [(*row[:-1], pick(times)) for row in [*some(ads, 100), *[ad()] * 550]]
+    return ads + copies, orders + some(orders, 50)
+
+
 def write_rows(path: Path, feed: Feed, rows: Sequence[tuple]) -> None:
     cells = [(name, pa.string()) for name in feed.raw_columns]
     schema = pa.schema([*cells, *_SPARES[feed], ("received_at", pa.timestamp("us"))])

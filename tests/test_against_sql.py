@@ -1,17 +1,52 @@
 """Every query that has an SQL statement returns the same columns, types and rows as DuckDB."""
 
+import re
+
 import pytest
 
 from adtally.crosscheck import sql_files, standalone_sql
 from adtally.registry import named_queries
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, final_plan
+from tests.exports import ad, awkward_rows, write_exports
 
 QUERIES = named_queries()
+SENSITIVE_TO_ODD_ROWS = (
+    "allocate_budget",
+    "anomaly_alerts_by_brand",
+    "campaign_rename_groups",
+    "daily_detail",
+    "export_campaign_csv",
+    "kpi_summary",
+    "merge_ad_restatements",
+    "quarantine_dropped_rows",
+    "rank_by_metric",
+    "stream_anomaly_alerts",
+    "upsert_dim_campaign",
+)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in sql_files()])
 def test_query_matches_its_sql(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), standalone_sql(name), small_dir)
+    result = QUERIES[name](spark, small_dir)
+    assert_matches_sql(result, standalone_sql(name), small_dir)
+    assert not re.search("CartesianProduct|NestedLoop|EvalPython", final_plan(result))
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_exports(tmp_path_factory.mktemp("awkward"), *awkward_rows(seed=5))
+
+
+@pytest.mark.parametrize("name", SENSITIVE_TO_ODD_ROWS)
+def test_query_matches_its_sql_on_awkward_rows(spark, awkward_dir, as_if_large, with_settings, name):
+    with_settings({"spark.sql.session.timeZone": "America/Los_Angeles"})
+    assert_matches_sql(QUERIES[name](spark, awkward_dir), standalone_sql(name), awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["build_warehouse", "executive_kpis", "allocate_budget", "incremental_ad_load"])
+def test_query_matches_its_sql_without_clean_rows(spark, tmp_path, name):
+    data_dir = write_exports(tmp_path, [ad(day="NAN")])
+    assert_matches_sql(QUERIES[name](spark, data_dir), standalone_sql(name), data_dir)
 
 
 @pytest.mark.parametrize(

@@ -2,20 +2,23 @@
 
 import csv
 import io
+from itertools import zip_longest
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from adtally.crosscheck import standalone_sql
 from adtally.functions.cells import MISSING_TOKENS
+from adtally.plans.queries import refresh_from_csv
 from adtally.sources import queries
 from adtally.sources.csv_export import export_csv
 from adtally.sources.feeds import ADS, FEEDS, STORE, Feed
 from adtally.sources.landing import load_feed
 from adtally.sources.releases import begin_release, current_release
-from tests.comparing import assert_same_rows
-from tests.exports import table
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.exports import MORNING, table, write_exports
 
 HEADER = ",".join(field.header for field in STORE.fields)
 ODD_TEXTS = [
@@ -101,6 +104,25 @@ def test_every_file_gets_a_verdict(spark, uploads, uploads_dir):
     assert_same_rows(queries.validate_csv_files(spark, uploads_dir), expected)
 
 
+def export_rows(uploads: list[dict], feed: Feed) -> list[tuple]:
+    """The usable records as rows of the feed's export, with all their spare cells in its last spare column."""
+    required, rows = [field.header for field in feed.fields], []
+    for upload in uploads:
+        if upload["feed"] == feed.name and expected_verdict(upload)[0] == "ok":
+            header, *records = records_of(upload["csv_text"])
+            for record in (record for record in records if len(record) <= len(header)):
+                first_cells = dict(reversed(list(zip_longest(header, record, fillvalue=""))))
+                cells = {name: cell for name, cell in first_cells.items() if cell not in MISSING_TOKENS}
+                known = [cells.pop(name, None) for name in required] + ([None] if feed is ADS else [])
+                rows.append((*known, str(sorted(cells.items())), MORNING))
+    return rows
+
+
+def test_the_refresh_equals_cleaning_all_records_together(spark, uploads, uploads_dir, tmp_path):
+    exports = write_exports(tmp_path, export_rows(uploads, ADS), export_rows(uploads, STORE))
+    assert_matches_sql(refresh_from_csv(spark, uploads_dir), standalone_sql("control_totals"), exports)
+
+
 def land(folder: Path, texts: list[str]) -> str:
     (folder / "store").mkdir(parents=True)
     for file_id, text in enumerate(texts):

@@ -59,7 +59,8 @@ def test_a_hot_key_is_spread_when_the_lookup_is_too_large(spark, as_if_large, ho
     lookup = spark.range(400).selectExpr("id AS key", "-id AS found")
     joined = lookup_join(rows, lookup, ["key"], how)
     assert_same_rows(joined, rows.join(lookup, "key", how))
-    assert "Broadcast" not in final_plan(joined)
+    broadcast_joins = [line for line in final_plan(joined).splitlines() if "BroadcastHashJoin" in line]
+    assert all("_key_hash" in line for line in broadcast_joins), "only the list of hot keys may be broadcast"
     per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count()
     assert per_task.selectExpr("max(count) / sum(count)").first()[0] < 0.25
 
