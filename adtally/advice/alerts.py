@@ -8,10 +8,9 @@ from adtally.operators.filters import Slicers
 from adtally.operators.frames import aggregate, as_rows
 from adtally.operators.ordering import number_rows
 from adtally.operators.ranking import top_per_group, top_rows
+from adtally.warehouse.star import CAMPAIGN_LABELS
 
 FLAG_KINDS = {"spend": "is_unusual_spend = 1", "cpc": "is_unusual_cpc = 1", "either": EITHER_FLAG}
-ALERT_INPUTS = ("date_id", "brand", "campaign_name", "region", "spend_inr", "cpc_inr", "roas")
-SCORE_INPUTS = ("date_id", "brand", "campaign_name", "status", "region", "spend_inr", "cpc_inr")
 COSTLIEST_FIRST = ("spend_inr DESC", "date_id", "brand", "campaign_name", "region", "cpc_inr", "roas", *OUTLIER_FLAGS)
 
 
@@ -55,11 +54,17 @@ def anomaly_digest(alerts: DataFrame) -> DataFrame:
     )
 
 
-def outlier_scores(ads: DataFrame) -> DataFrame:
-    """The flagged rows with the standard scores of their spend and cost per click. Reads ``ads`` twice."""
-    baseline = Baseline.of(ads)
-    return ads.where(" OR ".join(f"{baseline.flag(flag)} = 1" for flag in OUTLIER_FLAGS)).selectExpr(
-        *SCORE_INPUTS,
+def outlier_scores(ads: DataFrame, baseline: Baseline | None = None) -> DataFrame:
+    """The flagged rows with the standard scores of their spend and cost per click.
+
+    Give the whole feed's ``baseline`` if ``ads`` are only a part of it.
+    """
+    baseline = baseline or Baseline.of(ads)
+    return ads.where(EITHER_FLAG).selectExpr(
+        "date_id",
+        *CAMPAIGN_LABELS,
+        "spend_inr",
+        "cpc_inr",
         f"{baseline.spend_inr.score('spend_inr')} AS spend_z",
         f"{baseline.cpc_inr.score('cpc_inr')} AS cpc_z",
     )

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.advice import alerts, budget, leaks, narratives
 from adtally.reports.views import sales_by_brand_day
-from adtally.sources.feeds import read_input
-from adtally.sources.scratch import stage
-from adtally.warehouse.rows import read_ads, read_flagged_ads, read_sales
+from adtally.sources.feeds import ADS, read_input
+from adtally.warehouse.rows import read_ads, read_flagged_ads, read_labels, read_sales, read_unusual_ads
 
 DIGEST_ALERTS = 20
 
@@ -35,28 +34,30 @@ def allocate_budget_capped(spark: SparkSession, data_dir: str, budget_inr: int =
 
 def anomaly_alerts(spark: SparkSession, data_dir: str, kind: str = "either", brand: str | None = None) -> DataFrame:
     """The 100 costliest ad rows flagged for unusual spend or cost per click, each with a severity."""
-    return alerts.anomaly_alerts(read_flagged_ads(spark, data_dir, alerts.ALERT_INPUTS), kind, brand)
+    ads, _ = read_unusual_ads(spark, data_dir)
+    return alerts.anomaly_alerts(ads, kind, brand)
 
 
 def anomaly_alerts_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brand's alert list for each flag kind."""
-    return alerts.anomaly_alerts_by_brand(read_flagged_ads(spark, data_dir, alerts.ALERT_INPUTS))
+    ads, _ = read_unusual_ads(spark, data_dir)
+    return alerts.anomaly_alerts_by_brand(ads)
 
 
 def anomaly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brands and countries that appear most among the twenty costliest alerts."""
-    ads = read_flagged_ads(spark, data_dir, alerts.ALERT_INPUTS)
+    ads, _ = read_unusual_ads(spark, data_dir)
     return alerts.anomaly_digest(alerts.anomaly_alerts(ads, limit=DIGEST_ALERTS))
 
 
 def outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out each flagged ad row lies, as standard scores of spend and cost per click."""
-    return alerts.outlier_scores(stage(read_ads(spark, data_dir).selectExpr(*alerts.SCORE_INPUTS)))
+    return alerts.outlier_scores(*read_unusual_ads(spark, data_dir))
 
 
 def list_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sorted advertising brands."""
-    return alerts.list_brands(read_ads(spark, data_dir))
+    return alerts.list_brands(read_labels(spark, data_dir, ADS, "brand"))
 
 
 def campaign_trailing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from adtally.cleaning.copies import ROW_KEY, shared_cell, with_row_key
-from adtally.cleaning.outliers import flag_outliers
+from adtally.cleaning.outliers import EITHER_FLAG, Baseline, flag_outliers
 from adtally.functions import cells
 from adtally.functions.arithmetic import growth, ratio
-from adtally.operators.frames import aggregate
+from adtally.operators.frames import aggregate, as_rows
 from adtally.sources.feeds import ADS, RECEIVED_AT, STORE, Feed, Field, Kind, require_columns
 
 ROW_RATIOS = {
@@ -33,14 +33,18 @@ SALES_CLEAN_SCHEMA = """brand string, date date, order_id string, sales_channel
 _ARRIVED_AT = f"min(CAST({RECEIVED_AT} AS timestamp_ntz)) AS arrived_at"
 
 
-def _read_cell(cell: str, field: Field, feed: Feed) -> str:
+def _cell_value(cell: str, kind: Kind, feed: Feed) -> str:
     readers = {
         Kind.LABEL: cells.label,
         Kind.NUMBER: cells.number,
         Kind.ORDER_ID: cells.order_id,
         Kind.DATE: partial(cells.day_first_date, other_formats=feed.other_date_formats),
     }
-    return f"{readers[field.kind](cell)} AS {field.clean}"
+    return readers[kind](cell)
+
+
+def _read_cell(cell: str, field: Field, feed: Feed) -> str:
+    return f"{_cell_value(cell, field.kind, feed)} AS {field.clean}"
 
 
 def parse_rows(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFrame:
@@ -77,10 +81,14 @@ def _repair(parsed: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
     return parsed.where("date IS NOT NULL").selectExpr(*columns, *keep)
 
 
+def _row_ratio(name: str) -> str:
+    return f"coalesce({cells.finite(ROW_RATIOS[name])}, 0d) AS {name}"
+
+
 def repair_ads(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The dated ones among parsed ad rows, with repaired numbers, their ratios and the repair flag."""
     repaired = _repair(parsed, ADS, [f"int({any_bad_number(ADS)}) AS metric_recalc_flag", *keep])
-    ratios = (f"coalesce({cells.finite(formula)}, 0d) AS {name}" for name, formula in ROW_RATIOS.items())
+    ratios = map(_row_ratio, ROW_RATIOS)
     return repaired.selectExpr(*(field.clean for field in ADS.fields), *ratios, "metric_recalc_flag", *keep)
 
 
@@ -110,3 +118,25 @@ def clean_campaigns(raw: DataFrame, feed: Feed = ADS) -> DataFrame:
 def clean_sales(raw: DataFrame, keep: Sequence[str] = (), feed: Feed = STORE) -> DataFrame:
     """The clean store table. ``keep`` is as for ``clean_ad_rows``."""
     return repair_sales(parse_distinct_rows(raw, feed, *_extras(keep)), keep)
+
+
+def clean_labels(raw: DataFrame, feed: Feed, columns: Sequence[str]) -> DataFrame:
+    """The combinations of some labels, and of ``date`` if named, that the clean rows hold. They may repeat.
+
+    Copies add no combination, so this needs no row key: it groups just these cells as written, and reads each
+    spelling once.
+    """
+    fields = [field for field in feed.fields if field.clean in columns]
+    dated = raw.where(f"{_cell_value('report_date', Kind.DATE, feed)} IS NOT NULL")
+    spellings = [f"{field.raw} AS {field.raw}_as_written" for field in fields]
+    read = (_read_cell(shared_cell(field.raw), field, feed) for field in fields)
+    return aggregate(dated, spellings, *read).selectExpr(*columns)
+
+
+def unusual_ad_rows(raw: DataFrame, baseline: Baseline) -> DataFrame:
+    """The clean ad rows that have an outlier flag. Copies share their flags, so only these rows are shuffled."""
+    amounts = [cells.repaired(cells.number(cell)) for cell in ("amount_spent_inr", "clicks_all")]
+    # Generated as a row, not projected, so that the filter doesn't parse a cell again for each use of it.
+    costs = raw.selectExpr("struct(*) AS row", as_rows(["spend_inr", "clicks"], [amounts]))
+    flagged = baseline.add_flags(costs.selectExpr("*", _row_ratio("cpc_inr"))).where(EITHER_FLAG)
+    return baseline.add_flags(clean_ad_rows(flagged.select("row.*")))

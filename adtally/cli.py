@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.advice import alerts, budget
@@ -164,8 +165,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = get_session()
     try:
         result = args.command(spark, args)
-    except (BrokenWarehouse, FileNotFoundError, ValueError) as error:
-        print(f"adtally: {error}", file=sys.stderr)
+    except (AnalysisException, BrokenWarehouse, FileNotFoundError, ValueError) as error:
+        print(f"adtally: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
     if result is not None and args.csv:
         release = begin_release(spark, args.csv)

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.dashboard import datasets, measures, selections
 from adtally.functions.cells import UNKNOWN
 from adtally.operators.filters import NO_SLICERS, Slicers
-from adtally.sources.feeds import read_input
-from adtally.warehouse.rows import read_ads, read_sales
+from adtally.sources.feeds import STORE, read_input
+from adtally.warehouse.rows import read_ads, read_days, read_sales
 
 
 def measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mom_spend_change(spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Every brand's monthly spend, that of the calendar month before, and the change."""
-    return measures.mom_spend_change(read_ads(spark, data_dir), read_sales(spark, data_dir), ["brand"], slicers)
+    return measures.mom_spend_change(read_ads(spark, data_dir), read_days(spark, data_dir, STORE), ["brand"], slicers)
 
 
 def executive_kpis(spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:

@@ -1 +1,5 @@
-"""Scalar and aggregate expressions, as Spark SQL text for ``selectExpr``, ``where`` and ``expr``."""
+"""Scalar and aggregate expressions, as Spark SQL text for ``selectExpr``, ``where`` and ``expr``.
+
+Text reaches the JVM in one call, whereas a ``Column`` takes several for each operator. For expressions of this
+size, that is the difference between milliseconds and seconds of planning in every query.
+"""

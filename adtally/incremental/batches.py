@@ -1,21 +1,21 @@
 """Batches of raw rows: cutting history into them, and finding the stored rows that one can touch."""
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from adtally.cleaning.rows import parse_rows
 from adtally.functions.calendar import date_literal
-from adtally.sources.feeds import ADS
+from adtally.sources.feeds import ADS, RECEIVED_AT
 
 
-def calendar_batches(rows: DataFrame, time: str, months: int) -> list[tuple[date, DataFrame]]:
-    """Cut rows by a timestamp into calendar periods, such as quarters, each with its first day. Oldest first."""
-    start = f"add_months(trunc(date({time}), 'year'), int((month({time}) - 1) DIV {months} * {months}))"
-    return [
-        (day, rows.where(f"{time} >= {date_literal(day)} AND {time} < add_months({date_literal(day)}, {months})"))
-        for (day,) in sorted(rows.selectExpr(start).distinct().collect())
-    ]
+def calendar_batches(raw: DataFrame, months: int) -> Iterator[tuple[date, DataFrame]]:
+    """Cut rows by arrival into calendar periods, such as quarters, each with its first day. Oldest first."""
+    start = f"add_months(trunc(date({RECEIVED_AT}), 'year'), int((month({RECEIVED_AT}) - 1) DIV {months} * {months}))"
+    for (day,) in sorted(raw.selectExpr(start).distinct().collect()):
+        first = date_literal(day)
+        yield day, raw.where(f"{RECEIVED_AT} >= {first} AND {RECEIVED_AT} < add_months({first}, {months})")
 
 
 def size_and_span(raw_ads: DataFrame, date_column: str) -> tuple[int, str]:

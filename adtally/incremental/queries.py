@@ -6,16 +6,16 @@ from adtally.incremental.ad_load import AdLoad
 from adtally.incremental.batches import calendar_batches
 from adtally.incremental.campaign_keys import CampaignDimension
 from adtally.incremental.restatements import LatestAdDays
-from adtally.sources.feeds import ADS, RECEIVED_AT, read_feed
-from adtally.sources.scratch import scratch_folder, stage
-from adtally.warehouse.rows import read_ads
+from adtally.sources.feeds import ADS, read_feed
+from adtally.sources.scratch import scratch_folder
+from adtally.warehouse.rows import labels_by_day
 from adtally.warehouse.star import CAMPAIGN_LABELS
 
 
 def incremental_ad_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the clean ad table quarter by quarter, with late and resent rows, and return the load log."""
     load = AdLoad(spark, output_dir or scratch_folder(spark, "ad-load"))
-    for start, raw in calendar_batches(read_feed(spark, data_dir, ADS), RECEIVED_AT, months=3):
+    for start, raw in calendar_batches(read_feed(spark, data_dir, ADS), months=3):
         load.apply(raw, start)
     return load.log()
 
@@ -23,15 +23,14 @@ def incremental_ad_load(spark: SparkSession, data_dir: str, output_dir: str | No
 def upsert_dim_campaign(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Maintain the campaign dimension quarter by quarter, so that a key, once given, never changes."""
     dimension = CampaignDimension(spark, output_dir or scratch_folder(spark, "campaigns"))
-    ads = stage(read_ads(spark, data_dir, keep=["arrived_at"]).selectExpr(*CAMPAIGN_LABELS, "date_id", "arrived_at"))
-    for start, batch in calendar_batches(ads, "arrived_at", months=3):
-        dimension.apply(batch, start)
+    for start, raw in calendar_batches(read_feed(spark, data_dir, ADS), months=3):
+        dimension.apply(labels_by_day(raw, ADS, *CAMPAIGN_LABELS), start)
     return dimension.read()
 
 
 def merge_ad_restatements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed half a year at a time, keeping only the latest version of each ad's day."""
     ad_days = LatestAdDays(spark, output_dir or scratch_folder(spark, "ad-days"))
-    for start, raw in calendar_batches(read_feed(spark, data_dir, ADS), RECEIVED_AT, months=6):
+    for start, raw in calendar_batches(read_feed(spark, data_dir, ADS), months=6):
         ad_days.apply(raw, str(start))
     return ad_days.read()

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.models import forecast, purchases, regressions, segments, sketches
-from adtally.warehouse.rows import read_ads, read_sales
+from adtally.sources.feeds import FEEDS
+from adtally.warehouse.rows import read_ads, read_sales, read_with_copies
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct campaigns and orders per month and country, with their totals."""
-    return sketches.approx_distinct_counts(read_ads(spark, data_dir), read_sales(spark, data_dir))
+    return sketches.approx_distinct_counts(*(read_with_copies(spark, data_dir, feed) for feed in FEEDS))
 
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

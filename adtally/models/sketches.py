@@ -19,10 +19,8 @@ def approx_distinct_counts(ads: DataFrame, sales: DataFrame) -> DataFrame:
     keys = ["month_start", "region"]
     counted = {"approx_campaigns": (ads, "campaign_name"), "approx_orders": (sales, f"nullif(order_id, '{UNKNOWN}')")}
     cells = union_all(
-        aggregate(rows, keys, f"hll_sketch_agg({value}, {SKETCH_BITS}) AS {name}") for name, (
-            rows,
-            value,
-        ) in counted.items()
+        aggregate(rows, keys, f"hll_sketch_agg({value}, {SKETCH_BITS}) AS {name}")
+        for name, (rows, value) in counted.items()
     )
     return cells.cube(*keys).agg(
         *(F.expr(f"coalesce(hll_sketch_estimate(hll_union_agg({name}, true)), 0) AS {name}") for name in counted)

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.operators.filters import RowFilter, slice_rows
 from adtally.reports import audits, rankings, views
 from adtally.sources.csv_export import export_csv
+from adtally.sources.feeds import FEEDS
 from adtally.sources.releases import begin_release
 from adtally.sources.scratch import scratch_folder
-from adtally.warehouse.rows import read_ads, read_ads_and_daily_sales, read_flagged_ads, read_sales
+from adtally.warehouse.rows import read_ads, read_ads_and_daily_sales, read_days, read_flagged_ads, read_sales
 from adtally.warehouse.star import CAMPAIGN_LABELS
 
 STANDING_SLICES = {
@@ -161,4 +162,4 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of days on which a brand is absent from a feed."""
-    return audits.feed_coverage_gaps(read_ads(spark, data_dir), read_sales(spark, data_dir))
+    return audits.feed_coverage_gaps(*(read_days(spark, data_dir, feed, "brand") for feed in FEEDS))

@@ -2,24 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.sources.feeds import ADS, STORE
 from adtally.sources.scratch import stage
 from adtally.warehouse import campaign_history, star
-from adtally.warehouse.rows import read_ads, read_flagged_ads, read_sales
+from adtally.warehouse.rows import read_ads, read_days, read_flagged_ads, read_labels, read_sales
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar shared by both facts, from the days that occur in either feed."""
-    return star.dim_date(read_ads(spark, data_dir), read_sales(spark, data_dir))
+    return star.dim_date(read_days(spark, data_dir, ADS), read_days(spark, data_dir, STORE))
 
 
 def dim_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaign dimension, with dense keys in label order."""
-    return star.dim_campaign(read_ads(spark, data_dir))
+    return star.dim_campaign(read_labels(spark, data_dir, ADS, *star.CAMPAIGN_LABELS))
 
 
 def dim_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales-channel dimension, with dense keys in label order."""
-    return star.dim_channel(read_sales(spark, data_dir))
+    return star.dim_channel(read_labels(spark, data_dir, STORE, *star.CHANNEL_LABELS))
 
 
 def fact_campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +37,8 @@ def fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each campaign was active or paused, with validity dates."""
-    return campaign_history.campaign_status_history(read_ads(spark, data_dir))
+    days = read_days(spark, data_dir, ADS, "brand", "campaign_name", "status")
+    return campaign_history.campaign_status_history(days)
 
 
 def campaign_rename_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.cleaning.outliers import flag_outliers
-from adtally.cleaning.rows import clean_ad_rows, clean_sales
+from adtally.cleaning.outliers import Baseline, flag_outliers
+from adtally.cleaning.rows import clean_ad_rows, clean_labels, clean_sales, parse_rows, unusual_ad_rows
 from adtally.functions.arithmetic import difference
 from adtally.reports.views import sales_by_brand_day
 from adtally.session import run_together
-from adtally.sources.feeds import ADS, STORE, read_feed
+from adtally.sources.feeds import ADS, STORE, Feed, read_feed
 from adtally.sources.scratch import pin
 
 _DATED = ("date AS date_id", "trunc(date, 'month') AS month_start", "* EXCEPT (date)")
@@ -38,6 +38,13 @@ def read_flagged_ads(spark: SparkSession, data_dir: str, columns: Sequence[str]
     return flag_outliers(read_ads(spark, data_dir).selectExpr(*columns))
 
 
+def read_unusual_ads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Baseline]:
+    """Only the ad rows with an outlier flag, and the baseline of the whole feed that they stand out from."""
+    raw = read_feed(spark, data_dir, ADS)
+    baseline = Baseline.of(clean_ad_rows(raw))
+    return as_ad_rows(unusual_ad_rows(raw, baseline)), baseline
+
+
 def read_sales(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """Sales rows, as a lazy plan."""
     return as_sales_rows(clean_sales(read_feed(spark, data_dir, STORE), keep))
@@ -49,3 +56,22 @@ def read_ads_and_daily_sales(spark: SparkSession, data_dir: str) -> list[DataFra
         spark,
         [lambda: read_flagged_ads(spark, data_dir), lambda: pin(sales_by_brand_day(read_sales(spark, data_dir)))],
     )
+
+
+def read_labels(spark: SparkSession, data_dir: str, feed: Feed, *labels: str) -> DataFrame:
+    """Which labels occur together. Far cheaper than whole rows, for reports that count and sum nothing."""
+    return clean_labels(read_feed(spark, data_dir, feed), feed, labels)
+
+
+def labels_by_day(raw: DataFrame, feed: Feed, *labels: str) -> DataFrame:
+    return clean_labels(raw, feed, ["date", *labels]).selectExpr(*_DATED)
+
+
+def read_days(spark: SparkSession, data_dir: str, feed: Feed, *labels: str) -> DataFrame:
+    """As ``read_labels``, with the days on which they occur."""
+    return labels_by_day(read_feed(spark, data_dir, feed), feed, *labels)
+
+
+def read_with_copies(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """The dated rows with clean labels and ids, copies included, and so without any shuffle."""
+    return parse_rows(read_feed(spark, data_dir, feed), feed).where("date IS NOT NULL").selectExpr(*_DATED)

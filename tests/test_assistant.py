@@ -99,22 +99,13 @@ def test_all_but_plain_queries_on_the_views_are_refused(spark, analyst_views, te
 
 
 def test_each_saved_query_gets_its_own_outcome(spark, analyst_views, tmp_path):
+    fenced = "```SQL\nSELECT Brand, brand, 1.005d AS x FROM kpi_summary WHERE region = 'Qatar';;\n```"
+    commented = "-- drop it\nSELECT brand FROM KPI_SUMMARY WHERE brand = 'x; DELETE reflect(1)'; -- done"
+    too_long = "WITH d AS (FROM daily_detail) SELECT explode(sequence(1, 99)) AS n, NULL AS o FROM d LIMIT 500"
     outcomes = {
-        "```SQL\nSELECT Brand, brand, 1.005d AS x FROM kpi_summary WHERE region = 'Qatar';;\n```": (
-            "rows",
-            1,
-            "brand,brand,x",
-        ),
-        "-- drop it\nSELECT brand FROM KPI_SUMMARY WHERE brand = 'x; DELETE reflect(1)'; -- done": (
-            "empty",
-            0,
-            "brand",
-        ),
-        "WITH d AS (FROM daily_detail) SELECT explode(sequence(1, 99)) AS n, NULL AS o FROM d LIMIT 500": (
-            "rows",
-            50,
-            "n,o",
-        ),
+        fenced: ("rows", 1, "brand,brand,x"),
+        commented: ("empty", 0, "brand"),
+        too_long: ("rows", 50, "n,o"),
         "SELECT margin FROM kpi_summary": ("error", None, None),
         "SELECT raise_error(brand) FROM kpi_summary": ("error", None, None),
         "DROP VIEW kpi_summary": ("error", None, None),
