@@ -1,7 +1,8 @@
 """Daily store revenue ahead: a brand's recent level times a weekday pattern.
 
 Most brands sell too little on one day for a pattern of their own, so each brand's pattern is pulled toward
-that of all brands, the more so the fewer days it has sold on.
+that of all brands, the more so the fewer days it has sold on. A one-off spike counts as no more than a few
+of the brand's good days, or it would lift the forecast for months.
 """
 
 from datetime import date, timedelta
@@ -17,6 +18,7 @@ from adtally.sources.scratch import pin
 HORIZON_DAYS = 14
 HALF_LIFE_DAYS = 56
 SHARED_PATTERN_DAYS = 700
+SPIKE_MULTIPLE = 3
 WEEKDAYS = range(7)
 
 
@@ -28,8 +30,17 @@ def _daily_revenue(sales: DataFrame) -> tuple[DataFrame, date]:
 def _forecast(days: DataFrame, last_known: date, horizon: int) -> DataFrame:
     """``forecast_inr`` for the ``horizon`` days after ``last_known``, from the days up to it alone."""
     origin = date_literal(last_known)
-    known = days.where(f"date_id <= {origin}").selectExpr(
-        "*", "weekday(date_id) AS weekday", f"pow(0.5, datediff({origin}, date_id) / {HALF_LIFE_DAYS}) AS recency"
+    window = "OVER (PARTITION BY brand ORDER BY revenue DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    # With few days, the percentile is the spike itself, so the second-best day bounds it too.
+    good_day = f"least(percentile_approx(revenue, 0.9) {window}, coalesce(nth_value(revenue, 2) {window}, 0d))"
+    known = pin(
+        days.where(f"date_id <= {origin}").selectExpr(
+            "brand",
+            "date_id",
+            f"least(revenue, {SPIKE_MULTIPLE} * {good_day}) AS revenue",
+            "weekday(date_id) AS weekday",
+            f"pow(0.5, datediff({origin}, date_id) / {HALF_LIFE_DAYS}) AS recency",
+        )
     )
     calendar = aggregate(known, ["date_id", "weekday", "recency"], "sum(revenue) AS revenue")
     means = calendar.selectExpr(*(f"avg(revenue) FILTER (WHERE weekday = {day})" for day in WEEKDAYS)).first()

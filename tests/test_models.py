@@ -91,6 +91,14 @@ def test_the_outlook_continues_a_weekly_rhythm(spark):
     assert {row.date_id: row.forecast_inr for row in outlook.collect()} == pytest.approx(expected, rel=0.02)
 
 
+def test_one_huge_day_does_not_lift_the_outlook(spark):
+    sales = spark.sql("SELECT 'B' AS brand, explode(sequence(DATE '2025-01-06', DATE '2026-01-04')) AS date_id")
+    spiked = sales.selectExpr("*", "if(date_id = '2025-11-28', 1e6, 10d) AS total_sales_inr")
+    assert all(9 < row.forecast_inr < 11 for row in forecast.store_revenue_outlook(spiked).collect())
+    sold_once = spiked.where("total_sales_inr > 10")
+    assert all(row.forecast_inr == 0 for row in forecast.store_revenue_outlook(sold_once).collect())
+
+
 def test_predicted_purchases_beat_both_baselines_without_seeing_the_held_out_days(ads, medium_dir):
     examples = duckdb_on(medium_dir).sql(standalone_sql("purchase_examples"))
     predicted = purchases.predict_purchases(ads)
