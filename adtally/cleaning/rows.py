@@ -97,9 +97,11 @@ def repair_sales(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return _repair(parsed, STORE, keep)
 
 
-def _extras(keep: Sequence[str]) -> list[str]:
+def _parse_for_cleaning(raw: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
     wanted = (name for name in keep if name not in ROW_KEY)
-    return [_ARRIVED_AT if name == "arrived_at" else f"{shared_cell(name)} AS {name}" for name in wanted]
+    extras = (_ARRIVED_AT if name == "arrived_at" else f"{shared_cell(name)} AS {name}" for name in wanted)
+    # Most undated rows have no digit in their date, and this cheap test spares them the shuffle.
+    return parse_distinct_rows(raw.where("report_date RLIKE '[0-9]'"), feed, *extras)
 
 
 def clean_ad_rows(raw: DataFrame, keep: Sequence[str] = (), feed: Feed = ADS) -> DataFrame:
@@ -107,7 +109,7 @@ def clean_ad_rows(raw: DataFrame, keep: Sequence[str] = (), feed: Feed = ADS) ->
 
     ``keep`` can name spare columns, the row key, and ``arrived_at``: when the row's first copy was received.
     """
-    return repair_ads(parse_distinct_rows(raw, feed, *_extras(keep)), keep)
+    return repair_ads(_parse_for_cleaning(raw, feed, keep), keep)
 
 
 def clean_campaigns(raw: DataFrame, feed: Feed = ADS) -> DataFrame:
@@ -117,7 +119,7 @@ def clean_campaigns(raw: DataFrame, feed: Feed = ADS) -> DataFrame:
 
 def clean_sales(raw: DataFrame, keep: Sequence[str] = (), feed: Feed = STORE) -> DataFrame:
     """The clean store table. ``keep`` is as for ``clean_ad_rows``."""
-    return repair_sales(parse_distinct_rows(raw, feed, *_extras(keep)), keep)
+    return repair_sales(_parse_for_cleaning(raw, feed, keep), keep)
 
 
 def clean_labels(raw: DataFrame, feed: Feed, columns: Sequence[str]) -> DataFrame:

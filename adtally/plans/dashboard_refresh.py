@@ -5,12 +5,15 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from adtally.dashboard import datasets
-from adtally.functions.arithmetic import total
+from adtally.functions.arithmetic import total, totals
 from adtally.operators.filters import NO_SLICERS, Slicers
-from adtally.operators.frames import union_all
+from adtally.operators.frames import aggregate, union_all
+from adtally.reports.views import AD_MEASURES
 from adtally.session import run_together
 from adtally.sources.releases import begin_release
+from adtally.sources.scratch import pin
 from adtally.warehouse.catalog import Warehouse
+from adtally.warehouse.star import CAMPAIGN_LABELS
 
 
 def publish_dashboard(warehouse: Warehouse, output_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
@@ -19,23 +22,27 @@ def publish_dashboard(warehouse: Warehouse, output_dir: str, slicers: Slicers =
     Returns each dataset's page, and its row count and total spend as read back.
     """
     ads, sales = warehouse.ads, warehouse.sales
+    # Seven datasets need no dates beyond the slicer, and share one pass over the ad fact.
+    selected = slicers.without("region").apply(ads)
+    campaigns = pin(aggregate(selected, CAMPAIGN_LABELS, *totals(*AD_MEASURES)))
+    labels = slicers.without("date_from", "date_to")
     visuals = {
-        "executive_kpis": (1, partial(datasets.executive_kpis, ads, sales)),
-        "daily_trend": (1, partial(datasets.daily_trend, ads)),
-        "top_campaigns_by_spend": (1, partial(datasets.top_campaigns_by_spend, ads)),
-        "status_breakdown": (2, partial(datasets.status_breakdown, ads)),
-        "brand_spend_mix": (2, partial(datasets.brand_spend_mix, ads)),
-        "region_matrix": (2, partial(datasets.region_matrix, ads)),
-        "channel_revenue": (2, partial(datasets.channel_revenue, sales)),
-        "campaign_funnel": (3, partial(datasets.campaign_funnel, ads)),
-        "campaign_scatter": (3, partial(datasets.campaign_scatter, ads)),
-        "audience_kpis": (3, partial(datasets.audience_kpis, ads)),
+        "executive_kpis": (1, partial(datasets.executive_kpis, ads, sales, slicers)),
+        "daily_trend": (1, partial(datasets.daily_trend, ads, slicers)),
+        "top_campaigns_by_spend": (1, partial(datasets.top_campaigns_by_spend, campaigns, labels)),
+        "status_breakdown": (2, partial(datasets.status_breakdown, campaigns, labels)),
+        "brand_spend_mix": (2, partial(datasets.brand_spend_mix, campaigns, labels)),
+        "region_matrix": (2, partial(datasets.region_matrix, campaigns, labels)),
+        "channel_revenue": (2, partial(datasets.channel_revenue, sales, slicers)),
+        "campaign_funnel": (3, partial(datasets.campaign_funnel, campaigns, labels)),
+        "campaign_scatter": (3, partial(datasets.campaign_scatter, campaigns, labels)),
+        "audience_kpis": (3, partial(datasets.audience_kpis, campaigns, labels)),
     }
     release = begin_release(ads.sparkSession, output_dir)
 
     def store(name: str) -> DataFrame:
         page, build = visuals[name]
-        stored = release.write(name, build(slicers))
+        stored = release.write(name, build())
         spend = total("total_spend") if "total_spend" in stored.columns else "double(NULL)"
         return stored.selectExpr(
             f"'{name}' AS dataset", f"{page} AS page_no", "count(*) AS row_count", f"{spend} AS spend_total"
