@@ -6,13 +6,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.cleaning.copies import ROW_KEY, ROW_KEY_SCHEMA
-from adtally.cleaning.outliers import OUTLIER_FLAGS, Baseline
+from adtally.cleaning.outliers import EITHER_FLAG, OUTLIER_FLAGS, Baseline
 from adtally.cleaning.rows import CAMPAIGNS_CLEAN_SCHEMA, clean_ad_rows
 from adtally.functions.calendar import date_literal
 from adtally.incremental.batches import size_and_span
-from adtally.operators.frames import small_table
+from adtally.operators.frames import small_table, union_all
+from adtally.session import run_together
 from adtally.sources.keyed_table import KeyedTable
-from adtally.sources.scratch import stage
 
 FLAG_COUNTS = {"unusual_spend_rows": "is_unusual_spend", "unusual_cpc_rows": "is_unusual_cpc"}
 LOG_SCHEMA = """batch_start date, raw_rows bigint, inserted_rows bigint, late_rows bigint, table_rows bigint,
@@ -21,68 +21,63 @@ LOG_SCHEMA = """batch_start date, raw_rows bigint, inserted_rows bigint, late_ro
 
 @dataclass(frozen=True)
 class AdLoad:
-    """A stored table that always equals ``clean_campaigns`` of all the rows received so far."""
+    """A stored table that always equals ``clean_campaigns`` of all the rows received so far.
+
+    Only a row's outlier flags can change. So each row is written once, and the flags are stored beside the
+    rows by row key, where a batch rewrites just those that flip.
+    """
 
     spark: SparkSession
     folder: str
 
     @property
-    def _table(self) -> KeyedTable:
-        schema = f"{CAMPAIGNS_CLEAN_SCHEMA}, {ROW_KEY_SCHEMA}, batch_start date"
-        # Copies share their date. As part of the key, a filter on it reaches the files.
-        return KeyedTable(self.spark, self.folder, schema, ("date", *ROW_KEY))
+    def _flags(self) -> KeyedTable:
+        schema = f"{ROW_KEY_SCHEMA}, is_unusual_spend int, is_unusual_cpc int"
+        return KeyedTable(self.spark, self.folder, schema, ROW_KEY)
+
+    def _rows(self) -> DataFrame:
+        return self._flags.appended("inserted", f"{CAMPAIGNS_CLEAN_SCHEMA}, {ROW_KEY_SCHEMA}").drop(*OUTLIER_FLAGS)
+
+    def _baseline(self) -> Baseline:
+        batches = self._flags.batches()
+        return Baseline.from_values(batches[-1].details()["baseline"]) if batches else Baseline()
 
     def read(self) -> DataFrame:
-        return self._table.read().drop(*ROW_KEY, "batch_start")
+        flagged = self._flags.read().where(EITHER_FLAG)
+        return self._rows().join(flagged, list(ROW_KEY), "left").fillna(0, list(OUTLIER_FLAGS)).drop(*ROW_KEY)
 
     def log(self) -> DataFrame:
         """One row per batch: what it brought, and the table's rows and flags just after it."""
-        return small_table(self.spark, [batch.details()["log"] for batch in self._table.batches()], LOG_SCHEMA)
-
-    def _last_state(self) -> tuple[Baseline, dict]:
-        batches = self._table.batches()
-        if not batches:
-            return Baseline(), dict.fromkeys(FLAG_COUNTS, 0)
-        details = batches[-1].details()
-        return Baseline.from_values(details["baseline"]), details["log"]
+        return small_table(self.spark, [batch.details()["log"] for batch in self._flags.batches()], LOG_SCHEMA)
 
     def apply(self, raw: DataFrame, batch_start: date) -> None:
         """Add a batch's new rows and refresh the outlier flags. A batch already applied is skipped.
 
-        The feed's mean and deviation are merged from stored moments. Of the stored rows, only those whose
-        flag flips are written again, and none is cleaned again.
+        No earlier row is cleaned again: the feed's mean and deviation are merged from stored moments.
         """
-        table = self._table
-        if table.has_batch(str(batch_start)):
+        if self._flags.has_batch(str(batch_start)):
             return
-        before, counts_before = self._last_state()
-        stored = table.versions().drop(*OUTLIER_FLAGS, "release_no")
-        this_batch = date_literal(batch_start)
-
+        stored, before = self._rows(), self._baseline()
         raw_rows, in_span = size_and_span(raw, "date")
-        seen = stored.where(in_span).selectExpr(*ROW_KEY)
-        unseen = clean_ad_rows(raw, keep=ROW_KEY).join(seen, list(ROW_KEY), "left_anti")
-        inserted = stage(unseen).selectExpr("*", f"{this_batch} AS batch_start")
-        summary = inserted.selectExpr(*Baseline.aggregates(), "count_if(date < batch_start) AS late_rows").first()
+        unseen = clean_ad_rows(raw, keep=ROW_KEY).join(stored.where(in_span), list(ROW_KEY), "left_anti")
+        release = self._flags.begin(str(batch_start))
+        inserted = release.write("inserted", unseen)
+        late_rows = f"count_if(date < {date_literal(batch_start)}) AS late_rows"
+        summary = inserted.selectExpr(*Baseline.aggregates(), late_rows).first()
         after = before.merge(Baseline.from_values(summary))
 
-        flips = " OR ".join(f"{before.flag(flag)} <> {after.flag(flag)}" for flag in OUTLIER_FLAGS)
-        reflagged = stored.where(flips).distinct()
-        release = table.begin(str(batch_start))
-        written = table.write(release, after.add_flags(inserted.unionByName(reflagged)))
-        counts = written.selectExpr(
-            *(
-                f"""{counts_before[count]}
-                    + coalesce(sum({flag} - if(batch_start = {this_batch}, 0, {before.flag(flag)})), 0) AS {count}"""
-                for count, flag in FLAG_COUNTS.items()
-            )
-        )
+        were = (f"{before.flag(flag)} AS {flag}_before" for flag in OUTLIER_FLAGS)
+        table = after.add_flags(union_all([stored.selectExpr("*", *were), inserted]))
+        flipped = table.where(" OR ".join(f"{flag} <> coalesce({flag}_before, 0)" for flag in OUTLIER_FLAGS))
+        counting = table.selectExpr(*(f"count_if({flag} = 1) AS {count}" for count, flag in FLAG_COUNTS.items()))
+        new_flags = flipped.selectExpr(*ROW_KEY, *OUTLIER_FLAGS)
+        counts, _ = run_together(self.spark, [counting.first, lambda: self._flags.write(release, new_flags)])
         entry = {
             "batch_start": batch_start,
             "raw_rows": raw_rows,
             "inserted_rows": after.rows - before.rows,
             "late_rows": summary.late_rows,
             "table_rows": after.rows,
-            **counts.first().asDict(),
+            **counts.asDict(),
         }
         release.publish(baseline=after._asdict(), log=entry)

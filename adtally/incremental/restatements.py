@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.cleaning.copies import ROW_KEY, ROW_KEY_SCHEMA
 from adtally.cleaning.rows import clean_ad_rows
 from adtally.incremental.batches import size_and_span
-from adtally.operators.frames import aggregate, small_table
+from adtally.operators.frames import aggregate
 from adtally.sources.keyed_table import KeyedTable
 from adtally.warehouse.star import CAMPAIGN_LABELS
 
@@ -41,9 +41,7 @@ class LatestAdDays:
 
     def received(self) -> DataFrame:
         """Every distinct clean row received so far, replaced versions included."""
-        schema = f"{VERSION_SCHEMA}, {ROW_KEY_SCHEMA}"
-        paths = [batch.table_path("received") for batch in self._table.batches()]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else small_table(self.spark, [], schema)
+        return self._table.appended("received", f"{VERSION_SCHEMA}, {ROW_KEY_SCHEMA}")
 
     def set_aside(self) -> DataFrame:
         """The rows that could not be merged because they have no ``ad_id``."""

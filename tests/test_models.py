@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from adtally.crosscheck import standalone_sql
-from adtally.models import forecast, purchases, regressions, segments, sketches
+from adtally.models import forecast, purchases, queries, regressions, segments, sketches
 from adtally.sources.scratch import stage
 from adtally.warehouse.rows import read_ads, read_sales
 from tests.comparing import assert_same_rows, duckdb_on
@@ -24,9 +24,9 @@ def sales(spark, medium_dir):
     return stage(read_sales(spark, medium_dir))
 
 
-def test_distinct_counts_are_within_five_percent(ads, sales, medium_dir):
+def test_distinct_counts_are_within_five_percent(spark, medium_dir):
     exact = {row[:2]: row[2:] for row in duckdb_on(medium_dir).sql(standalone_sql("exact_distinct_counts")).fetchall()}
-    found = {row[:2]: row[2:] for row in sketches.approx_distinct_counts(ads, sales).collect()}
+    found = {row[:2]: row[2:] for row in queries.approx_distinct_counts(spark, medium_dir).collect()}
     assert found.keys() == exact.keys()
     for group, counts in exact.items():
         assert found[group] == pytest.approx(counts, rel=0.05)
