@@ -27,25 +27,28 @@ def _daily_revenue(sales: DataFrame) -> tuple[DataFrame, date]:
     return days, days.selectExpr("coalesce(max(date_id), DATE '1970-01-01')").first()[0]
 
 
-def _forecast(days: DataFrame, last_known: date, horizon: int) -> DataFrame:
-    """``forecast_inr`` for the ``horizon`` days after ``last_known``, from the days up to it alone."""
-    origin = date_literal(last_known)
+def _without_spikes(days: DataFrame) -> DataFrame:
     window = "OVER (PARTITION BY brand ORDER BY revenue DESC ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
     # With few days, the percentile is the spike itself, so the second-best day bounds it too.
     good_day = f"least(percentile_approx(revenue, 0.9) {window}, coalesce(nth_value(revenue, 2) {window}, 0d))"
-    known = pin(
-        days.where(f"date_id <= {origin}").selectExpr(
-            "brand",
-            "date_id",
-            f"least(revenue, {SPIKE_MULTIPLE} * {good_day}) AS revenue",
-            "weekday(date_id) AS weekday",
-            f"pow(0.5, datediff({origin}, date_id) / {HALF_LIFE_DAYS}) AS recency",
-        )
-    )
-    calendar = aggregate(known, ["date_id", "weekday", "recency"], "sum(revenue) AS revenue")
+    return days.selectExpr("brand", "date_id", f"least(revenue, {SPIKE_MULTIPLE} * {good_day}) AS revenue")
+
+
+def _shared_pattern(calendar: DataFrame) -> list[float]:
+    """Each weekday's mean revenue over all brands, as a multiple of an average day's."""
     means = calendar.selectExpr(*(f"avg(revenue) FILTER (WHERE weekday = {day})" for day in WEEKDAYS)).first()
     seen = [mean for mean in means if mean is not None]
-    shared = [mean * len(seen) / sum(seen) if mean is not None and sum(seen) else 1.0 for mean in means]
+    return [mean * len(seen) / sum(seen) if mean is not None and sum(seen) else 1.0 for mean in means]
+
+
+def _forecast(days: DataFrame, last_known: date, horizon: int) -> DataFrame:
+    """``forecast_inr`` for the ``horizon`` days after ``last_known``, from the days up to it alone."""
+    origin = date_literal(last_known)
+    recency = f"pow(0.5, datediff({origin}, date_id) / {HALF_LIFE_DAYS})"
+    training = _without_spikes(days.where(f"date_id <= {origin}"))
+    known = pin(training.selectExpr("*", "weekday(date_id) AS weekday", f"{recency} AS recency"))
+    calendar = aggregate(known, ["date_id", "weekday", "recency"], "sum(revenue) AS revenue")
+    shared = _shared_pattern(calendar)
 
     # A brand's level averages over the days since its first sale, but not those on which the whole feed is
     # silent. This table has one row per calendar day, however large the data.

@@ -27,6 +27,7 @@ def _local_roots(edges: DataFrame, seed: int, nodes_per_piece: int) -> DataFrame
         return pa.record_batch({"node": pa.array(nodes, pa.string()), "root": pa.array(roots, pa.string())})
 
     def merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every node maps to the list of its component's members, which all of them share.
         groups: dict[str, list[str]] = {}
         for batch in batches:
             for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):

@@ -10,6 +10,8 @@ RECEIVED_AT = "received_at"
 
 
 class Kind(Enum):
+    """How a cell's text is read."""
+
     LABEL = auto()
     DATE = auto()
     NUMBER = auto()
@@ -111,6 +113,7 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A raw export. Fails at once if it lacks a required column."""
     raw = read_input(spark, data_dir, feed.table)
     require_columns(raw, feed.raw_columns, feed.table)
     return raw

@@ -21,6 +21,8 @@ _FOLDER_NAME = re.compile(r"(\d{6,})_([\w.-]+)")
 
 @dataclass(frozen=True)
 class Release:
+    """One version of an output folder, holding a subfolder per table."""
+
     spark: SparkSession
     folder: str
     number: int

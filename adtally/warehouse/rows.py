@@ -64,6 +64,7 @@ def read_labels(spark: SparkSession, data_dir: str, feed: Feed, *labels: str) ->
 
 
 def labels_by_day(raw: DataFrame, feed: Feed, *labels: str) -> DataFrame:
+    """Which clean labels occur together on which ``date_id`` in some raw rows."""
     return clean_labels(raw, feed, ["date", *labels]).selectExpr(*_DATED)
 
 

@@ -45,6 +45,14 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "trial").startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_the_folder_that_the_session_names_comes_first():
+    cluster = Mock()
+    cluster.conf.get.return_value = "hdfs:///shared"
+    cluster.sparkContext.getCheckpointDir.return_value = "file:/tmp/elsewhere"
+    shared_folder(cluster)
+    cluster.sparkContext.setCheckpointDir.assert_called_once_with("hdfs:///shared")
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.sparkContext.master = "yarn"
