@@ -1,13 +1,15 @@
 -- Unknown labels per label column.
 -- uses: ad_rows, sales_rows
-WITH labels AS (
-    UNPIVOT (SELECT 'ads' AS feed, brand, campaign_name, status, region FROM ad_rows)
-    ON brand, campaign_name, status, region INTO NAME column_name VALUE label
-),
-store_labels AS (
-    UNPIVOT (SELECT 'store' AS feed, brand, sales_channel, region FROM sales_rows)
-    ON brand, sales_channel, region INTO NAME column_name VALUE label
+WITH counted AS (
+    SELECT
+        'ads' AS feed, count(*) AS row_count,
+        count(if(COLUMNS(['brand', 'campaign_name', 'status', 'region']) = 'Unknown', 1, NULL))
+    FROM ad_rows
+    UNION ALL BY NAME
+    SELECT
+        'store' AS feed, count(*) AS row_count,
+        count(if(COLUMNS(['brand', 'sales_channel', 'region']) = 'Unknown', 1, NULL))
+    FROM sales_rows
 )
-SELECT feed, column_name, count(*) AS row_count, count(*) FILTER (label = 'Unknown') AS unknown_rows
-FROM (FROM labels UNION ALL FROM store_labels)
-GROUP BY ALL
+SELECT feed, column_name, row_count, unknown_rows
+FROM (UNPIVOT counted ON COLUMNS(* EXCLUDE (feed, row_count)) INTO NAME column_name VALUE unknown_rows)
