@@ -1,70 +1,39 @@
 """Connected components, for chains of any length and hubs of any size."""
 
-import hashlib
-from collections.abc import Iterator
-from itertools import count
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from adtally.operators.frames import aggregate, as_rows
 from adtally.operators.joins import lookup_join
 from adtally.sources.scratch import pin
 
-NODES_PER_PIECE = 250_000
 
+def _nodes(links: DataFrame) -> DataFrame:
+    """Each node that has a smaller neighbour, with the ``lowest`` one and whether that is its only neighbour."""
+    ends = links.selectExpr(as_rows(["node", "neighbour"], [["high", "low"], ["low", "high"]]))
+    return aggregate(ends, ["node"], "min(neighbour) AS lowest", "count(*) = 1 AS is_leaf").where("lowest < node")
 
-def _local_roots(edges: DataFrame, seed: int, nodes_per_piece: int) -> DataFrame:
-    """Cut the sorted edges into pieces, and give each node the ``root`` of its component in each piece."""
 
-    def roots_of(groups: dict[str, list[str]]) -> pa.RecordBatch:
-        nodes, roots = [], []
-        for node, members in groups.items():
-            if node == members[0]:
-                root = min(members, key=lambda member: hashlib.blake2b(f"{seed} {member}".encode()).digest())
-                nodes += members
-                roots += [root] * len(members)
-        return pa.record_batch({"node": pa.array(nodes, pa.string()), "root": pa.array(roots, pa.string())})
+def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Every node hands its larger neighbours on to its lowest one."""
+    handed_on = lookup_join(links, nodes.selectExpr("node AS low", "lowest"), ["low"], "left")
+    return handed_on.selectExpr("high", "coalesce(lowest, low) AS low")
 
-    def merge_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Every node maps to the list of its component's members, which all of them share.
-        groups: dict[str, list[str]] = {}
-        for batch in batches:
-            for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                smaller, larger = sorted((groups.setdefault(end, [end]) for end in ends), key=len)
-                if smaller is not larger:
-                    larger += smaller
-                    groups.update(dict.fromkeys(smaller, larger))
-                if len(groups) >= nodes_per_piece:
-                    yield roots_of(groups)
-                    groups = {}
-        yield roots_of(groups)
 
-    both_ways = edges.selectExpr(as_rows(["a", "b"], [["a", "b"], ["b", "a"]]))
-    return both_ways.orderBy("a", "b").mapInArrow(merge_edges, "node string, root string")
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every node hands itself and its other smaller neighbours on to its lowest one."""
+    lowest = pin(aggregate(links, ["high"], "min(low) AS lowest"))
+    return lookup_join(links, lowest, ["high"]).selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
 
 
-def connected_components(edges: DataFrame, nodes_per_piece: int = NODES_PER_PIECE) -> DataFrame:
-    """Give every ``node`` of the text edges ``a, b`` a ``component``, named after one of its nodes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give every ``node`` of the edges ``a, b`` its ``component``: the smallest node that it can reach.
 
-    Each step merges what it can within pieces of bounded size. A node that lies in several pieces links
-    their roots, and those links are the next step's graph. Roots are picked by a fresh hash each time, so
-    the graph shrinks by a constant factor per step whatever its shape. It takes just one or two steps when
-    related nodes sort close together.
+    Nodes may have any type that sorts. Large-star and small-star steps (Kiveris et al., 2014) alternate until every
+    component is a star. No step adds edges, and their number grows only with the logarithm of a chain's length.
     """
-    steps = []
-    for seed in count():
-        pieces = _local_roots(edges, seed, nodes_per_piece)
-        nodes = pin(aggregate(pieces, ["node"], "sort_array(collect_set(root)) AS roots"))
-        steps.append(nodes.selectExpr("node", "roots[0] AS component"))
-        shared = nodes.where("size(roots) > 1")
-        if shared.isEmpty():
-            break
-        edges = shared.selectExpr("roots[0] AS a", "explode(slice(roots, 2, size(roots))) AS b").distinct()
-
-    components = steps.pop()
-    for step in reversed(steps):
-        merged = components.selectExpr("node AS component", "component AS merged")
-        relabelled = lookup_join(step, merged, ["component"], "left")
-        components = pin(relabelled.selectExpr("node", "coalesce(merged, component) AS component"))
-    return components
+    given = pin(edges.selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct())
+    links = given.where("high > low")
+    while not (nodes := pin(_nodes(links))).where("NOT is_leaf").isEmpty():
+        links = pin(_small_star(_large_star(links, nodes)).distinct())
+    with_roots = nodes.select("node", "lowest").union(given.select("low", "low"))
+    return aggregate(with_roots, ["node"], "min(lowest) AS component")

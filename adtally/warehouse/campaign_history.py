@@ -10,6 +10,7 @@ from adtally.operators.joins import lookup_join
 from adtally.sources.scratch import pin
 
 CAMPAIGN = ("brand", "campaign_name")
+NAME_NODE = "struct(brand, campaign_name)"
 
 
 def _known(ads: DataFrame, *labels: str) -> DataFrame:
@@ -39,18 +40,21 @@ def campaign_status_history(ads: DataFrame) -> DataFrame:
     )
 
 
-def campaign_rename_groups(ads: DataFrame) -> DataFrame:
-    """Group a brand's names that shared ad ids connect, under the name last used. ``ads`` need ``ad_id``.
+def _name_links(uses: DataFrame) -> DataFrame:
+    """Link the names of each renamed ad to its first one: an edge per name, not per pair, and none for other ads."""
+    ads = aggregate(uses.where("ad_id IS NOT NULL"), ["brand", "ad_id"], "min(campaign_name) AS first", "count(*) AS n")
+    renamed = lookup_join(uses, pin(ads.where("n > 1")), ["brand", "ad_id"]).where("campaign_name > first")
+    return renamed.selectExpr(f"{NAME_NODE} AS a", "struct(brand, first AS campaign_name) AS b")
 
-    Names and ads are both nodes of the graph, so an ad with many names adds one edge per name, not per pair.
-    """
+
+def campaign_rename_groups(ads: DataFrame) -> DataFrame:
+    """Group a brand's names that shared ad ids connect, under the name last used. ``ads`` need ``ad_id``."""
     known = _known(ads, *CAMPAIGN)
     uses = pin(aggregate(known, [*CAMPAIGN, "ad_id"], "max(date_id) AS last_date", *totals("spend_inr")))
-    name_node, ad_node = "to_json(struct(brand, campaign_name))", "to_json(struct(brand, ad_id))"
-    linked = connected_components(uses.where("ad_id IS NOT NULL").selectExpr(f"{name_node} AS a", f"{ad_node} AS b"))
+    linked = connected_components(_name_links(uses))
     names = pin(
         aggregate(uses, CAMPAIGN, "max(last_date) AS last_date", *totals("spend_inr"))
-        .selectExpr("*", f"{name_node} AS node")
+        .selectExpr("*", f"{NAME_NODE} AS node")
         .join(linked, "node", "left")
         .selectExpr(*CAMPAIGN, "last_date", "spend_inr", "coalesce(component, node) AS component")
     )

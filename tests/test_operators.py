@@ -77,9 +77,9 @@ def test_components_of_a_long_chain_a_hub_and_pairs(spark, as_if_large):
     ]
     found = {}
     graph = table(spark, "a string, b string", edges)
-    for node, component in connected_components(graph, nodes_per_piece=60).collect():
+    for node, component in connected_components(graph).collect():
         found.setdefault(component, []).append(node)
-    assert sorted(map(sorted, found.values())) == sorted(map(sorted, groups))
+    assert {root: sorted(nodes) for root, nodes in found.items()} == {min(nodes): sorted(nodes) for nodes in groups}
 
 
 def test_filter_values_are_data(worked_ads):
