@@ -1,9 +1,9 @@
 """Sums and ratios of decimal amounts that don't depend on row order.
 
-Amounts are doubles, but they are added as whole numbers of ten-thousandths, which a double holds exactly
-up to about 200 billion per total. So 0.1 + 0.2 ties with 0.3, a ratio of exactly 1.005 becomes 1.01, and
-totals of totals stay exact. Finer amounts and larger totals fall back to ordinary floating-point accuracy,
-where a decimal column would cut digits or overflow.
+Amounts are doubles, but their whole parts and their ten-thousandths are added apart, as whole numbers, which a
+double holds exactly up to 9e15. So 0.1 + 0.2 ties with 0.3, a ratio of exactly 1.005 becomes 1.01, and a total of
+a trillion rows is the same in any partitioning. Finer amounts and still larger totals fall back to ordinary
+floating-point accuracy, where a decimal column would cut digits or overflow.
 """
 
 UNITS_PER_ONE = "1e4"
@@ -20,9 +20,11 @@ def total(amount: str, *, times: str | None = None, where: str | None = None, ov
 
     ``over`` makes it a window function.
     """
-    term = f"{times} * {units(amount)}" if times else units(amount)
-    only = f" FILTER (WHERE {where})" if where else ""
-    return f"(sum({term}){only} {over} / {UNITS_PER_ONE})"
+    weight = f"{times} * " if times else ""
+    rows = f"FILTER (WHERE {where}) {over}" if where else over
+    wholes = f"sum({weight}rint({amount})) {rows}"
+    fractions = f"sum({weight}({units(amount)} - rint({amount}) * {UNITS_PER_ONE})) {rows}"
+    return f"(({wholes} * {UNITS_PER_ONE} + {fractions}) / {UNITS_PER_ONE})"
 
 
 def totals(*amounts: str) -> list[str]:

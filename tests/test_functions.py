@@ -5,6 +5,7 @@ import random
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -106,6 +107,16 @@ def test_totals_are_exact_in_any_partitioning(spark):
     assert sums == {float(sum(amounts))}
 
 
+def test_totals_of_many_trillions_are_the_same_in_any_partitioning(spark):
+    def total_in(parts: int) -> float:
+        rows = spark.range(0, 200_000, 1, parts).selectExpr("id * 7919 * 104729 % 99999999977 / 100 AS amount")
+        return rows.selectExpr(arithmetic.total("amount")).first()[0]
+
+    (found,) = {total_in(parts) for parts in (1, 3, 8, 31)}
+    assert found == pytest.approx(sum(n * 7919 * 104729 % 99999999977 for n in range(200_000)) / 100, rel=4e-16)
+    assert found > 1e13
+
+
 def test_totals_keep_tiny_and_huge_amounts(spark):
     for amount in (1.5e-9, 3e200):
         rows = table(spark, "amount double", [[amount], [amount]])
