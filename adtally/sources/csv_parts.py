@@ -1,54 +1,97 @@
-"""Cutting large CSV files into small ones, although a quoted cell may span any line break."""
+"""Cutting large CSV files into small ones, although a quoted cell may span any line break.
+
+A line starts either inside a quoted cell or not. By the grammar of ``csv_records`` it then *resets* that state, if
+it ends the same either way, or *flips* it, or leaves it. Such effects compose, first over the lines of each input
+split and then over the splits, so every line learns its state without any task reading a whole file.
+"""
 
 from pyspark.sql import DataFrame
 
 from adtally.operators.frames import aggregate
 from adtally.operators.joins import lookup_join
-from adtally.sources.csv_records import first_record
+from adtally.sources.csv_records import ends_in_quotes, first_record
 from adtally.sources.scratch import pin, stage
 
-RECORDS_PER_PART = 5000
-
+LINES_PER_PART = 5000
+# A quote that stays open for longer is taken for a stray one, as is one that is never closed.
+LONGEST_CELL_BYTES = 32 * 1024 * 1024
 
-def _with_odd_lines_before(lines: DataFrame) -> DataFrame:
-    """Count the lines with an odd number of quotes that come before each line of a file.
+SPLIT = ("file_path", "split")
+_IN_SPLIT = "PARTITION BY file_path, split ORDER BY place"
+_IN_FILE = "PARTITION BY file_path ORDER BY split"
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
-    Such lines open and close the records that span lines, so an odd count means "inside a quoted cell".
-    """
 
-    def sum_before(partition: str, order: str) -> str:
-        frame = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        return f"coalesce(sum(odd) OVER (PARTITION BY {partition} ORDER BY {order} {frame}), 0)"
-
-    placed = lines.selectExpr(
+def _line_effects(lines: DataFrame) -> DataFrame:
+    return lines.selectExpr(
         "_metadata.file_path",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS place",
         "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS odd""",
+        f"int({ends_in_quotes('value')}) AS from_outside",
+        f"""int({ends_in_quotes('''concat('"', value)''')}) AS from_inside""",
+    ).selectExpr(
+        "* EXCEPT (from_outside, from_inside)",
+        "if(from_outside = from_inside, from_outside, NULL) AS reset",
+        "int(from_outside > from_inside) AS flips",
+        """contains(replace(line, '""'), '"') AS can_close""",
+    )
+
+
+def _with_effect_before(steps: DataFrame, window: str) -> DataFrame:
+    """Compose the earlier steps. The state is the parity of ``flips_before`` plus ``base``, or plus the first state."""
+    counted = steps.selectExpr("*", f"coalesce(sum(flips) OVER ({window} {_EARLIER}), 0) AS flips_before")
+    return counted.selectExpr("*", f"last(reset + flips_before, true) OVER ({window} {_EARLIER}) AS base")
+
+
+def _split_states(lines: DataFrame) -> DataFrame:
+    """For each split, the state in which it starts, and whether a later one has a quote that could close a cell."""
+    quoted = _with_effect_before(lines.where("can_close").drop("line"), _IN_SPLIT)
+    effects = aggregate(
+        quoted,
+        SPLIT,
+        "max_by(reset + flips_before, place) FILTER (WHERE reset IS NOT NULL) + sum(flips) AS reset",
+        "if(count(reset) = 0, sum(flips), 0) AS flips",
     )
-    splits = aggregate(placed, ["file_path", "split"], "sum(odd) AS odd").selectExpr(
-        "file_path", "split", f"{sum_before('file_path', 'split')} AS in_earlier_splits"
+    splits = lines.select(*SPLIT).distinct().join(effects, list(SPLIT), "left")
+    return _with_effect_before(splits, _IN_FILE).selectExpr(
+        *SPLIT,
+        "coalesce(base, 0) + flips_before AS first_state",
+        f"count(flips) OVER ({_IN_FILE} DESC {_EARLIER}) > 0 AS closes_later",
     )
-    return lookup_join(placed, pin(splits), ["file_path", "split"]).selectExpr(
-        "*", f"in_earlier_splits + {sum_before('file_path, split', 'place')} AS odd_before"
+
+
+def _pieces(lines: DataFrame) -> DataFrame:
+    """Runs of lines that start with a record. The lines of a split that finish an earlier record are ``piece`` -1."""
+    placed = _with_effect_before(lookup_join(lines, pin(_split_states(lines)), SPLIT), _IN_SPLIT)
+    will_close = "closes_later OR place <= max(if(can_close, place, -1)) OVER (PARTITION BY file_path, split)"
+    marked = placed.selectExpr("*", f"(coalesce(base, first_state) + flips_before) % 2 = 1 AND ({will_close}) AS inside")
+    numbered = marked.selectExpr("*", f"max(if(inside, NULL, place)) OVER ({_IN_SPLIT}) AS record_start")
+    return aggregate(
+        numbered,
+        [*SPLIT, f"coalesce(record_start DIV {LINES_PER_PART}, -1) AS piece"],
+        r"array_join(sort_array(collect_list(struct(place, line))).line, '\n') || '\n' AS text",
+    ).selectExpr("file_path", "struct(split, piece) AS start", "text", "octet_length(text) AS bytes")
+
+
+def _whole_records(pieces: DataFrame) -> DataFrame:
+    """Join the pieces that finish a record to the one in which it began."""
+    began = "max(if(start.piece < 0, NULL, start)) OVER (PARTITION BY file_path ORDER BY start)"
+    overhang = "sum(if(start.piece < 0, bytes, 0)) OVER (PARTITION BY file_path, began)"
+    parts = pieces.selectExpr("file_path", "start", "bytes", f"{began} AS began").selectExpr(
+        "file_path", "start", f"if({overhang} > {LONGEST_CELL_BYTES}, start, began) AS part"
     )
+    in_order = "array_join(sort_array(collect_list(struct(start, text))).text, '') AS text"
+    return aggregate(pieces.join(parts, ["file_path", "start"]), ["file_path", "part"], in_order)
 
 
-def cut_into_parts(lines: DataFrame, records_per_part: int = RECORDS_PER_PART) -> DataFrame:
+def cut_into_parts(lines: DataFrame) -> DataFrame:
     """From a text scan of CSV files, parts of whole records as ``file_path`` and ``csv_text``, each with the header."""
-    spans_lines = "(odd = 1 OR odd_before % 2 = 1)"
-    parts = stage(
-        aggregate(
-            _with_odd_lines_before(lines).where(rf"{spans_lines} OR line NOT IN ('', '\r')"),
-            ["file_path", spans_lines, f"if({spans_lines}, odd_before DIV 2, place) DIV {records_per_part}"],
-            "min(struct(split, place)) AS start",
-            r"array_join(sort_array(collect_list(struct(split, place, line))).line, '\n') || '\n' AS text",
-        ).select("file_path", "start", "text")
-    )
-    headers = aggregate(
-        parts, ["file_path"], "min(start) AS header_start", f"min_by({first_record('text')}, start) AS header"
-    )
-    return lookup_join(parts, pin(headers), ["file_path"], spread_by=["start"]).selectExpr(
-        "file_path", r"if(start = header_start, text, header || '\n' || text) AS csv_text"
+    parts = stage(_whole_records(stage(_pieces(_line_effects(lines)))))
+    firsts = parts.selectExpr("file_path", "part", f"{first_record('text')} AS record")
+    headers = aggregate(firsts, ["file_path"], "min_by(struct(part, record), struct(record = '', part)) AS header")
+    return (
+        lookup_join(parts, pin(headers), ["file_path"], spread_by=["part"])
+        .where("part >= header.part")
+        .selectExpr("file_path", r"if(part = header.part, text, header.record || '\n' || text) AS csv_text")
     )

@@ -33,6 +33,13 @@ def first_record(text: str) -> str:
     return f"regexp_extract({text}, {_RECORD}, 0)"
 
 
+def ends_in_quotes(line: str) -> str:
+    """Whether a line that starts a record leaves a quoted cell open. A quote within a cell is just text."""
+    text_in_quotes = '(?:[^"]++|"")*+'
+    closed_cell = f'(?:"{text_in_quotes}"|(?!"))[^,]*+,'
+    return rf"""({line} RLIKE r'\A(?:{closed_cell})*+"{text_in_quotes}\z')"""
+
+
 def _headers(feed: Feed) -> str:
     return f"array({', '.join(repr(field.header) for field in feed.fields)})"
 

@@ -2,12 +2,13 @@
 
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.operators.frames import small_table, union_all
+from adtally.operators.frames import small_table
 from adtally.session import run_together
 from adtally.sources import files
 from adtally.sources.csv_parts import cut_into_parts
@@ -40,8 +41,10 @@ def land_uploads(uploads: DataFrame, landing_dir: str, feeds: tuple[Feed, ...] =
         yield pa.record_batch({"files": [written]})
 
     safe_name = r"left(regexp_replace(regexp_replace(file_name, r'\.csv\z', ''), r'[^\w.-]', '_'), 100)"
+    # Spark never opens a file of no bytes, so an empty upload lands as an empty line and can be reported.
+    content = r"binary(coalesce(nullif(csv_text, ''), '\n'))"
     named = uploads.where(f"feed IN ({', '.join(repr(feed.name) for feed in feeds)})").selectExpr(
-        "feed", f"concat(file_id, '_', {safe_name}, '.csv') AS name", "binary(coalesce(csv_text, '')) AS content"
+        "feed", f"concat(file_id, '_', {safe_name}, '.csv') AS name", f"{content} AS content"
     )
     return named.mapInArrow(write_files, "files bigint").selectExpr("coalesce(sum(files), 0)").first()[0]
 
@@ -52,19 +55,18 @@ def _records_of(texts: DataFrame, feed: Feed) -> DataFrame:
     return split_records(texts.selectExpr(f"{file_id} AS file_id", "file_path", f"'{feed.name}' AS feed", "csv_text"))
 
 
-def _read_texts(spark: SparkSession, folder: str, whole_file_bytes: int) -> tuple[DataFrame, DataFrame]:
-    """The ``file_path`` and ``csv_text`` of small files and of the parts of large ones, and all files' paths."""
+def _read_texts(spark: SparkSession, folder: str, whole_file_bytes: int) -> DataFrame:
+    """The ``file_path`` and ``csv_text`` of small files and of the parts of large ones."""
     if not files.exists(spark, folder):
-        return small_table(spark, [], "file_path string, csv_text string"), small_table(spark, [], "file_path string")
+        return small_table(spark, [], "file_path string, csv_text string")
 
     def scan(**options) -> DataFrame:
         return spark.read.schema("value string").text(folder, recursiveFileLookup=True, **options)
 
-    whole = scan(wholetext=True)
     is_small = f"_metadata.file_size <= {whole_file_bytes}"
-    texts = whole.where(is_small).selectExpr("_metadata.file_path", "value AS csv_text")
+    texts = scan(wholetext=True).where(is_small).selectExpr("_metadata.file_path", "value AS csv_text")
     lines = scan(lineSep="\n").where(f"NOT {is_small}")
-    return texts if lines.isEmpty() else texts.unionByName(cut_into_parts(lines)), files.listed_by(whole)
+    return texts if lines.isEmpty() else texts.unionByName(cut_into_parts(lines))
 
 
 def load_feed(landing_dir: str, feed: Feed, release: Release, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
@@ -73,14 +75,6 @@ def load_feed(landing_dir: str, feed: Feed, release: Release, whole_file_bytes:
     Unusable files and over-long records go to the table ``<feed>_rejects``. A file whose name starts with
     no id gets the hash of its path as ``file_id``. Files above ``whole_file_bytes`` are read by many tasks.
     """
-    texts, paths = _read_texts(release.spark, f"{landing_dir}/{feed.name}", whole_file_bytes)
-    records = stage(_records_of(texts, feed))
-
-    def store_rejects() -> DataFrame:
-        # Spark lists files of no bytes but never opens them.
-        unopened = paths.join(records.select("file_path").distinct(), "file_path", "left_anti")
-        empty = _records_of(unopened.selectExpr("file_path", "'' AS csv_text"), feed)
-        return release.write(f"{feed.name}_rejects", rejects(union_all([records, empty])))
-
-    raw, _ = run_together(release.spark, [lambda: release.write(feed.table, raw_rows(records, feed)), store_rejects])
-    return raw
+    records = stage(_records_of(_read_texts(release.spark, f"{landing_dir}/{feed.name}", whole_file_bytes), feed))
+    tables = {feed.table: raw_rows(records, feed), f"{feed.name}_rejects": rejects(records)}
+    return run_together(release.spark, [partial(release.write, name, rows) for name, rows in tables.items()])[0]

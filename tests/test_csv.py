@@ -2,6 +2,7 @@
 
 import csv
 import io
+import random
 from itertools import zip_longest
 from pathlib import Path
 
@@ -12,7 +13,7 @@ import pytest
 from adtally.crosscheck import standalone_sql
 from adtally.functions.cells import MISSING_TOKENS
 from adtally.plans.queries import refresh_from_csv
-from adtally.sources import queries
+from adtally.sources import csv_parts, queries
 from adtally.sources.csv_export import export_csv
 from adtally.sources.feeds import ADS, FEEDS, STORE, Feed
 from adtally.sources.landing import load_feed
@@ -141,6 +142,31 @@ def test_large_files_are_split_even_inside_quoted_cells(spark, tmp_path, with_se
     assert_same_rows(raw.drop("spare_cells"), expected)
 
 
+def test_stray_and_unclosed_quotes_give_the_same_rows_at_any_size(spark, tmp_path, with_settings, monkeypatch):
+    with_settings({"spark.sql.files.maxPartitionBytes": 300, "spark.sql.files.openCostInBytes": 0})
+    monkeypatch.setattr(csv_parts, "LINES_PER_PART", 7)
+    chance = random.Random(1)
+    stray = f'{HEADER}\n' + 'b,d,1,5" screen,r,1,0,1\nb,d,2,"one\ntwo\nthree",r,1,0,1\n' * 30
+    long_cell = f'{HEADER}\nb,d,1,"{"line\n" * 300}",r,1,0,1\nb,"never closed,2\n' + "b,d,3,c,r,1,0,1\n" * 60
+    noise = ["".join(chance.choices(['"', '"', '""', ",", "\n", "\n", "\r\n", "ab"], k=500)) for _ in range(25)]
+    landed = land(tmp_path / "in", [stray, long_cell, *(f"{'\n' * 400}{HEADER}\n{text}" for text in noise)])
+    whole, split = (begin_release(spark, str(tmp_path / name)) for name in ("whole", "split"))
+    rows = load_feed(landed, STORE, split, whole_file_bytes=2)
+    assert_same_rows(rows, load_feed(landed, STORE, whole))
+    assert_same_rows(split.read("store_rejects"), whole.read("store_rejects"))
+    assert_same_rows(rows.where("file_id = 0").drop("spare_cells"), expected_rows(0, stray, STORE))
+    assert rows.where("file_id = 1").count() == 62
+
+
+def test_no_part_holds_the_rest_of_a_file(spark, tmp_path, with_settings, monkeypatch):
+    with_settings({"spark.sql.files.maxPartitionBytes": 1000, "spark.sql.files.openCostInBytes": 0})
+    monkeypatch.setattr(csv_parts, "LONGEST_CELL_BYTES", 2000)
+    landed = land(tmp_path, [f'{HEADER}\n"opens\n{"b,d,3,c,r,1,0,1\n" * 1000}closes"\n'])
+    parts = csv_parts.cut_into_parts(spark.read.text(f"{landed}/store", lineSep="\n"))
+    longest, records = parts.selectExpr("max(length(csv_text))", "sum(regexp_count(csv_text, 'b,d,3'))").first()
+    assert longest < 2000 and records == 1000
+
+
 def test_broken_quoting_stays_within_its_file(spark, tmp_path):
     texts = [f'{HEADER}\n"never closed,d,1,c,r,1,0,1\n', f"{HEADER}\nb,d,2,c,r,1,0,1\n"]
     release = begin_release(spark, str(tmp_path / "out"))
