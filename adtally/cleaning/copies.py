@@ -10,11 +10,6 @@ ROW_KEY = ("row_key_1", "row_key_2")
 ROW_KEY_SCHEMA = ", ".join(f"{half} bigint" for half in ROW_KEY)
 
 
-def shared_cell(column: str) -> str:
-    """Aggregate: the cell that a set of copies has in common. ``max`` needs half the buffer of ``first``."""
-    return f"max({column})"
-
-
 def with_row_key(raw: DataFrame) -> DataFrame:
     """Add a 128-bit key that copies share: they agree as written in all columns but ``received_at``.
 

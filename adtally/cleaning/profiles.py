@@ -4,7 +4,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from adtally.cleaning.copies import shared_cell
 from adtally.cleaning.rows import parse_distinct_rows
 from adtally.functions.cells import UNKNOWN, is_missing
 from adtally.operators.frames import as_rows, union_all
@@ -15,7 +14,7 @@ type Counters = Mapping[Feed, DataFrame]
 
 def parse_for_profiling(raw: DataFrame, feed: Feed) -> DataFrame:
     """The parsed distinct rows, with what parsing hides: their copies, and which numbers were missing."""
-    missing = (f"{is_missing(shared_cell(n.raw))} AS {n.clean}_is_missing" for n in feed.of_kind(Kind.NUMBER))
+    missing = (f"max({is_missing(n.raw)}) AS {n.clean}_is_missing" for n in feed.of_kind(Kind.NUMBER))
     return parse_distinct_rows(raw, feed, "count(*) AS copies", *missing)
 
 

@@ -7,7 +7,9 @@ from adtally.cleaning.rows import parse_rows
 from adtally.functions import cells
 from adtally.functions.arithmetic import total
 from adtally.operators.frames import aggregate, quoted
+from adtally.operators.joins import lookup_join
 from adtally.sources.feeds import RECEIVED_AT, Feed
+from adtally.sources.scratch import pin
 
 AMOUNT_AT_STAKE = {"ads": "spend_inr", "store": "total_sales_inr"}
 
@@ -15,9 +17,13 @@ AMOUNT_AT_STAKE = {"ads": "spend_inr", "store": "total_sales_inr"}
 def dropped_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """Every raw row that cleaning drops, with its ``reason``: duplicate, missing_date or invalid_date.
 
-    The earliest of a row's copies is the one that stays. It is found first within each input split and
-    then among those winners, so a row with countless copies never gathers in one task.
+    Counting the row keys tells which rows have copies, and only those and the undated ones are ranked. The
+    earliest copy stays. It is found first within each input split and then among those winners, so a row with
+    countless copies never gathers in one task.
     """
+    keyed = with_row_key(raw)
+    repeated = pin(aggregate(keyed, ROW_KEY, "count(*) > 1 AS _is_repeated").where("_is_repeated"))
+    is_undated = f"{cells.day_first_date('report_date', feed.other_date_formats)} IS NULL"
     key = ", ".join(ROW_KEY)
     earliest = f"ORDER BY {RECEIVED_AT}, _split" if RECEIVED_AT in raw.columns else "ORDER BY _split"
     in_split = f"row_number() OVER (PARTITION BY {key}, _split {earliest})"
@@ -25,10 +31,11 @@ def dropped_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     reason = f"""CASE
         WHEN NOT _first_in_split OR {overall} > 1 THEN 'duplicate'
         WHEN {cells.is_missing("report_date")} THEN 'missing_date'
-        WHEN {cells.day_first_date("report_date", feed.other_date_formats)} IS NULL THEN 'invalid_date'
+        WHEN {is_undated} THEN 'invalid_date'
     END"""
     return (
-        with_row_key(raw)
+        lookup_join(keyed, repeated, ROW_KEY, "left")
+        .where(f"_is_repeated OR {is_undated}")
         .selectExpr("*", "spark_partition_id() AS _split")
         .selectExpr("*", f"{in_split} = 1 AS _first_in_split")
         .selectExpr(*map(quoted, raw.columns), f"{reason} AS reason")

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from adtally.cleaning.copies import ROW_KEY, shared_cell, with_row_key
+from adtally.cleaning.copies import ROW_KEY, with_row_key
 from adtally.cleaning.outliers import EITHER_FLAG, Baseline, flag_outliers
 from adtally.functions import cells
 from adtally.functions.arithmetic import growth, ratio
@@ -59,12 +59,14 @@ def parse_rows(raw: DataFrame, feed: Feed, keep: Sequence[str] = ()) -> DataFram
 def parse_distinct_rows(raw: DataFrame, feed: Feed, *aggregates: str) -> DataFrame:
     """As ``parse_rows``, but one row per set of copies, with its row key and any ``aggregates`` over the set.
 
-    Copies merge within each task before the shuffle, so one row sent countless times does no harm. The cells
-    are read as part of the aggregate, because Spark would repeat a projection in every filter on its result.
+    Copies merge within each task before the shuffle, so one row sent countless times does no harm. Texts are grouped
+    on, though the key decides them, because Spark can aggregate a text only by sorting all rows.
     """
     require_columns(raw, feed.raw_columns, feed.table)
-    parsed = (_read_cell(shared_cell(field.raw), field, feed) for field in feed.fields)
-    return aggregate(with_row_key(raw), ROW_KEY, *parsed, *aggregates)
+    texts = (_read_cell(field.raw, field, feed) for field in feed.texts)
+    others = (field for field in feed.fields if field not in feed.texts)
+    values = (f"max({_cell_value(field.raw, field.kind, feed)}) AS {field.clean}" for field in others)
+    return aggregate(with_row_key(raw), [*ROW_KEY, *texts], *values, *aggregates)
 
 
 def any_bad_number(feed: Feed) -> str:
@@ -85,11 +87,11 @@ def _row_ratio(name: str) -> str:
     return f"coalesce({cells.finite(ROW_RATIOS[name])}, 0d) AS {name}"
 
 
-def repair_ads(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def repair_ads(parsed: DataFrame, keep: Sequence[str] = (), feed: Feed = ADS) -> DataFrame:
     """The dated ones among parsed ad rows, with repaired numbers, their ratios and the repair flag."""
-    repaired = _repair(parsed, ADS, [f"int({any_bad_number(ADS)}) AS metric_recalc_flag", *keep])
+    repaired = _repair(parsed, feed, [f"int({any_bad_number(feed)}) AS metric_recalc_flag", *keep])
     ratios = map(_row_ratio, ROW_RATIOS)
-    return repaired.selectExpr(*(field.clean for field in ADS.fields), *ratios, "metric_recalc_flag", *keep)
+    return repaired.selectExpr(*(field.clean for field in feed.fields), *ratios, "metric_recalc_flag", *keep)
 
 
 def repair_sales(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -99,7 +101,7 @@ def repair_sales(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def _parse_for_cleaning(raw: DataFrame, feed: Feed, keep: Sequence[str]) -> DataFrame:
     wanted = (name for name in keep if name not in ROW_KEY)
-    extras = (_ARRIVED_AT if name == "arrived_at" else f"{shared_cell(name)} AS {name}" for name in wanted)
+    extras = (_ARRIVED_AT if name == "arrived_at" else f"max({name}) AS {name}" for name in wanted)
     # Most undated rows have no digit in their date, and this cheap test spares them the shuffle.
     return parse_distinct_rows(raw.where("report_date RLIKE '[0-9]'"), feed, *extras)
 
@@ -109,7 +111,7 @@ def clean_ad_rows(raw: DataFrame, keep: Sequence[str] = (), feed: Feed = ADS) ->
 
     ``keep`` can name spare columns, the row key, and ``arrived_at``: when the row's first copy was received.
     """
-    return repair_ads(_parse_for_cleaning(raw, feed, keep), keep)
+    return repair_ads(_parse_for_cleaning(raw, feed, keep), keep, feed)
 
 
 def clean_campaigns(raw: DataFrame, feed: Feed = ADS) -> DataFrame:
@@ -119,7 +121,7 @@ def clean_campaigns(raw: DataFrame, feed: Feed = ADS) -> DataFrame:
 
 def clean_sales(raw: DataFrame, keep: Sequence[str] = (), feed: Feed = STORE) -> DataFrame:
     """The clean store table. ``keep`` is as for ``clean_ad_rows``."""
-    return repair_sales(_parse_for_cleaning(raw, feed, keep), keep)
+    return _repair(_parse_for_cleaning(raw, feed, keep), feed, keep)
 
 
 def clean_labels(raw: DataFrame, feed: Feed, columns: Sequence[str]) -> DataFrame:
@@ -130,9 +132,8 @@ def clean_labels(raw: DataFrame, feed: Feed, columns: Sequence[str]) -> DataFram
     """
     fields = [field for field in feed.fields if field.clean in columns]
     dated = raw.where(f"{_cell_value('report_date', Kind.DATE, feed)} IS NOT NULL")
-    spellings = [f"{field.raw} AS {field.raw}_as_written" for field in fields]
-    read = (_read_cell(shared_cell(field.raw), field, feed) for field in fields)
-    return aggregate(dated, spellings, *read).selectExpr(*columns)
+    spellings = dated.select(*(field.raw for field in fields)).distinct()
+    return spellings.selectExpr(*(_read_cell(field.raw, field, feed) for field in fields)).select(*columns)
 
 
 def unusual_ad_rows(raw: DataFrame, baseline: Baseline) -> DataFrame:

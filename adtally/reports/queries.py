@@ -22,12 +22,15 @@ STANDING_SLICES = {
 
 def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ad totals and ratios by brand and region, with store revenue attached per ad row."""
-    return views.monthly_performance(read_ads(spark, data_dir), sales_by_brand_day(spark, data_dir))
+    ads = read_ads(spark, data_dir, ["brand", "region"])
+    return views.monthly_performance(ads, sales_by_brand_day(spark, data_dir))
 
 
 def monthly_performance_conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ad and store results by brand and region, with every sale counted once."""
-    return views.monthly_performance_conformed(read_ads(spark, data_dir), read_sales(spark, data_dir))
+    ads = read_ads(spark, data_dir, ["brand", "campaign_name", "region"])
+    sales = read_sales(spark, data_dir, ["brand", "region"])
+    return views.monthly_performance_conformed(ads, sales)
 
 
 def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +41,17 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly ad totals and returns by brand and country."""
-    return views.region_performance(read_ads(spark, data_dir))
+    return views.region_performance(read_ads(spark, data_dir, ["brand", "region"]))
 
 
 def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly store revenue, returns, orders and average order value by brand, channel and country."""
-    return views.channel_performance(read_sales(spark, data_dir))
+    return views.channel_performance(read_sales(spark, data_dir, ["brand", "sales_channel", "region"]))
 
 
 def sales_by_brand_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's daily store totals and average order value, days without ads included."""
-    return views.sales_by_brand_day(read_sales(spark, data_dir))
+    return views.sales_by_brand_day(read_sales(spark, data_dir, ["brand"]))
 
 
 def daily_detail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,22 +61,23 @@ def daily_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quick analyst view: campaign count, ad results and attached revenue per brand, region and month."""
-    return views.kpi_summary(read_ads(spark, data_dir), sales_by_brand_day(spark, data_dir))
+    ads = read_ads(spark, data_dir, ["brand", "campaign_name", "region"])
+    return views.kpi_summary(ads, sales_by_brand_day(spark, data_dir))
 
 
 def weekly_kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly ad totals and ratios per brand, on the warehouse calendar."""
-    return views.kpi_rollup(read_ads(spark, data_dir), ["year", "week", "brand"])
+    return views.kpi_rollup(read_ads(spark, data_dir, ["brand"]), ["year", "week", "brand"])
 
 
 def region_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's ad totals and ratios over all time."""
-    return views.kpi_rollup(read_ads(spark, data_dir), ["region"])
+    return views.kpi_rollup(read_ads(spark, data_dir, ["region"]), ["region"])
 
 
 def ctr_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The click-through rate of every brand."""
-    brands = views.kpi_rollup(read_ads(spark, data_dir), ["brand"])
+    brands = views.kpi_rollup(read_ads(spark, data_dir, ["brand"]), ["brand"])
     return brands.selectExpr("brand", "total_clicks", "total_impressions", "agg_ctr_pct")
 
 
@@ -106,37 +110,37 @@ def export_campaign_csv(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def worst_cpc_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every month, the campaign with the highest cost per click."""
-    return rankings.worst_cpc_campaign(read_ads(spark, data_dir))
+    return rankings.worst_cpc_campaign(read_ads(spark, data_dir, ["campaign_name"]))
 
 
 def most_purchases_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every month, the campaign with the most attributed purchases."""
-    return rankings.most_purchases_campaign(read_ads(spark, data_dir))
+    return rankings.most_purchases_campaign(read_ads(spark, data_dir, ["campaign_name"]))
 
 
 def best_roas_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brand with the highest overall return on ad spend."""
-    return rankings.best_roas_brand(read_ads(spark, data_dir))
+    return rankings.best_roas_brand(read_ads(spark, data_dir, ["brand"]))
 
 
 def top_campaigns_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five campaigns that brought the most attributed revenue."""
-    return rankings.top_campaigns_by_value(read_ads(spark, data_dir))
+    return rankings.top_campaigns_by_value(read_ads(spark, data_dir, ["campaign_name"]))
 
 
 def lowest_roi_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every quarter, the country with the lowest return on investment, marking last quarter's."""
-    return rankings.lowest_roi_region(read_ads(spark, data_dir))
+    return rankings.lowest_roi_region(read_ads(spark, data_dir, ["region"]))
 
 
 def rank_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five highest and lowest brands, countries and campaigns on every ratio, all time and last month."""
-    return rankings.leaderboards(read_ads(spark, data_dir))
+    return rankings.leaderboards(read_ads(spark, data_dir, ["brand", "campaign_name", "region"]))
 
 
 def drill_down(spark: SparkSession, data_dir: str) -> DataFrame:
     """A follow-up: each month's costliest campaign per click, broken down by country."""
-    return rankings.worst_cpc_campaign_by_region(read_ads(spark, data_dir))
+    return rankings.worst_cpc_campaign_by_region(read_ads(spark, data_dir, ["campaign_name", "region"]))
 
 
 def flagged_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +151,7 @@ def flagged_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ad spend beside store revenue for every month, in total and by country."""
-    return rankings.spend_vs_revenue(read_ads(spark, data_dir), read_sales(spark, data_dir))
+    return rankings.spend_vs_revenue(read_ads(spark, data_dir, ["region"]), read_sales(spark, data_dir, ["region"]))
 
 
 def grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +161,7 @@ def grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between true store revenue and what the monthly views report: revenue repeated and lost."""
-    return audits.revenue_reconciliation(read_ads(spark, data_dir), read_sales(spark, data_dir))
+    return audits.revenue_reconciliation(read_ads(spark, data_dir, ["brand"]), read_sales(spark, data_dir, ["brand"]))
 
 
 def feed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The two exports: their columns, their CSV headers, and how each cell is to be read."""
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,15 @@ class Feed:
     def of_kind(self, kind: Kind) -> list[Field]:
         return [field for field in self.fields if field.kind is kind]
 
+    @property
+    def texts(self) -> list[Field]:
+        return self.of_kind(Kind.LABEL) + self.of_kind(Kind.ORDER_ID)
+
+    def with_texts(self, wanted: Collection[str] | None) -> "Feed":
+        """The feed without its other labels and ids, which cleaning then neither reads nor shuffles."""
+        unwanted = [] if wanted is None else [field for field in self.texts if field.clean not in wanted]
+        return replace(self, fields=tuple(field for field in self.fields if field not in unwanted))
+
     @property
     def raw_columns(self) -> list[str]:
         return [field.raw for field in self.fields]

@@ -28,14 +28,16 @@ def as_sales_rows(sales_clean: DataFrame) -> DataFrame:
     return sales_clean.selectExpr(*_DATED, f"{difference('total_sales_inr', 'returns_inr')} AS net_revenue_inr")
 
 
-def read_ads(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Ad rows without outlier flags, as a lazy plan: only the columns that a report uses get cleaned."""
-    return as_ad_rows(clean_ad_rows(read_feed(spark, data_dir, ADS), keep))
+def read_ads(
+    spark: SparkSession, data_dir: str, labels: Sequence[str] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Ad rows without outlier flags, as a lazy plan. Unused numbers are never cleaned, nor labels beyond those named."""
+    return as_ad_rows(clean_ad_rows(read_feed(spark, data_dir, ADS), keep, ADS.with_texts(labels)))
 
 
-def read_flagged_ads(spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+def read_flagged_ads(spark: SparkSession, data_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Ad rows with outlier flags. They are staged, so name the ``columns`` if only some are needed."""
-    return flag_outliers(read_ads(spark, data_dir).selectExpr(*columns))
+    return flag_outliers(read_ads(spark, data_dir, columns).select(*columns or "*"))
 
 
 def read_unusual_ads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Baseline]:
@@ -45,17 +47,15 @@ def read_unusual_ads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Bas
     return as_ad_rows(unusual_ad_rows(raw, baseline)), baseline
 
 
-def read_sales(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Sales rows, as a lazy plan."""
-    return as_sales_rows(clean_sales(read_feed(spark, data_dir, STORE), keep))
+def read_sales(spark: SparkSession, data_dir: str, labels: Sequence[str] | None = None) -> DataFrame:
+    """Sales rows, as a lazy plan, with the order id and all labels unless some are named."""
+    return as_sales_rows(clean_sales(read_feed(spark, data_dir, STORE), feed=STORE.with_texts(labels)))
 
 
 def read_ads_and_daily_sales(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The flagged ad rows and the pinned daily store totals: the two inputs of the analyst views."""
-    return run_together(
-        spark,
-        [lambda: read_flagged_ads(spark, data_dir), lambda: pin(sales_by_brand_day(read_sales(spark, data_dir)))],
-    )
+    daily_sales = sales_by_brand_day(read_sales(spark, data_dir, ["brand"]))
+    return run_together(spark, [lambda: read_flagged_ads(spark, data_dir), lambda: pin(daily_sales)])
 
 
 def read_labels(spark: SparkSession, data_dir: str, feed: Feed, *labels: str) -> DataFrame:
