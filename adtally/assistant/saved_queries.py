@@ -3,7 +3,7 @@
 import threading
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -18,7 +18,6 @@ from adtally.sources.releases import Release, begin_release
 from adtally.sources.scratch import pin
 
 OUTCOME_SCHEMA = "query_id bigint, outcome string, row_count bigint, column_names string, message string"
-TIME_LIMIT_SECONDS = 3600
 
 
 @contextmanager
@@ -40,9 +39,9 @@ def _time_limit(spark: SparkSession, seconds: float) -> Iterator[None]:
         context.removeJobTag(tag)
 
 
-def _outcome(saved: Row, release: Release, time_limit_seconds: float) -> dict:
+def _outcome(saved: Row, release: Release, time_limit_seconds: float | None) -> dict:
     try:
-        with _time_limit(release.spark, time_limit_seconds):
+        with _time_limit(release.spark, time_limit_seconds) if time_limit_seconds else nullcontext():
             result = pin(run_sql(release.spark, saved.sql_text))
         export_csv(result, release, f"query_{saved.query_id}")
     except (RefusedStatement, RecursionError, PySparkException, Py4JJavaError) as error:
@@ -61,19 +60,22 @@ def run_saved_queries(
     saved_queries: DataFrame,
     views: Mapping[str, DataFrame],
     output_dir: str,
-    time_limit_seconds: float = TIME_LIMIT_SECONDS,
+    time_limit_seconds: float | None = None,
 ) -> DataFrame:
     """Run each ``query_id, sql_text`` on the analyst views, write its result as CSV, and return the outcome log.
 
     Every statement is a Spark job of its own, so this suits a list that people keep, not a table that grows
     with the data. It registers ``daily_detail`` and ``kpi_summary`` from ``views`` in the session.
+
+    There is no time limit unless one is given. Statements then run one by one, so that none waits for another.
     """
     spark = saved_queries.sparkSession
     for name in ANALYST_VIEWS:
         views[name].createOrReplaceTempView(name)
     release = begin_release(spark, output_dir)
     statements = saved_queries.selectExpr("query_id", "sql_text").collect()
-    outcomes = run_together(spark, [partial(_outcome, saved, release, time_limit_seconds) for saved in statements])
+    jobs = [partial(_outcome, saved, release, time_limit_seconds) for saved in statements]
+    outcomes = [job() for job in jobs] if time_limit_seconds else run_together(spark, jobs)
     log = release.write("outcomes", small_table(spark, outcomes, OUTCOME_SCHEMA))
     release.publish()
     return log

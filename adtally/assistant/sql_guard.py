@@ -6,22 +6,32 @@ judged before anything in it is resolved or run.
 
 import json
 import re
+import threading
 from collections.abc import Iterator
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.session import changed_settings
+
 ANALYST_VIEWS = frozenset({"daily_detail", "kpi_summary"})
 ROW_CAP = 50
 
-# The steps that Spark parses a plain query into. Commands, scripts and table functions have others.
+# The steps that Spark parses a plain query into. Commands and scripts have others.
 _QUERY_STEPS = frozenset({
     "Aggregate", "Distinct", "Except", "Filter", "Generate", "GlobalLimit", "Intersect", "Join", "LateralJoin",
-    "LimitAll", "LocalLimit", "LocalRelation", "Offset", "OneRowRelation", "Pivot", "Project", "Sample", "Sort",
-    "SubqueryAlias", "Union", "Unpivot", "UnresolvedHaving", "UnresolvedHint", "UnresolvedInlineTable",
-    "UnresolvedRelation", "UnresolvedSubqueryColumnAliases", "UnresolvedWith", "WithWindowDefinition",
+    "LimitAll", "LocalLimit", "LocalRelation", "Offset", "OneRowRelation", "Pivot", "Project",
+    "RepartitionByExpression", "Sample", "Sort", "SubqueryAlias", "Union", "Unpivot", "UnresolvedHaving",
+    "UnresolvedHint", "UnresolvedInlineTable", "UnresolvedRelation", "UnresolvedSubqueryColumnAliases",
+    "UnresolvedTableValuedFunction", "UnresolvedTVFAliases", "UnresolvedWith", "WithWindowDefinition",
+})
+# The table functions that only unfold their arguments.
+_GENERATORS = frozenset({
+    "explode", "explode_outer", "inline", "inline_outer", "json_tuple", "posexplode", "posexplode_outer", "stack",
+    "variant_explode", "variant_explode_outer",
 })
 _FUNCTIONS_THAT_RUN_CODE = frozenset({"java_method", "reflect", "try_reflect"})
+_SETTINGS_LOCK = threading.Lock()
 
 
 class RefusedStatement(ValueError):
@@ -66,6 +76,10 @@ def _check_plan(plan, readable: frozenset[str]) -> None:
         name = _items(plan.multipartIdentifier())
         if len(name) > 1 or name[0].lower() not in readable:
             raise RefusedStatement(f"{'.'.join(name)} is not one of the views {', '.join(sorted(ANALYST_VIEWS))}")
+    elif step == "UnresolvedTableValuedFunction":
+        name = ".".join(_items(plan.name()))
+        if name.lower() not in _GENERATORS:
+            raise RefusedStatement(f"the table function {name} is not allowed")
     elif step == "UnresolvedWith":
         for definition in _items(plan.cteRelations()):
             with_this = readable | {definition._1().lower()}
@@ -88,11 +102,11 @@ def run_sql(spark: SparkSession, text: str | None, row_cap: int = ROW_CAP) -> Da
     statement = bare_statement(text or "")
     if not statement:
         raise RefusedStatement("there is no statement")
-    if re.search(r"\$\{\S+?\}", statement):
-        raise RefusedStatement("${...} would be replaced by a setting or an environment variable")
-    try:
-        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
-    except ParseException as error:
-        raise RefusedStatement(f"not a single valid statement: {error.getMessage()}") from error
-    _check_plan(plan, ANALYST_VIEWS)
-    return spark.sql(statement).limit(row_cap)
+    # Otherwise Spark would replace ${...} by a setting or an environment variable, even within a string.
+    with _SETTINGS_LOCK, changed_settings(spark, {"spark.sql.variable.substitute": False}):
+        try:
+            plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(statement)
+        except ParseException as error:
+            raise RefusedStatement(f"not a single valid statement: {error.getMessage()}") from error
+        _check_plan(plan, ANALYST_VIEWS)
+        return spark.sql(statement).limit(row_cap)

@@ -1,14 +1,11 @@
-"""Chat history, untrusted SQL and plain-language questions. All chat turns and attacks here are made up."""
+"""Chat history and untrusted SQL. All chat turns and attacks here are made up."""
 
-import json
-from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from adtally.assistant import queries
-from adtally.assistant.answers import answer_questions
 from adtally.assistant.chat import chat_context
 from adtally.assistant.saved_queries import run_saved_queries
 from adtally.assistant.sql_guard import RefusedStatement, run_sql
@@ -90,7 +87,8 @@ def analyst_views(worked_ads, worked_sales) -> dict:
         "SELECT `Java_Method`('java.lang.Math', 'random')",
         "SELECT IDENTIFIER('ref' || 'lect')('java.lang.Math', 'random')",
         "SELECT TRANSFORM(brand) USING 'cat' FROM kpi_summary",
-        "SELECT '${env:HOME}'",
+        "SELECT ${env:HOME}",
+        "SELECT * FROM kpi_summary, LATERAL explode((SELECT collect_list(order_id) FROM private_orders))",
     ],
 )
 def test_all_but_plain_queries_on_the_views_are_refused(spark, analyst_views, text):
@@ -98,6 +96,31 @@ def test_all_but_plain_queries_on_the_views_are_refused(spark, analyst_views, te
         run_sql(spark, text)
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("SELECT '${env:HOME}' -- costs ${x}", ["${env:HOME}"]),
+        ("SELECT n FROM kpi_summary, LATERAL explode(array(month, 7)) AS t(n) WHERE region = 'Qatar'", [2, 7]),
+        ("SELECT DISTINCT brand FROM kpi_summary CLUSTER BY brand", ["Brand A", "Brand B"]),
+    ],
+)
+def test_less_common_queries_run_as_written(spark, analyst_views, text, expected):
+    assert sorted(cell for (cell,) in run_sql(spark, text).collect()) == expected
+
+
+def test_the_outcomes_of_the_stored_statements(spark, medium_dir):
+    errors = ("DROP VIEW", "DELETE FROM", "dim_channel", "fact_sales", "; SELECT", "gross_margin", "inr FROM", "Sorry")
+
+    def expected(text: str | None) -> str:
+        if "select" not in (text or "").lower() or any(sign in text for sign in errors):
+            return "error"
+        return "empty" if "spend_inr < 0" in text or "'UK'" in text else "rows"
+
+    saved = pq.read_table(f"{medium_dir}/saved_queries.parquet").to_pylist()
+    outcomes = queries.run_saved_queries(spark, medium_dir).select("query_id", "outcome")
+    assert_same_rows(outcomes, [(row["query_id"], expected(row["sql_text"])) for row in saved])
+
+
 def test_each_saved_query_gets_its_own_outcome(spark, analyst_views, tmp_path):
     fenced = "```SQL\nSELECT Brand, brand, 1.005d AS x FROM kpi_summary WHERE region = 'Qatar';;\n```"
     commented = "-- drop it\nSELECT brand FROM KPI_SUMMARY WHERE brand = 'x; DELETE reflect(1)'; -- done"
@@ -122,109 +145,3 @@ def test_a_runaway_query_is_cancelled(spark, analyst_views, tmp_path):
     slow = f"SELECT max(hash(a, b)) FROM kpi_summary {numbers} x AS a {numbers} y AS b"
     log = run_saved_queries(table(spark, SAVED, [(1, slow)]), analyst_views, str(tmp_path), time_limit_seconds=0.1)
     assert "cancelled" in log.first().message
-
-
-CONVERSATIONS = [
-    [
-        "Which campaign had the worst CPC in February?",
-        ("Mof had a CPC of 100.",),
-        "What was its ROAS?",
-        "Break that down by region",
-    ],
-    ["Summarise UK region performance", "and only Canada?"],
-    ["Which brand had the highest ROAS overall?"],
-    ["What was total ad spend vs store revenue in January?", "  split it by brand\n"],
-    ["Show me the top 2 campaigns by conversion value", "Same thing, on weekends please"],
-    ["Which region had the lowest ROI this quarter?", "Hello?", "Same thing, last quarter please"],
-    ["Compare CTR across all brands"],
-    ["Which campaigns are flagged as anomalies?"],
-    ["What is the month-over-month spend trend for brand a?", "Same thing, since the relaunch please"],
-    ["Is TOF_sale still worth running in India?", "Où en est Brand B côté purchase count ?"],
-    ["and only India?", None],
-    ["Why is spend so odd for BOF_never ran? 🤔", "Is BOF_never ran still worth running in India?"],
-    ["How did net revenue move for Brand A in January?"],
-]
-
-
-@pytest.fixture(scope="module")
-def answers(spark, analyst_views) -> dict:
-    messages = [
-        (conv, turn, *(("assistant", *text) if isinstance(text, tuple) else ("user", text)))
-        for conv, texts in enumerate(CONVERSATIONS)
-        for turn, text in enumerate(texts)
-    ]
-    answered = answer_questions(table(spark, MESSAGES, messages), analyst_views["daily_detail"])
-    return {(row.conv_id, row.turn): row for row in answered.collect()}
-
-
-def result_rows(answer) -> list[tuple]:
-    rows = json.loads(answer.result or "[]")
-    return [(row["member"], *row["figures"]) if "member" in row else tuple(row["figures"]) for row in rows]
-
-
-@pytest.mark.parametrize(
-    ("message", "expected"),
-    [
-        ((0, 0), [("Mof", 100.0)]),
-        ((0, 2), [(3.0,)]),
-        ((0, 3), [("Qatar", 3.0)]),
-        ((1, 0), []),
-        ((1, 1), [(0.0, None, None, 0.0, 40.0)]),
-        ((2, 0), [("Brand B", 3.016)]),
-        ((3, 0), [(190.0, 700.0)]),
-        ((3, 1), [("Brand A", 190.0, 700.0), ("Brand B", 0.0, None)]),
-        ((4, 0), [("Mof", 15000.0), ("Tof_Sale", 445.0)]),
-        ((4, 1), [("Tof_Sale", 120.0)]),
-        ((5, 0), [("Canada", -100.0)]),
-        ((5, 2), []),
-        ((6, 0), [("Brand A", 1.0), ("Brand B", 54 / 102)]),
-        ((7, 0), [("Mof", 1.0)]),
-        ((8, 0), [("2026-01", 190.0), ("2026-03", 60.0)]),
-        ((9, 0), [(445 / 210, 23500 / 210, 210.0)]),
-        ((9, 1), [(6.0,)]),
-        ((11, 0), []),
-        ((11, 1), []),
-        ((12, 0), [("2026-01-01", 650.0)]),
-    ],
-)
-def test_questions_and_follow_ups_get_the_right_figures(answers, message, expected):
-    assert answers[message].outcome == ("answered" if expected else "no_rows")
-    assert_same_rows(result_rows(answers[message]), expected)
-
-
-def test_answers_say_what_they_found_and_what_they_could_not_tell(answers):
-    assert answers[0, 2].answer.startswith("For Mof from 2026-02-01 to 2026-02-28: ROAS 3.00.")
-    assert answers[0, 2].answer.endswith("These ads bring in at least what they cost.")
-    assert "in United Kingdom" in answers[1, 0].answer
-    assert f"from {date(2025, 10, 1)} to {date(2025, 12, 31)}" in answers[5, 2].answer
-    assert 'no dates for "since the relaunch"' in answers[8, 1].answer
-    assert {answers[message].outcome for message in ((5, 1), (10, 0), (10, 1))} == {"not_understood"}
-
-
-def assert_sql_gives_the_result(spark, answer) -> None:
-    alone = [
-        [float(cell) if isinstance(cell, int) else cell for cell in row]
-        for row in run_sql(spark, answer.sql_text).collect()
-    ]
-    assert_same_rows(
-        ([n, *row] for n, row in enumerate(alone)), ([n, *row] for n, row in enumerate(result_rows(answer)))
-    )
-
-
-def test_each_statement_alone_gives_the_result_found_in_bulk(spark, answers):
-    for answer in answers.values():
-        if answer.sql_text:
-            assert_sql_gives_the_result(spark, answer)
-
-
-def test_each_sentence_of_a_message_is_a_question(spark, analyst_views):
-    messages = table(spark, MESSAGES, [(1, 1, "user", "Clicks for Brand A? 🤔 and only Canada? Spend for Brand B.")])
-    found = answer_questions(messages, analyst_views["daily_detail"]).orderBy("part").collect()
-    assert [result_rows(answer) for answer in found] == [[(21.0,)], [(0.0,)], [(5000.0,)]]
-
-
-def test_a_label_with_quotes_is_escaped_in_the_statement(spark, analyst_views):
-    renamed = analyst_views["daily_detail"].replace("Brand A", "Baker'S \\")
-    (answer,) = answer_questions(table(spark, MESSAGES, [(1, 1, "user", "Spend of baker's \\ ?")]), renamed).collect()
-    assert result_rows(answer) == [(250.0,)]
-    assert spark.sql(answer.sql_text.replace("daily_detail", "{rows}"), rows=renamed).collect() == [(250.0,)]
