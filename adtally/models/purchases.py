@@ -5,10 +5,13 @@ purchases seen over those expected so far, with a prior added to both (a gamma-P
 campaign with little history stays near its brand. Fitting a level is one aggregate, for any number of labels.
 """
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 
 from adtally.functions.arithmetic import totals
 from adtally.functions.calendar import date_literal
+from adtally.functions.cells import UNKNOWN
 from adtally.operators.frames import aggregate
 from adtally.operators.joins import lookup_join
 from adtally.sources.scratch import pin, stage
@@ -18,6 +21,9 @@ HELD_OUT_DAYS = 28
 PRIOR_PURCHASES = 20
 LEVELS = ("region", "brand", "campaign_name")
 EXAMPLE = ("date_id", *CAMPAIGN_LABELS)
+YARDSTICKS = {"shortfall_z": "predicted_purchases", "peer_shortfall_z": "peer_purchases"}
+NORMAL_MEDIAN_DEVIATION = 0.6745
+LEAST_SPREAD = 0.01
 
 
 def _with_factor(rows: DataFrame, level: str, factors: DataFrame) -> DataFrame:
@@ -25,39 +31,66 @@ def _with_factor(rows: DataFrame, level: str, factors: DataFrame) -> DataFrame:
     return joined.selectExpr("* EXCEPT (expected, factor)", "expected * coalesce(factor, 1d) AS expected")
 
 
-def predict_purchases(ads: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
-    """Predict the purchases of each campaign's last days from a model of the earlier ones.
-
-    Rows with a repaired number are left out, since their zeros were never observed.
-    """
+def _days(ads: DataFrame) -> tuple[DataFrame, date]:
+    """Clicks and purchases by campaign and day, and the latest date. A repaired row's zeros were never observed."""
     days = stage(aggregate(ads, [*EXAMPLE, "metric_recalc_flag"], *totals("clicks", "purchases")))
-    latest = days.selectExpr("coalesce(max(date_id), DATE '1970-01-01')").first()[0]
-    is_held_out = f"date_id > date_sub({date_literal(latest)}, {held_out_days})"
-    examples = days.where("metric_recalc_flag = 0")
+    return days.where("metric_recalc_flag = 0"), days.selectExpr("coalesce(max(date_id), DATE '1970-01-01')").first()[0]
 
-    training = pin(aggregate(examples.where(f"NOT {is_held_out}"), LEVELS, *totals("clicks", "purchases")))
+
+def _predict_after(days: DataFrame, last_trained: date) -> DataFrame:
+    """The later days with what is ``expected`` of them, and with ``peers_expected``: that before the campaign's factor."""
+    is_held_out = f"date_id > {date_literal(last_trained)}"
+    training = pin(aggregate(days.where(f"NOT {is_held_out}"), LEVELS, *totals("clicks", "purchases")))
     rate = training.selectExpr("coalesce(try_divide(sum(purchases), sum(clicks)), 0d)").first()[0]
     expected = f"clicks * {rate!r}d AS expected"
-    training, held_out = training.selectExpr("*", expected), examples.where(is_held_out).selectExpr("*", expected)
+    training, held_out = training.selectExpr("*", expected), days.where(is_held_out).selectExpr("*", expected)
     factor = f"(sum(purchases) + {PRIOR_PURCHASES}) / (sum(expected) + {PRIOR_PURCHASES}) AS factor"
     for level in LEVELS:
         factors = pin(aggregate(training, [level], factor))
-        held_out = _with_factor(held_out, level, factors)
+        held_out = _with_factor(held_out.withColumn("peers_expected", held_out.expected), level, factors)
         if level != LEVELS[-1]:
             training = _with_factor(training, level, factors)
-    return held_out.selectExpr(*EXAMPLE, "clicks", "purchases", "expected AS predicted_purchases")
+    return held_out
 
 
-def underperforming_campaigns(predictions: DataFrame, limit: float = 2.0) -> DataFrame:
-    """The campaigns whose purchases fall short of the predicted ones by more than chance explains.
+def predict_purchases(ads: DataFrame, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
+    """Predict the purchases of each campaign's last days from a model of the earlier ones, without repaired rows."""
+    days, latest = _days(ads)
+    predicted = _predict_after(days, latest - timedelta(held_out_days))
+    return predicted.selectExpr(*EXAMPLE, "clicks", "purchases", "expected AS predicted_purchases")
 
-    ``shortfall_z`` is the shortfall in standard deviations of a Poisson count with the predicted mean.
-    """
-    campaigns = aggregate(
-        predictions,
+
+def _campaign_totals(days: DataFrame, last_day: date, held_out_days: int) -> DataFrame:
+    predicted = _predict_after(days.where(days.date_id <= last_day), last_day - timedelta(held_out_days))
+    return aggregate(
+        predicted.where(f"'{UNKNOWN}' NOT IN (brand, campaign_name)"),
         ["brand", "campaign_name"],
         *totals("clicks", "purchases"),
-        "sum(predicted_purchases) AS predicted_purchases",
+        "sum(expected) AS predicted_purchases",
+        "sum(peers_expected) AS peer_purchases",
     )
-    shortfall = "try_divide(predicted_purchases - purchases, sqrt(predicted_purchases))"
-    return campaigns.selectExpr("*", f"{shortfall} AS shortfall_z").where(f"shortfall_z > {limit}")
+
+
+def _shortfall(expected: str, spread: float) -> str:
+    """The deviance residual of a negative binomial count, whose mean is uncertain by the relative ``spread``."""
+    shape = f"{max(spread, LEAST_SPREAD) ** -2!r}d"
+    own = f"coalesce(purchases * ln(try_divide(purchases, {expected})), 0)"
+    deviance = f"2 * ({own} - (purchases + {shape}) * ln((purchases + {shape}) / ({expected} + {shape})))"
+    return f"sign({expected} - purchases) * sqrt(greatest({deviance}, 0))"
+
+
+def underperforming_campaigns(ads: DataFrame, limit: float = 3.0, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
+    """The named campaigns whose last days brought far fewer purchases than their own past or their peers suggest.
+
+    ``shortfall_z`` compares with ``predicted_purchases``, and ``peer_shortfall_z`` with ``peer_purchases``, at the rate
+    of the brand and region, so a campaign that never converted is not excused by its history. Both allow for chance, and
+    for the errors that the same yardstick made on well-observed campaigns in the period before.
+    """
+    days, latest = _days(ads)
+    error = "abs(ln(({0} + 0.5) / (purchases + 0.5)))"
+    spread = f"approx_percentile({error}, 0.5) FILTER (WHERE {{0}} >= {PRIOR_PURCHASES}) / {NORMAL_MEDIAN_DEVIATION}"
+    before = _campaign_totals(days, latest - timedelta(held_out_days), held_out_days)
+    spreads = before.selectExpr(*(f"{spread.format(expected)} AS {name}" for name, expected in YARDSTICKS.items())).first()
+    scores = (f"{_shortfall(expected, spreads[name] or 0)} AS {name}" for name, expected in YARDSTICKS.items())
+    scored = _campaign_totals(days, latest, held_out_days).selectExpr("*", *scores)
+    return scored.where(f"greatest({', '.join(YARDSTICKS)}) > {limit}")

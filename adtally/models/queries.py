@@ -14,27 +14,29 @@ def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_cost_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of spend and cost per click by country and month, as benchmarks that spikes don't distort."""
-    return sketches.approx_cost_quantiles(read_ads(spark, data_dir))
+    return sketches.approx_cost_quantiles(read_ads(spark, data_dir, ["region"]))
 
 
 def spend_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's diminishing returns, and the return on its next rupee."""
-    return regressions.spend_response_curves(read_ads(spark, data_dir))
+    return regressions.spend_response_curves(read_ads(spark, data_dir, ["brand"]))
 
 
 def organic_revenue_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each brand's daily store revenue comes without ads, and how much moves with ad spend."""
-    return regressions.organic_revenue_baseline(read_ads(spark, data_dir), read_sales(spark, data_dir))
+    ads = read_ads(spark, data_dir, ["brand"])
+    sales = read_sales(spark, data_dir, ["brand"])
+    return regressions.organic_revenue_baseline(ads, sales)
 
 
 def forecast_store_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's daily store revenue forecast for the last two weeks, beside what it really sold."""
-    return forecast.backtest_store_revenue(read_sales(spark, data_dir))
+    return forecast.backtest_store_revenue(read_sales(spark, data_dir, ["brand"]))
 
 
 def store_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's expected daily store revenue for the two weeks after the latest date."""
-    return forecast.store_revenue_outlook(read_sales(spark, data_dir))
+    return forecast.store_revenue_outlook(read_sales(spark, data_dir, ["brand"]))
 
 
 def predict_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +46,9 @@ def predict_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def underperforming_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The campaigns whose last 28 days brought clearly fewer purchases than their clicks should have."""
-    return purchases.underperforming_campaigns(predict_purchases(spark, data_dir))
+    return purchases.underperforming_campaigns(read_ads(spark, data_dir))
 
 
 def campaign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns in five performance segments by click-through rate, cost per click and return on ad spend."""
-    return segments.campaign_segments(read_ads(spark, data_dir))
+    return segments.campaign_segments(read_ads(spark, data_dir, ["brand", "campaign_name"]))

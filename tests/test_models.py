@@ -8,6 +8,7 @@ import pytest
 
 from adtally.crosscheck import standalone_sql
 from adtally.models import forecast, purchases, queries, regressions, segments, sketches
+from adtally.operators.frames import union_all
 from adtally.sources.scratch import stage
 from adtally.warehouse.rows import read_ads, read_sales
 from tests.comparing import assert_same_rows, duckdb_on
@@ -119,10 +120,28 @@ def test_nothing_is_predicted_without_training_days(worked_ads):
     assert {row.predicted_purchases for row in predicted.collect()} == {0}
 
 
-def test_only_clear_shortfalls_are_listed(spark):
-    schema = "brand string, campaign_name string, clicks double, purchases double, predicted_purchases double"
-    days = [("B", "short", 9, 1, 8), ("B", "short", 9, 3, 8), ("B", "unlucky", 9, 0, 3), ("B", "idle", 0, 0, 0)]
-    assert purchases.underperforming_campaigns(table(spark, schema, days)).collect() == [("B", "short", 18, 4, 16, 3)]
+def test_a_sudden_drop_and_a_campaign_that_never_converts_stand_out(spark, ads):
+    latest = ads.selectExpr("max(date_id)").first()[0]
+    planted = spark.range(120).selectExpr("id", "explode(array('Drops', 'Never', 'Steady', 'Unknown')) AS campaign_name")
+    planted = planted.selectExpr(
+        f"DATE '{latest}' - int(id) AS date_id",
+        "'Quorvexa Living' AS brand",
+        "campaign_name",
+        "'Active' AS status",
+        "'India' AS region",
+        "100d AS clicks",
+        "if(campaign_name = 'Steady' OR campaign_name = 'Drops' AND (id > 27 OR id % 14 = 0), 6d, 0d) AS purchases",
+        "0 AS metric_recalc_flag",
+    )
+    listed = {row.campaign_name for row in purchases.underperforming_campaigns(union_all([ads, planted])).collect()}
+    assert {"Drops", "Never"} <= listed and not {"Steady", "Unknown"} & listed and len(listed) <= 4
+
+
+def test_a_response_curve_recovers_square_root_returns(spark):
+    weeks = [("B", day(month, 5), 0, 100 * month**2, 300 * month) for month in range(1, 9)] + [("B", day(9), 1, 5, 0)]
+    schema = "brand string, date_id date, metric_recalc_flag int, spend_inr double, conversion_value_inr double"
+    expected = ("B", 8, float(np.log(30)), 0.5, 2550.0, 15 / 2550**0.5)
+    assert_same_rows(regressions.spend_response_curves(table(spark, schema, weeks)), [expected])
 
 
 def test_segments_are_tight_and_settled(ads):
