@@ -1,12 +1,13 @@
-"""Short texts on each brand's alerts and budget share. They are filled from the figures, so they can't misquote."""
+"""Short texts on alerts and budget shares. They are filled from the figures, so they can't misquote."""
 
 from pyspark.sql import DataFrame
 
+from adtally.advice.alerts import anomaly_digest
 from adtally.advice.budget import DEFAULT_BUDGET, MARKET, allocate_budget
 from adtally.cleaning.outliers import EITHER_FLAG
 from adtally.functions.arithmetic import ratio_or_zero, total, totals
 from adtally.functions.wording import counted, paragraph, rupees, sentence
-from adtally.operators.frames import aggregate
+from adtally.operators.frames import aggregate, with_overall
 from adtally.sources.scratch import pin
 
 NARRATIVE_INPUTS = ("date_id", "brand", "campaign_name", "region", "spend_inr", "conversion_value_inr", "cpc_inr")
@@ -100,3 +101,48 @@ def narrate_findings(ads: DataFrame, budget: int = DEFAULT_BUDGET) -> DataFrame:
         f"{_ALERT_SUMMARY} AS alert_summary",
         f"{_budget_reasoning(budget)} AS budget_reasoning",
     )
+
+
+_EXECUTIVE_SUMMARY = paragraph(
+    sentence(
+        "Among the %s, with %s of spend, %s the flag for unusual spend and %s the flag for unusual cost per click.",
+        counted("alert_count", "costliest alert", "costliest alerts"),
+        rupees("spend_inr"),
+        counted("unusual_spend_alerts", "carries", "carry"),
+        counted("unusual_cpc_alerts", "carries", "carry"),
+    ),
+    sentence(
+        "The brand that appears most is %s, with %s, and the region that appears most is %s, with %s.",
+        "leaders.brand.member",
+        counted("leaders.brand.alert_count", "alert", "alerts"),
+        "leaders.region.member",
+        counted("leaders.region.alert_count", "alert", "alerts"),
+    ),
+    sentence(
+        "Investigate first the campaign %s of %s on %s, because its spend of %s is the highest of these alerts and %s.",
+        "first.campaign_name",
+        "first.brand",
+        "string(first.date_id)",
+        rupees("first.spend_inr"),
+        "if(first.is_unusual_spend = 1, 'may be a budget leak', 'bought clicks at an unusual cost')",
+    ),
+)
+
+
+def summarize_alerts(alerts: DataFrame) -> DataFrame:
+    """One row on a ranked alert list: its flags and spend, who appears most, and a ``summary`` of these in words."""
+    alerts = pin(alerts)
+    figures = alerts.selectExpr(
+        "count(*) AS alert_count",
+        "count_if(is_unusual_spend = 1) AS unusual_spend_alerts",
+        "count_if(is_unusual_cpc = 1) AS unusual_cpc_alerts",
+        f"coalesce({total('spend_inr')}, 0d) AS spend_inr",
+        "min_by(struct(*), rank_no) AS first",
+    )
+    by_dimension = "map_from_entries(collect_list(struct(dimension, struct(member, alert_count))))"
+    return with_overall(figures, "leaders", by_dimension, anomaly_digest(alerts).where("rank_no = 1")).selectExpr(
+        "* EXCEPT (first, leaders)",
+        "leaders.brand.member AS top_brand",
+        "leaders.region.member AS top_region",
+        f"if(alert_count = 0, 'There are no alerts.', {_EXECUTIVE_SUMMARY}) AS summary",
+    )

@@ -12,24 +12,27 @@ DIGEST_ALERTS = 20
 
 def historical_roas(spark: SparkSession, data_dir: str, region: str | None = None) -> DataFrame:
     """Spend, return and attached store revenue for each brand and region, best return first."""
-    return budget.historical_roas(read_ads(spark, data_dir), sales_by_brand_day(read_sales(spark, data_dir)), region)
+    ads = read_ads(spark, data_dir, ["brand", "region"])
+    sales = read_sales(spark, data_dir, ["brand"])
+    return budget.historical_roas(ads, sales_by_brand_day(sales), region)
 
 
 def allocate_budget(
     spark: SparkSession, data_dir: str, budget_inr: int = budget.DEFAULT_BUDGET, region: str | None = None
 ) -> DataFrame:
     """A monthly budget split across brands and regions by return on ad spend, exact to the rupee."""
-    return budget.allocate_budget(read_ads(spark, data_dir), budget_inr, region)
+    return budget.allocate_budget(read_ads(spark, data_dir, ["brand", "region"]), budget_inr, region)
 
 
 def allocate_budget_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged budget request, validated and split by return on ad spend."""
-    return budget.allocate_budget_requests(read_ads(spark, data_dir), read_input(spark, data_dir, "budget_requests"))
+    ads = read_ads(spark, data_dir, ["brand", "region"])
+    return budget.allocate_budget_requests(ads, read_input(spark, data_dir, "budget_requests"))
 
 
 def allocate_budget_capped(spark: SparkSession, data_dir: str, budget_inr: int = budget.DEFAULT_BUDGET) -> DataFrame:
     """A budget split by return on ad spend, with small advertisers capped and their excess passed on."""
-    return budget.allocate_budget_capped(read_ads(spark, data_dir), budget_inr)
+    return budget.allocate_budget_capped(read_ads(spark, data_dir, ["brand", "region"]), budget_inr)
 
 
 def anomaly_alerts(spark: SparkSession, data_dir: str, kind: str = "either", brand: str | None = None) -> DataFrame:
@@ -50,6 +53,12 @@ def anomaly_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.anomaly_digest(alerts.anomaly_alerts(ads, limit=DIGEST_ALERTS))
 
 
+def summarize_alerts(spark: SparkSession, data_dir: str, kind: str = "either", brand: str | None = None) -> DataFrame:
+    """One written summary of the twenty costliest alerts: their pattern, who appears most and what to look at first."""
+    ads, _ = read_unusual_ads(spark, data_dir)
+    return narratives.summarize_alerts(alerts.anomaly_alerts(ads, kind, brand, DIGEST_ALERTS))
+
+
 def outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far out each flagged ad row lies, as standard scores of spend and cost per click."""
     return alerts.outlier_scores(*read_unusual_ads(spark, data_dir))
@@ -62,12 +71,12 @@ def list_brands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def campaign_trailing_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leaks and stalls: days on which a campaign's spend is far from its own last four weeks."""
-    return leaks.campaign_trailing_anomalies(read_ads(spark, data_dir))
+    return leaks.campaign_trailing_anomalies(read_ads(spark, data_dir, ["brand", "campaign_name"]))
 
 
 def repeated_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand's usual spend level, with outliers removed repeatedly so that large leaks hide no small ones."""
-    return leaks.repeated_outlier_clipping(read_ads(spark, data_dir))
+    return leaks.repeated_outlier_clipping(read_ads(spark, data_dir, ["brand"]))
 
 
 def narrate_findings(spark: SparkSession, data_dir: str) -> DataFrame:

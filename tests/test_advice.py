@@ -5,9 +5,9 @@ import statistics
 import pytest
 
 from adtally.advice import alerts, budget, leaks
-from adtally.advice.narratives import narrate_findings
+from adtally.advice.narratives import narrate_findings, summarize_alerts
 from tests.comparing import assert_same_rows
-from tests.exports import table
+from tests.exports import day, table
 
 MARKETS = "brand string, region string, spend_inr double, conversion_value_inr double"
 
@@ -92,3 +92,18 @@ def test_narratives_quote_the_alerts_and_the_budget(worked_ads):
     assert "INR 206,974.00" in first.budget_reasoning and "nothing for 1 region" in first.budget_reasoning
     assert second[:4] == ("Brand B", 1, 5000.0, 293_026)
     assert "Look first at Mof, which spent INR 5,000.00 on 2026-02-02" in second.alert_summary
+
+
+def test_a_day_is_judged_against_the_campaigns_own_last_weeks(spark):
+    spends = [(day(1, number), 90 + 20 * (number % 2)) for number in range(1, 9)] + [(day(1, 20), 130), (day(3), 9000)]
+    schema = "brand string, campaign_name string, date_id date, spend_inr double"
+    found = leaks.campaign_trailing_anomalies(table(spark, schema, [("B", "C", *spend) for spend in spends]))
+    assert_same_rows(found, [("B", "C", day(1, 20), 130.0, 8, 100.0, 3.0)])
+
+
+def test_one_summary_of_all_alerts(worked_ads):
+    (found,) = summarize_alerts(alerts.anomaly_alerts(worked_ads)).collect()
+    assert found[:-1] == (1, 1, 1, 5000.0, "Brand B", "Qatar")
+    assert found.summary.count(". ") == 2 and "Mof of Brand B on 2026-02-02" in found.summary
+    none = summarize_alerts(alerts.anomaly_alerts(worked_ads, "cpc", "Brand A"))
+    assert none.collect() == [(0, 0, 0, 0.0, None, None, "There are no alerts.")]
