@@ -1,13 +1,34 @@
 """The question tool's jobs, run on the logs and exports in a folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adtally.assistant import answers, chat, saved_queries
+from adtally.assistant.conversation import Conversation
+from adtally.assistant.periods import read_events
+from adtally.operators.frames import union_all
 from adtally.reports import views
-from adtally.reports.queries import daily_detail
-from adtally.sources.feeds import read_input
-from adtally.sources.scratch import pin, scratch_folder
-from adtally.warehouse.rows import read_ads_and_daily_sales
+from adtally.session import run_together
+from adtally.sources.feeds import STORE, read_input
+from adtally.sources.scratch import pin, scratch_folder, stage
+from adtally.warehouse.rows import read_ads_and_daily_sales, read_flagged_ads, read_sales
+
+REVIEW_QUESTIONS = (
+    "Which campaigns with TOF in the name had ROAS above 2 from 2026-01-01 to 2026-01-31?",
+    "Which of those campaigns had the highest spend?",
+    "What was its CPC?",
+    "Break that down by region",
+    "Store revenue by region in March 2026",
+    "Spend by week in March 2026",
+    "Month-over-month spend change for Quorvexa Living",
+)
+
+
+def _ads_and_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    feeds = [lambda: read_flagged_ads(spark, data_dir), lambda: stage(read_sales(spark, data_dir, STORE.labels))]
+    return views.ads_and_sales(*run_together(spark, feeds))
 
 
 def chat_context(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,8 +37,18 @@ def chat_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every logged question with its SQL on the analyst view, the result, and an answer in words."""
-    return answers.answer_questions(read_input(spark, data_dir, "chat_messages"), daily_detail(spark, data_dir))
+    """Every logged question with its SQL on the analyst views, all rows of the result, and an answer in words."""
+    messages = read_input(spark, data_dir, "chat_messages")
+    return answers.answer_questions(messages, _ads_and_sales(spark, data_dir), read_events(spark, data_dir))
+
+
+def answer_live_session(spark: SparkSession, data_dir: str, questions: Sequence[str] = REVIEW_QUESTIONS) -> DataFrame:
+    """Hold a conversation whose follow-ups build on the answers given, and list the rows of every turn."""
+    conversation = Conversation(_ads_and_sales(spark, data_dir), read_events(spark, data_dir))
+    return union_all(
+        answer.rows.select(F.lit(turn).alias("turn"), "member", "metric_value", F.lit(answer.explanation).alias("explanation"))
+        for turn, answer in enumerate(map(conversation.ask, questions), start=1)
+    )
 
 
 def run_saved_queries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,23 +10,26 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.advice import alerts, budget
-from adtally.assistant.answers import answer_questions
+from adtally.assistant.conversation import Conversation
+from adtally.assistant.periods import read_events
 from adtally.assistant.sql_guard import run_sql
 from adtally.incremental.ad_load import AdLoad
+from adtally.incremental.warehouse_load import WarehouseLoad
 from adtally.operators.filters import Slicers
-from adtally.operators.frames import small_table
 from adtally.plans.cleaning_run import clean_exports
 from adtally.plans.csv_refresh import control_totals, refresh_from_csv
 from adtally.plans.dashboard_refresh import publish_dashboard
 from adtally.plans.warehouse_build import BrokenWarehouse, build_warehouse
 from adtally.registry import named_queries
+from adtally.reports.views import ads_and_sales
 from adtally.session import get_session
 from adtally.sources.csv_export import export_csv
 from adtally.sources.feeds import FEEDS, read_input
 from adtally.sources.landing import land_uploads
 from adtally.sources.releases import begin_release
 from adtally.streaming.alerts import AnomalyAlerts
-from adtally.streaming.deliveries import Deliveries, replay_exports
+from adtally.streaming.backfill import backfill
+from adtally.streaming.deliveries import Deliveries
 from adtally.streaming.tables import CleanCampaigns, OrderLedger, QualityMonitor, SpendVsRevenue
 from adtally.warehouse.catalog import open_warehouse
 
@@ -74,12 +77,15 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_sql(spark, args.statement)
 
 
-def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Answer a question in plain words, and any follow-ups after it."""
-    turns = [{"conv_id": 1, "turn": turn, "msg_role": "user", "msg_text": text} for turn, text in enumerate(args.text)]
-    messages = small_table(spark, turns, "conv_id bigint, turn bigint, msg_role string, msg_text string")
-    answered = answer_questions(messages, open_warehouse(spark, args.warehouse_dir).views["daily_detail"])
-    return answered.orderBy("turn").select("question", "answer", "sql_text")
+def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Hold a conversation in plain words, with the given questions or else those typed, and show the last result."""
+    warehouse = open_warehouse(spark, args.warehouse_dir)
+    conversation = Conversation(ads_and_sales(warehouse.ads, warehouse.sales), read_events(spark, args.events), args.today)
+    rows = None
+    for answer in map(conversation.ask, args.text or sys.stdin):
+        print(answer.explanation, answer.sql_text or "", sep="\n", flush=True)
+        rows = answer.rows.orderBy("rank_no")
+    return rows
 
 
 def _budget(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -100,9 +106,16 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return load.log()
 
 
-def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Deliver both stored exports as files, to backfill the streams."""
-    replay_exports(spark, args.data_dir, FEEDS, args.deliveries_dir)
+def _maintain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add Parquet batches of raw rows of either feed to a stored warehouse, without rebuilding it."""
+    load = WarehouseLoad(spark, args.warehouse_dir)
+    load.apply({feed: spark.read.parquet(path) for feed in FEEDS if (path := vars(args)[feed.name])}, args.batch_start)
+    return load.report()
+
+
+def _replay(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Backfill a stream job from the stored exports, into a new folder."""
+    return backfill(STREAMS[args.job], spark, args.data_dir, args.stream_dir)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -141,7 +154,10 @@ def _parser() -> argparse.ArgumentParser:
     dashboard.add_argument("--brand")
     dashboard.add_argument("--region")
     add(_sql, "warehouse_dir", "statement")
-    add(_ask, "warehouse_dir").add_argument("text", nargs="+")
+    ask = add(_ask, "warehouse_dir")
+    ask.add_argument("text", nargs="*")
+    ask.add_argument("--events", metavar="DATA_DIR", help="a folder with the table business_events")
+    ask.add_argument("--today", type=date.fromisoformat, help="by default the latest date in the warehouse")
     split = add(_budget, "warehouse_dir")
     split.add_argument("--budget", type=int, default=budget.DEFAULT_BUDGET)
     split.add_argument("--region")
@@ -149,7 +165,11 @@ def _parser() -> argparse.ArgumentParser:
     flagged.add_argument("--kind", choices=alerts.FLAG_KINDS, default="either")
     flagged.add_argument("--brand")
     add(_load, "batch_path", "table_dir").add_argument("batch_start", type=date.fromisoformat)
-    add(_replay, "data_dir", "deliveries_dir")
+    maintain = add(_maintain, "warehouse_dir")
+    maintain.add_argument("batch_start", type=date.fromisoformat)
+    for feed in FEEDS:
+        maintain.add_argument(f"--{feed.name}", metavar="BATCH_PATH")
+    add(_replay, "data_dir", "stream_dir").add_argument("job", choices=STREAMS)
     stream = add(_stream, "deliveries_dir", "output_dir")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", help="keep running, and look for files at this interval, such as '1 minute'")

@@ -6,44 +6,46 @@ from adtally.dashboard.measures import (
     AD_SUMS,
     MOM_SPEND_CHANGE,
     RATIOS,
+    STORE_SUMS,
     evaluate_measures,
     measure_columns,
     spend_share,
+    summands,
     with_spend_share,
 )
-from adtally.functions.arithmetic import total
+from adtally.functions.arithmetic import total, totals
 from adtally.functions.calendar import date_literal, end_a_month_earlier, start_a_month_earlier
 from adtally.operators.filters import NO_SLICERS, Slicers
 from adtally.operators.frames import aggregate, as_rows, union_all, with_overall
 from adtally.operators.ranking import top_rows
 from adtally.sources.scratch import pin
+from adtally.warehouse.star import observed_dates
 
 REGION_MEASURES = ("total_conversions", "cpc", "ctr", "roas")
 CHANNEL_MEASURES = ("total_store_revenue", "net_store_revenue")
 
 
-def executive_kpis(ads: DataFrame, sales: DataFrame, slicers: Slicers = NO_SLICERS) -> DataFrame:
-    """The five headline cards. The last compares the date range with the same range a month earlier."""
-    labels = slicers.without("date_from", "date_to")
+def executive_kpis(
+    ads: DataFrame, sales: DataFrame, slicers: Slicers = NO_SLICERS, calendar: DataFrame | None = None
+) -> DataFrame:
+    """The five headline cards. The last compares the date range with the same range a month earlier.
+
+    An open range ends with the last date of either feed, whatever the labels. A stored ``calendar`` spares the scan.
+    """
+    needed = slicers.with_month_before()
     amounts = ["total_spend", "total_conversion_value", "total_store_revenue"]
-    # Rows outside the label slicers still count toward the calendar, whose end closes an open range.
-    rows = union_all(
-        [
-            ads.withColumn("selected", labels.condition(ads)).selectExpr(
-                "date_id", "selected", "spend_inr AS total_spend", "conversion_value_inr AS total_conversion_value"
-            ),
-            sales.withColumn("selected", labels.condition(sales)).selectExpr(
-                "date_id", "selected", "total_sales_inr AS total_store_revenue"
-            ),
-        ]
-    )
-    days = pin(aggregate(rows, ["date_id"], *(f"{total(name, where='selected')} AS {name}" for name in amounts)))
+    feeds = [summands(needed.apply(ads), AD_SUMS, ["date_id"]), summands(needed.apply(sales), STORE_SUMS, ["date_id"])]
+    days = pin(aggregate(union_all(feeds), ["date_id"], *totals(*amounts)))
+    if slicers.date_to or not slicers.labels:
+        calendar = days
+    elif calendar is None:
+        calendar = observed_dates(ads, sales)
     first = date_literal(slicers.date_from) if slicers.date_from else "min(date_id)"
     last = date_literal(slicers.date_to) if slicers.date_to else "max(date_id)"
     in_range = "date_id BETWEEN span.first AND span.last"
     month_before = f"""span.first <= span.last
         AND date_id BETWEEN {start_a_month_earlier("span.first")} AND {end_a_month_earlier("span.last")}"""
-    sums = with_overall(days, "span", f"struct({first} AS first, {last} AS last)").selectExpr(
+    sums = with_overall(days, "span", f"struct({first} AS first, {last} AS last)", calendar).selectExpr(
         *(f"{total(name, where=in_range)} AS {name}" for name in amounts),
         f"{total('total_spend', where=month_before)} AS previous_month_spend",
     )

@@ -104,16 +104,15 @@ def spend_share(
 
 
 def mom_spend_change(
-    ads: DataFrame, sales: DataFrame, by: Sequence[str] = (), slicers: Slicers = NO_SLICERS
+    ads: DataFrame, dates: DataFrame, by: Sequence[str] = (), slicers: Slicers = NO_SLICERS
 ) -> DataFrame:
     """Monthly spend beside that of the calendar month before, which is not always the previous row.
 
-    Months are those with a date in either feed. The date slicers choose which whole months are shown; the
-    month before the first is still read.
+    Months are those with selected ads or with one of the ``dates``, such as those of ``dim_date``. The date slicers
+    choose which whole months are shown; the month before the first is still read.
     """
-    selected = ads.withColumn("selected", slicers.without("date_from", "date_to").condition(ads))
-    months = pin(aggregate(selected, [*by, "month_start", "selected"], *totals("spend_inr")))
-    calendar = union_all([months.select("month_start"), sales.select("month_start")]).distinct()
+    months = pin(aggregate(slicers.with_month_before().apply(ads), [*by, "month_start"], *totals("spend_inr")))
+    calendar = months.select("month_start").union(dates.selectExpr("trunc(date_id, 'month')")).distinct()
     if slicers.date_from:
         calendar = calendar.where(F.last_day("month_start") >= slicers.date_from)
     if slicers.date_to:
@@ -123,7 +122,7 @@ def mom_spend_change(
         [["month_start", "spend_inr", "NULL"], ["add_months(month_start, 1)", "NULL", "spend_inr"]],
     )
     paired = aggregate(
-        months.where("selected").selectExpr(*by, own_and_next),
+        months.selectExpr(*by, own_and_next),
         [*by, "month_start"],
         *totals("total_spend", "previous_month_spend"),
     )

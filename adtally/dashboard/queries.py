@@ -5,82 +5,91 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.dashboard import datasets, measures, selections
 from adtally.functions.cells import UNKNOWN
 from adtally.operators.filters import NO_SLICERS, Slicers
-from adtally.sources.feeds import STORE, read_input
+from adtally.operators.frames import union_all
+from adtally.sources.feeds import FEEDS, STORE, read_input
 from adtally.warehouse.rows import read_ads, read_days, read_sales
 
 
 def measure_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fourteen base measures at every combination of month, brand and region."""
-    ads, sales = read_ads(spark, data_dir), read_sales(spark, data_dir)
+    ads, sales = read_ads(spark, data_dir, ["brand", "region"]), read_sales(spark, data_dir, ["brand", "region"])
     return measures.evaluate_measures(ads, sales, measures.BASE_MEASURES, ["month_start", "brand", "region"], cube=True)
 
 
 def measures_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """All seventeen measures under each filter setting that dashboard users have chosen."""
     logged = read_input(spark, data_dir, "dashboard_selections")
-    return selections.measures_by_selection(read_ads(spark, data_dir), read_sales(spark, data_dir), logged)
+    ads = read_ads(spark, data_dir, ["brand", "region"])
+    sales = read_sales(spark, data_dir, ["brand", "region"])
+    return selections.measures_by_selection(ads, sales, logged)
 
 
 def spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each known country's share of a brand's monthly spend, in which spend without a country counts too."""
-    return measures.spend_share(read_ads(spark, data_dir), ["month_start", "brand"]).where(f"region <> '{UNKNOWN}'")
+    ads = read_ads(spark, data_dir, ["brand", "region"])
+    return measures.spend_share(ads, ["month_start", "brand"]).where(f"region <> '{UNKNOWN}'")
 
 
 def mom_spend_change(spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Every brand's monthly spend, that of the calendar month before, and the change."""
-    return measures.mom_spend_change(read_ads(spark, data_dir), read_days(spark, data_dir, STORE), ["brand"], slicers)
+    dates = union_all(read_days(spark, data_dir, feed) for feed in (FEEDS if slicers.labels else [STORE]))
+    return measures.mom_spend_change(read_ads(spark, data_dir, ["brand", *slicers.labels]), dates, ["brand"], slicers)
 
 
 def executive_kpis(spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """The headline cards: spend, store revenue, return on investment and on ad spend, and monthly change."""
-    return datasets.executive_kpis(read_ads(spark, data_dir), read_sales(spark, data_dir), slicers)
+    ads = read_ads(spark, data_dir, slicers.labels)
+    sales = read_sales(spark, data_dir, slicers.labels)
+    return datasets.executive_kpis(ads, sales, slicers)
 
 
 def daily_trend(spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Spend and conversions day by day."""
-    return datasets.daily_trend(read_ads(spark, data_dir), slicers)
+    return datasets.daily_trend(read_ads(spark, data_dir, slicers.labels), slicers)
 
 
 def top_campaigns_by_spend(spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """The five campaigns that spent most, with their conversions and return on ad spend."""
-    return datasets.top_campaigns_by_spend(read_ads(spark, data_dir), slicers)
+    return datasets.top_campaigns_by_spend(read_ads(spark, data_dir, ["campaign_name", *slicers.labels]), slicers)
 
 
 def status_breakdown(spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Spend and attributed revenue by campaign status."""
-    return datasets.status_breakdown(read_ads(spark, data_dir), slicers)
+    return datasets.status_breakdown(read_ads(spark, data_dir, ["status", *slicers.labels]), slicers)
 
 
 def brand_spend_mix(spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Each brand's spend and its share of all spend."""
-    return datasets.brand_spend_mix(read_ads(spark, data_dir), slicers)
+    return datasets.brand_spend_mix(read_ads(spark, data_dir, ["brand", *slicers.labels]), slicers)
 
 
 def region_matrix(spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Spend, spend share, conversions and efficiency for each country."""
-    return datasets.region_matrix(read_ads(spark, data_dir), slicers)
+    return datasets.region_matrix(read_ads(spark, data_dir, ["region", *slicers.labels]), slicers)
 
 
 def channel_revenue(spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Gross and net store revenue for each sales channel."""
-    return datasets.channel_revenue(read_sales(spark, data_dir), slicers)
+    return datasets.channel_revenue(read_sales(spark, data_dir, ["sales_channel", *slicers.labels]), slicers)
 
 
 def brand_drillthrough(spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """For every brand, the four datasets of the breakdown page narrowed to that brand."""
-    return datasets.brand_drillthrough(read_ads(spark, data_dir), read_sales(spark, data_dir), slicers)
+    ads = read_ads(spark, data_dir, ["brand", "status", "region"])
+    sales = read_sales(spark, data_dir, ["brand", "sales_channel", "region"])
+    return datasets.brand_drillthrough(ads, sales, slicers)
 
 
 def campaign_funnel(spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """The ten campaigns with most conversions, with click-through and conversion rates."""
-    return datasets.campaign_funnel(read_ads(spark, data_dir), slicers)
+    return datasets.campaign_funnel(read_ads(spark, data_dir, ["campaign_name", *slicers.labels]), slicers)
 
 
 def campaign_scatter(spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Spend against conversions and return on investment for every campaign."""
-    return datasets.campaign_scatter(read_ads(spark, data_dir), slicers)
+    return datasets.campaign_scatter(read_ads(spark, data_dir, ["campaign_name", *slicers.labels]), slicers)
 
 
 def audience_kpis(spark: SparkSession, data_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """The audience cards: conversion rate, cost per thousand impressions and click-through rate."""
-    return datasets.audience_kpis(read_ads(spark, data_dir), slicers)
+    return datasets.audience_kpis(read_ads(spark, data_dir, slicers.labels), slicers)

@@ -5,13 +5,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.cleaning.copies import ROW_KEY, ROW_KEY_SCHEMA
+from adtally.cleaning.copies import ROW_KEY, ROW_KEY_SCHEMA, with_row_key
 from adtally.cleaning.outliers import EITHER_FLAG, OUTLIER_FLAGS, Baseline
 from adtally.cleaning.rows import CAMPAIGNS_CLEAN_SCHEMA, clean_ad_rows
 from adtally.functions.calendar import date_literal
-from adtally.incremental.batches import size_and_span
+from adtally.incremental.batches import in_months_of, write_by_month
 from adtally.operators.frames import small_table, union_all
 from adtally.session import run_together
+from adtally.sources.batch_log import Batch, BatchLog
+from adtally.sources.feeds import ADS, RECEIVED_AT
 from adtally.sources.keyed_table import KeyedTable
 
 FLAG_COUNTS = {"unusual_spend_rows": "is_unusual_spend", "unusual_cpc_rows": "is_unusual_cpc"}
@@ -30,54 +32,60 @@ class AdLoad:
     spark: SparkSession
     folder: str
 
+    @property
+    def _log(self) -> BatchLog:
+        return BatchLog(self.spark, self.folder)
+
     @property
     def _flags(self) -> KeyedTable:
-        schema = f"{ROW_KEY_SCHEMA}, is_unusual_spend int, is_unusual_cpc int"
-        return KeyedTable(self.spark, self.folder, schema, ROW_KEY)
+        return KeyedTable(self._log, f"{ROW_KEY_SCHEMA}, is_unusual_spend int, is_unusual_cpc int", ROW_KEY)
 
     def _rows(self) -> DataFrame:
-        return self._flags.appended("inserted", f"{CAMPAIGNS_CLEAN_SCHEMA}, {ROW_KEY_SCHEMA}").drop(*OUTLIER_FLAGS)
-
-    def _baseline(self) -> Baseline:
-        batches = self._flags.batches()
-        return Baseline.from_values(batches[-1].details()["baseline"]) if batches else Baseline()
+        schema = f"{CAMPAIGNS_CLEAN_SCHEMA}, {ROW_KEY_SCHEMA}, month_start date"
+        return self._log.read("inserted", schema).drop(*OUTLIER_FLAGS)
 
     def read(self) -> DataFrame:
-        flagged = self._flags.read().where(EITHER_FLAG)
-        return self._rows().join(flagged, list(ROW_KEY), "left").fillna(0, list(OUTLIER_FLAGS)).drop(*ROW_KEY)
+        flagged = self._rows().join(self._flags.read().where(EITHER_FLAG), list(ROW_KEY), "left")
+        return flagged.fillna(0, list(OUTLIER_FLAGS)).drop(*ROW_KEY, "month_start")
 
     def log(self) -> DataFrame:
-        """One row per batch: what it brought, and the table's rows and flags just after it."""
-        return small_table(self.spark, [batch.details()["log"] for batch in self._flags.batches()], LOG_SCHEMA)
+        """One row per period: what its batches brought, and the table's rows and flags just after the last of them."""
+        periods = {batch.entry["log"]["batch_start"]: batch.entry["log"] for batch in self._log.batches()}
+        return small_table(self.spark, list(periods.values()), LOG_SCHEMA)
+
+    def _new_receipts(self, raw: DataFrame, same_period: list[Batch]) -> DataFrame:
+        """A hash of each raw row, with its time, that no earlier batch of the period has brought."""
+        receipts = with_row_key(raw).selectExpr(f"xxhash64({', '.join(ROW_KEY)}, {RECEIVED_AT}) AS receipt")
+        return receipts.exceptAll(self._log.read("receipts", "receipt bigint", same_period)) if same_period else receipts
 
     def apply(self, raw: DataFrame, batch_start: date) -> None:
-        """Add a batch's new rows and refresh the outlier flags. A batch already applied is skipped.
+        """Add a batch's new rows and refresh the outlier flags.
 
-        No earlier row is cleaned again: the feed's mean and deviation are merged from stored moments.
+        A period may come again with more rows, or with other ones; only a batch that brings nothing is skipped. No
+        earlier row is cleaned again: the feed's mean and deviation are merged from stored moments.
         """
-        if self._flags.has_batch(str(batch_start)):
+        earlier = self._log.batches()
+        same_period = [batch for batch in earlier if batch.entry["log"]["batch_start"] == str(batch_start)]
+        receipts = self._new_receipts(raw, same_period)
+        if same_period and receipts.isEmpty():
             return
-        stored, before = self._rows(), self._baseline()
-        raw_rows, in_span = size_and_span(raw, "date")
-        unseen = clean_ad_rows(raw, keep=ROW_KEY).join(stored.where(in_span), list(ROW_KEY), "left_anti")
-        release = self._flags.begin(str(batch_start))
-        inserted = release.write("inserted", unseen)
-        late_rows = f"count_if(date < {date_literal(batch_start)}) AS late_rows"
-        summary = inserted.selectExpr(*Baseline.aggregates(), late_rows).first()
+        batch, stored = self._log.begin(), self._rows()
+        clean = clean_ad_rows(raw, keep=ROW_KEY).selectExpr("*", "trunc(date, 'month') AS month_start")
+        unseen = clean.join(stored.where(in_months_of(raw, ADS)), list(ROW_KEY), "left_anti")
+        inserted, raw_rows = run_together(
+            self.spark,
+            [lambda: write_by_month(batch, "inserted", unseen), lambda: batch.write("receipts", receipts).count()],
+        )
+        summary = inserted.selectExpr(*Baseline.aggregates(), f"count_if(date < {date_literal(batch_start)})").first()
+        before = Baseline.from_values(earlier[-1].entry["baseline"]) if earlier else Baseline()
         after = before.merge(Baseline.from_values(summary))
 
         were = (f"{before.flag(flag)} AS {flag}_before" for flag in OUTLIER_FLAGS)
         table = after.add_flags(union_all([stored.selectExpr("*", *were), inserted]))
         flipped = table.where(" OR ".join(f"{flag} <> coalesce({flag}_before, 0)" for flag in OUTLIER_FLAGS))
-        counting = table.selectExpr(*(f"count_if({flag} = 1) AS {count}" for count, flag in FLAG_COUNTS.items()))
-        new_flags = flipped.selectExpr(*ROW_KEY, *OUTLIER_FLAGS)
-        counts, _ = run_together(self.spark, [counting.first, lambda: self._flags.write(release, new_flags)])
-        entry = {
-            "batch_start": batch_start,
-            "raw_rows": raw_rows,
-            "inserted_rows": after.rows - before.rows,
-            "late_rows": summary.late_rows,
-            "table_rows": after.rows,
-            **counts.asDict(),
-        }
-        release.publish(baseline=after._asdict(), log=entry)
+        flags = table.selectExpr(*(f"count_if({flag} = 1) AS {count}" for count, flag in FLAG_COUNTS.items())).first()
+        brought = {"raw_rows": raw_rows, "inserted_rows": after.rows - before.rows, "late_rows": summary[-1]}
+        if same_period:
+            brought = {name: count + same_period[-1].entry["log"][name] for name, count in brought.items()}
+        entry = {"batch_start": batch_start, **brought, "table_rows": after.rows, **flags.asDict()}
+        self._flags.upsert(flipped.select(*ROW_KEY, *OUTLIER_FLAGS), batch, baseline=after._asdict(), log=entry)

@@ -1,13 +1,14 @@
 """Batches of raw rows: cutting history into them, and finding the stored rows that one can touch."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from adtally.cleaning.rows import parse_rows
 from adtally.functions.calendar import date_literal
-from adtally.sources.feeds import ADS, RECEIVED_AT
+from adtally.sources.batch_log import Batch
+from adtally.sources.feeds import RECEIVED_AT, Feed
 
 
 def calendar_batches(raw: DataFrame, months: int) -> Iterator[tuple[date, DataFrame]]:
@@ -18,10 +19,17 @@ def calendar_batches(raw: DataFrame, months: int) -> Iterator[tuple[date, DataFr
         yield day, raw.where(f"{RECEIVED_AT} >= {first} AND {RECEIVED_AT} < add_months({first}, {months})")
 
 
-def size_and_span(raw_ads: DataFrame, date_column: str) -> tuple[int, str]:
-    """A batch's row count, and a filter on ``date_column`` for the span of its report dates.
+def in_months(months: Sequence[date]) -> str:
+    return f"month_start IN ({', '.join(map(date_literal, months))})" if months else "false"
 
-    Copies and restatements share their report date, so a load can skip the stored files outside that span.
+
+def in_months_of(raw: DataFrame, feed: Feed) -> str:
+    """A filter on ``month_start`` for the months on which raw rows report.
+
+    Copies and restatements share their report date, so a load reads only these months of what it has stored.
     """
-    raw_rows, first, last = parse_rows(raw_ads, ADS).selectExpr("count(*)", "min(date)", "max(date)").first()
-    return raw_rows, f"{date_column} BETWEEN {date_literal(first)} AND {date_literal(last)}" if first else "false"
+    return in_months(parse_rows(raw, feed).selectExpr("collect_set(trunc(date, 'month'))").first()[0])
+
+
+def write_by_month(batch: Batch, table: str, rows: DataFrame) -> DataFrame:
+    return batch.write(table, rows.hint("rebalance", "month_start"), ["month_start"])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.functions.calendar import date_literal
 from adtally.operators.frames import aggregate
 from adtally.operators.ordering import number_rows
+from adtally.sources.batch_log import BatchLog
 from adtally.sources.keyed_table import KeyedTable
 from adtally.warehouse.star import CAMPAIGN_KEY_ORDER, CAMPAIGN_LABELS
 
@@ -24,7 +25,7 @@ class CampaignDimension:
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.folder, SCHEMA, CAMPAIGN_LABELS)
+        return KeyedTable(BatchLog(self.spark, self.folder), SCHEMA, CAMPAIGN_LABELS)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -32,11 +33,9 @@ class CampaignDimension:
     def apply(self, ads: DataFrame, batch_start: date) -> None:
         """Give a batch's new campaigns the next free ids in label order, and widen the others' date spans.
 
-        A batch already applied is skipped.
+        A period may come again with more rows. A batch that would change nothing stores nothing.
         """
         table = self._table
-        if table.has_batch(str(batch_start)):
-            return
         next_id = table.versions().selectExpr("coalesce(max(campaign_id), 0) + 1").first()[0]
         changed = (
             aggregate(ads, CAMPAIGN_LABELS, "min(date_id) AS first_date", "max(date_id) AS last_date")
@@ -45,13 +44,14 @@ class CampaignDimension:
         )
         # Nulls sort first, so the new campaigns take the lowest numbers.
         numbered = number_rows(changed, ["campaign_id", *CAMPAIGN_KEY_ORDER], "free_id", start=next_id)
+        if numbered.isEmpty():
+            return
         table.upsert(
-            str(batch_start),
             numbered.selectExpr(
                 "coalesce(campaign_id, free_id) AS campaign_id",
                 *CAMPAIGN_LABELS,
                 f"coalesce(first_batch, {date_literal(batch_start)}) AS first_batch",
                 "least(first_seen_date, first_date) AS first_seen_date",
                 "greatest(last_seen_date, last_date) AS last_seen_date",
-            ),
+            )
         )

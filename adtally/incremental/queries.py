@@ -1,14 +1,15 @@
-"""Backfills: the ad export of a folder, applied to the incremental loads in the order in which it arrived."""
+"""Backfills: the exports of a folder, applied to the incremental loads in the order in which they arrived."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adtally.incremental import restatements
 from adtally.incremental.ad_load import AdLoad
 from adtally.incremental.batches import calendar_batches
 from adtally.incremental.campaign_keys import CampaignDimension
-from adtally.incremental.restatements import LatestAdDays
-from adtally.sources.feeds import ADS, read_feed
-from adtally.sources.scratch import scratch_folder
-from adtally.warehouse.rows import labels_by_day
+from adtally.incremental.warehouse_load import WarehouseLoad
+from adtally.sources.feeds import ADS, FEEDS, read_feed
+from adtally.sources.scratch import scratch_folder, stage
+from adtally.warehouse.rows import labels_by_day, read_ads
 from adtally.warehouse.star import CAMPAIGN_LABELS
 
 
@@ -30,7 +31,21 @@ def upsert_dim_campaign(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def merge_ad_restatements(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the feed half a year at a time, keeping only the latest version of each ad's day."""
-    ad_days = LatestAdDays(spark, output_dir or scratch_folder(spark, "ad-days"))
-    for start, raw in calendar_batches(read_feed(spark, data_dir, ADS), months=6):
-        ad_days.apply(raw, str(start))
+    ad_days = restatements.LatestAdDays(spark, output_dir or scratch_folder(spark, "ad-days"))
+    for _, raw in calendar_batches(read_feed(spark, data_dir, ADS), months=6):
+        ad_days.apply(raw)
     return ad_days.read()
+
+
+def restated_monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly ad totals over the latest version of each ad's day, beside those that count restatements twice."""
+    return restatements.restated_monthly_performance(stage(read_ads(spark, data_dir, keep=["ad_id", "arrived_at"])))
+
+
+def maintain_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load both feeds into a stored star schema quarter by quarter, and report the months that each load changed."""
+    load = WarehouseLoad(spark, output_dir or scratch_folder(spark, "warehouse"))
+    quarters = {feed: dict(calendar_batches(read_feed(spark, data_dir, feed), months=3)) for feed in FEEDS}
+    for start in sorted(set().union(*quarters.values())):
+        load.apply({feed: batches[start] for feed, batches in quarters.items() if start in batches}, start)
+    return load.report()

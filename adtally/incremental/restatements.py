@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.cleaning.copies import ROW_KEY, ROW_KEY_SCHEMA
 from adtally.cleaning.rows import clean_ad_rows
-from adtally.incremental.batches import size_and_span
-from adtally.operators.frames import aggregate
+from adtally.functions.arithmetic import ratio, total
+from adtally.functions.calendar import calendar_columns
+from adtally.incremental.batches import in_months_of, write_by_month
+from adtally.operators.frames import aggregate, union_all
+from adtally.reports.views import AD_MEASURES
+from adtally.sources.batch_log import BatchLog
+from adtally.sources.feeds import ADS
 from adtally.sources.keyed_table import KeyedTable
+from adtally.sources.scratch import pin
+from adtally.warehouse.rows import as_ad_rows
 from adtally.warehouse.star import CAMPAIGN_LABELS
 
 AD_DAY = ("ad_id", "date_id")
@@ -34,38 +41,66 @@ class LatestAdDays:
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.folder, f"{VERSION_SCHEMA}, versions bigint", AD_DAY)
+        return KeyedTable(BatchLog(self.spark, self.folder), f"{VERSION_SCHEMA}, versions bigint", AD_DAY)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def received(self) -> DataFrame:
-        """Every distinct clean row received so far, replaced versions included."""
-        return self._table.appended("received", f"{VERSION_SCHEMA}, {ROW_KEY_SCHEMA}")
+    def _received(self) -> DataFrame:
+        """The clean rows received so far, replaced versions included. One whose arrival was corrected is there twice."""
+        return self._table.log.read("received", f"{VERSION_SCHEMA}, {ROW_KEY_SCHEMA}, month_start date")
 
     def set_aside(self) -> DataFrame:
         """The rows that could not be merged because they have no ``ad_id``."""
-        return self.received().where("ad_id IS NULL").drop(*ROW_KEY)
+        return _first_copies(self._received().where("ad_id IS NULL"))
 
-    def apply(self, raw: DataFrame, batch: str) -> None:
-        """Merge a batch of raw rows. Batches go in ``received_at`` order; one already applied is skipped.
+    def apply(self, raw: DataFrame) -> None:
+        """Merge a batch of raw rows. Batches may overlap and come in any order; one with nothing new changes nothing.
 
         A row keeps the arrival of its first copy, so an old version that is sent again doesn't win.
         """
-        table = self._table
-        if table.has_batch(batch):
+        stored = self._received().where(in_months_of(raw, ADS))
+        clean = as_ad_rows(clean_ad_rows(raw, keep=["ad_id", "arrived_at", *ROW_KEY])).select(*stored.columns)
+        came_before = [*(clean[half] == stored[half] for half in ROW_KEY), stored.arrived_at <= clean.arrived_at]
+        unseen = pin(clean.join(stored, came_before, "left_anti"))
+        if unseen.isEmpty():
             return
-        _, in_span = size_and_span(raw, "date_id")
-        clean = clean_ad_rows(raw, keep=["ad_id", "arrived_at", *ROW_KEY])
-        unseen = clean.join(self.received().where(in_span), list(ROW_KEY), "left_anti")
-        release = table.begin(batch)
-        received = release.write("received", unseen.selectExpr("ad_id", "date AS date_id", *VERSION, *ROW_KEY))
-        new = received.where("ad_id IS NOT NULL").selectExpr(*AD_DAY, *VERSION, "1L AS versions")
-        restated = table.versions().where(in_span).join(new.selectExpr(*AD_DAY).distinct(), list(AD_DAY), "left_semi")
-        table.write(release, _best_versions(new.unionByName(table.latest(restated))))
-        release.publish()
-
-
-def _best_versions(versions: DataFrame) -> DataFrame:
+        batch = self._table.log.begin()
+        new = write_by_month(batch, "received", unseen).where("ad_id IS NOT NULL")
+        restated = stored.join(new.select(*AD_DAY).distinct(), list(AD_DAY), "left_semi")
+        self._table.upsert(best_versions(_first_copies(new.unionByName(restated))), batch)
+
+
+def _first_copies(received: DataFrame) -> DataFrame:
+    cells = received.drop("arrived_at", "month_start").columns
+    return aggregate(received, cells, "min(arrived_at) AS arrived_at").drop(*ROW_KEY)
+
+
+def best_versions(ads: DataFrame) -> DataFrame:
+    """The winning version of each ad's day among distinct ad rows with ``ad_id`` and ``arrived_at``."""
     best = f"min_by(struct({', '.join(VERSION)}), {_PRECEDENCE}) AS best"
-    return aggregate(versions, AD_DAY, best, "sum(versions) AS versions").selectExpr(*AD_DAY, "best.*", "versions")
+    return aggregate(ads, AD_DAY, best, "count(*) AS versions").selectExpr(*AD_DAY, "best.*", "versions")
+
+
+def restated_monthly_performance(ads: DataFrame) -> DataFrame:
+    """Monthly ad totals by brand and region: as ``reported``, and ``restated`` with only each day's winning version.
+
+    Every version counts under its own labels, and rows without ``ad_id`` are all current. ``ads`` are read twice.
+    """
+    rows = union_all(
+        [
+            ads.selectExpr("*", "true AS reported", "ad_id IS NULL AS restated"),
+            best_versions(ads.where("ad_id IS NOT NULL")).selectExpr("*", "false AS reported", "true AS restated"),
+        ]
+    )
+    figures = []
+    for side in ("reported", "restated"):
+        figures += [f"coalesce({total(amount, where=side)}, 0d) AS {side}_{amount}" for amount in AD_MEASURES]
+        figures.append(f"round({ratio(f'{side}_conversion_value_inr', f'{side}_spend_inr')}, 4) AS {side}_roas")
+    return aggregate(
+        rows,
+        [*calendar_columns("year", "month"), "brand", "region"],
+        "count_if(reported) AS reported_rows",
+        "count_if(reported) - count_if(restated) AS superseded_rows",
+        *figures,
+    )

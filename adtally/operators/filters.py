@@ -1,8 +1,9 @@
 """Filters that users set. Their text reaches Spark as literals, never as SQL, so quotes in it do no harm."""
 
+from calendar import monthrange
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 from operator import and_
 
@@ -34,6 +35,18 @@ class Slicers:
     def without(self, *names: str) -> "Slicers":
         return replace(self, **dict.fromkeys(names))
 
+    def with_month_before(self) -> "Slicers":
+        """The same labels, in whole months from the one before the range."""
+        first = self.date_from and (self.date_from.replace(day=1) - timedelta(days=1)).replace(day=1)
+        last = self.date_to and self.date_to.replace(day=monthrange(self.date_to.year, self.date_to.month)[1])
+        return replace(self, date_from=first, date_to=last)
+
+    @property
+    def labels(self) -> list[str]:
+        """The labels that the slicers look at."""
+        values = {"brand": self.ad_brand if self.brand is None else self.brand, "region": self.region}
+        return [label for label, value in values.items() if value is not None]
+
     def _conditions(self, rows: DataFrame) -> list[Column]:
         labels = [("brand", self.brand), ("region", self.region)]
         if self.ad_brand is not None and "spend_inr" in rows.columns:

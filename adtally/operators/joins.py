@@ -1,13 +1,13 @@
 """A many-to-one join that holds up when the lookup grows large or one key holds much of the data."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adtally.operators.frames import aggregate, with_overall
+from adtally.operators.frames import aggregate, small_table, with_overall
 from adtally.session import shuffle_partitions
-from adtally.sources.scratch import pin
 
 BROADCAST_SETTING = "spark.adtally.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -24,8 +24,24 @@ def size_in_memory(rows: DataFrame) -> int:
     return rows.selectExpr(f"coalesce(sum({' + '.join(sizes)}), 0)").first()[0]
 
 
+class JoinFigures(NamedTuple):
+    """What decides a lookup join. Kept with stored tables, they let it be planned without running a job."""
+
+    lookup_bytes: int
+    hot_keys: list[dict]
+
+    @classmethod
+    def of(cls, rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> "JoinFigures":
+        return cls(size_in_memory(lookup), _hot_keys(rows, keys))
+
+
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    figures: JoinFigures | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a stored or pinned ``lookup`` that has one or few rows per key, as an inner or left join.
 
@@ -33,30 +49,30 @@ def lookup_join(
     shuffle, with the rows of each hot key spread over many tasks. They are told apart by all their columns and
     their partition, or by ``spread_by``, which lets later filters and column choices still reach the scan.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if size_in_memory(lookup) <= limit:
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if (figures.lookup_bytes if figures else size_in_memory(lookup)) <= limit:
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return _salted_join(rows, lookup, keys, how, spread_by or [*rows.columns, "spark_partition_id()"])
-
-
-def _hot_keys(rows: DataFrame, key_hash: str) -> DataFrame:
-    """The keys with more than one task's fair share of rows, so fewer than there are tasks, and their ``_salts``."""
-    tasks = shuffle_partitions(rows.sparkSession)
-    counts = aggregate(rows, [key_hash], "count(*) AS key_rows")
-    hot = with_overall(counts, "fair_share", f"sum(key_rows) / {tasks}").where("key_rows > fair_share")
-    return pin(hot.selectExpr("_key_hash", f"ceil({SALTS_PER_SHARE} * key_rows / fair_share) AS _salts"))
-
-
-def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, spread_by: Sequence[str]
-) -> DataFrame:
-    key_hash = f"xxhash64({', '.join(keys)}) AS _key_hash"
-    hot_keys = F.broadcast(_hot_keys(rows, key_hash))
+    hot_keys = small_table(spark, figures.hot_keys if figures else _hot_keys(rows, keys), "_key_hash long, _salts long")
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
-        marked = side.selectExpr("*", key_hash).join(hot_keys, "_key_hash", "left")
+        marked = side.selectExpr("*", _key_hash(keys)).join(F.broadcast(hot_keys), "_key_hash", "left")
         return marked.selectExpr(*side.columns, f"{salt} AS _salt")
 
-    salted = with_salt(rows, f"pmod(xxhash64({', '.join(spread_by)}), coalesce(_salts, 1))")
+    spread = ", ".join(spread_by or [*rows.columns, "spark_partition_id()"])
+    salted = with_salt(rows, f"pmod(xxhash64({spread}), coalesce(_salts, 1))")
     copied = with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)}) AS _key_hash"
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
+    """The keys with more than one task's fair share of rows, so fewer than there are tasks, and their ``_salts``."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    counts = aggregate(rows, [_key_hash(keys)], "count(*) AS key_rows")
+    hot = with_overall(counts, "fair_share", f"sum(key_rows) / {tasks}").where("key_rows > fair_share")
+    salts = hot.selectExpr("_key_hash", f"ceil({SALTS_PER_SHARE} * key_rows / fair_share) AS _salts")
+    return [row.asDict() for row in salts.collect()]

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.cleaning import profiles
 from adtally.cleaning.outliers import Baseline
-from adtally.cleaning.rows import repair_ads, repair_sales
+from adtally.cleaning.rows import clean_campaigns, clean_sales, repair_ads, repair_sales
 from adtally.session import run_together
-from adtally.sources.feeds import ADS, FEEDS, Feed, read_feed
+from adtally.sources.feeds import ADS, FEEDS, STORE, Feed, read_feed
 from adtally.sources.releases import Release, begin_release
 from adtally.sources.scratch import pin, stage
 
@@ -61,3 +61,17 @@ def clean_feeds(
 def clean_exports(spark: SparkSession, data_dir: str, output_dir: str) -> Release:
     """Run ``clean_feeds`` on the two exports in ``data_dir``."""
     return clean_feeds(spark, {feed: read_feed(spark, data_dir, feed) for feed in FEEDS}, output_dir)
+
+
+def store_clean_tables(spark: SparkSession, data_dir: str, output_dir: str) -> Release:
+    """Publish just the two clean tables of the exports in ``data_dir``, without counting the repairs."""
+    release = begin_release(spark, output_dir)
+    run_together(
+        spark,
+        [
+            lambda: release.write("campaigns_clean", clean_campaigns(read_feed(spark, data_dir, ADS))),
+            lambda: release.write("sales_clean", clean_sales(read_feed(spark, data_dir, STORE))),
+        ],
+    )
+    release.publish()
+    return release

@@ -27,7 +27,7 @@ def publish_dashboard(warehouse: Warehouse, output_dir: str, slicers: Slicers =
     campaigns = pin(aggregate(selected, CAMPAIGN_LABELS, *totals(*AD_MEASURES)))
     labels = slicers.without("date_from", "date_to")
     visuals = {
-        "executive_kpis": (1, partial(datasets.executive_kpis, ads, sales, slicers)),
+        "executive_kpis": (1, partial(datasets.executive_kpis, ads, sales, slicers, warehouse.tables["dim_date"])),
         "daily_trend": (1, partial(datasets.daily_trend, ads, slicers)),
         "top_campaigns_by_spend": (1, partial(datasets.top_campaigns_by_spend, campaigns, labels)),
         "status_breakdown": (2, partial(datasets.status_breakdown, campaigns, labels)),

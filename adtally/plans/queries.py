@@ -21,7 +21,7 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 def build_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Clean both feeds, build and verify the star schema, and count the rows of its tables and views."""
     output_dir = output_dir or scratch_folder(spark, "build")
-    cleaning_run.clean_exports(spark, data_dir, f"{output_dir}/clean")
+    cleaning_run.store_clean_tables(spark, data_dir, f"{output_dir}/clean")
     return warehouse_build.build_warehouse(spark, f"{output_dir}/clean", f"{output_dir}/warehouse").read("row_counts")
 
 

@@ -6,7 +6,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.cleaning.rows import CAMPAIGNS_CLEAN_SCHEMA, SALES_CLEAN_SCHEMA
-from adtally.reports.views import sales_by_brand_day
+from adtally.operators.joins import JoinFigures
+from adtally.reports.views import BRAND_DAY, sales_by_brand_day
 from adtally.session import run_together
 from adtally.sources.releases import Release, begin_release, read_table
 from adtally.warehouse import checks, star
@@ -30,19 +31,21 @@ def write_star(campaigns_clean: DataFrame, sales_clean: DataFrame, release: Rele
         "dim_date": lambda: star.dim_date(ads, sales),
         "dim_campaign": lambda: campaigns,
         "dim_channel": lambda: channels,
-        "sales_by_brand_day": lambda: sales_by_brand_day(sales),
     }
 
     def store(name: str) -> None:
         release.write(name, builders[name](), ["month_start"] if name.startswith("fact_") else [])
 
-    run_together(release.spark, [partial(store, name) for name in builders])
-    return Warehouse(release)
+    def store_daily_sales() -> JoinFigures:
+        return JoinFigures.of(ads, release.write("sales_by_brand_day", sales_by_brand_day(sales)), BRAND_DAY)
 
+    *_, sales_join = run_together(release.spark, [*(partial(store, name) for name in builders), store_daily_sales])
+    return Warehouse.of_release(release, sales_join)
 
-def verify(warehouse: Warehouse) -> dict[str, list[dict]]:
+
+def verify(warehouse: Warehouse, release: Release) -> dict[str, list[dict]]:
     """Store the results of all checks beside the tables, and return the failed ones of each kind."""
-    tables, release = warehouse.tables, warehouse.release
+    tables = warehouse.tables
     every_column = {name: rows.columns for name, rows in tables.items()}
     audits = {
         "row_counts": lambda: checks.check_row_counts(tables, warehouse.views),
@@ -66,11 +69,12 @@ def build_warehouse(spark: SparkSession, clean_dir: str, warehouse_dir: str, run
     campaigns_clean = read_table(spark, clean_dir, "campaigns_clean", CAMPAIGNS_CLEAN_SCHEMA)
     sales_clean = read_table(spark, clean_dir, "sales_clean", SALES_CLEAN_SCHEMA)
     release = begin_release(spark, warehouse_dir, run_name)
-    failed = verify(write_star(campaigns_clean, sales_clean, release))
+    warehouse = write_star(campaigns_clean, sales_clean, release)
+    failed = verify(warehouse, release)
     if broken := failed["null_checks"] + failed["key_checks"]:
         raise BrokenWarehouse(f"{release.path} failed these checks: {broken}")
     empty = sorted(check["relation_name"] for check in failed["row_counts"])
     if empty:
         log.warning("empty in %s: %s", release.path, ", ".join(empty))
-    release.publish(empty=empty)
+    release.publish(empty=empty, sales_join=warehouse.sales_join)
     return release

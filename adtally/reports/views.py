@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adtally.cleaning.outliers import OUTLIER_FLAGS
 from adtally.cleaning.rows import AD_METRICS
 from adtally.functions.arithmetic import total, totals
 from adtally.functions.calendar import CALENDAR_FIELDS, calendar_columns
 from adtally.functions.kpis import AD_RATIOS, AD_TOTALS, ad_ratios, ad_totals, average_order_value
 from adtally.operators.frames import aggregate, union_all
-from adtally.operators.joins import lookup_join
+from adtally.operators.joins import JoinFigures, lookup_join
 
 AD_MEASURES = tuple(AD_TOTALS.values())
 STORE_TOTALS = {
@@ -79,14 +80,14 @@ def sales_by_brand_day(sales: DataFrame) -> DataFrame:
     return _store_rollup(sales, BRAND_DAY)
 
 
-def daily_detail(ads: DataFrame, daily_sales: DataFrame) -> DataFrame:
+def daily_detail(ads: DataFrame, daily_sales: DataFrame, figures: JoinFigures | None = None) -> DataFrame:
     """Every ad row with its calendar fields and its brand's store results for that day.
 
     The store columns repeat on each ad row of the brand and day: they are context, and must not be summed.
-    ``daily_sales`` should be stored or pinned.
+    ``daily_sales`` should be stored or pinned, and is measured unless the join's ``figures`` are given.
     """
     row_id = ["perf_id"] if "perf_id" in ads.columns else []
-    return lookup_join(ads, daily_sales, BRAND_DAY, "left", spread_by=row_id).selectExpr(
+    return lookup_join(ads, daily_sales, BRAND_DAY, "left", row_id, figures).selectExpr(
         "date_id",
         *calendar_columns(*CALENDAR_FIELDS),
         "brand",
@@ -102,6 +103,18 @@ def daily_detail(ads: DataFrame, daily_sales: DataFrame) -> DataFrame:
     )
 
 
+def ads_and_sales(ads: DataFrame, sales: DataFrame) -> DataFrame:
+    """The rows of both feeds, stacked, so that any sum counts each once. What a ``feed`` lacks is null."""
+    shared = ["date_id", "month_start", "brand", "region"]
+    of_ads = ["campaign_name", "status AS campaign_status", *AD_MEASURES, *OUTLIER_FLAGS]
+    return union_all(
+        [
+            ads.selectExpr("'ads' AS feed", *shared, *of_ads),
+            sales.selectExpr("'store' AS feed", *shared, "sales_channel", *STORE_TOTALS.values()),
+        ]
+    )
+
+
 def _months_with_sales(market_days: DataFrame, daily_sales: DataFrame, *further_aggregates: str) -> DataFrame:
     """Roll days up to months, counting a brand's daily sales once for each of the day's ``ad_rows``.
 

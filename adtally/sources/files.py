@@ -1,7 +1,8 @@
 """The few file operations that jobs need, on whatever file system Spark itself can reach."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -26,13 +27,9 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def listed_by(scan: DataFrame) -> DataFrame:
-    """The ``file_path`` of every file behind a scan, spelled as in its ``_metadata`` column."""
-    spark = scan.sparkSession
-    # One joined text, because DataFrame.inputFiles fetches the paths from the JVM one call at a time.
-    joined = getattr(spark._jvm, "org.apache.hadoop.util.StringUtils").join("\r\n", scan._jdf.inputFiles())
-    paths = joined.replace(":///", ":/").splitlines()
-    return spark.createDataFrame(pa.table({"file_path": pa.array(paths, pa.string())}))
+def size_of(spark: SparkSession, folder: str) -> int:
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -51,7 +48,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(".draft")
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
     stream = file_system.create(draft, False)
     try:
         stream.write(content)
@@ -61,11 +58,6 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not create {path}")
 
 
-def set_modified(spark: SparkSession, path: str, epoch_millis: int) -> None:
-    file_system, location = _locate(spark, path)
-    file_system.setTimes(location, epoch_millis, -1)
-
-
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed again when the application ends."""
     file_system, location = _locate(spark, path)

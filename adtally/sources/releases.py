@@ -32,6 +32,10 @@ class Release:
     def path(self) -> str:
         return f"{self.folder}/{self.number:06d}_{self.name}"
 
+    @property
+    def marker(self) -> str:
+        return f"{self.path}/{MARKER}"
+
     def table_path(self, table: str) -> str:
         return f"{self.path}/{table}"
 
@@ -47,10 +51,10 @@ class Release:
 
     def publish(self, **details) -> None:
         """Make this the current release. ``details`` are kept with it as JSON."""
-        files.write_text(self.spark, f"{self.path}/{MARKER}", json.dumps(details, default=str))
+        files.write_text(self.spark, self.marker, json.dumps(details, default=str))
 
     def details(self) -> dict:
-        return json.loads(files.read_text(self.spark, f"{self.path}/{MARKER}"))
+        return json.loads(files.read_text(self.spark, self.marker))
 
 
 def _releases(spark: SparkSession, folder: str, holding: str = "") -> list[Release]:

@@ -7,7 +7,7 @@ from adtally.cleaning.copies import ROW_KEY
 from adtally.cleaning.outliers import EITHER_FLAG, OUTLIER_FLAGS, OUTLIER_LIMIT, Baseline
 from adtally.functions.arithmetic import beyond, z_score
 from adtally.operators.frames import aggregate, small_table, union_all
-from adtally.sources.feeds import RECEIVED_AT
+from adtally.sources.feeds import ADS, RECEIVED_AT
 from adtally.streaming.first_copies import first_copies
 from adtally.streaming.job import UpsertJob
 
@@ -17,10 +17,12 @@ ALERT_COLUMNS = ("date_id", "brand", "campaign_name", "region", "spend_inr", "cp
 class AnomalyAlerts(UpsertJob):
     """Rows whose spend or cost per click is unusual among the clean rows of all earlier arrival days.
 
-    Deliveries must land in ``received_at`` order. The moments of every arrival day are published together
-    with each batch's alerts, so a restart finds both in step, and a day may span batches.
+    Deliveries must land in order of their days of arrival, though a day may span batches. A batch that goes back
+    before a day already judged stops the job, since alerts would go missing. The moments of the last day and of all
+    before it are published together with each batch's alerts, so a restart finds both in step.
     """
 
+    feeds = (ADS,)
     schema = """arrival_date date, date_id date, brand string, campaign_name string, region string,
         spend_inr double, cpc_inr double, is_unusual_spend int, is_unusual_cpc int"""
     keys = ()
@@ -33,8 +35,8 @@ class AnomalyAlerts(UpsertJob):
         return union_all([first_copies(ads, ALERT_COLUMNS), days])
 
     def _known_days(self) -> dict[str, Baseline]:
-        batches = self._table.batches()
-        days = batches[-1].details()["days"] if batches else {}
+        latest = self._table.log.latest()
+        days = latest.entry["days"] if latest else {}
         return {day: Baseline.from_values(moments) for day, moments in days.items()}
 
     def _baselines(self, changes: DataFrame, days: dict[str, Baseline]) -> DataFrame:
@@ -47,21 +49,30 @@ class AnomalyAlerts(UpsertJob):
         schema = "arrival_date date, spend_inr_before array<double>, cpc_inr_before array<double>"
         return small_table(changes.sparkSession, rows, schema)
 
-    def _store(self, changes: DataFrame, batch: str) -> None:
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
         merged = aggregate(changes, ROW_KEY, *(f"min({name}) AS {name}" for name in ("arrival_date", *ALERT_COLUMNS)))
-        arrivals = merged.where("date_id IS NOT NULL").drop(*ROW_KEY).persist()
+        arrivals = merged.drop(*ROW_KEY).persist()
         try:
             days = self._known_days()
+            last_judged = max(days, default="")
             for row in aggregate(arrivals, ["arrival_date"], *Baseline.aggregates()).collect():
-                day = str(row.arrival_date)
+                if (day := str(row.arrival_date)) < last_judged:
+                    raise ValueError(f"rows that arrived on {day} were delivered after those of {last_judged}")
                 days[day] = days.get(day, Baseline()).merge(Baseline.from_values(row))
             flags = (
                 f"int({beyond(z_score(column, f'{column}_before[0]', f'{column}_before[1]'), OUTLIER_LIMIT)}) AS {flag}"
                 for flag, column in OUTLIER_FLAGS.items()
             )
-            judged = arrivals.join(F.broadcast(self._baselines(changes, days)), "arrival_date")
-            release = self._table.begin(batch)
-            self._table.write(release, judged.selectExpr(*arrivals.columns, *flags).where(EITHER_FLAG))
-            release.publish(days={day: baseline._asdict() for day, baseline in days.items()})
+            judged = arrivals.where("date_id IS NOT NULL").join(F.broadcast(self._baselines(changes, days)), "arrival_date")
+            alerts = judged.selectExpr(*arrivals.columns, *flags).where(EITHER_FLAG)
+            self._table.upsert(alerts, batch_id=batch_id, days=_last_day_and_rest(days))
         finally:
             arrivals.unpersist()
+
+
+def _last_day_and_rest(days: dict[str, Baseline]) -> dict[str, dict]:
+    """Only the last day can still get rows, so all others are merged under the one before it."""
+    while len(days) > 2:
+        first, second = sorted(days)[:2]
+        days[second] = days.pop(first).merge(days[second])
+    return {day: baseline._asdict() for day, baseline in days.items()}

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from adtally.cleaning.copies import ROW_KEY, with_row_key
 from adtally.cleaning.rows import parse_rows, repair_ads, repair_sales
 from adtally.session import PARTITIONS_SETTING, changed_settings, is_local, shuffle_partitions
-from adtally.sources.feeds import ADS, RECEIVED_AT, STORE
+from adtally.sources.batch_log import BatchLog
+from adtally.sources.feeds import ADS, RECEIVED_AT, STORE, Feed
 from adtally.sources.keyed_table import KeyedTable
 from adtally.streaming.deliveries import Deliveries
 
@@ -38,6 +39,8 @@ def _state_settings(spark: SparkSession) -> dict[str, object]:
 class StreamJob(ABC):
     """A stream from ``deliveries`` to a table in ``output_dir``. Started again, it resumes where it stopped."""
 
+    feeds: ClassVar[tuple[Feed, ...]]
+
     spark: SparkSession
     deliveries: Deliveries
     output_dir: str
@@ -83,21 +86,21 @@ class UpsertJob(StreamJob):
 
     @property
     def _table(self) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.output_dir}/table", self.schema, self.keys)
+        return KeyedTable(BatchLog(self.spark, f"{self.output_dir}/table"), self.schema, self.keys)
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def _store(self, changes: DataFrame, batch: str) -> None:
-        self._table.upsert(batch, changes)
+    def _store(self, changes: DataFrame, batch_id: int) -> None:
+        self._table.upsert(changes, batch_id=batch_id)
 
     def _store_once(self, changes: DataFrame, batch_id: int) -> None:
-        batch = f"batch-{batch_id}"
-        if self._table.has_batch(batch):
+        latest = self._table.log.latest()
+        if latest and batch_id <= latest.entry["batch_id"]:
             # Stored before a stop, but not yet checkpointed: it must still run, to bring the state up to date.
             changes.write.format("noop").mode("append").save()
         else:
-            self._store(changes, batch)
+            self._store(changes, batch_id)
 
     def _writer(self) -> DataStreamWriter:
         return self._changes().writeStream.outputMode("update").foreachBatch(self._store_once)

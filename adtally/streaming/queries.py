@@ -2,40 +2,31 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adtally.sources.feeds import ADS, STORE, Feed
-from adtally.sources.scratch import scratch_folder
 from adtally.streaming.alerts import AnomalyAlerts
-from adtally.streaming.deliveries import replay_exports
-from adtally.streaming.job import StreamJob
+from adtally.streaming.backfill import backfill
 from adtally.streaming.tables import CleanCampaigns, OrderLedger, QualityMonitor, SpendVsRevenue
 
 
-def _backfill(job: type[StreamJob], spark: SparkSession, data_dir: str, *feeds: Feed) -> DataFrame:
-    folder = scratch_folder(spark, "stream")
-    deliveries = replay_exports(spark, data_dir, feeds, f"{folder}/deliveries")
-    return job(spark, deliveries, f"{folder}/output").catch_up()
-
-
 def stream_clean_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ad rows as exports land, appending each distinct row once."""
-    return _backfill(CleanCampaigns, spark, data_dir, ADS)
+    return backfill(CleanCampaigns, spark, data_dir)
 
 
 def stream_order_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a running balance for every order as its lines and later refunds arrive."""
-    return _backfill(OrderLedger, spark, data_dir, STORE)
+    return backfill(OrderLedger, spark, data_dir)
 
 
 def stream_spend_vs_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each brand's daily ad spend and store revenue side by side as both feeds stream in."""
-    return _backfill(SpendVsRevenue, spark, data_dir, ADS, STORE)
+    return backfill(SpendVsRevenue, spark, data_dir)
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise spend and cost-per-click alerts, judging each row against what was known before its arrival day."""
-    return _backfill(AnomalyAlerts, spark, data_dir, ADS)
+    return backfill(AnomalyAlerts, spark, data_dir)
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track, per day of delivery, how dirty and how late each feed is."""
-    return _backfill(QualityMonitor, spark, data_dir, ADS, STORE)
+    return backfill(QualityMonitor, spark, data_dir)

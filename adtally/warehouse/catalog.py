@@ -1,12 +1,17 @@
 """A stored warehouse: its tables, the rows that reports read, and its six views."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adtally.cleaning.outliers import OUTLIER_FLAGS, Baseline
 from adtally.cleaning.rows import AD_METRICS_SCHEMA
+from adtally.operators.joins import JoinFigures
 from adtally.reports import views
+from adtally.sources.batch_log import Batch, BatchLog
 from adtally.sources.releases import Release, current_release
 from adtally.warehouse.checks import Tables
 from adtally.warehouse.star import CAMPAIGN_LABELS
@@ -28,34 +33,49 @@ STORED_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Warehouse:
-    """One build of the star schema.
+    """One state of the star schema, whose stored tables ``read`` gives by name.
 
     The facts' files hold the labels as well as the keys. Repeated labels cost little in Parquet, whereas the
     campaign dimension grows with the data, so joining it would shuffle the fact in every report.
     """
 
-    release: Release
+    read: Callable[[str], DataFrame]
+    sales_join: JoinFigures | None = None
 
-    def _stored(self, table: str) -> DataFrame:
-        return self.release.read(table, STORED_SCHEMAS[table])
+    @classmethod
+    def of_release(cls, release: Release, sales_join: JoinFigures | None = None) -> "Warehouse":
+        return cls(lambda table: release.read(table, STORED_SCHEMAS[table]), sales_join)
+
+    @classmethod
+    def of_batches(cls, batches: Sequence[Batch], baseline: Baseline, sales_join: JoinFigures | None = None) -> "Warehouse":
+        """The tables that batches have appended to. Outlier flags follow from the ``baseline`` of all their ad rows."""
+        log = BatchLog(batches[-1].spark, batches[-1].folder)
+
+        def read(table: str) -> DataFrame:
+            rows = log.read(table, STORED_SCHEMAS[table], batches)
+            if table == "fact_campaign_performance":
+                return rows.withColumns({flag: F.expr(baseline.flag(flag)) for flag in OUTLIER_FLAGS})
+            return views.sales_by_brand_day(rows) if table == "sales_by_brand_day" else rows
+
+        return cls(read, sales_join)
 
     @cached_property
     def ads(self) -> DataFrame:
-        return self._stored("fact_campaign_performance")
+        return self.read("fact_campaign_performance")
 
     @cached_property
     def sales(self) -> DataFrame:
-        return self._stored("fact_sales")
+        return self.read("fact_sales")
 
     @cached_property
     def daily_sales(self) -> DataFrame:
         """The store totals per brand and day, which three of the views attach to ad rows."""
-        return self._stored("sales_by_brand_day")
+        return self.read("sales_by_brand_day")
 
     @cached_property
     def tables(self) -> Tables:
         return {
-            **{name: self._stored(name) for name in ("dim_date", "dim_campaign", "dim_channel")},
+            **{name: self.read(name) for name in ("dim_date", "dim_campaign", "dim_channel")},
             "fact_campaign_performance": self.ads.drop(*CAMPAIGN_LABELS, "month_start"),
             "fact_sales": self.sales.drop("sales_channel", "month_start"),
         }
@@ -67,16 +87,21 @@ class Warehouse:
             "campaign_performance": views.campaign_performance(self.ads),
             "region_performance": views.region_performance(self.ads),
             "channel_performance": views.channel_performance(self.sales),
-            "daily_detail": views.daily_detail(self.ads, self.daily_sales),
+            "daily_detail": views.daily_detail(self.ads, self.daily_sales, self.sales_join),
             "kpi_summary": views.kpi_summary(self.ads, self.daily_sales),
         }
 
     def register(self) -> None:
-        """Make the five tables and six views available to ``spark.sql`` under their names."""
-        for name, rows in {**self.tables, **self.views}.items():
+        """Make the five tables, the six views and ``ads_and_sales`` available to ``spark.sql``. This runs no job."""
+        stacked = views.ads_and_sales(self.ads, self.sales)
+        for name, rows in {**self.tables, **self.views, "ads_and_sales": stacked}.items():
             rows.createOrReplaceTempView(name)
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str) -> Warehouse:
-    """The warehouse last built in a folder, by any session. A later build doesn't change what it shows."""
-    return Warehouse(current_release(spark, warehouse_dir))
+    """The warehouse of a folder as it was last built or loaded, by any session. Later writes don't change it."""
+    if batches := BatchLog(spark, warehouse_dir).batches():
+        entry = batches[-1].entry
+        return Warehouse.of_batches(batches, Baseline.from_values(entry["baseline"]), JoinFigures(*entry["sales_join"]))
+    release = current_release(spark, warehouse_dir)
+    return Warehouse.of_release(release, JoinFigures(*release.details()["sales_join"]))

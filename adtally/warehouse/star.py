@@ -33,12 +33,12 @@ def dim_channel(sales: DataFrame) -> DataFrame:
     return number_rows(sales.selectExpr(*CHANNEL_LABELS).distinct(), CHANNEL_LABELS, "channel_id")
 
 
-def _with_row_id(rows: DataFrame, name: str) -> DataFrame:
-    # This must follow the last shuffle: before one, a recomputed task could hand out an id twice.
-    return rows.selectExpr(f"monotonically_increasing_id() + 1 AS {name}", "*")
+def with_row_id(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """This must follow the last shuffle: before one, a recomputed task could hand out an id twice."""
+    return rows.selectExpr(f"monotonically_increasing_id() + {start:d}L AS {name}", "*")
 
 
-def _storage_order(rows: DataFrame, dimension_key: str) -> DataFrame:
+def storage_order(rows: DataFrame, dimension_key: str) -> DataFrame:
     """Evenly sized pieces of one month each, sorted so that filters on day and brand skip most of a file."""
     return rows.hint("rebalance", "month_start").sortWithinPartitions("month_start", "date_id", dimension_key)
 
@@ -51,8 +51,8 @@ def fact_campaign_performance(ads: DataFrame, campaigns: DataFrame, for_storage:
     keyed = lookup_join(ads, campaigns, CAMPAIGN_LABELS)
     columns = ["date_id", "campaign_id", *AD_METRICS]
     if for_storage:
-        keyed, columns = _storage_order(keyed, "campaign_id"), [*columns, *CAMPAIGN_LABELS, "month_start"]
-    return _with_row_id(keyed.selectExpr(*columns), "perf_id")
+        keyed, columns = storage_order(keyed, "campaign_id"), [*columns, *CAMPAIGN_LABELS, "month_start"]
+    return with_row_id(keyed.selectExpr(*columns), "perf_id")
 
 
 def fact_sales(sales: DataFrame, channels: DataFrame, for_storage: bool = False) -> DataFrame:
@@ -60,5 +60,5 @@ def fact_sales(sales: DataFrame, channels: DataFrame, for_storage: bool = False)
     keyed = lookup_join(sales, channels, CHANNEL_LABELS)
     columns = ["date_id", "channel_id", *SALES_COLUMNS]
     if for_storage:
-        keyed, columns = _storage_order(keyed, "channel_id"), [*columns, "sales_channel", "month_start"]
-    return _with_row_id(keyed.selectExpr(*columns), "sale_id")
+        keyed, columns = storage_order(keyed, "channel_id"), [*columns, "sales_channel", "month_start"]
+    return with_row_id(keyed.selectExpr(*columns), "sale_id")

@@ -17,9 +17,11 @@ SENSITIVE_TO_ODD_ROWS = (
     "daily_detail",
     "export_campaign_csv",
     "kpi_summary",
+    "maintain_warehouse",
     "merge_ad_restatements",
     "quarantine_dropped_rows",
     "rank_by_metric",
+    "restated_monthly_performance",
     "stream_anomaly_alerts",
     "upsert_dim_campaign",
 )

@@ -5,13 +5,20 @@ from datetime import date, datetime
 import pytest
 
 from adtally.cleaning.rows import clean_campaigns
+from adtally.crosscheck import standalone_sql
+from adtally.incremental import queries
 from adtally.incremental.ad_load import AdLoad
 from adtally.incremental.campaign_keys import CampaignDimension
 from adtally.incremental.restatements import LatestAdDays
-from adtally.sources.feeds import ADS, read_feed
+from adtally.incremental.warehouse_load import WarehouseLoad
+from adtally.plans.queries import build_warehouse
+from adtally.plans.warehouse_build import BrokenWarehouse
+from adtally.sources.feeds import ADS, STORE, read_feed
 from adtally.sources.releases import Release
-from tests.comparing import assert_same_rows
-from tests.exports import ad, day, write_exports
+from adtally.warehouse import star
+from adtally.warehouse.catalog import open_warehouse
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.exports import WORKED_ADS, ad, day, order, write_exports
 
 
 @pytest.fixture
@@ -19,15 +26,15 @@ def raw(spark, tmp_path_factory):
     return lambda *rows: read_feed(spark, write_exports(tmp_path_factory.mktemp("batch"), rows), ADS)
 
 
-def apply_with_a_stop_and_a_repeat(load, rows, batch) -> None:
+def apply_with_a_stop_and_a_repeat(load, *batch) -> None:
     def stop(*_, **__):
         raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Release, "publish", stop)
-        load.apply(rows, batch)
-    load.apply(rows, batch)
-    load.apply(rows, batch)
+        load.apply(*batch)
+    load.apply(*batch)
+    load.apply(*batch)
 
 
 def test_stored_flags_follow_the_feed_both_ways(spark, raw, tmp_path):
@@ -73,15 +80,50 @@ def test_campaign_ids_never_change(spark, worked_ads, tmp_path, as_if_large):
 def test_the_latest_version_wins_and_a_resent_one_does_not(spark, raw, tmp_path):
     first, second, third = (datetime(2026, 1, number) for number in (2, 3, 4))
     ad_days = LatestAdDays(spark, str(tmp_path))
-    ad_days.apply(raw(ad(ad_id=1, received=first), ad(ad_id=2, purchases="9", received=second), ad()), "first")
+    ad_days.apply(raw(ad(ad_id=1, received=first), ad(ad_id=2, purchases="9", received=second), ad()))
     later = [
         ad(ad_id=1, brand=None, purchases="1", received=second),
         ad(ad_id=1, received=third),
         ad(ad_id=2, purchases="8", spend="999", received=second),
     ]
-    apply_with_a_stop_and_a_repeat(ad_days, raw(*later), "second")
+    apply_with_a_stop_and_a_repeat(ad_days, raw(*later))
     assert_same_rows(
         ad_days.read().select("ad_id", "date_id", "brand", "purchases", "arrived_at", "versions"),
         [(1, date(2026, 1, 1), "Unknown", 1.0, second, 2), (2, date(2026, 1, 1), "Brand A", 9.0, second, 2)],
     )
     assert ad_days.set_aside().count() == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.incremental_ad_load, queries.upsert_dim_campaign, queries.merge_ad_restatements, queries.maintain_warehouse],
+)
+def test_a_rerun_takes_in_new_rows_of_a_loaded_period(spark, tmp_path, query):
+    output = tmp_path / "output"
+    first = [ad(ad_id=1), ad(ad_id=1, spend="7", received=datetime(2026, 3, 10))]
+    query(spark, write_exports(tmp_path / "first", first, [order()]), str(output))
+    added = [ad(ad_id=1), ad(ad_id=1, received=datetime(2026, 3, 1)), ad(name="zebra", day="2-2-2026", ad_id=2)]
+    grown = write_exports(tmp_path / "grown", first + added, [order(), order(channel="social")])
+    assert_matches_sql(query(spark, grown, str(output)), standalone_sql(query.__name__), grown)
+    assert_matches_sql(query(spark, grown, str(output)), standalone_sql(query.__name__), grown)
+    assert len(list(output.glob("log/*.json"))) == 2
+
+
+def test_a_maintained_warehouse_equals_a_rebuilt_one_and_keeps_its_keys(spark, raw, worked_dir, tmp_path, monkeypatch):
+    folder = f"{tmp_path}/maintained"
+    load = WarehouseLoad(spark, folder)
+    load.apply({ADS: raw(WORKED_ADS[-1])}, day(1))
+    rest = {ADS: raw(*WORKED_ADS), STORE: read_feed(spark, worked_dir, STORE)}
+    with monkeypatch.context() as patch, pytest.raises(BrokenWarehouse, match="foreign_key"):
+        patch.setattr(star, "observed_dates", lambda ads, sales: ads.select("date_id").distinct())
+        load.apply(rest, day(4))
+    assert open_warehouse(spark, folder).ads.select("campaign_id", "is_unusual_spend").collect() == [(1, 0)]
+
+    apply_with_a_stop_and_a_repeat(load, rest, day(4))
+    maintained = open_warehouse(spark, folder)
+    assert maintained.ads.where("campaign_id = 1").select("campaign_name", "is_unusual_spend").collect() == [("Mof", 1)]
+    build_warehouse(spark, worked_dir, f"{tmp_path}/rebuilt")
+    rebuilt = open_warehouse(spark, f"{tmp_path}/rebuilt/warehouse")
+    keys = ("perf_id", "sale_id", "campaign_id", "channel_id")
+    for name, rows in {**rebuilt.tables, **rebuilt.views}.items():
+        assert_same_rows({**maintained.tables, **maintained.views}[name].drop(*keys), rows.drop(*keys))

@@ -10,6 +10,8 @@ from adtally.dashboard.measures import evaluate_measures, mom_spend_change
 from adtally.dashboard.selections import measures_by_selection
 from adtally.operators.filters import Slicers
 from adtally.reports import audits, rankings, views
+from adtally.warehouse.campaign_history import campaign_status_history
+from adtally.warehouse.star import observed_dates
 from tests.comparing import assert_same_rows
 from tests.exports import day, table
 
@@ -61,7 +63,8 @@ def test_the_share_lifts_only_the_region_slicer(worked_ads):
 
 def test_the_previous_month_is_a_calendar_month(worked_ads, worked_sales):
     def changes(**slicers) -> list:
-        return mom_spend_change(worked_ads, worked_sales, slicers=Slicers(brand="Brand A", **slicers)).collect()
+        dates = observed_dates(worked_ads, worked_sales)
+        return mom_spend_change(worked_ads, dates, slicers=Slicers(brand="Brand A", **slicers)).collect()
 
     january, february, march = (day(1), 190.0, None, None), (day(2), None, 190.0, -1.0), (day(3), 60.0, None, None)
     assert_same_rows(changes(), [january, february, march])
@@ -73,6 +76,36 @@ def test_the_cards_compare_with_the_range_a_month_earlier(worked_ads, worked_sal
     assert_same_rows(cards, [(5000.0, None, 2.0, 3.0, 4810 / 190)])
 
 
+def test_an_open_range_ends_with_the_calendar_whatever_the_brand(worked_ads, worked_sales):
+    assert executive_kpis(worked_ads, worked_sales, Slicers(brand="Brand B")).first().mom_spend_change == 0
+
+
+def test_grain_conflicts_and_coverage_gaps(worked_ads, worked_sales):
+    assert_same_rows(
+        audits.grain_conflicts(worked_ads, worked_sales),
+        [
+            ("ads", "Brand A", 4, 3, 1, 2),
+            ("ads", "Brand B", 2, 2, 0, 1),
+            ("store", "Brand A", 2, 2, 0, 1),
+            ("store", "Brand B", 1, 1, 0, 1),
+        ],
+    )
+    assert_same_rows(
+        audits.feed_coverage_gaps(worked_ads, worked_sales),
+        [("ads", "Brand A", day(1, 2), day(3, 14), 72), ("ads", "Brand B", day(1, 6), day(2, 1), 27)],
+    )
+
+
+def test_a_status_lasts_until_another_is_seen(spark):
+    statuses = [(1, "Active"), (2, "Paused"), (2, "Active"), (4, "Unknown"), (5, "Paused"), (8, "Paused"), (9, "Active")]
+    rows = [("B", "C", day(1, number), status) for number, status in statuses]
+    spells = campaign_status_history(table(spark, "brand string, campaign_name string, date_id date, status string", rows))
+    assert_same_rows(
+        spells.drop("brand", "campaign_name"),
+        [("Active", day(1), day(1, 5), 2), ("Paused", day(1, 5), day(1, 9), 2), ("Active", day(1, 9), None, 1)],
+    )
+
+
 def test_relative_periods_count_from_the_data_or_a_given_day(worked_ads):
     assert rankings.flagged_campaigns(worked_ads).collect() == []
     assert rankings.flagged_campaigns(worked_ads, as_of=day(2, 20)).collect() == [("Mof", 1, 1, 1, 5000.0)]

@@ -4,7 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from adtally.sources import keyed_table
+from adtally.sources import files, keyed_table
+from adtally.sources.batch_log import BatchLog
 from adtally.sources.keyed_table import KeyedTable
 from adtally.sources.releases import begin_release, current_release, read_table, replace_table
 from adtally.sources.scratch import scratch_folder, shared_folder
@@ -30,17 +31,37 @@ def test_a_release_name_cannot_leave_the_folder(spark, tmp_path):
 
 
 def test_the_latest_row_of_a_key_wins_across_snapshots(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "BATCHES_PER_SNAPSHOT", 1)
+    monkeypatch.setattr(keyed_table, "LEAST_BATCHES_PER_SNAPSHOT", 1)
     schema = "key int, text string"
-    stored = KeyedTable(spark, str(tmp_path), schema, ["key"])
+    stored = KeyedTable(BatchLog(spark, str(tmp_path)), schema, ["key"])
     assert stored.read().collect() == []
-    for batch, rows in {"a": [(1, "old"), (2, "old")], "b": [(2, None), (3, "old")], "c": [(3, "new")]}.items():
-        stored.upsert(batch, table(spark, schema, rows))
+    for name, rows in {"a": [(1, "old"), (2, "old")], "b": [(2, None), (3, "old " * 50)], "c": [(3, "new")]}.items():
+        stored.upsert(table(spark, schema, rows), name=name)
+    stored.upsert(table(spark, schema, [(1, "old")]), name="d")
     assert_same_rows(stored.read(), [(1, "old"), (2, None), (3, "new")])
-    assert [batch.name for batch in stored.batches()] == ["a", "b", "c"]
+    assert [batch.entry["name"] for batch in stored.log.batches()] == ["a", "b", "c", "d"]
     assert stored.versions().count() == 4
 
 
+@pytest.mark.parametrize(("keys", "first_rows"), [([], 1), (["id"], 100_000)])
+def test_appended_rows_and_small_changes_cause_no_rewrite(spark, tmp_path, monkeypatch, keys, first_rows):
+    monkeypatch.setattr(keyed_table, "LEAST_BATCHES_PER_SNAPSHOT", 1)
+    stored = KeyedTable(BatchLog(spark, str(tmp_path)), "id bigint", keys)
+    for rows in (first_rows, 1, 1, 1):
+        stored.upsert(spark.range(rows))
+    assert stored.log.latest().entry["snapshot"] == 1
+
+
+def test_the_latest_of_many_batches_is_found_without_listing(spark, tmp_path, monkeypatch):
+    log = BatchLog(spark, str(tmp_path))
+    for number in range(70):
+        assert log.count() == number
+        log.begin().publish()
+    monkeypatch.setattr(files, "matching", None)
+    monkeypatch.setattr(files, "exists", probe := Mock(wraps=files.exists))
+    assert log.latest().number == 70 and probe.call_count < 16
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "trial").startswith(spark.sparkContext.getCheckpointDir())
 

@@ -9,7 +9,7 @@ from adtally.sources.feeds import ADS, STORE
 from adtally.sources.releases import Release
 from adtally.streaming.alerts import AnomalyAlerts
 from adtally.streaming.deliveries import Deliveries
-from adtally.streaming.tables import CleanCampaigns, OrderLedger, SpendVsRevenue
+from adtally.streaming.tables import CleanCampaigns, OrderLedger, QualityMonitor, SpendVsRevenue
 from tests.comparing import assert_same_rows
 from tests.exports import ad, day, order, write_rows
 
@@ -86,3 +86,21 @@ def test_alerts_use_only_earlier_days_across_batches_and_stops(deliver, job_of):
     assert_same_rows(
         job_of(AnomalyAlerts).catch_up(), [(day(1, 6), day(1), "Brand A", "Tof_Sale", "India", 5e3, 5e3, 1, 0)]
     )
+
+
+def test_a_delivery_from_before_a_judged_day_stops_the_alerts(deliver, job_of):
+    deliver(ADS, ad(received=datetime(2026, 1, 6)))
+    job_of(AnomalyAlerts).catch_up()
+    deliver(ADS, ad(spend="90", received=datetime(2026, 1, 5)))
+    with pytest.raises(StreamingQueryException, match="arrived on 2026-01-05 were delivered after those of 2026-01-06"):
+        job_of(AnomalyAlerts).catch_up()
+
+
+@pytest.mark.parametrize("after_publishing", [False, True])
+def test_the_quality_monitor_resumes_and_counts_each_raw_row_once(deliver, job_of, after_publishing):
+    deliver(ADS, ad(), ad(day="NAN"))
+    deliver(STORE, order(brand=None, day="19-3-2026"))
+    stop_while_storing(job_of(QualityMonitor), after_publishing)
+    deliver(ADS, ad(), ad(spend="junk"))
+    expected = [("ads", day(3, 20), 4, 1, 3, 0, 1), ("store", day(3, 20), 1, 0, 0, 1, 0)]
+    assert_same_rows(job_of(QualityMonitor).catch_up(), expected)

@@ -6,6 +6,7 @@ import pytest
 
 from adtally import cli
 from adtally.cleaning.queries import clean_campaigns, clean_sales
+from adtally.dashboard import datasets, measures
 from adtally.dashboard.datasets import daily_trend
 from adtally.operators.filters import Slicers
 from adtally.plans import csv_refresh
@@ -102,6 +103,29 @@ def test_a_date_slicer_skips_months_and_unused_columns(warehouse, with_settings)
     assert "impressions" not in scan
 
 
+@pytest.mark.parametrize("module", [datasets, measures])
+def test_comparing_with_the_month_before_reads_only_one_brand_and_two_months(warehouse, with_settings, monkeypatch, module):
+    with_settings({"spark.sql.maxMetadataStringLength": 1000})
+    monkeypatch.setattr(module, "pin", lambda rows: rows)
+    week, calendar = Slicers(day(3, 9), day(3, 15), brand="Brand A"), warehouse.tables["dim_date"]
+    if module is datasets:
+        result = datasets.executive_kpis(warehouse.ads, warehouse.sales, week, calendar)
+    else:
+        result = measures.mom_spend_change(warehouse.ads, calendar, slicers=week)
+    scans = [line for line in final_plan(result).splitlines() if "FileScan" in line and "/fact_" in line]
+    assert scans and all("EqualTo(brand,Brand A)" in scan for scan in scans)
+    assert all(">= 2026-02-01" in scan.partition("PartitionFilters")[2] for scan in scans)
+
+
+def test_opening_a_warehouse_runs_no_job_at_any_size(spark, warehouse_dir, as_if_large):
+    tracker = spark.sparkContext.statusTracker()
+    spark.range(1).collect()
+    last_job = max(tracker.getJobIdsForGroup())
+    open_warehouse(spark, warehouse_dir).register()
+    assert max(tracker.getJobIdsForGroup()) == last_job
+    assert spark.sql("SELECT sum(store_sales_inr) FROM daily_detail").first()[0] == 2100
+
+
 def test_the_slicers_reach_every_published_dataset(spark, warehouse, tmp_path):
     written = publish_dashboard(warehouse, str(tmp_path), Slicers(date_to=day(1, 31), brand="Brand A"))
     assert {row.spend_total for row in written.collect()} == {190.0, None}
@@ -143,3 +167,10 @@ def test_commands_read_the_stored_warehouse(warehouse_dir, tmp_path, capsys):
     assert file.read_text().splitlines()[1] == "Brand B,Qatar,3.00,100.00,10000,weighted_by_roas"
     assert cli.main(["sql", warehouse_dir, "DROP VIEW kpi_summary"]) == 1
     assert "only a plain query" in capsys.readouterr().err
+
+
+def test_a_conversation_on_the_command_line_follows_its_own_answers(warehouse_dir, capsys):
+    questions = ["Which campaign had the worst CPC in January?", "What was its ROAS?", "Break that down by region"]
+    assert cli.main(["ask", warehouse_dir, *questions]) == 0
+    printed = capsys.readouterr().out
+    assert all(words in printed for words in ("Tof_Sale: CPC INR 10.00", "Tof_Sale: ROAS 2.17", "India: ROAS 2.17"))
