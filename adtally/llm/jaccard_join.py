@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from adtally.llm import parcels, ragged
 from adtally.llm.runtime import free_name, map_texts, settle, text_function, with_fields
 from adtally.llm.segments import Scheme, allocate, shingle_sets
-from adtally.llm.verification import verified_components
+from adtally.llm.verification import verified_components, verified_pairs
 from adtally.llm.words import scramble
 from adtally.operators.frames import aggregate
 
@@ -171,16 +171,8 @@ def _with_lists(suspects: DataFrame, scheme: Scheme) -> DataFrame:
     return with_fields(suspects.join(hits, "doc_id"), chosen).select("doc_id", "text", "n_shingles", "probes", "posts")
 
 
-def similarity_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """One row per ``doc_id``, with ``n_shingles``, ``component_id`` and ``representative_id``.
-
-    A document's set has its distinct runs of ``width`` words, with A to Z in lower case; a shorter text is one
-    shingle. Documents link when intersection over union is at least ``threshold``, read as an exact decimal.
-    ``component_id`` is the smallest id that links lead to, and ``representative_id`` the smallest with the same set.
-
-    A text that is null or has no words links with nothing. Rows that share a ``doc_id`` are one document, judged by
-    one of their texts, and always the same. Rows without a ``doc_id`` and all other columns are ignored.
-    """
+def _candidates(docs: DataFrame, width: int, threshold: float) -> tuple[DataFrame, DataFrame, Scheme]:
+    """Every document with its ``representative_id``, and the sets that may have partners, with their lists."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     scheme = Scheme(width, Fraction(threshold).limit_denominator(1_000_000))
@@ -195,14 +187,36 @@ def similarity_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -
     # Comparing the hashes in this way keeps doc_id the only join key, so that the texts are shuffled once.
     sets = texts.join(representatives, "doc_id").where("hash ^ chosen_hash = 0")
     suspects = settle(_suspects(sets, scheme, total_shingles))
-    components = verified_components(settle(_with_lists(suspects, scheme)), scheme)
+    return members, settle(_with_lists(suspects, scheme)), scheme
 
+
+def similarity_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """One row per ``doc_id``, with ``n_shingles``, ``component_id`` and ``representative_id``.
+
+    A document's set has its distinct runs of ``width`` words, with A to Z in lower case; a shorter text is one
+    shingle. Documents link when intersection over union is at least ``threshold``, read as an exact decimal.
+    ``component_id`` is the smallest id that links lead to, and ``representative_id`` the smallest with the same set.
+
+    A text that is null or has no words links with nothing. Rows that share a ``doc_id`` are one document, judged by
+    one of their texts, and always the same. Rows without a ``doc_id`` and all other columns are ignored.
+    """
+    members, sets, scheme = _candidates(docs, width, threshold)
+    components = verified_components(sets, scheme)
     own_or_first = members.withColumn("representative_id", F.coalesce("representative_id", "doc_id"))
     return own_or_first.join(components.toDF("representative_id", "component"), "representative_id", "left").selectExpr(
         "doc_id", "n_shingles", "coalesce(component, representative_id) AS component_id", "representative_id"
     )
 
 
+def similar_pairs(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Every link between two representatives of ``similarity_groups``, once: ``a`` < ``b``, and their ``similarity``.
+
+    This is the join itself, for auditing a threshold. Unlike the groups, it grows with the square of a group's size.
+    """
+    _, sets, scheme = _candidates(docs, width, threshold)
+    return verified_pairs(sets, scheme)
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep of each of the ``similarity_groups`` the document with the smallest ``doc_id``, with all its columns.
 

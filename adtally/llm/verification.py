@@ -5,9 +5,11 @@ Sets are sorted so that those which share lists lie together, and cut into block
 a group of near copies costs about one comparison per member.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from adtally.llm import ragged
@@ -25,8 +27,9 @@ SET_OVERHEAD = 100
 class _Tile:
     """Sets in order of size, with their inverted lists and what is known of their components."""
 
-    def __init__(self, sets: pa.RecordBatch, scheme: Scheme):
-        self.scheme = scheme
+    def __init__(self, tile: pa.Table, scheme: Scheme):
+        (sets,) = tile.sort_by([("n_shingles", "ascending"), ("doc_id", "ascending")]).combine_chunks().to_batches()
+        self.sets, self.scheme = sets, scheme
         self.shingles, self.bounds = shingle_sets(sets["text"], scheme.width, exact=True)
         self.sizes = np.diff(self.bounds)
         self.marks = np.zeros(self.shingles.max() + 1, bool)
@@ -40,7 +43,7 @@ class _Tile:
         self.list_starts = np.searchsorted(posts.to_numpy()[order], probes.to_numpy())
         self.list_lengths = np.searchsorted(posts.to_numpy()[order], probes.to_numpy(), "right") - self.list_starts
 
-    def _candidates(self, own: int) -> np.ndarray:
+    def candidates(self, own: int) -> np.ndarray:
         """The earlier sets in the lists that a set probes, if their size allows a link. Likely partners come first."""
         probes = slice(*self.probe_bounds[own : own + 2])
         is_met = np.zeros(len(self.sizes), bool)
@@ -49,19 +52,22 @@ class _Tile:
         met = met[self.scheme.are_similar(self.sizes[met], self.sizes[own])]
         return met[np.argsort(-self.links_found[met])]
 
-    def _partners(self, own: int, others: np.ndarray) -> np.ndarray:
+    def partners(self, own: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of the others that a set links with, and how similar they are to it."""
         shingles = self.shingles[self.bounds[own] : self.bounds[own + 1]]
         self.marks[shingles] = True
         is_shared = self.marks[self.shingles[ragged.ranges(self.bounds[others], self.sizes[others])]]
         self.marks[shingles] = False
         shared = ragged.sums(is_shared, ragged.bounds_of(self.sizes[others]))
-        return others[self.scheme.are_similar(shared, self.sizes[own] + self.sizes[others] - shared)]
+        union = self.sizes[own] + self.sizes[others] - shared
+        links = self.scheme.are_similar(shared, union)
+        return others[links], (shared / union)[links]
 
     def connect(self, own: int) -> None:
         """Verify a set's candidates in growing batches, leaving out those that it has been connected to meanwhile."""
-        candidates, batch = self._candidates(own), 2
+        candidates, batch = self.candidates(own), 2
         while len(candidates := candidates[self.components[candidates] != self.components[own]]):
-            partners = self._partners(own, candidates[:batch])
+            partners, _ = self.partners(own, candidates[:batch])
             if len(partners):
                 self.links_found[partners] += 1
                 self.links_found[own] += len(partners)
@@ -70,14 +76,24 @@ class _Tile:
             candidates, batch = candidates[batch:], 4 * batch
 
 
-def _link_tile(tile: pa.Table, scheme: Scheme) -> pa.Table:
+def _link_tile(tile: _Tile) -> pa.Table:
     """An edge from each component that the tile has merged to the one that it went into."""
-    (sets,) = tile.sort_by([("n_shingles", "ascending"), ("doc_id", "ascending")]).combine_chunks().to_batches()
-    joined = _Tile(sets, scheme)
-    for own in range(len(sets)):
-        joined.connect(own)
-    before = sets["component"].to_numpy()
-    return pa.table({"a": before, "b": joined.components}).filter(before != joined.components)
+    for own in range(len(tile.sets)):
+        tile.connect(own)
+    before = tile.sets["component"].to_numpy()
+    return pa.table({"a": before, "b": tile.components}).filter(before != tile.components)
+
+
+def _pair_tile(tile: _Tile) -> Iterator[pa.RecordBatch]:
+    """The links between the tile's two blocks, or within its only one. Thus each belongs to a single tile."""
+    doc_ids, blocks = tile.sets["doc_id"].to_numpy(), tile.sets["block"].to_numpy()
+    facing = blocks.min() + blocks.max() - blocks
+    for own, doc_id in enumerate(doc_ids):
+        candidates = tile.candidates(own)
+        partners, similarity = tile.partners(own, candidates[blocks[candidates] == facing[own]])
+        ends = {"a": np.minimum(doc_ids[partners], doc_id), "b": np.maximum(doc_ids[partners], doc_id)}
+        if len(partners):
+            yield pa.record_batch(ends | {"similarity": similarity})
 
 
 def _list_members(sets: DataFrame) -> DataFrame:
@@ -93,6 +109,13 @@ def _list_members(sets: DataFrame) -> DataFrame:
     return postings.join(settle(lists.where("has_pair")), "list").select("list", "doc_id", "leader")
 
 
+def _unconnected(sets: DataFrame, members: DataFrame) -> DataFrame:
+    """Each set in a ``component`` of its own, with its ``weight`` and the ``home`` near which it is to be placed."""
+    homes = aggregate(members, ["doc_id"], "min(leader) AS home")
+    weights = sets.selectExpr("doc_id", f"n_shingles + {SET_OVERHEAD} AS weight", "doc_id AS component")
+    return settle(homes.join(weights, "doc_id"))
+
+
 def _seats(members: DataFrame, known: DataFrame) -> DataFrame:
     """The members of the lists with their ``block`` and ``component``."""
     placed = running_totals(known, ["home", "component", "doc_id"], {"weight_before": "weight"}, {})
@@ -100,18 +123,18 @@ def _seats(members: DataFrame, known: DataFrame) -> DataFrame:
     return settle(members.select("list", "doc_id").join(blocks, "doc_id"))
 
 
-def _merge(sets: DataFrame, known: DataFrame, seats: DataFrame, pivots: DataFrame, scheme: Scheme) -> DataFrame:
-    """Compare each list's members in its ``pivot`` blocks with all its members, and update the known components."""
+def _tiles(sets: DataFrame, seats: DataFrame, pivots: DataFrame) -> GroupedData:
+    """The tiles in which each list's members in its ``pivot`` blocks meet all its members."""
     tiles = seats.select("list", "block").distinct().join(pivots, "list")
     calls = tiles.selectExpr("list", "least(block, pivot) AS low", "greatest(block, pivot) AS high").distinct()
     calls = calls.selectExpr("*", "explode(array_distinct(array(low, high))) AS block")
-    guests = seats.join(calls, ["list", "block"]).select("doc_id", "low", "high").distinct()
-    edges = (
-        guests.join(known.select("doc_id", "component"), "doc_id")
-        .join(sets, "doc_id")
-        .groupBy("low", "high")
-        .applyInArrow(lambda tile: _link_tile(tile, scheme), "a bigint, b bigint")
-    )
+    guests = seats.join(calls, ["list", "block"]).drop("list").distinct()
+    return guests.join(sets, "doc_id").groupBy("low", "high")
+
+
+def _merge(sets: DataFrame, known: DataFrame, seats: DataFrame, pivots: DataFrame, scheme: Scheme) -> DataFrame:
+    """Update the known components with the links in the tiles of the ``pivots``."""
+    edges = _tiles(sets, seats, pivots).applyInArrow(lambda tile: _link_tile(_Tile(tile, scheme)), "a bigint, b bigint")
     merged = settle(connected_components(edges)).toDF("component", "merged")
     updated = known.join(merged, "component", "left").withColumn("component", F.coalesce("merged", "component"))
     return settle(updated.drop("merged"))
@@ -131,10 +154,7 @@ def verified_components(sets: DataFrame, scheme: Scheme) -> DataFrame:
     still hold several components, the remaining members outside the largest one then meet all others.
     """
     members = settle(_list_members(sets))
-    homes = aggregate(members, ["doc_id"], "min(leader) AS home")
-    weights = sets.selectExpr("doc_id", f"n_shingles + {SET_OVERHEAD} AS weight", "doc_id AS component")
-    known = settle(homes.join(weights, "doc_id"))
-
+    known = _unconnected(sets, members)
     seats = _seats(members, known)
     first_blocks = settle(aggregate(seats, ["list"], "min(block) AS pivot"))
     known = _merge(sets, known, seats, first_blocks, scheme)
@@ -146,3 +166,15 @@ def verified_components(sets: DataFrame, scheme: Scheme) -> DataFrame:
         seats = _seats(later.join(open_lists, "list"), known)
         known = _merge(sets, known, seats, _stray_blocks(seats), scheme)
     return known.select("doc_id", "component")
+
+
+def verified_pairs(sets: DataFrame, scheme: Scheme) -> DataFrame:
+    """All links among the same sets, for which every two blocks of a list must meet."""
+
+    def pair_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _pair_tile(_Tile(pa.Table.from_batches(batches), scheme))
+
+    members = settle(_list_members(sets))
+    seats = _seats(members, _unconnected(sets, members))
+    tiles = _tiles(sets, seats, seats.selectExpr("list", "block AS pivot").distinct())
+    return tiles.applyInArrow(pair_tile, "a bigint, b bigint, similarity double")

@@ -1,30 +1,42 @@
 """The Jaccard join against a comparison of all pairs."""
 
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from adtally.llm import parcels, queries, verification
-from adtally.llm.jaccard_join import drop_near_duplicates, similarity_groups
+from adtally.llm import queries, verification
+from adtally.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_groups
 from adtally.llm.segments import Scheme, allocate
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, Document, documents, edited, prose, stored_rows
 
 
-def expected_groups(rows: list[Document], width: int, percent: int) -> list[tuple]:
-    sets = {}
-    for doc_id, text in rows:
-        words = (text or "").encode().lower().split()
-        sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width, 0) + 1) if words}
-    component = {doc_id: doc_id for doc_id in sets}
+def sets_of(rows: list[Document], width: int) -> dict[int, frozenset]:
+    def shingles(words: list[bytes]) -> frozenset:
+        return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width, 0) + 1) if words)
+
+    return {doc_id: shingles((text or "").encode().lower().split()) for doc_id, text in rows}
+
+
+def all_links(sets: dict[int, frozenset], percent: int) -> Iterator[tuple[int, int, float]]:
     for (a, first), (b, second) in combinations(sorted(sets.items(), key=lambda item: len(item[1])), 2):
         if first and 100 * len(first) >= percent * len(second):
             shared = len(first & second)
-            if 100 * shared >= percent * (len(first) + len(second) - shared):
-                low, high = sorted([component[a], component[b]])
-                component = {doc_id: low if label == high else label for doc_id, label in component.items()}
+            union = len(first) + len(second) - shared
+            if 100 * shared >= percent * union:
+                yield min(a, b), max(a, b), shared / union
+
+
+def expected_groups(rows: list[Document], width: int, percent: int) -> list[tuple]:
+    sets = sets_of(rows, width)
+    component = {doc_id: doc_id for doc_id in sets}
+    for a, b, _ in all_links(sets, percent):
+        low, high = sorted([component[a], component[b]])
+        if low < high:
+            component = {doc_id: low if label == high else label for doc_id, label in component.items()}
     return [(doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets]
 
 
@@ -34,8 +46,7 @@ def test_the_query_matches_all_pairs(spark, medium_dir):
 
 
 @pytest.mark.parametrize(("width", "percent"), [(3, 90), (5, 80), (1, 60)])
-def test_groups_near_the_threshold_across_many_blocks(spark, monkeypatch, width, percent):
-    monkeypatch.setattr(parcels, "RECORDS_PER_BUCKET", 5000)
+def test_groups_near_the_threshold_across_many_blocks(spark, overfull_buckets, monkeypatch, width, percent):
     monkeypatch.setattr(verification, "SHINGLES_PER_BLOCK", 4000)
     chain, long_text = prose(1, 400).split(), prose(2, 30_000)
     texts = [edited(prose(3, 120), seed, seed % 9) for seed in range(150)]
@@ -43,13 +54,25 @@ def test_groups_near_the_threshold_across_many_blocks(spark, monkeypatch, width,
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 300, 5)]
     texts += [" ".join(chain[-size:]) for size in (9, 10, 11, 12, 20, 22, 24, 29, 32, 38, 42)]
     texts += [f"{prose(4, 60)} {prose(seed, 12)}" for seed in range(500, 560)]
-    texts += [prose(seed, 30, vocabulary=3) for seed in range(60)] + [long_text, edited(long_text, 1, 300), *ODD_TEXTS * 2]
+    texts += [prose(seed, 30, vocabulary=3) for seed in range(60)] + [
+        long_text,
+        edited(long_text, 1, 300),
+        *ODD_TEXTS * 2,
+    ]
     rows = [(number * 7919 % 1009 - 500, text) for number, text in enumerate(texts)]
     docs = documents(spark, [*rows, *rows[:200:7], (None, texts[0])])
     found = similarity_groups(docs, width, percent / 100).drop("representative_id")
     assert_same_rows(found, expected_groups(rows, width, percent))
 
 
+def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
+    monkeypatch.setattr(verification, "SHINGLES_PER_BLOCK", 3000)
+    rows = [(seed, edited(prose(seed % 4, 100), seed, seed % 5)) for seed in range(200)]
+    first_ids = {shingles: doc_id for doc_id, shingles in reversed(sets_of(rows, 5).items())}
+    expected = all_links({doc_id: shingles for shingles, doc_id in first_ids.items()}, 80)
+    assert_same_rows(similar_pairs(documents(spark, rows)), expected)
+
+
 @pytest.mark.parametrize("percent", [35, 80, 90, 99, 100])
 def test_bands_and_units_are_enough_for_every_pair_of_sizes(percent):
     scheme = Scheme(3, Fraction(percent, 100))
@@ -71,7 +94,16 @@ def test_units_avoid_long_lists():
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
-    rows = [(5, text), (5, text), (7, text.upper()), (9, edited(text, 1, 2)), (9, text), (2, None), (3, ""), (None, text)]
+    rows = [
+        (5, text),
+        (5, text),
+        (7, text.upper()),
+        (9, edited(text, 1, 2)),
+        (9, text),
+        (2, None),
+        (3, ""),
+        (None, text),
+    ]
     kept = drop_near_duplicates(documents(spark, rows)).select("doc_id", "_first", "_copy")
     assert_same_rows(kept, [(doc_id, "mine", "mine") for doc_id in (5, 2, 3, None)])
 

@@ -3,7 +3,7 @@
 import pytest
 
 from adtally.crosscheck import standalone_sql
-from adtally.llm import parcels, queries, substring_dedup
+from adtally.llm import queries, substring_dedup
 from adtally.llm.substring_dedup import duplicate_spans, remove_repeats
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.llm.corpora import ODD_TEXTS, Document, documents, edited, prose, words_of
@@ -33,8 +33,7 @@ def test_the_query_matches_sql(spark, medium_dir):
 
 
 @pytest.mark.parametrize("width", [1, 13])
-def test_many_blocks_hot_passages_and_odd_rows(spark, as_if_large, monkeypatch, width):
-    monkeypatch.setattr(parcels, "RECORDS_PER_BUCKET", 5000)
+def test_many_blocks_hot_passages_and_odd_rows(spark, as_if_large, overfull_buckets, monkeypatch, width):
     monkeypatch.setattr(substring_dedup, "WORDS_PER_HOLDER", 300)
     passage, long_text = prose(1, 60), prose(2, 40_000)
     texts = [f"{prose(seed, seed % 30)}\n{passage}\t{prose(-seed, seed % 7)}" for seed in range(100, 200)]
@@ -43,7 +42,9 @@ def test_many_blocks_hot_passages_and_odd_rows(spark, as_if_large, monkeypatch,
     rows = [(number * 7919 % 1009 - 500, text) for number, text in enumerate(texts)]
     rows += [rows[5], (rows[6][0], long_text[:900]), (None, passage), (-(2**63), texts[130]), (2**63 - 1, texts[130])]
     cut = remove_repeats(documents(spark, rows), width).collect()
-    assert_same_rows([(row.doc_id, words_of(row.text), row.n_words, row.n_removed) for row in cut], expected_rows(rows, width))
+    assert_same_rows(
+        [(row.doc_id, words_of(row.text), row.n_words, row.n_removed) for row in cut], expected_rows(rows, width)
+    )
     assert {(row["_spans"], row["start"], row["a.b"]) for row in cut} == {("mine",) * 3}
     assert {row.text for row in cut if not row.n_removed} <= {text for _, text in rows}
 
