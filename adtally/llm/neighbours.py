@@ -26,14 +26,13 @@ from adtally.operators.ranking import top_per_group
 
 PAIRS = "query_id bigint, vec_id bigint, score double"
 DISTANCES_AT_ONCE = 2_000_000
-COPIES_AT_ONCE = 20_000
 
 
 @dataclass(frozen=True)
 class SearchSettings:
     """``sample_size`` vectors fit the trees, and ``trial_queries`` queries set the leaves to visit for ``recall``.
 
-    A larger sample allows deeper trees. A leaf of more than ``vectors_per_task`` is divided among tasks.
+    A larger sample allows deeper trees. A leaf with more than ``vectors_per_task`` vectors or visitors is divided.
     """
 
     trees: int = 8
@@ -58,7 +57,7 @@ def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
 
 
 def _nearest(queries: pa.RecordBatch, candidates: pa.RecordBatch, k: int) -> Iterator[pa.RecordBatch]:
-    """Each query's ``k`` nearest candidates and their ties. A matrix product shortlists them, with room for its error."""
+    """Each query's ``k`` nearest and their ties. A matrix product shortlists them, with room for its error."""
     points, ids = _matrix(candidates), np.asarray(candidates["vec_id"])
     norms = np.einsum("ij,ij->i", points, points)
     step = DISTANCES_AT_ONCE // len(ids) + 1
@@ -68,9 +67,10 @@ def _nearest(queries: pa.RecordBatch, candidates: pa.RecordBatch, k: int) -> Ite
         rough = np.where(query_ids[:, None] == ids, np.inf, norms - 2 * targets @ points.T)
         error = 1e-12 * (norms + np.einsum("ij,ij->i", targets, targets)[:, None])
         kth = np.partition(rough + error, min(k, len(ids)) - 1)[:, [min(k, len(ids)) - 1]]
-        rows, columns = np.nonzero((rough - error <= kth) & (rough < np.inf))
-        scores = np.sqrt(np.square(targets[rows] - points[columns]).sum(axis=1))
-        yield pa.record_batch({"query_id": query_ids[rows], "vec_id": ids[columns], "score": scores})
+        shortlist = np.array(np.nonzero((rough - error <= kth) & (rough < np.inf)))
+        for rows, columns in np.array_split(shortlist, shortlist.size * points.shape[1] // DISTANCES_AT_ONCE + 1, 1):
+            scores = np.sqrt(np.square(targets[rows] - points[columns]).sum(axis=1))
+            yield pa.record_batch({"query_id": query_ids[rows], "vec_id": ids[columns], "score": scores})
 
 
 def _best(pairs: list[pa.RecordBatch], k: int) -> pa.RecordBatch:
@@ -136,7 +136,7 @@ def _leaves_to_visit(forest: Forest, index: DataFrame, trials: pa.Table, k: int,
 
 
 def _with_leaves(rows: DataFrame, forest: Broadcast, visits: int | None = None) -> DataFrame:
-    """A row for each ``leaf`` that holds the vector or, given a number of ``visits``, that its search reaches."""
+    """Add the ``leaves`` that hold each vector or, given a number of ``visits``, those that its search reaches."""
 
     def leaves(vectors: pa.Array) -> pa.Array:
         points = _matrix(pa.table({"embedding": vectors}))
@@ -146,7 +146,24 @@ def _with_leaves(rows: DataFrame, forest: Broadcast, visits: int | None = None)
             found = np.array([np.fromiter(forest.value.search(point), np.int32, visits) for point in points])
         return ragged.to_lists(found.astype(np.int32).ravel(), found.shape[1] * np.arange(len(found) + 1))
 
-    return rows.withColumn("leaf", F.explode_outer(F.arrow_udf(leaves, "array<int>")("embedding")))
+    return rows.withColumns({"leaves": F.arrow_udf(leaves, "array<int>")("embedding"), "is_query": F.lit(bool(visits))})
+
+
+def _in_parts(routed: DataFrame, rows_per_task: int) -> DataFrame:
+    """A crowded leaf is a grid of parts. A vector goes to one of its rows, and a query to one of its columns."""
+    visits = routed.selectExpr("explode(leaves) AS leaf", "is_query", "vec_id", "embedding")
+    sides = {"height": "NOT is_query", "width": "is_query"}
+    # One row per leaf of the forest, whose size the sample bounds.
+    grids = aggregate(
+        visits, ["leaf"], *(f"ceil(count_if({test}) / {rows_per_task:d}) AS {side}" for side, test in sides.items())
+    )
+    parts = """IF(
+        is_query,
+        transform(sequence(0, height - 1), row -> row * width + pmod(hash(vec_id), width)),
+        transform(sequence(0, width - 1), column -> pmod(hash(vec_id), height) * width + column)
+    )"""
+    sized = visits.join(F.broadcast(settle(grids.where("height * width > 0"))), "leaf")
+    return sized.selectExpr(*visits.columns, f"explode({parts}) AS part")
 
 
 def _rerank(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,16 +215,6 @@ def nearest_neighbours(
     trials = _sample(queries, settings.trial_queries, settings.seed + 1)
     visits = _leaves_to_visit(forest, index, trials, k, settings.recall)
     shared_forest = spark.sparkContext.broadcast(forest)
-    entries, visitors = _with_leaves(index, shared_forest), _with_leaves(queries, shared_forest, visits)
-    # One row per leaf of the forest, whose size the sample bounds.
-    parts = settle(aggregate(entries, ["leaf"], f"int(ceil(count(*) / {settings.vectors_per_task:d})) AS parts"))
-
-    def placed(rows: DataFrame, part: str, is_query: bool) -> DataFrame:
-        sized = rows.join(parts.hint("broadcast"), "leaf")
-        return sized.selectExpr("leaf", f"{part} AS part", f"{is_query} AS is_query", "vec_id", "embedding")
-
-    met = placed(entries, "pmod(hash(vec_id), parts)", False).union(
-        placed(visitors, "explode(sequence(0, parts - 1))", True)
-    )
-    in_order = met.repartition("leaf", "part").sortWithinPartitions("leaf", "part", "is_query")
-    return _ranked(in_order.mapInArrow(partial(_rerank, k), PAIRS), k)
+    routed = settle(_with_leaves(index, shared_forest).union(_with_leaves(queries, shared_forest, visits)))
+    met = _in_parts(routed, settings.vectors_per_task).repartition("leaf", "part")
+    return _ranked(met.sortWithinPartitions("leaf", "part", "is_query").mapInArrow(partial(_rerank, k), PAIRS), k)

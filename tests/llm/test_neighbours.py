@@ -42,7 +42,7 @@ def test_recall_beyond_the_sample_and_with_a_third_of_all_in_one_place(spark, as
     points[::6] = points[0]
     rows = list(enumerate(points.astype(np.float32).tolist()))
     vectors = spark.createDataFrame(rows, VECTORS)
-    settings = SearchSettings(leaf_size=64, sample_size=2000, trial_queries=60, vectors_per_task=300)
+    settings = SearchSettings(leaf_size=64, sample_size=2000, trial_queries=60, vectors_per_task=50)
     found = nearest_neighbours(vectors, vectors.where("vec_id % 25 = 0"), settings=settings).collect()
     assert recall_of(found, rows, list(range(0, 6000, 25))) >= 0.9
 
