@@ -20,7 +20,7 @@ from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as source
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
@@ -33,6 +33,7 @@ RECORDS = """record_type string, record_id string, target_uri string, date strin
     payload_digest string, content_type string, content_length bigint, headers map<string, string>,
     http_head string, payload binary"""
 BLOCK_COLUMNS = ("http_head", "payload")
+NO_SINGLE_HEADER = (*BLOCK_COLUMNS, "headers")
 OWN_PREFIX, MANIFEST_PREFIX = "adtally-", "_manifest-"
 MEGABYTE = 1024 * 1024
 
@@ -49,6 +50,10 @@ COMPARISONS = {
 }
 
 
+def _arrow_uri(path: str) -> str:
+    return path.replace("s3a://", "s3://", 1)
+
+
 def header_name(column: str) -> str:
     words = [word.upper() if word in ("id", "uri", "ip") else word.title() for word in column.split("_")]
     return "WARC-Type" if column == "record_type" else "-".join(words if words[0] == "Content" else ["WARC", *words])
@@ -71,13 +76,13 @@ class WarcReader(source.DataSourceReader):
     """Options: ``path``, a file or folder, and ``partitionBytes``, the compressed size of a task's share."""
 
     def __init__(self, options: dict, schema: StructType):
-        self.uri = options["path"]
+        self.uri = _arrow_uri(options["path"])
         self.partition_bytes = int(options.get("partitionBytes", 16 * MEGABYTE))
         self.schema = to_arrow_schema(schema)
         self.header_columns = {
             field.name: (header_name(field.name).lower(), int if isinstance(field.dataType, IntegralType) else str)
             for field in schema
-            if field.name not in (*BLOCK_COLUMNS, "headers")
+            if field.name not in NO_SINGLE_HEADER
         }
         self.conditions: list[source.Filter] = []
 
@@ -154,13 +159,13 @@ class WarcWriter(source.DataSourceArrowWriter):
     """
 
     def __init__(self, options: dict):
-        self.uri = options["path"]
+        self.uri = _arrow_uri(options["path"])
         self.file_bytes = int(options.get("fileBytes", 1024 * MEGABYTE))
         self.split_bytes = int(options.get("splitBytes", 4 * MEGABYTE))
         self.level = int(options.get("level", 1))
 
     def _members(self, batch: pa.RecordBatch) -> Iterator[bytes]:
-        names = {column: header_name(column) for column in batch.schema.names if column not in (*BLOCK_COLUMNS, "headers")}
+        names = {column: header_name(column) for column in batch.schema.names if column not in NO_SINGLE_HEADER}
         for row in batch.to_pylist():
             headers = {name: row[column] for column, name in names.items() if row[column] is not None}
             block = row["http_head"].encode() + BLANK_LINE if row.get("http_head") else b""
@@ -223,10 +228,17 @@ def _register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
-def read_warc(spark: SparkSession, path: str, schema: str = RECORDS, **options) -> DataFrame:
-    """The records of an archive, or of all in a folder. An absent header is null; a damaged file fails by name."""
+def read_warc(
+    spark: SparkSession, path: str, schema: str = RECORDS, where: Column | str = "true", **options
+) -> DataFrame:
+    """The records of an archive, or of all in a folder. An absent header is null; a damaged file fails by name.
+
+    Only ``where`` is pushed down. Spark 4.1 shares one reader among all scans of a loaded source, so the filters of
+    one use would also thin out another. The last, nondeterministic filter keeps later ones away from the reader.
+    """
     _register(spark)
-    return spark.read.format("warc").schema(schema).options(**options).load(full_uri(spark, path))
+    records = spark.read.format("warc").schema(schema).options(**options).load(full_uri(spark, path))
+    return records.where(where).where("spark_partition_id() >= 0")
 
 
 def write_warc(records: DataFrame, folder: str, **options) -> None:

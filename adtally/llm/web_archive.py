@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adtally.llm.runtime import settle
 from adtally.llm.warc_source import read_warc, write_warc
-from adtally.operators.frames import aggregate
+from adtally.operators.frames import aggregate, union_all
 from adtally.operators.joins import lookup_join
 
 # The name that WARC 1.1 gives to revisits of an identical payload.
@@ -63,17 +63,17 @@ def archive_index(spark: SparkSession, folder: str) -> DataFrame:
 
     A revisit has those of its response, and that one's ``page_id`` as ``refers_to``; they are null if it is lost.
     """
-    stored = read_warc(spark, folder, "record_type string, record_id string, page_id bigint, payload binary")
+
+    def records(kind: str, columns: str) -> DataFrame:
+        return read_warc(spark, folder, f"record_type string, page_id bigint, {columns}", f"record_type = '{kind}'")
+
     responses = settle(
-        stored.where("record_type = 'response'")
-        .selectExpr("record_id", "page_id", "bigint(length(payload)) AS payload_bytes", "sha1(payload) AS sha1")
-        .select("record_id", "page_id", "payload_bytes", _base32_sha1("sha1").alias("payload_digest"))
+        records("response", "record_id string, payload binary")
+        .selectExpr("* EXCEPT (payload)", "bigint(length(payload)) AS payload_bytes", "sha1(payload) AS payload_digest")
+        .withColumn("payload_digest", _base32_sha1("payload_digest"))
     )
-    revisits = read_warc(spark, folder, "record_type string, refers_to string, page_id bigint")
-    revisits = revisits.where("record_type = 'revisit'").withColumnRenamed("refers_to", "record_id")
+    revisits = records("revisit", "refers_to string").withColumnRenamed("refers_to", "record_id")
     # Settled targets make this a plain join, whose hot keys adaptive execution splits.
-    targets = settle(responses.withColumnRenamed("page_id", "refers_to").distinct())
-    both = revisits.join(targets, "record_id", "left").unionByName(
-        responses.withColumn("record_type", F.lit("response")), allowMissingColumns=True
-    )
+    targets = settle(responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct())
+    both = union_all([responses, revisits.join(targets, "record_id", "left")])
     return both.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -58,6 +58,7 @@ def test_files_are_rolled_and_split(spark, tmp_path):
     assert found.rdd.getNumPartitions() > len(list(tmp_path.glob("*.gz"))) > 1
     assert_same_rows(found.where("page_id NOT IN (1, 2) AND page_id < 4"), [(0, b"\x00\xff"), (3, b"\x00\xff")])
     assert_same_rows(found, [(page_id, b"\x00\xff") for page_id in range(300)])
+    assert len(found.where("page_id < 4").union(found).union(found.where("page_id > 297")).collect()) == 306
 
 
 def test_archives_of_other_tools(spark, tmp_path):
@@ -66,7 +67,8 @@ def test_archives_of_other_tools(spark, tmp_path):
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(b"".join(records)))
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     (tmp_path / "empty.warc").touch()
-    found = read_warc(spark, str(tmp_path)).where("record_type != 'request' AND refers_to IS NULL")
+    wanted = "record_type != 'request' AND refers_to IS NULL AND target_uri NOT IN ('x', 'y') AND length(payload) > 0"
+    found = read_warc(spark, str(tmp_path), where=wanted)
     assert_same_rows(found.select("target_uri", "content_length", "payload"), [("b", 10, b"WARC/1.0\r\n")] * 3)
 
 
@@ -74,9 +76,9 @@ def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
     # The end of the first record is corrupted on purpose.
     damaged = encode_record({"WARC-Type": "request"}, prose(1, 90_000).encode(), 1)[:-900] + b"\xff" * 900
     (tmp_path / "a.warc.gz").write_bytes(damaged + encode_record({"WARC-Type": "resource"}, b"fine", 1))
-    wanted = read_warc(spark, str(tmp_path)).where("record_type LIKE 'res%' AND content_length < 9").select("payload")
+    wanted = read_warc(spark, str(tmp_path), where="record_type LIKE 'res%' AND content_length < 9").select("payload")
     assert_same_rows(wanted, [(b"fine",)])
-    assert "Filter (" not in final_plan(wanted)
+    assert "record_type" not in final_plan(wanted).partition("BatchScan")[0]
     assert read_warc(spark, str(tmp_path), "record_type string").count() == 2
     with pytest.raises(Exception, match="cannot read .*a.warc.gz"):
         read_warc(spark, str(tmp_path)).collect()
