@@ -111,7 +111,8 @@ def _tokenized(tokenizer: bytes, paths: pa.RecordBatch) -> Iterator[tuple[int |
     pieces = pa.array([piece for role, text in said for piece in chat_template.format_turn(role, text)], pa.string())
     ids, piece_bounds = byte_bpe.load(tokenizer).encode(pieces)
     mask = np.repeat([flag for role, _ in said for flag in (False, role == TRAINED_ROLE, False)], np.diff(piece_bounds))
-    turns = [_Turn(each, ids[start:end], mask[start:end]) for each, (start, end) in zip(said, pairwise(piece_bounds[::3]))]
+    cuts = piece_bounds[3:-1:3]
+    turns = list(map(_Turn, said, np.split(ids, cuts), np.split(mask, cuts)))
     paths_turns = (turns[start:end] for start, end in pairwise(bounds))
     return zip(paths["conv_id"].to_pylist(), paths["part"].to_pylist(), paths_turns)
 
@@ -187,7 +188,7 @@ def _read_trees(tokenizer: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 
 def read_conversations(trees: DataFrame, tokenizer: str = byte_bpe.DEFAULT_TOKENIZER) -> DataFrame:
-    """Decode what the last turn of each ``conv_id`` and ``part`` attends to: ``turns``, and ``loss_text`` under the mask."""
+    """Decode what the last turn of each ``conv_id`` and ``part`` attends to: its ``turns`` and ``loss_text``."""
     stored = trees.select("input_ids", "loss_mask", "nodes", "conversations")
     return map_rows(stored, partial(_read_trees, tokenizer_file(tokenizer)), READ_BACK)
 
@@ -208,4 +209,5 @@ def _digest_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests of each read-back conversation, through which its parts stream in order."""
-    return map_rows(conversations.repartition("conv_id").sortWithinPartitions("conv_id", "part"), _digest_parts, DIGESTS)
+    in_order = conversations.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return map_rows(in_order, _digest_parts, DIGESTS)

@@ -1,8 +1,8 @@
 """Quality rules: plain counts, and how far a document's distributions lie from those of running prose.
 
 A language's reference is its histogram of character classes and of its commonest words, counted over the whole
-corpus. So that junk doesn't become the norm, class shares are those of the median document, and word shares a mean in
-which every document weighs the same. A document is compared with the references by Jensen-Shannon distance.
+corpus. So that junk doesn't become the norm, class shares are those of the median document, and every document
+weighs the same in the word shares. A document is compared with the references by Jensen-Shannon distance.
 """
 
 import sys
@@ -119,19 +119,21 @@ def _count_features(rules: QualityRules, docs: pa.RecordBatch) -> pa.RecordBatch
     lang_of_text = langs.indices.to_numpy().astype(np.int64)
 
     counted = passes[words.texts]
-    pair_of_word, pairs = pd.factorize((lang_of_text[words.texts] << 32 | forms.indices.to_numpy()[words.codes])[counted])
+    lang_and_form = lang_of_text[words.texts] << 32 | forms.indices.to_numpy()[words.codes]
+    pair_of_word, pairs = pd.factorize(lang_and_form[counted])
     weights = np.bincount(pair_of_word, DOCUMENT_WEIGHT // words.counts[words.texts[counted]]).astype(np.int64)
 
     histograms = _class_histograms(docs["text"].filter(passes))
     non_words = ragged.sums(pc.equal(plain_forms, NO_WORD).to_numpy(False)[words.codes], words.bounds)[passes]
     shares = np.column_stack([histograms / histograms.sum(axis=1, keepdims=True), non_words / words.counts[passes]])
     texts, classes = np.indices(shares.shape).reshape(2, -1)
+    rounded = pa.array(shares.round(SHARE_DIGITS).ravel())
     names = [forms.dictionary.take(pairs & 0xFFFFFFFF), pa.array([*CHARACTER_CLASSES, NO_WORD]).take(classes)]
     return pa.record_batch(
         {
             "lang": langs.dictionary.take(np.concatenate([pairs >> 32, lang_of_text[passes][texts]])),
             "name": pa.concat_arrays(names),
-            "share": pa.concat_arrays([pa.nulls(len(pairs), pa.float64()), pa.array(shares.round(SHARE_DIGITS).ravel())]),
+            "share": pa.concat_arrays([pa.nulls(len(pairs), pa.float64()), rounded]),
             "n": np.concatenate([weights, np.ones_like(classes)]),
         }
     )

@@ -51,13 +51,13 @@ class PieceModel:
             else:
                 surfaces.append(piece.encode())
                 self._ids[piece], self._scores[piece] = array("i", [number]).tobytes(), stored.get_score(number)
-        if len(self._byte_ids) < 256 or stored.normalize(NORMALIZER_PROBE) != f" {NORMALIZER_PROBE}".replace(
-            " ", SPACE_MARK
-        ):
-            raise ValueError("only a model with byte fallback that just puts a space before the text will do")
+        is_merge_type = all(score.is_integer() for score in self._scores.values())
+        only_adds_space = stored.normalize(NORMALIZER_PROBE).replace(SPACE_MARK, " ") == f" {NORMALIZER_PROBE}"
+        if not (is_merge_type and only_adds_space and len(self._byte_ids) == 256):
+            raise ValueError("only a merge model with byte fallback that just puts a space before the text will do")
 
         self._surfaces = pa.array(surfaces, pa.binary())
-        self._starts_with_mark = np.array([stored.id_to_piece(number)[0] == SPACE_MARK for number in range(len(stored))])
+        self._starts_with_mark = np.char.startswith(stored.id_to_piece(list(range(len(stored)))), SPACE_MARK)
         self._automaton = ahocorasick.Automaton()
         self._can_join = np.zeros(1 << 16, bool)
         for piece in self._scores:
@@ -116,7 +116,8 @@ class PieceModel:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Texts are cut between characters that no piece has side by side, such as a letter and the next space."""
         texts = pc.replace_substring(texts.fill_null(""), SPACE_MARK, " ")
-        data, bounds = ragged.from_texts(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, "")))
+        prefixed = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+        data, bounds = ragged.from_texts(prefixed)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = ~self._can_join.take(data[:-1].astype(np.uint16) << 8 | data[1:]) & (data[1:] >> 6 != 0b10)
         is_cut[bounds] = True

@@ -60,7 +60,7 @@ class Words:
         """For every word, how many there are from it to the end of its text."""
         return np.repeat(self.bounds[1:], self.counts) - np.arange(len(self))
 
-    def _widen(self, values: np.ndarray, width: int, join: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    def _widen(self, values: np.ndarray, width: int, join: Callable[..., np.ndarray]) -> np.ndarray:
         """Turn a value per word into a value per window, by doubling the words that each one stands for."""
         reach = 1
         while reach < width:

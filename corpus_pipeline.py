@@ -47,7 +47,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep a shared passage of 13 words only in its first document. Null and empty texts and rows without an id stay."""
+    """Keep a shared 13-word passage only in its first document. Null and empty texts and rows without an id stay."""
     return _rows(_not_emptied(remove_repeats(_with_row(docs, "doc_id")), "n_removed"))
 
 

@@ -25,7 +25,9 @@ def expected_digests(rows: list[tuple]) -> list[tuple]:
     for conv_id, turns in conversations.items():
         said = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
         loss = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
-        expected.append((conv_id, len(turns), sha256(said.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+        expected.append(
+            (conv_id, len(turns), sha256(said.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest())
+        )
     return expected
 
 

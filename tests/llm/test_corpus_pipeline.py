@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from adtally.llm.runtime import settle
 from adtally.sources.feeds import read_input
-from tests.llm.corpora import ODD_TEXTS, edited, prose, with_clashing_columns, words_of
+from tests.llm.corpora import ODD_TEXTS, edited, prose, with_clashing_columns
 from tests.llm.tokens import library_ids
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -26,7 +26,12 @@ def test_each_stage_removes_its_own_fault(spark):
     expected = {doc_id: clean_text(doc_id) for doc_id in range(20)}
     planted = expected | {doc_id: f"{expected[doc_id]}\n{line}" for doc_id in (1, 2, 3)}
     planted |= {doc_id: f"{passage} {expected[doc_id]}" for doc_id in (4, 5)}
-    planted |= {30: "too short", 31: clean_text(31).replace(" ", "$$$ "), 32: expected[6], 33: edited(expected[7], 1, 2)}
+    planted |= {
+        30: "too short",
+        31: clean_text(31).replace(" ", "$$$ "),
+        32: expected[6],
+        33: edited(expected[7], 1, 2),
+    }
     after_quality = {doc_id: text for doc_id, text in planted.items() if doc_id not in (30, 31)}
     after_lines = after_quality | {1: expected[1], 2: expected[2]}
     after_copies = {doc_id: after_lines[doc_id] for doc_id in expected}
@@ -36,7 +41,9 @@ def test_each_stage_removes_its_own_fault(spark):
     for (_, stage), texts in zip(corpus_pipeline.STAGES, [after_quality, after_lines, after_copies, after_passages]):
         result = settle(stage(spark, docs, ""))
         assert result.dtypes == docs.dtypes
-        assert {row.doc_id: row.text for row in result.where("n_chars = length(text) AND kept = 'mine'").collect()} == texts
+        assert {
+            row.doc_id: row.text for row in result.where("n_chars = length(text) AND kept = 'mine'").collect()
+        } == texts
         docs = result
     tokens = dict(corpus_pipeline.pack_sequences(spark, docs, "").groupBy("doc_id").sum("length").collect())
     assert tokens == {doc_id: len(library_ids(text)) + 1 for doc_id, text in after_passages.items()}

@@ -32,7 +32,9 @@ def expected_rows(rows: list[Document]) -> list[tuple]:
 
 
 def test_the_query_matches_sql(spark, medium_dir):
-    assert_matches_sql(queries.common_lines_removed(spark, medium_dir), standalone_sql("common_lines_removed"), medium_dir)
+    assert_matches_sql(
+        queries.common_lines_removed(spark, medium_dir), standalone_sql("common_lines_removed"), medium_dir
+    )
 
 
 def test_hot_lines_long_texts_and_odd_rows(spark, as_if_large):

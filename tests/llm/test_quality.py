@@ -39,7 +39,9 @@ def test_the_counts_of_the_query(verdicts, medium_dir):
 
 def test_the_distances_agree_with_held_out_labels(verdicts, medium_dir):
     labels = dict(stored_rows(medium_dir, "labels", "doc_id", "quality"))
-    outcomes = Counter((labels[row.doc_id], row.kept) for row in verdicts if row.doc_id in labels and not row.base_failed)
+    outcomes = Counter(
+        (labels[row.doc_id], row.kept) for row in verdicts if row.doc_id in labels and not row.base_failed
+    )
     assert outcomes[1, False] <= 0.005 * outcomes[1, True] and outcomes[0, True] <= 0.05 * outcomes[0, False]
     assert not any(row.kept and row.base_failed for row in verdicts)
 

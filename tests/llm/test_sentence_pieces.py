@@ -29,7 +29,9 @@ def test_any_text_encodes_as_in_the_library(texts):
 @settings(max_examples=500, deadline=None)
 @given(st.lists(st.integers(0, 31_999) | st.integers(130, 258) | st.sampled_from([0, 1, 2, 35, 198, 172, 259, 28_705])))
 def test_any_ids_decode_as_in_the_library(ids):
-    assert sentence_pieces.load(MODEL).decode(pa.array([ids], pa.list_(pa.int32()))).to_pylist() == [LIBRARY.decode(ids)]
+    assert sentence_pieces.load(MODEL).decode(
+        pa.array([ids], pa.list_(pa.int32()))
+    ).to_pylist() == [LIBRARY.decode(ids)]
 
 
 def test_the_query_matches_the_library(spark, medium_dir):

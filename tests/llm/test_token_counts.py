@@ -42,12 +42,23 @@ def test_an_edit_in_a_long_text_encodes_little(spark):
 def test_odd_edits_stale_trees_and_repeated_rows(spark):
     rows = [(1, "one two"), (1, "one two"), (2, None), (None, "no id"), (3, "stale"), (4, "lost")]
     counted = count_tokens(documents(spark, rows)).withColumns(
-        {"text": F.expr("IF(doc_id = 3, 'changed since', text)"), "token_tree": F.expr("IF(doc_id = 4, NULL, token_tree)")}
+        {
+            "text": F.expr("IF(doc_id = 3, 'changed since', text)"),
+            "token_tree": F.expr("IF(doc_id = 4, NULL, token_tree)"),
+        }
     )
-    log = [(1, 1, -5, 3, None), (1, 2, None, 3, "skipped"), (1, 2, 99, None, "!"), (None, 1, 0, 1, ""), (9, 1, 0, 1, "")]
+    log = [
+        (1, 1, -5, 3, None),
+        (1, 2, None, 3, "skipped"),
+        (1, 2, 99, None, "!"),
+        (None, 1, 0, 1, ""),
+        (9, 1, 0, 1, ""),
+    ]
     edited = apply_edit_log(counted, spark.createDataFrame(log, LOG))
     texts = [" two!", " two!", None, "no id", "changed since", "lost"]
-    assert_same_rows(edited.select("text", "n_tokens", "_edits"), [(text, len(library_ids(text)), "mine") for text in texts])
+    assert_same_rows(
+        edited.select("text", "n_tokens", "_edits"), [(text, len(library_ids(text)), "mine") for text in texts]
+    )
 
 
 def test_no_documents(spark):
