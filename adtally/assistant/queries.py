@@ -46,9 +46,9 @@ def answer_live_session(spark: SparkSession, data_dir: str, questions: Sequence[
     """Hold a conversation whose follow-ups build on the answers given, and list the rows of every turn."""
     conversation = Conversation(_ads_and_sales(spark, data_dir), read_events(spark, data_dir))
     return union_all(
-        answer.rows.select(F.lit(turn).alias("turn"), "member", "metric_value", F.lit(answer.explanation).alias("explanation"))
+        answer.rows.withColumns({"turn": F.lit(turn), "explanation": F.lit(answer.explanation)})
         for turn, answer in enumerate(map(conversation.ask, questions), start=1)
-    )
+    ).select("turn", "member", "metric_value", "explanation")
 
 
 def run_saved_queries(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -80,7 +80,8 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _ask(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Hold a conversation in plain words, with the given questions or else those typed, and show the last result."""
     warehouse = open_warehouse(spark, args.warehouse_dir)
-    conversation = Conversation(ads_and_sales(warehouse.ads, warehouse.sales), read_events(spark, args.events), args.today)
+    events = read_events(spark, args.events)
+    conversation = Conversation(ads_and_sales(warehouse.ads, warehouse.sales), events, args.today)
     rows = None
     for answer in map(conversation.ask, args.text or sys.stdin):
         print(answer.explanation, answer.sql_text or "", sep="\n", flush=True)

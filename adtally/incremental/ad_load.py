@@ -56,7 +56,8 @@ class AdLoad:
     def _new_receipts(self, raw: DataFrame, same_period: list[Batch]) -> DataFrame:
         """A hash of each raw row, with its time, that no earlier batch of the period has brought."""
         receipts = with_row_key(raw).selectExpr(f"xxhash64({', '.join(ROW_KEY)}, {RECEIVED_AT}) AS receipt")
-        return receipts.exceptAll(self._log.read("receipts", "receipt bigint", same_period)) if same_period else receipts
+        known = self._log.read("receipts", "receipt bigint", same_period)
+        return receipts.exceptAll(known) if same_period else receipts
 
     def apply(self, raw: DataFrame, batch_start: date) -> None:
         """Add a batch's new rows and refresh the outlier flags.

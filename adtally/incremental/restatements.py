@@ -47,7 +47,7 @@ class LatestAdDays:
         return self._table.read()
 
     def _received(self) -> DataFrame:
-        """The clean rows received so far, replaced versions included. One whose arrival was corrected is there twice."""
+        """All versions received so far. One whose arrival was corrected is there twice."""
         return self._table.log.read("received", f"{VERSION_SCHEMA}, {ROW_KEY_SCHEMA}, month_start date")
 
     def set_aside(self) -> DataFrame:

@@ -49,7 +49,13 @@ _ARMS = (
         "dim_campaign",
         star.CAMPAIGN_KEY_ORDER,
     ),
-    _Arm(STORE, lambda raw: as_sales_rows(clean_sales(raw, keep=ROW_KEY)), "fact_sales", "dim_channel", star.CHANNEL_LABELS),
+    _Arm(
+        STORE,
+        lambda raw: as_sales_rows(clean_sales(raw, keep=ROW_KEY)),
+        "fact_sales",
+        "dim_channel",
+        star.CHANNEL_LABELS,
+    ),
 )
 
 
@@ -73,8 +79,8 @@ class WarehouseLoad:
         """Append the unseen rows and their new labels. Returns those rows, and the next free value of both keys."""
         row_id, label_id = checks.PRIMARY_KEYS[arm.fact], checks.PRIMARY_KEYS[arm.dimension]
         free = {key: earlier[-1].entry["free_ids"][key] if earlier else 1 for key in (row_id, label_id)}
-        seen = self._log.read(arm.fact, f"{ROW_KEY_SCHEMA}, month_start date", earlier).where(in_months_of(raw, arm.feed))
-        unseen = stage(arm.clean(raw).join(seen, list(ROW_KEY), "left_anti"))
+        seen = self._log.read(arm.fact, f"{ROW_KEY_SCHEMA}, month_start date", earlier)
+        unseen = stage(arm.clean(raw).join(seen.where(in_months_of(raw, arm.feed)), list(ROW_KEY), "left_anti"))
 
         read_dimension = partial(self._log.read, arm.dimension, STORED_SCHEMAS[arm.dimension])
         new_labels = unseen.select(*arm.labels).distinct().join(read_dimension(earlier), list(arm.labels), "left_anti")

@@ -38,7 +38,7 @@ def _days(ads: DataFrame) -> tuple[DataFrame, date]:
 
 
 def _predict_after(days: DataFrame, last_trained: date) -> DataFrame:
-    """The later days with what is ``expected`` of them, and with ``peers_expected``: that before the campaign's factor."""
+    """The later days with what is ``expected`` of them, and as ``peers_expected`` without the campaign's factor."""
     is_held_out = f"date_id > {date_literal(last_trained)}"
     training = pin(aggregate(days.where(f"NOT {is_held_out}"), LEVELS, *totals("clicks", "purchases")))
     rate = training.selectExpr("coalesce(try_divide(sum(purchases), sum(clicks)), 0d)").first()[0]
@@ -83,14 +83,14 @@ def underperforming_campaigns(ads: DataFrame, limit: float = 3.0, held_out_days:
     """The named campaigns whose last days brought far fewer purchases than their own past or their peers suggest.
 
     ``shortfall_z`` compares with ``predicted_purchases``, and ``peer_shortfall_z`` with ``peer_purchases``, at the rate
-    of the brand and region, so a campaign that never converted is not excused by its history. Both allow for chance, and
-    for the errors that the same yardstick made on well-observed campaigns in the period before.
+    of the brand and region, so a campaign that never converted is not excused by its history. Both allow for chance,
+    and for the errors that the same yardstick made on well-observed campaigns in the period before.
     """
     days, latest = _days(ads)
     error = "abs(ln(({0} + 0.5) / (purchases + 0.5)))"
     spread = f"approx_percentile({error}, 0.5) FILTER (WHERE {{0}} >= {PRIOR_PURCHASES}) / {NORMAL_MEDIAN_DEVIATION}"
     before = _campaign_totals(days, latest - timedelta(held_out_days), held_out_days)
-    spreads = before.selectExpr(*(f"{spread.format(expected)} AS {name}" for name, expected in YARDSTICKS.items())).first()
+    spreads = before.selectExpr(*map(spread.format, YARDSTICKS.values())).toDF(*YARDSTICKS).first()
     scores = (f"{_shortfall(expected, spreads[name] or 0)} AS {name}" for name, expected in YARDSTICKS.items())
     scored = _campaign_totals(days, latest, held_out_days).selectExpr("*", *scores)
     return scored.where(f"greatest({', '.join(YARDSTICKS)}) > {limit}")

@@ -65,7 +65,8 @@ def _pieces(lines: DataFrame) -> DataFrame:
     """Runs of lines that start with a record. The lines of a split that finish an earlier record are ``piece`` -1."""
     placed = _with_effect_before(lookup_join(lines, pin(_split_states(lines)), SPLIT), _IN_SPLIT)
     will_close = "closes_later OR place <= max(if(can_close, place, -1)) OVER (PARTITION BY file_path, split)"
-    marked = placed.selectExpr("*", f"(coalesce(base, first_state) + flips_before) % 2 = 1 AND ({will_close}) AS inside")
+    is_open = "(coalesce(base, first_state) + flips_before) % 2 = 1"
+    marked = placed.selectExpr("*", f"{is_open} AND ({will_close}) AS inside")
     numbered = marked.selectExpr("*", f"max(if(inside, NULL, place)) OVER ({_IN_SPLIT}) AS record_start")
     return aggregate(
         numbered,

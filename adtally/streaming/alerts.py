@@ -63,7 +63,8 @@ class AnomalyAlerts(UpsertJob):
                 f"int({beyond(z_score(column, f'{column}_before[0]', f'{column}_before[1]'), OUTLIER_LIMIT)}) AS {flag}"
                 for flag, column in OUTLIER_FLAGS.items()
             )
-            judged = arrivals.where("date_id IS NOT NULL").join(F.broadcast(self._baselines(changes, days)), "arrival_date")
+            dated = arrivals.where("date_id IS NOT NULL")
+            judged = dated.join(F.broadcast(self._baselines(changes, days)), "arrival_date")
             alerts = judged.selectExpr(*arrivals.columns, *flags).where(EITHER_FLAG)
             self._table.upsert(alerts, batch_id=batch_id, days=_last_day_and_rest(days))
         finally:

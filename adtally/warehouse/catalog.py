@@ -47,7 +47,9 @@ class Warehouse:
         return cls(lambda table: release.read(table, STORED_SCHEMAS[table]), sales_join)
 
     @classmethod
-    def of_batches(cls, batches: Sequence[Batch], baseline: Baseline, sales_join: JoinFigures | None = None) -> "Warehouse":
+    def of_batches(
+        cls, batches: Sequence[Batch], baseline: Baseline, sales_join: JoinFigures | None = None
+    ) -> "Warehouse":
         """The tables that batches have appended to. Outlier flags follow from the ``baseline`` of all their ad rows."""
         log = BatchLog(batches[-1].spark, batches[-1].folder)
 

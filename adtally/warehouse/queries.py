@@ -44,4 +44,5 @@ def campaign_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_rename_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Campaigns that were renamed mid-flight, reunited through their ad ids, with their whole spend."""
     ads = read_ads(spark, data_dir, ["brand", "campaign_name"])
-    return campaign_history.campaign_rename_groups(read_ads(spark, data_dir, ["brand", "campaign_name"], keep=["ad_id"]))
+    ads = read_ads(spark, data_dir, ["brand", "campaign_name"], keep=["ad_id"])
+    return campaign_history.campaign_rename_groups(ads)

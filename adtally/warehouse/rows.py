@@ -31,7 +31,7 @@ def as_sales_rows(sales_clean: DataFrame) -> DataFrame:
 def read_ads(
     spark: SparkSession, data_dir: str, labels: Sequence[str] | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Ad rows without outlier flags, as a lazy plan. Unused numbers are never cleaned, nor labels beyond those named."""
+    """Ad rows without outlier flags, as a lazy plan. Only used numbers get cleaned, and all or the named labels."""
     return as_ad_rows(clean_ad_rows(read_feed(spark, data_dir, ADS), keep, ADS.with_texts(labels)))
 
 

@@ -96,7 +96,12 @@ def test_the_latest_version_wins_and_a_resent_one_does_not(spark, raw, tmp_path)
 
 @pytest.mark.parametrize(
     "query",
-    [queries.incremental_ad_load, queries.upsert_dim_campaign, queries.merge_ad_restatements, queries.maintain_warehouse],
+    [
+        queries.incremental_ad_load,
+        queries.upsert_dim_campaign,
+        queries.merge_ad_restatements,
+        queries.maintain_warehouse,
+    ],
 )
 def test_a_rerun_takes_in_new_rows_of_a_loaded_period(spark, tmp_path, query):
     output = tmp_path / "output"

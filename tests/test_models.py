@@ -122,7 +122,9 @@ def test_nothing_is_predicted_without_training_days(worked_ads):
 
 def test_a_sudden_drop_and_a_campaign_that_never_converts_stand_out(spark, ads):
     latest = ads.selectExpr("max(date_id)").first()[0]
-    planted = spark.range(120).selectExpr("id", "explode(array('Drops', 'Never', 'Steady', 'Unknown')) AS campaign_name")
+    planted = spark.range(120).selectExpr(
+        "id", "explode(array('Drops', 'Never', 'Steady', 'Unknown')) AS campaign_name"
+    )
     planted = planted.selectExpr(
         f"DATE '{latest}' - int(id) AS date_id",
         "'Quorvexa Living' AS brand",

@@ -97,9 +97,19 @@ def test_grain_conflicts_and_coverage_gaps(worked_ads, worked_sales):
 
 
 def test_a_status_lasts_until_another_is_seen(spark):
-    statuses = [(1, "Active"), (2, "Paused"), (2, "Active"), (4, "Unknown"), (5, "Paused"), (8, "Paused"), (9, "Active")]
+    statuses = [
+        (1, "Active"),
+        (2, "Paused"),
+        (2, "Active"),
+        (4, "Unknown"),
+        (5, "Paused"),
+        (8, "Paused"),
+        (9, "Active"),
+    ]
     rows = [("B", "C", day(1, number), status) for number, status in statuses]
-    spells = campaign_status_history(table(spark, "brand string, campaign_name string, date_id date, status string", rows))
+    spells = campaign_status_history(
+        table(spark, "brand string, campaign_name string, date_id date, status string", rows)
+    )
     assert_same_rows(
         spells.drop("brand", "campaign_name"),
         [("Active", day(1), day(1, 5), 2), ("Paused", day(1, 5), day(1, 9), 2), ("Active", day(1, 9), None, 1)],

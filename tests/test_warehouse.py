@@ -104,7 +104,9 @@ def test_a_date_slicer_skips_months_and_unused_columns(warehouse, with_settings)
 
 
 @pytest.mark.parametrize("module", [datasets, measures])
-def test_comparing_with_the_month_before_reads_only_one_brand_and_two_months(warehouse, with_settings, monkeypatch, module):
+def test_comparing_with_the_month_before_reads_only_one_brand_and_two_months(
+    warehouse, with_settings, monkeypatch, module
+):
     with_settings({"spark.sql.maxMetadataStringLength": 1000})
     monkeypatch.setattr(module, "pin", lambda rows: rows)
     week, calendar = Slicers(day(3, 9), day(3, 15), brand="Brand A"), warehouse.tables["dim_date"]
