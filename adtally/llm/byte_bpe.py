@@ -2,8 +2,8 @@
 
 import json
 import os
-from array import array
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import batched, chain
 from string import ascii_letters
 
 import numpy as np
@@ -11,10 +11,10 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from adtally.llm import ragged
-from adtally.llm.chunks import ChunkEncoder
+from adtally.llm.chunks import TOKEN, ChunkEncoder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-CHUNKS_PER_CALL = 4096
+CHUNKS_PER_CALL = 128
 
 _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES, list(ascii_letters.encode()))
@@ -46,22 +46,27 @@ class ByteBpe:
     def __init__(self, definition: bytes):
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.encode_special_tokens = True
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
         splitter = json.loads(self._tokenizer.pre_tokenizer.__getstate__())
         is_plain = splitter["type"] == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
         added = self._tokenizer.get_added_tokens_decoder().values()
         if not is_plain or self._tokenizer.normalizer or not all(token.special for token in added):
             raise ValueError("only a byte-level tokenizer without normalizer, prefix space and added words will do")
+        # One character of a token's name stands for one byte.
+        names = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        self._sizes = np.array([len(name or "") for name in names])
         self.chunks = ChunkEncoder(self._encode_chunks)
 
     def _encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
+        """Many chunks go to the library as the words of one text, and the sizes of the tokens tell them apart again."""
         texts = [chunk.decode(errors="replace") for chunk in chunks]
-        return [
-            array("i", encoding.ids).tobytes()
-            for start in range(0, len(texts), CHUNKS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + CHUNKS_PER_CALL], add_special_tokens=False
-            )
-        ]
+        encode = partial(self._tokenizer.encode_batch_fast, is_pretokenized=True, add_special_tokens=False)
+        calls = (encode([list(words)])[0].ids for words in batched(texts, CHUNKS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(calls), TOKEN)
+        _, chunk_bounds = ragged.from_texts(pa.array(texts, pa.string()))
+        bounds = np.searchsorted(ragged.bounds_of(self._sizes[ids]), chunk_bounds)
+        return ragged.to_binary(ids, TOKEN.itemsize * bounds).to_numpy(False).tolist()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds. A null is empty."""
