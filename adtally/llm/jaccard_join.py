@@ -21,7 +21,6 @@ from adtally.llm import parcels, ragged
 from adtally.llm.runtime import free_name, map_texts, settle, text_function, with_fields
 from adtally.llm.segments import Scheme, allocate, shingle_sets
 from adtally.llm.verification import verified_components, verified_pairs
-from adtally.llm.words import scramble
 from adtally.operators.frames import aggregate
 
 BANDS = (0, 1)
@@ -47,11 +46,8 @@ def _chosen_sets(shingles: np.ndarray, bounds: np.ndarray, chosen: np.ndarray) -
     return shingles[np.repeat(chosen, sizes)], ragged.bounds_of(sizes[chosen])
 
 
-def _post_segments(scheme: Scheme, buckets: int, docs: pa.RecordBatch) -> pa.RecordBatch:
-    """Of equal segments in the batch only one goes to the bucket of its key, so that none is hot.
-
-    They all count as shared. Like the shortened keys, this can only send a set on to the exact steps.
-    """
+def _segments(scheme: Scheme, docs: pa.RecordBatch) -> np.ndarray:
+    """Keys are shortened here. A chance match can only send a set on to the exact steps."""
     shingles, bounds = shingle_sets(docs["text"], scheme.width)
     by_band = []
     for below in BANDS:
@@ -62,14 +58,17 @@ def _post_segments(scheme: Scheme, buckets: int, docs: pa.RecordBatch) -> pa.Rec
         segments["doc_id"] = np.repeat(docs["doc_id"].to_numpy()[reaches], np.diff(segmented.bounds))
         segments["below"] = below
         by_band.append(segments)
-    segments = np.concatenate(by_band)
+    return np.concatenate(by_band)
+
+
+def _one_per_key(segments: np.ndarray) -> np.ndarray:
+    """Count equal segments as shared, and choose one of them, from a set of the band if there is any."""
     order = np.argsort(2 * segments["key"] + segments["below"])
     runs = ragged.run_bounds(segments["key"][order])
-    segments["is_shared"][order] = np.repeat(np.diff(runs) > 1, np.diff(runs))
-    delegates = order[runs[:-1]]
-    addresses = scramble(segments["doc_id"])
-    addresses[delegates] = segments["key"][delegates]
-    return parcels.pack(segments, addresses, buckets)
+    segments["is_shared"][order] |= np.repeat(np.diff(runs) > 1, np.diff(runs))
+    is_chosen = np.zeros(len(segments), bool)
+    is_chosen[order[runs[:-1]]] = True
+    return is_chosen
 
 
 def _count_shared(segments: np.ndarray) -> pa.RecordBatch:
@@ -86,12 +85,9 @@ def _count_shared(segments: np.ndarray) -> pa.RecordBatch:
 def _suspects(sets: DataFrame, scheme: Scheme, total_shingles: int) -> DataFrame:
     """The sets that share enough segments to have a partner, and for each band whether it ``is_open``."""
     segments_at_most = int(len(BANDS) * scheme.segment_counts(np.array(1000), 0)) * total_shingles // 1000
-    posted = map_texts(
-        sets.select("doc_id", "text"),
-        partial(_post_segments, scheme, parcels.buckets_for(segments_at_most)),
-        parcels.PARCELS,
-    )
-    counts = parcels.deliver(posted, SEGMENT, _count_shared, "doc_id bigint, own bigint, below bigint")
+    buckets = parcels.buckets_for(segments_at_most)
+    posted = parcels.post(sets.select("doc_id", "text"), partial(_segments, scheme), _one_per_key, buckets)
+    counts = parcels.deliver(posted, SEGMENT, _count_shared, "doc_id bigint, own bigint, below bigint", _one_per_key)
     shared = aggregate(counts, ["doc_id"], "array(sum(own), sum(below)) AS shared")
     return (
         sets.join(shared, "doc_id")

@@ -5,21 +5,29 @@ bucket travel as one binary parcel, laid out byte by byte, in which Spark's shuf
 that ids and positions have in their high bytes.
 """
 
-from collections.abc import Callable
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adtally.llm import ragged
+from adtally.llm.runtime import map_texts
+from adtally.llm.words import scramble
+from adtally.session import shuffle_partitions
+
+# Notes in the records what those with equal keys learn from each other, and tells which must still meet all others.
+type Delegates = Callable[[np.ndarray], np.ndarray]
 
 PARCELS = "bucket bigint, parcel binary"
 RECORDS_PER_BUCKET = 1_000_000
 
 
 def buckets_for(records: int) -> int:
-    """So many buckets that each fits in a task's memory, provided that the sender spreads its hot keys."""
+    """So many buckets that each fits in a task's memory."""
     return records // RECORDS_PER_BUCKET + 1
 
 
@@ -35,14 +43,55 @@ def pack(records: np.ndarray, addresses: np.ndarray, buckets: int) -> pa.RecordB
     )
 
 
+def post(
+    docs: DataFrame, records_of: Callable[[pa.RecordBatch], np.ndarray], delegates: Delegates, buckets: int
+) -> DataFrame:
+    """Parcels of the records, with ``key`` and ``doc_id``, that batches of documents give.
+
+    Only the ``delegates`` go to the bucket of their key, so none is hot. The others are spread by document.
+    """
+
+    def parcels_of(batch: pa.RecordBatch) -> pa.RecordBatch:
+        records = records_of(batch)
+        return pack(records, np.where(delegates(records), records["key"], scramble(records["doc_id"])), buckets)
+
+    # In a fixed order, a task that is run again chooses the same delegates.
+    return map_texts(docs.sortWithinPartitions("doc_id", "text"), parcels_of, PARCELS)
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], record: np.dtype) -> Iterator[tuple[int, bytes]]:
+    for batch in batches:
+        for bucket, parcel in zip(batch["bucket"].to_pylist(), batch["parcel"].to_numpy(False)):
+            yield bucket, np.frombuffer(parcel, np.uint8).reshape(record.itemsize, -1).T.tobytes()
+
+
 def deliver(
-    parcels: DataFrame, record: np.dtype, handle: Callable[[np.ndarray], pa.RecordBatch], schema: str
+    parcels: DataFrame,
+    record: np.dtype,
+    handle: Callable[[np.ndarray], pa.RecordBatch],
+    schema: str,
+    delegates: Delegates | None = None,
 ) -> DataFrame:
-    """The rows that ``handle`` makes of all records of each bucket, which it gets in no certain order."""
+    """The rows that ``handle`` makes of the records of each bucket, which it gets in no certain order.
+
+    A key may still come from every batch. So whenever a bucket has grown by twice its expected size, all but its
+    ``delegates`` are handled ahead, and memory follows the number of distinct keys alone.
+    """
+    allowance = 2 * RECORDS_PER_BUCKET * record.itemsize
 
-    def unpack(bucket: pa.Table) -> pa.Table:
-        planes = [np.frombuffer(parcel, np.uint8).reshape(record.itemsize, -1) for parcel in bucket["parcel"].to_numpy()]
-        records = np.frombuffer(bytearray().join(plane.T.tobytes() for plane in planes), record)
-        return pa.table(handle(records))
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, bucket in groupby(_unpacked(batches, record), itemgetter(0)):
+            held, limit = bytearray(), allowance
+            for _, content in bucket:
+                held += content
+                if delegates and len(held) > limit:
+                    records = np.frombuffer(held, record)
+                    stays = delegates(records)
+                    yield handle(records[~stays])
+                    held = bytearray(records[stays].tobytes())
+                    limit = len(held) + allowance
+            yield handle(np.frombuffer(held, record))
 
-    return parcels.groupBy("bucket").applyInArrow(unpack, schema)
+    tasks = shuffle_partitions(parcels.sparkSession)
+    dealt = parcels.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("bucket").mapInArrow(receive, schema)

@@ -25,7 +25,7 @@ from adtally.operators.joins import lookup_join
 from adtally.sources.scratch import pin
 
 # ``lead`` is the distance from ``doc_id`` down to the earliest known holder. It is mostly 0 and so costs no bytes.
-WINDOW = np.dtype([("hash", "<u8"), ("doc_id", "<i8"), ("lead", "<i8"), ("position", "<i4")])
+WINDOW = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("lead", "<i8"), ("position", "<i4")])
 STRETCHES = "doc_id bigint, holder bigint, start int, length int"
 BLOCK_TEXTS = "block bigint, doc_id bigint, text_hash bigint, start int, text binary"
 SPANS = "doc_id bigint, text_hash bigint, start bigint, length bigint, source_doc_id bigint, source_start bigint"
@@ -33,31 +33,29 @@ BYTES_PER_WORD = 5
 WORDS_PER_HOLDER = 250_000
 
 
-def _with_earliest_holders(windows: np.ndarray) -> np.ndarray:
-    """Give equal windows the earliest holder that any of them knows."""
-    order = np.argsort(windows["hash"])
-    bounds = ragged.run_bounds(windows["hash"][order])
+def _first_holders(windows: np.ndarray) -> np.ndarray:
+    """Give equal windows the earliest holder that any of them knows, and tell which still know of no earlier one."""
+    order = np.argsort(windows["key"])
+    bounds = ragged.run_bounds(windows["key"][order])
     holders = windows["doc_id"] - windows["lead"]
     holders[order] = np.repeat(np.minimum.reduceat(holders[order], bounds[:-1]), np.diff(bounds))
     windows["lead"] = windows["doc_id"] - holders
-    return windows
+    return windows["lead"] == 0
 
 
-def _post_windows(width: int, buckets: int, docs: pa.RecordBatch) -> pa.RecordBatch:
-    """A window goes to the bucket of its hash only from its first holder in the batch, so that none is hot."""
+def _windows(width: int, docs: pa.RecordBatch) -> np.ndarray:
     words = Words(docs["text"])
     whole = np.flatnonzero(words.remaining >= width)
     windows = np.zeros(len(whole), WINDOW)
-    windows["hash"] = words.window_hashes(width)[whole]
+    windows["key"] = words.window_hashes(width)[whole]
     windows["doc_id"] = docs["doc_id"].to_numpy()[words.texts[whole]]
     windows["position"] = words.positions[whole]
-    is_first = _with_earliest_holders(windows)["lead"] == 0
-    return parcels.pack(windows, np.where(is_first, windows["hash"], scramble(windows["doc_id"])), buckets)
+    return windows
 
 
 def _return_repeats(buckets: int, windows: np.ndarray) -> pa.RecordBatch:
-    repeats = windows[_with_earliest_holders(windows)["lead"] != 0]
-    repeats["hash"] = 0
+    repeats = windows[~_first_holders(windows)]
+    repeats["key"] = 0
     return parcels.pack(repeats, scramble(repeats["doc_id"]), buckets)
 
 
@@ -79,8 +77,8 @@ def _join_repeats(width: int, repeats: np.ndarray) -> pa.RecordBatch:
 
 def _repeated_stretches(docs: DataFrame, width: int, buckets: int) -> DataFrame:
     """Stretches of words with their ``holder``. Each window that has earlier holders lies in a stretch of one."""
-    posted = map_texts(docs.where("doc_id IS NOT NULL"), partial(_post_windows, width, buckets), parcels.PARCELS)
-    repeats = parcels.deliver(posted, WINDOW, partial(_return_repeats, buckets), parcels.PARCELS)
+    posted = parcels.post(docs.where("doc_id IS NOT NULL"), partial(_windows, width), _first_holders, buckets)
+    repeats = parcels.deliver(posted, WINDOW, partial(_return_repeats, buckets), parcels.PARCELS, _first_holders)
     return parcels.deliver(repeats, WINDOW, partial(_join_repeats, width), STRETCHES)
 
 
