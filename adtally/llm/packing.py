@@ -69,21 +69,28 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Give every piece a ``sequence_id`` and its ``offset`` there, so that sequences are few and without gaps.
 
     Only the histogram of ``length`` is gathered; a length that is null or outside 1 to ``capacity`` is an error.
-    Equal lengths take their places in order of ``doc_id`` and ``piece``. Other columns are carried along; those named
-    like the added ones are replaced. No pieces give no sequences.
+    Equal lengths take their places in order of ``doc_id`` and ``piece``. A full piece is a sequence already and is
+    not shuffled, so sequence ids have gaps. Other columns are carried along; those named like the added ones are
+    replaced. No pieces give no sequences.
     """
     prepare(pieces.sparkSession)
-    stored = settle(pieces.selectExpr("length", "doc_id", "piece", "struct(*) AS whole"))
-    lengths = stored.selectExpr(f"IF(length BETWEEN 1 AND {capacity:d}, length, 0) AS length")
+    stored = settle(pieces.selectExpr("length", "monotonically_increasing_id() AS row_id", "struct(*) AS whole"))
+    full, short = stored.where(f"length = {capacity:d}"), stored.where(f"length IS DISTINCT FROM {capacity:d}")
     demand = np.zeros(capacity + 1, np.int64)
-    for length, count in lengths.groupBy("length").count().collect():
+    for length, count in aggregate(short, [f"IF(length BETWEEN 1 AND {capacity:d}, length, 0)"], "count(*)").collect():
         demand[length] = count
     if demand[0]:
         raise ValueError(f"{demand[0]} pieces have no length from 1 to {capacity}")
-    ranked = number_rows(stored, ["length", "doc_id", "piece"], "rank", start=0)
-    placed = ranked.select("whole", _place_of("rank", packing_plan(demand)).alias("place"))
-    whole = F.col("whole").withField("sequence_id", placed.place.sequence_id).withField("offset", placed.place.offset)
-    return placed.select(whole.alias("whole")).select("whole.*")
+    plan = packing_plan(demand)
+    keys = short.select("length", "whole.doc_id", "whole.piece", "row_id")
+    places = number_rows(keys, keys.columns, "rank", start=0).select("row_id", _place_of("rank", plan).alias("place"))
+
+    def placed(rows: DataFrame, sequence_id: str, offset: str) -> DataFrame:
+        whole = F.col("whole").withField("sequence_id", F.expr(sequence_id)).withField("offset", F.expr(offset))
+        return rows.select(whole.alias("whole")).select("whole.*")
+
+    packed = placed(short.join(places, "row_id"), "place.sequence_id", "place.offset")
+    return packed.union(placed(full, f"{sum(plan.values())}L + row_id", "0L"))
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -14,11 +14,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from adtally.session import changed_settings
 from adtally.sources import files
 from adtally.sources.scratch import scratch_folder, stage
 
+type Batches = Iterator[pa.RecordBatch]
+
 PACKAGE_DIR = Path(__file__).parents[1]
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -67,37 +70,56 @@ def slices(values: pa.Array) -> Iterator[slice]:
     return map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(values)])
 
 
+def _release_memory() -> None:
+    """Workers live on from job to job, and their allocators would keep the largest working set of each."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def text_function(compute: Callable[..., pa.Array], returns: str, *columns: Column | str) -> Column:
     """A column that ``compute`` makes from Arrow arrays, in slices whose first array has a bounded size."""
     prepare(SparkSession.active())
 
     def in_slices(*arrays: pa.Array) -> pa.Array:
+        _release_memory()
         return pa.concat_arrays([compute(*(array[part] for array in arrays)) for part in slices(arrays[0])])
 
     in_slices.__name__ = getattr(compute, "func", compute).__name__
     return F.arrow_udf(in_slices, returns)(*columns)
 
 
+def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for the functions of this package."""
+    prepare(rows.sparkSession)
+
+    def released(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch
+            _release_memory()
+
+    def run(batches: Batches) -> Batches:
+        yield from compute(released(batches))
+        _release_memory()
+
+    return rows.mapInArrow(run, schema)
+
+
 def map_texts(rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
     """The rows that ``compute`` makes of batches of ``rows``, each with a bounded amount of ``text``."""
-    prepare(rows.sparkSession)
 
-    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_slices(batches: Batches) -> Batches:
         return (compute(batch[part]) for batch in batches for part in slices(batch["text"]))
 
-    return rows.mapInArrow(in_slices, schema)
+    return map_batches(rows, in_slices, schema)
 
 
-def map_rows(
-    rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], schema: pa.Schema
-) -> DataFrame:
+def map_rows(rows: DataFrame, compute: Callable[[Batches], Iterator[dict]], schema: pa.Schema) -> DataFrame:
     """The rows that ``compute`` yields one by one as it streams through the batches of a partition."""
-    prepare(rows.sparkSession)
 
-    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def in_batches(batches: Batches) -> Batches:
         return (pa.RecordBatch.from_pylist(list(made), schema) for made in batched(compute(batches), ROWS_PER_BATCH))
 
-    return rows.mapInArrow(in_batches, from_arrow_schema(schema))
+    return map_batches(rows, in_batches, from_arrow_schema(schema))
 
 
 def free_name(rows: DataFrame, name: str) -> str:
