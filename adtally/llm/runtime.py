@@ -11,6 +11,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -31,22 +32,23 @@ ROWS_PER_BATCH = 128
 
 
 @cache
-def _ship_package(spark: SparkSession) -> None:
+def _ship_package(context: SparkContext) -> None:
     if not PACKAGE_DIR.is_dir():
         return  # It was imported from an archive, which spark-submit has shipped.
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
         for module in PACKAGE_DIR.rglob("*.py"):
             zipped.writestr(module.relative_to(PACKAGE_DIR.parent).as_posix(), module.read_bytes())
+    spark = SparkSession.active()
     folder = scratch_folder(spark, "package")
     path = f"{folder}/{folder.rpartition('/')[2]}.zip"
     files.write_bytes(spark, path, archive.getvalue())
-    spark.sparkContext.addPyFile(path)
+    context.addPyFile(path)
 
 
 def prepare(spark: SparkSession) -> None:
     """Ship this package to the executors, and keep Arrow batches small unless the session sets their size."""
-    _ship_package(spark)
+    _ship_package(spark.sparkContext)
     if spark.conf.get(BATCH_SETTING, None) is None:
         spark.conf.set(BATCH_SETTING, 4 * SLICE_BYTES)
 
