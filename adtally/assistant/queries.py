@@ -15,7 +15,7 @@ from adtally.sources.feeds import STORE, read_input
 from adtally.sources.scratch import pin, scratch_folder, stage
 from adtally.warehouse.rows import read_ads_and_daily_sales, read_flagged_ads, read_sales
 
-REVIEW_QUESTIONS = (
+STANDING_QUESTIONS = (
     "Which campaigns with TOF in the name had ROAS above 2 from 2026-01-01 to 2026-01-31?",
     "Which of those campaigns had the highest spend?",
     "What was its CPC?",
@@ -42,7 +42,7 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return answers.answer_questions(messages, _ads_and_sales(spark, data_dir), read_events(spark, data_dir))
 
 
-def answer_live_session(spark: SparkSession, data_dir: str, questions: Sequence[str] = REVIEW_QUESTIONS) -> DataFrame:
+def answer_live_session(spark: SparkSession, data_dir: str, questions: Sequence[str] = STANDING_QUESTIONS) -> DataFrame:
     """Hold a conversation whose follow-ups build on the answers given, and list the rows of every turn."""
     conversation = Conversation(_ads_and_sales(spark, data_dir), read_events(spark, data_dir))
     return union_all(

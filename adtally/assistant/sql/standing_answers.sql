@@ -1,4 +1,4 @@
--- The figures that answer the seven review questions.
+-- The figures that answer the seven standing questions.
 -- uses: ad_rows, sales_rows, mom_spend_change
 WITH january AS (
     FROM ad_rows WHERE month_start = DATE '2026-01-01' AND regexp_matches(campaign_name, '[Tt][Oo][Ff]')

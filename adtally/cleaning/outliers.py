@@ -52,12 +52,10 @@ class Baseline(NamedTuple):
     cpc_inr: Moments = Moments()
 
     @classmethod
-    def aggregates(cls) -> list[str]:
-        """The aggregates whose result ``from_values`` reads."""
-        return [
-            f"struct(count({name}), avg({name}), var_pop({name}) * count({name}), min({name}), max({name})) AS {name}"
-            for name in cls._fields
-        ]
+    def aggregates(cls, **values: str) -> list[str]:
+        """The aggregates whose result ``from_values`` reads, of the two columns or of ``values`` in their place."""
+        moments = "struct(count({0}), avg({0}), var_pop({0}) * count({0}), min({0}), max({0}))"
+        return [f"{moments.format(values.get(name, name))} AS {name}" for name in cls._fields]
 
     @classmethod
     def from_values(cls, values: Mapping) -> "Baseline":

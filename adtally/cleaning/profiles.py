@@ -18,7 +18,7 @@ def parse_for_profiling(raw: DataFrame, feed: Feed) -> DataFrame:
     return parse_distinct_rows(raw, feed, "count(*) AS copies", *missing)
 
 
-def count_defects(parsed: DataFrame, feed: Feed) -> DataFrame:
+def count_defects(parsed: DataFrame, feed: Feed, *further_aggregates: str) -> DataFrame:
     """One row of counters for the result of ``parse_for_profiling``. Cells count only in dated rows."""
     defects = {f"{label}_unknown": f"{label} = '{UNKNOWN}'" for label in feed.labels}
     for number in feed.numbers:
@@ -33,6 +33,7 @@ def count_defects(parsed: DataFrame, feed: Feed) -> DataFrame:
         "min(date) AS first_date",
         "max(date) AS last_date",
         *(f"count(date) FILTER (WHERE {defect}) AS {name}" for name, defect in defects.items()),
+        *further_aggregates,
     )
 
 

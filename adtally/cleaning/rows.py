@@ -87,6 +87,13 @@ def _row_ratio(name: str) -> str:
     return f"coalesce({cells.finite(ROW_RATIOS[name])}, 0d) AS {name}"
 
 
+def baseline_of_parsed_ads() -> list[str]:
+    """The aggregates of the clean rows' ``Baseline``, taken from parsed rows that are not yet repaired or dropped."""
+    spend = cells.repaired("spend_inr")
+    cpc = f"coalesce({cells.finite(ratio(spend, cells.repaired('clicks')))}, 0d)"
+    return Baseline.aggregates(spend_inr=f"if(date IS NULL, NULL, {spend})", cpc_inr=f"if(date IS NULL, NULL, {cpc})")
+
+
 def repair_ads(parsed: DataFrame, keep: Sequence[str] = (), feed: Feed = ADS) -> DataFrame:
     """The dated ones among parsed ad rows, with repaired numbers, their ratios and the repair flag."""
     repaired = _repair(parsed, feed, [f"int({any_bad_number(feed)}) AS metric_recalc_flag", *keep])

@@ -7,27 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.cleaning import profiles
 from adtally.cleaning.outliers import Baseline
-from adtally.cleaning.rows import clean_campaigns, clean_sales, repair_ads, repair_sales
+from adtally.cleaning.rows import baseline_of_parsed_ads, clean_campaigns, clean_sales, repair_ads, repair_sales
 from adtally.session import run_together
 from adtally.sources.feeds import ADS, FEEDS, STORE, Feed, read_feed
 from adtally.sources.releases import Release, begin_release
 from adtally.sources.scratch import pin, stage
 
 
-def _store_clean_table(parsed: DataFrame, feed: Feed, release: Release) -> DataFrame:
-    if feed.name == ADS.name:
-        ads = repair_ads(parsed)
-        return release.write("campaigns_clean", Baseline.of(ads).add_flags(ads))
-    return release.write("sales_clean", repair_sales(parsed))
-
-
 def _clean_and_count(raw: DataFrame, feed: Feed, release: Release) -> tuple[DataFrame, DataFrame]:
     """The stored clean table and the counters. Both read the staged cells, so the text is parsed only once."""
     parsed = stage(profiles.parse_for_profiling(raw, feed))
-    clean, counted = run_together(
-        release.spark,
-        [lambda: _store_clean_table(parsed, feed, release), lambda: pin(profiles.count_defects(parsed, feed))],
-    )
+    if feed.name == ADS.name:
+        counted = pin(profiles.count_defects(parsed, feed, *baseline_of_parsed_ads()))
+        clean = release.write("campaigns_clean", Baseline.from_values(counted.first()).add_flags(repair_ads(parsed)))
+    else:
+        counted = pin(profiles.count_defects(parsed, feed))
+        clean = release.write("sales_clean", repair_sales(parsed))
     stored_rows, counted_rows = clean.count(), counted.first().clean_rows
     if stored_rows != counted_rows:
         raise RuntimeError(f"stored {stored_rows} clean {feed.name} rows, but counted {counted_rows}")

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,9 @@ def shared_folder(spark: SparkSession) -> str:
     elif current is None:
         if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="adtally-"))
+        local_folder = Path(tempfile.gettempdir(), f"adtally-{uuid.uuid4().hex}").as_uri()
+        files.make_temporary_folder(spark, local_folder)
+        context.setCheckpointDir(local_folder)
     return context.getCheckpointDir()
 
 
