@@ -87,7 +87,8 @@ def text_function(compute: Callable[..., pa.Array], returns: str, *columns: Colu
         return pa.concat_arrays([compute(*(array[part] for array in arrays)) for part in slices(arrays[0])])
 
     in_slices.__name__ = getattr(compute, "func", compute).__name__
-    return F.arrow_udf(in_slices, returns)(*columns)
+    # Declared nondeterministic, or Spark would run it a second time for a filter on its result.
+    return F.arrow_udf(in_slices, returns).asNondeterministic()(*columns)
 
 
 def map_batches(rows: DataFrame, compute: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
