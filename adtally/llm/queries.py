@@ -8,7 +8,8 @@ from adtally.llm.line_dedup import drop_common_lines
 from adtally.llm.neighbours import nearest_neighbours
 from adtally.llm.packing import cut_documents, pack_pieces
 from adtally.llm.quality import judge_quality
-from adtally.llm.sentence_pieces import decode_pieces, encode_pieces
+from adtally.llm.runtime import with_fields
+from adtally.llm.sentence_pieces import round_trip
 from adtally.llm.substring_dedup import remove_repeats
 from adtally.llm.web_archive import archive_index, archive_pages
 from adtally.sources.feeds import read_input
@@ -21,8 +22,7 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SentencePiece ids, and the text that they decode to."""
-    encoded = _texts(spark, data_dir).withColumn("ids", encode_pieces("text"))
-    return encoded.withColumn("decoded", decode_pieces("ids")).selectExpr(
+    return with_fields(_texts(spark, data_dir), round_trip("text")).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(btrim(to_json(ids), '[]'), 256) AS ids_sha256",

@@ -9,7 +9,7 @@ position that failed once has failed for good, and a bitfield of those keeps the
 import codecs
 from array import array
 from functools import lru_cache, partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from math import inf
 
 import ahocorasick
@@ -32,6 +32,17 @@ NORMALIZER_PROBE = " A  ﬁ\t① "
 codecs.register_error("replace_each_byte", lambda error: ("�", error.start + 1))
 
 
+def _matcher(pieces: set[str]) -> tuple[ahocorasick.Automaton, dict[str, str]]:
+    """An automaton of the pieces of several characters, and for each the longest piece or character that begins it."""
+    automaton, next_shorter = ahocorasick.Automaton(), {}
+    for piece in pieces:
+        if len(piece) > 1:
+            automaton.add_word(piece, piece)
+            next_shorter[piece] = max(pieces.intersection(accumulate(piece[:-1])), default=piece[0])
+    automaton.make_automaton()
+    return automaton, next_shorter
+
+
 class PieceModel:
     """The library is used only to read the pieces and their scores. Space marks are kept as plain spaces."""
 
@@ -58,13 +69,9 @@ class PieceModel:
 
         self._surfaces = pa.array(surfaces, pa.binary())
         self._starts_with_mark = np.char.startswith(stored.id_to_piece(list(range(len(stored)))), SPACE_MARK)
-        self._automaton = ahocorasick.Automaton()
         self._can_join = np.zeros(1 << 16, bool)
-        for piece in self._scores:
-            self._can_join[[left << 8 | right for left, right in pairwise(piece.encode())]] = True
-            if len(piece) > 1 and self.merge(piece) == [piece]:
-                self._automaton.add_word(piece, piece)
-        self._automaton.make_automaton()
+        self._can_join[[left << 8 | right for piece in self._ids for left, right in pairwise(piece.encode())]] = True
+        self._automaton, self._next_shorter = _matcher({piece for piece in self._ids if self.merge(piece) == [piece]})
         self._are_compatible = lru_cache(REMEMBERED_PAIRS)(self._merge_again)
         self._chunks = ChunkEncoder(lambda chunks: list(map(self._encode_chunk, chunks)))
 
@@ -88,23 +95,22 @@ class PieceModel:
 
     def backtrack(self, text: str) -> list[str]:
         """The pieces of a text. A character that the model lacks stands alone."""
-        # By position, the pieces that start there and are yet to be tried, longest last.
-        untried = [[character] for character in text]
+        longest = [*text, ""]
         for last, piece in self._automaton.iter(text):
-            untried[last + 1 - len(piece)].append(piece)
+            longest[last + 1 - len(piece)] = piece
         failed = bytearray(len(text) // 8 + 1)
-        row: list[str] = []
-        at = 0
-        while at < len(text):
-            if untried[at]:
-                piece = untried[at].pop()
-                end = at + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1 and (not row or self._are_compatible(row[-1], piece)):
-                    row.append(piece)
-                    at = end
+        row, at, piece = [], 0, longest[0]
+        while piece:
+            end = at + len(piece)
+            if not failed[end >> 3] >> (end & 7) & 1 and (not row or self._are_compatible(row[-1], piece)):
+                row.append(piece)
+                at, piece = end, longest[end]
+            elif len(piece) > 1:
+                piece = self._next_shorter[piece]
             else:
                 failed[at >> 3] |= 1 << (at & 7)
-                at -= len(row.pop())
+                piece = row.pop()
+                at -= len(piece)
         return row
 
     def _encode_chunk(self, chunk: bytes) -> bytes:
@@ -153,6 +159,11 @@ def _decode(model: bytes, rows: pa.Array) -> pa.Array:
     return load(model).decode(rows)
 
 
+def _round_trip(model: bytes, texts: pa.Array) -> pa.Array:
+    ids = _encode(model, texts)
+    return ragged.to_struct(ids=ids, decoded=_decode(model, ids))
+
+
 def encode_pieces(text: Column | str, model_file: str = DEFAULT_MODEL) -> Column:
     """The ids of a whole text, without begin and end ids. A null or empty text has none."""
     return text_function(partial(_encode, tokenizer_file(model_file)), "array<int>", text)
@@ -161,3 +172,8 @@ def encode_pieces(text: Column | str, model_file: str = DEFAULT_MODEL) -> Column
 def decode_pieces(ids: Column | str, model_file: str = DEFAULT_MODEL) -> Column:
     """The text of the ids. Nulls and control ids are empty, and each byte that is not valid UTF-8 becomes U+FFFD."""
     return text_function(partial(_decode, tokenizer_file(model_file)), "string", ids)
+
+
+def round_trip(text: Column | str, model_file: str = DEFAULT_MODEL) -> Column:
+    """A text's ``ids`` and what they are ``decoded`` to. One function after the other would take two Python workers."""
+    return text_function(partial(_round_trip, tokenizer_file(model_file)), "ids array<int>, decoded string", text)
