@@ -11,6 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,29 +95,39 @@ def _leaves_of(tokenizer: ByteBpe, texts: pa.Array) -> list[np.ndarray]:
     return [leaves[start:end] for start, end in pairwise(np.searchsorted(cuts[edges], bounds).tolist())]
 
 
+def _trees_of(tokenizer: bytes, texts: pa.Array) -> list[TokenTree]:
+    return list(map(TokenTree.of_leaves, _leaves_of(byte_bpe.load(tokenizer), texts)))
+
+
+def _counts(trees: list[TokenTree]) -> pa.Array:
+    return pa.array([tree.total(TOKENS) for tree in trees], pa.int64())
+
+
 def _stored(trees: list[TokenTree]) -> dict[str, pa.Array]:
-    return {
-        "n_tokens": pa.array([tree.total(TOKENS) for tree in trees], pa.int64()),
-        "token_tree": pa.array([tree.nodes.tobytes() for tree in trees], pa.binary()),
-    }
+    return {"n_tokens": _counts(trees), "token_tree": pa.array([tree.nodes.tobytes() for tree in trees], pa.binary())}
 
 
 def _build_trees(tokenizer: bytes, texts: pa.Array) -> pa.Array:
-    return ragged.to_struct(**_stored(list(map(TokenTree.of_leaves, _leaves_of(byte_bpe.load(tokenizer), texts)))))
+    return ragged.to_struct(**_stored(_trees_of(tokenizer, texts)))
+
+
+def _current_trees(tokenizer: bytes, texts: pa.Array, stored: pa.Array) -> list[TokenTree]:
+    """The stored trees, with a new one for each that is missing or doesn't fit its text."""
+    trees = [tree and TokenTree.of_bytes(tree) for tree in stored.to_pylist()]
+    lengths = pc.utf8_length(texts).fill_null(0).to_pylist()
+    stale = [row for row, tree in enumerate(trees) if not tree or tree.total(CHARS) != lengths[row]]
+    for row, tree in zip(stale, _trees_of(tokenizer, texts.take(pa.array(stale, pa.int64())))):
+        trees[row] = tree
+    return trees
 
 
 class _Draft:
     """A document under editing."""
 
-    def __init__(self, text: str | None, tree: bytes | None, edits: Iterable[dict | None] | None):
-        self.text = text
+    def __init__(self, text: str | None, tree: TokenTree, edits: Iterable[dict | None] | None):
+        self.text, self.tree = text, tree
         self.pending = [edit for edit in edits or () if edit and edit["start"] is not None][::-1]
         self.encoded_chars = 0
-        self.tree = TokenTree.of_bytes(tree) if tree else None
-        if self.tree is None or self.tree.total(CHARS) != len(text or ""):
-            # One leaf for all of the text, and an empty edit that has it counted.
-            self.tree = TokenTree.of_leaves(np.array([[len(text or ""), 0]]))
-            self.pending.append({"start": 0, "length": 0, "replacement": ""})
 
     def apply_next(self) -> tuple[int, int, str]:
         """Change the text, and return the first and end leaf of the region to count again, and its new text."""
@@ -133,8 +144,10 @@ class _Draft:
         return first, last + 1, region
 
 
-def _edit(tokenizer: bytes, texts: pa.Array, trees: pa.Array, edits: pa.Array) -> pa.Array:
-    drafts = list(map(_Draft, texts.to_pylist(), trees.to_pylist(), edits.to_pylist()))
+def _edit(tokenizer: bytes, texts: pa.Array, stored: pa.Array, edits: pa.Array) -> pa.Array:
+    trees = _current_trees(tokenizer, texts, stored)
+    counts_before = _counts(trees)
+    drafts = list(map(_Draft, texts.to_pylist(), trees, edits.to_pylist()))
     busy = drafts
     # The regions of every document's next edit are encoded together.
     while busy := [draft for draft in busy if draft.pending]:
@@ -144,7 +157,8 @@ def _edit(tokenizer: bytes, texts: pa.Array, trees: pa.Array, edits: pa.Array) -
             draft.tree.replace_leaves(first, end, leaves)
     return ragged.to_struct(
         text=pa.array([draft.text for draft in drafts], pa.string()),
-        **_stored([draft.tree for draft in drafts]),
+        **_stored(trees),
+        n_tokens_before=counts_before,
         encoded_chars=pa.array([draft.encoded_chars for draft in drafts], pa.int64()),
     )
 
@@ -160,16 +174,18 @@ def count_tokens(docs: DataFrame, tokenizer: str = byte_bpe.DEFAULT_TOKENIZER) -
 
 
 def apply_edits(counted: DataFrame, edits: Column, tokenizer: str = byte_bpe.DEFAULT_TOKENIZER) -> DataFrame:
-    """Edit ``text``, update ``n_tokens`` and ``token_tree``, and add ``encoded_chars``: how much was encoded again.
+    """Edit ``text``, update ``n_tokens`` and ``token_tree``, and add ``n_tokens_before`` and ``encoded_chars``.
 
     ``edits`` is an array of ``start``, ``length`` and ``replacement``, in code points from 0. Each applies to the text
     that the ones before have left, and is cut back to that text's ends. One without a start is skipped; any other null
-    is empty. A tree that is null or has another length than its text is built anew. Rows and other columns stay.
+    is empty. ``encoded_chars`` is how much they caused to be encoded again. A tree that is absent, null or of another
+    length than its text is built first. Rows and other columns stay.
     """
     listed = F.transform(edits, lambda edit: F.struct(*(edit[name].alias(name) for name in EDIT_FIELDS)))
     edit = partial(_edit, tokenizer_file(tokenizer))
-    returns = "text string, n_tokens bigint, token_tree binary, encoded_chars bigint"
-    return with_fields(counted, text_function(edit, returns, "text", "token_tree", listed))
+    returns = "text string, n_tokens bigint, token_tree binary, n_tokens_before bigint, encoded_chars bigint"
+    tree = "token_tree" if ("token_tree", "binary") in counted.dtypes else F.lit(None).cast("binary")
+    return with_fields(counted, text_function(edit, returns, "text", tree, listed))
 
 
 def apply_edit_log(counted: DataFrame, log: DataFrame, tokenizer: str = byte_bpe.DEFAULT_TOKENIZER) -> DataFrame:
