@@ -61,7 +61,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 13-word windows that earlier ones hold."""
-    single_spaced = r"btrim(regexp_replace(text, r'[ \t-\r]{2,}|[\t-\r]', ' '), ' ')"
+    single_spaced = r"btrim(regexp_replace(coalesce(text, ''), r'[ \t-\r]{2,}|[\t-\r]', ' '), ' ')"
     cut = remove_repeats(_texts(spark, data_dir))
     return cut.selectExpr("doc_id", "n_words", "n_removed", f"sha2({single_spaced}, 256) AS kept_sha256")
 

@@ -13,5 +13,5 @@ WITH words AS (
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed,
        sha256(coalesce(string_agg(word, ' ' ORDER BY position) FILTER (NOT is_removed), '')) AS kept_sha256
-FROM documents LEFT JOIN judged USING (doc_id)
+FROM (SELECT doc_id FROM documents) LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id

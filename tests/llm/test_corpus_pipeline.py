@@ -52,7 +52,8 @@ def test_each_stage_removes_its_own_fault(spark):
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_none(spark, name, stage):
     rows = [*enumerate(ODD_TEXTS), (None, clean_text(1)), (50, clean_text(2)), (50, clean_text(2))]
-    left = {"quality_rules": 3, "jaccard_join": len(rows) - 1}.get(name, len(rows))
+    # The join drops the repeated row, and the one of two odd texts that differ only in case.
+    left = {"quality_rules": 3, "jaccard_join": len(rows) - 2}.get(name, len(rows))
     assert len(stage(spark, table(spark, rows), "").collect()) == left
     assert stage(spark, table(spark, []), "").collect() == []
 
