@@ -47,9 +47,11 @@ def read_unusual_ads(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Bas
     return as_ad_rows(unusual_ad_rows(raw, baseline)), baseline
 
 
-def read_sales(spark: SparkSession, data_dir: str, labels: Sequence[str] | None = None) -> DataFrame:
+def read_sales(
+    spark: SparkSession, data_dir: str, labels: Sequence[str] | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
     """Sales rows, as a lazy plan, with the order id and all labels unless some are named."""
-    return as_sales_rows(clean_sales(read_feed(spark, data_dir, STORE), feed=STORE.with_texts(labels)))
+    return as_sales_rows(clean_sales(read_feed(spark, data_dir, STORE), keep, STORE.with_texts(labels)))
 
 
 def read_ads_and_daily_sales(spark: SparkSession, data_dir: str) -> list[DataFrame]:
