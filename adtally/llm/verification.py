@@ -1,8 +1,9 @@
 """Turning the inverted lists of the Jaccard join into components, without listing the pairs of any list.
 
 Sets are sorted so that those which share lists lie together, and cut into blocks of bounded size. A task gets a
-*tile*: the sets of two blocks that meet in a list. It compares a pair only while the two are not yet connected, so
-a group of near copies costs about one comparison per member.
+*tile*: the sets of two blocks that meet in a list. It compares a pair only while the two are not yet connected, and
+starts with the *central* sets, those in the most and longest lists, such as the original of many near copies. So such
+a group costs about one comparison per member.
 """
 
 from collections.abc import Iterator
@@ -24,33 +25,41 @@ SHINGLES_PER_BLOCK = 400_000
 SET_OVERHEAD = 100
 
 
+class _Lookup:
+    """From the lists that each set asks for to the sets that stand in them."""
+
+    def __init__(self, asked: pa.Array, listed: pa.Array):
+        lists, bounds = ragged.from_lists(listed)
+        order = np.argsort(lists.to_numpy())
+        lists, self._members = lists.to_numpy()[order], ragged.owners(bounds)[order]
+        asked, self._bounds = ragged.from_lists(asked)
+        self._starts = np.searchsorted(lists, asked.to_numpy())
+        self._lengths = np.searchsorted(lists, asked.to_numpy(), "right") - self._starts
+
+    def met_by(self, own: int) -> np.ndarray:
+        asked = slice(*self._bounds[own : own + 2])
+        return self._members[ragged.ranges(self._starts[asked], self._lengths[asked])]
+
+
 class _Tile:
-    """Sets in order of size, with their inverted lists and what is known of their components."""
+    """Sets, the most central first, with their inverted lists and what is known of their components."""
 
     def __init__(self, tile: pa.Table, scheme: Scheme):
-        (sets,) = tile.sort_by([("n_shingles", "ascending"), ("doc_id", "ascending")]).combine_chunks().to_batches()
+        (sets,) = tile.sort_by([("centrality", "descending"), ("doc_id", "ascending")]).combine_chunks().to_batches()
         self.sets, self.scheme = sets, scheme
         self.shingles, self.bounds = shingle_sets(sets["text"], scheme.width, exact=True)
         self.sizes = np.diff(self.bounds)
         self.marks = np.zeros(self.shingles.max() + 1, bool)
         self.components = sets["component"].to_numpy().copy()
-        self.links_found = np.zeros(len(sets), np.int64)
-
-        posts, post_bounds = ragged.from_lists(sets["posts"])
-        order = np.argsort(posts.to_numpy())
-        self.listed = ragged.owners(post_bounds)[order]
-        probes, self.probe_bounds = ragged.from_lists(sets["probes"])
-        self.list_starts = np.searchsorted(posts.to_numpy()[order], probes.to_numpy())
-        self.list_lengths = np.searchsorted(posts.to_numpy()[order], probes.to_numpy(), "right") - self.list_starts
+        self.lookups = _Lookup(sets["probes"], sets["posts"]), _Lookup(sets["posts"], sets["probes"])
 
     def candidates(self, own: int) -> np.ndarray:
-        """The earlier sets in the lists that a set probes, if their size allows a link. Likely partners come first."""
-        probes = slice(*self.probe_bounds[own : own + 2])
+        """The earlier sets that a set's probes find, or whose probes find it, if their sizes allow a link."""
         is_met = np.zeros(len(self.sizes), bool)
-        is_met[self.listed[ragged.ranges(self.list_starts[probes], self.list_lengths[probes])]] = True
-        met = np.flatnonzero(is_met[:own])
-        met = met[self.scheme.are_similar(self.sizes[met], self.sizes[own])]
-        return met[np.argsort(-self.links_found[met])]
+        for lookup in self.lookups:
+            is_met[lookup.met_by(own)] = True
+        met, size = np.flatnonzero(is_met[:own]), self.sizes[own]
+        return met[self.scheme.are_similar(np.minimum(self.sizes[met], size), np.maximum(self.sizes[met], size))]
 
     def partners(self, own: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of the others that a set links with, and how similar they are to it."""
@@ -69,8 +78,6 @@ class _Tile:
         while len(candidates := candidates[self.components[candidates] != self.components[own]]):
             partners, _ = self.partners(own, candidates[:batch])
             if len(partners):
-                self.links_found[partners] += 1
-                self.links_found[own] += len(partners)
                 merged = self.components[[own, *partners]]
                 self.components[np.isin(self.components, merged)] = merged.min()
             candidates, batch = candidates[batch:], 4 * batch
@@ -97,29 +104,30 @@ def _pair_tile(tile: _Tile) -> Iterator[pa.RecordBatch]:
 
 
 def _list_members(sets: DataFrame) -> DataFrame:
-    """``list``, ``doc_id`` and the list's smallest id as ``leader``, for lists where one set probes for another."""
+    """The members of the lists where one set probes for another, with their ``length`` and first id, ``leader``."""
     probes = sets.selectExpr("doc_id", "explode(probes) AS list", "true AS is_probe")
     postings = probes.union(sets.selectExpr("doc_id", "explode(posts)", "false"))
     lists = aggregate(
         postings,
         ["list"],
         "min(doc_id) AS leader",
+        "count(*) AS length",
         "min(doc_id) < max(doc_id) AND min(is_probe) < max(is_probe) AS has_pair",
     )
-    return postings.join(settle(lists.where("has_pair")), "list").select("list", "doc_id", "leader")
+    return postings.join(settle(lists.where("has_pair")), "list").drop("has_pair")
 
 
 def _unconnected(sets: DataFrame, members: DataFrame) -> DataFrame:
     """Each set in a ``component`` of its own, with its ``weight`` and the ``home`` near which it is to be placed."""
-    homes = aggregate(members, ["doc_id"], "min(leader) AS home")
+    homes = aggregate(members, ["doc_id"], "min(leader) AS home", "sum(IF(is_probe, 0, length)) AS centrality")
     weights = sets.selectExpr("doc_id", f"n_shingles + {SET_OVERHEAD} AS weight", "doc_id AS component")
     return settle(homes.join(weights, "doc_id"))
 
 
-def _seats(members: DataFrame, known: DataFrame) -> DataFrame:
+def _seats(members: DataFrame, known: DataFrame, order: str = "centrality DESC") -> DataFrame:
     """The members of the lists with their ``block`` and ``component``."""
-    placed = running_totals(known, ["home", "component", "doc_id"], {"weight_before": "weight"}, {})
-    blocks = placed.selectExpr("doc_id", "component", f"weight_before DIV {SHINGLES_PER_BLOCK} AS block")
+    placed = running_totals(known, ["home", order, "doc_id"], {"weight_before": "weight"}, {})
+    blocks = placed.selectExpr("doc_id", "component", "centrality", f"weight_before DIV {SHINGLES_PER_BLOCK} AS block")
     return settle(members.select("list", "doc_id").join(blocks, "doc_id"))
 
 
@@ -163,7 +171,7 @@ def verified_components(sets: DataFrame, scheme: Scheme) -> DataFrame:
     spread = aggregate(later.join(known, "doc_id"), ["list"], "min(component) < max(component) AS is_open")
     open_lists = settle(spread.where("is_open"))
     if not open_lists.isEmpty():
-        seats = _seats(later.join(open_lists, "list"), known)
+        seats = _seats(later.join(open_lists, "list"), known, "component")
         known = _merge(sets, known, seats, _stray_blocks(seats), scheme)
     return known.select("doc_id", "component")
 

@@ -65,6 +65,14 @@ def test_groups_near_the_threshold_across_many_blocks(spark, overfull_buckets, m
     assert_same_rows(found, expected_groups(rows, width, percent))
 
 
+def test_copies_that_link_only_to_a_late_original_are_settled_in_the_linear_pass(spark, monkeypatch):
+    monkeypatch.setattr(verification, "SHINGLES_PER_BLOCK", 8000)
+    monkeypatch.delattr(verification, "_stray_blocks")
+    original = prose(1, 300)
+    rows = [*((seed, edited(original, seed, 4)) for seed in range(200)), (200, original)]
+    assert similarity_groups(documents(spark, rows), 3, 0.9).select("component_id").distinct().collect() == [(0,)]
+
+
 def test_every_link_between_different_sets_is_listed_once(spark, monkeypatch):
     monkeypatch.setattr(verification, "SHINGLES_PER_BLOCK", 3000)
     rows = [(seed, edited(prose(seed % 4, 100), seed, seed % 5)) for seed in range(200)]
