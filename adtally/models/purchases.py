@@ -80,7 +80,7 @@ def _shortfall(expected: str, spread: float) -> str:
 
 
 def underperforming_campaigns(ads: DataFrame, limit: float = 3.0, held_out_days: int = HELD_OUT_DAYS) -> DataFrame:
-    """The named campaigns whose last days brought far fewer purchases than their own past or their peers suggest.
+    """Every named campaign's last days, and whether it ``is_underperforming`` its own past or its peers.
 
     ``shortfall_z`` compares with ``predicted_purchases``, and ``peer_shortfall_z`` with ``peer_purchases``, at the rate
     of the brand and region, so a campaign that never converted is not excused by its history. Both allow for chance,
@@ -93,4 +93,4 @@ def underperforming_campaigns(ads: DataFrame, limit: float = 3.0, held_out_days:
     spreads = before.selectExpr(*map(spread.format, YARDSTICKS.values())).toDF(*YARDSTICKS).first()
     scores = (f"{_shortfall(expected, spreads[name] or 0)} AS {name}" for name, expected in YARDSTICKS.items())
     scored = _campaign_totals(days, latest, held_out_days).selectExpr("*", *scores)
-    return scored.where(f"greatest({', '.join(YARDSTICKS)}) > {limit}")
+    return scored.selectExpr("*", f"greatest({', '.join(YARDSTICKS)}) > {limit} AS is_underperforming")

@@ -45,7 +45,7 @@ def predict_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def underperforming_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The campaigns whose last 28 days brought clearly fewer purchases than their clicks should have."""
+    """How far each campaign's last 28 days fell short of the purchases that its clicks should have brought."""
     return purchases.underperforming_campaigns(read_ads(spark, data_dir))
 
 

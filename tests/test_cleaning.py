@@ -5,12 +5,14 @@ from datetime import datetime, timedelta
 import pytest
 
 from adtally.cleaning import queries
+from adtally.cleaning.copies import ROW_KEY
 from adtally.cleaning.outliers import Baseline, flag_outliers
 from adtally.cleaning.quarantine import dropped_rows
 from adtally.cleaning.rows import clean_ad_rows, clean_campaigns
 from adtally.plans.cleaning_run import clean_exports
 from adtally.sources.feeds import ADS, read_feed
-from tests.comparing import assert_same_rows
+from adtally.warehouse.rows import read_ads
+from tests.comparing import assert_same_rows, final_plan
 from tests.exports import MORNING, ad, day, table, write_exports
 
 
@@ -94,3 +96,9 @@ def test_the_cleaning_run_stores_tables_and_report(spark, worked_dir, tmp_path):
     assert [release.read(name).count() for name in ("campaigns_clean", "sales_clean")] == [6, 3]
     assert ("ads", "spend_inr", 0, 1, 1) in release.read("numeric_profile").collect()
     assert ("store", 4, 1, day(1), day(1, 3)) in release.read("date_profile").collect()
+
+
+def test_copies_merge_without_sorting_and_only_named_labels_travel(spark, worked_dir):
+    plan = final_plan(read_ads(spark, worked_dir, ["region"]).select("region", "spend_inr"))
+    (exchange,) = (line for line in plan.splitlines() if "Exchange" in line)
+    assert "SortAggregate" not in plan and exchange.count("#") == len(["region", *ROW_KEY])

@@ -135,7 +135,9 @@ def test_a_sudden_drop_and_a_campaign_that_never_converts_stand_out(spark, ads):
         "if(campaign_name = 'Steady' OR campaign_name = 'Drops' AND (id > 27 OR id % 14 = 0), 6d, 0d) AS purchases",
         "0 AS metric_recalc_flag",
     )
-    listed = {row.campaign_name for row in purchases.underperforming_campaigns(union_all([ads, planted])).collect()}
+    scored = purchases.underperforming_campaigns(union_all([ads, planted]))
+    listed = {row.campaign_name for row in scored.collect() if row.is_underperforming}
+    assert 0.7 < scored.where("campaign_name <> 'Drops'").selectExpr("stddev(shortfall_z)").first()[0] < 1.15
     assert {"Drops", "Never"} <= listed and not {"Steady", "Unknown"} & listed and len(listed) <= 4
 
 
