@@ -26,6 +26,7 @@ from adtally.operators.frames import aggregate
 BANDS = (0, 1)
 PROFILE = "n_shingles bigint, digest binary, to_share array<bigint>"
 SEGMENT = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("below", "u1"), ("is_shared", "?")])
+SHARED_COUNTS = "doc_id bigint, own bigint, below bigint"
 ENTRIES = "key bigint, doc_id bigint, below int, segment int, is_whole boolean"
 
 
@@ -85,9 +86,9 @@ def _count_shared(segments: np.ndarray) -> pa.RecordBatch:
 def _suspects(sets: DataFrame, scheme: Scheme, total_shingles: int) -> DataFrame:
     """The sets that share enough segments to have a partner, and for each band whether it ``is_open``."""
     segments_at_most = int(len(BANDS) * scheme.segment_counts(np.array(1000), 0)) * total_shingles // 1000
-    buckets = parcels.buckets_for(segments_at_most)
-    posted = parcels.post(sets.select("doc_id", "text"), partial(_segments, scheme), _one_per_key, buckets)
-    counts = parcels.deliver(posted, SEGMENT, _count_shared, "doc_id bigint, own bigint, below bigint", _one_per_key)
+    route = parcels.route_for(segments_at_most)
+    posted = parcels.post(sets.select("doc_id", "text"), partial(_segments, scheme), _one_per_key, route)
+    counts = parcels.deliver(posted, route, SEGMENT, _count_shared, SHARED_COUNTS, _one_per_key)
     shared = aggregate(counts, ["doc_id"], "array(sum(own), sum(below)) AS shared")
     return (
         sets.join(shared, "doc_id")

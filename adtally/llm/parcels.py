@@ -3,27 +3,44 @@
 As rows, such records would take several times the bytes of the text. So the records that a batch sends to one
 bucket travel as one binary parcel, laid out byte by byte, in which Spark's shuffle compression finds the long runs
 that ids and positions have in their high bytes.
+
+A very large corpus has more buckets than a batch has records. Its parcels go first to *hubs*, each of which gathers
+from many batches for a run of buckets and packs anew. That takes one more shuffle, and keeps the parcels of both full.
 """
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from itertools import groupby, pairwise
+from math import ceil, isqrt
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adtally.llm import ragged
-from adtally.llm.runtime import map_texts
+from adtally.llm.runtime import Batches, map_texts
 from adtally.llm.words import scramble
 from adtally.session import shuffle_partitions
 
 # Notes in the records what those with equal keys learn from each other, and tells which must still meet all others.
 type Delegates = Callable[[np.ndarray], np.ndarray]
 
-PARCELS = "bucket bigint, parcel binary"
+PARCELS = "address bigint, parcel binary"
 RECORDS_PER_BUCKET = 1_000_000
+# Up to here, the words of a batch fill a parcel for each bucket with a few dozen records.
+MOST_DIRECT_BUCKETS = 16_384
+# Stands before a record on its way to a hub: the number of its bucket among those of the hub.
+LABEL = np.dtype("<u4")
+
+
+@dataclass(frozen=True)
+class Route:
+    """How many ``buckets`` there are, and how many of them share a hub. With one ``per_hub`` parcels go directly."""
+
+    buckets: int
+    per_hub: int
 
 
 def buckets_for(records: int) -> int:
@@ -31,20 +48,36 @@ def buckets_for(records: int) -> int:
     return records // RECORDS_PER_BUCKET + 1
 
 
-def pack(records: np.ndarray, addresses: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Parcels of a structured array. Records with equal ``addresses``, which are hashes, reach the same bucket."""
-    targets = (addresses % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
-    order = np.argsort(targets, kind="stable")
-    table = records.view(np.uint8).reshape(len(records), records.itemsize).take(order, axis=0)
-    bounds = ragged.run_bounds(targets[order])
+def route_for(records: int) -> Route:
+    """Hubs, where they are needed, are as many as each has buckets, so parcels are equally full on both legs."""
+    buckets = buckets_for(records)
+    return Route(buckets, isqrt(buckets) if buckets > MOST_DIRECT_BUCKETS else 1)
+
+
+def _bytes_of(records: np.ndarray) -> np.ndarray:
+    return records.view(np.uint8).reshape(len(records), records.itemsize)
+
+
+def _parcels(table: np.ndarray, addresses: np.ndarray) -> pa.RecordBatch:
+    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
+    table, bounds = table.take(order, axis=0), ragged.run_bounds(addresses[order])
     parcels = [table[start:end].T.tobytes() for start, end in pairwise(bounds.tolist())]
     return pa.record_batch(
-        {"bucket": targets[order[bounds[:-1]]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())}
+        {"address": addresses[order[bounds[:-1]]].astype(np.int64), "parcel": pa.array(parcels, pa.binary())}
     )
 
 
+def pack(records: np.ndarray, hashes: np.ndarray, route: Route) -> pa.RecordBatch:
+    """Parcels of a structured array. Records with equal ``hashes`` reach the same bucket."""
+    buckets = hashes % np.uint64(route.buckets)
+    if route.per_hub == 1:
+        return _parcels(_bytes_of(records), buckets)
+    hubs, labels = np.divmod(buckets, np.uint64(route.per_hub))
+    return _parcels(np.hstack([_bytes_of(labels.astype(LABEL)), _bytes_of(records)]), hubs)
+
+
 def post(
-    docs: DataFrame, records_of: Callable[[pa.RecordBatch], np.ndarray], delegates: Delegates, buckets: int
+    docs: DataFrame, records_of: Callable[[pa.RecordBatch], np.ndarray], delegates: Delegates, route: Route
 ) -> DataFrame:
     """Parcels of the records, with ``key`` and ``doc_id``, that batches of documents give.
 
@@ -53,20 +86,52 @@ def post(
 
     def parcels_of(batch: pa.RecordBatch) -> pa.RecordBatch:
         records = records_of(batch)
-        return pack(records, np.where(delegates(records), records["key"], scramble(records["doc_id"])), buckets)
+        return pack(records, np.where(delegates(records), records["key"], scramble(records["doc_id"])), route)
 
     # In a fixed order, a task that is run again chooses the same delegates.
     return map_texts(docs.sortWithinPartitions("doc_id", "text"), parcels_of, PARCELS)
 
 
-def _unpacked(batches: Iterator[pa.RecordBatch], record: np.dtype) -> Iterator[tuple[int, bytes]]:
+def _unpacked(batches: Batches, record_bytes: int) -> Iterator[tuple[int, bytes]]:
     for batch in batches:
-        for bucket, parcel in zip(batch["bucket"].to_pylist(), batch["parcel"].to_numpy(False)):
-            yield bucket, np.frombuffer(parcel, np.uint8).reshape(record.itemsize, -1).T.tobytes()
+        for address, parcel in zip(batch["address"].to_pylist(), batch["parcel"].to_numpy(False)):
+            yield address, np.frombuffer(parcel, np.uint8).reshape(record_bytes, -1).T.tobytes()
+
+
+def _dealt(parcels: DataFrame, turn: Column) -> DataFrame:
+    """Deal the parcels out to the tasks in turn. Each task gets its own in order of address."""
+    tasks = shuffle_partitions(parcels.sparkSession)
+    dealt = parcels.withColumn("task", (turn % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.drop("task").sortWithinPartitions("address")
+
+
+def _through_hubs(parcels: DataFrame, route: Route, record: np.dtype) -> DataFrame:
+    """Turn parcels for hubs into parcels for buckets, a bounded load at a time."""
+    labelled_bytes = LABEL.itemsize + record.itemsize
+    load = RECORDS_PER_BUCKET * labelled_bytes
+
+    def repacked(hub: int, held: bytearray) -> pa.RecordBatch:
+        labels, table = np.hsplit(np.frombuffer(held, np.uint8).reshape(-1, labelled_bytes), [LABEL.itemsize])
+        return _parcels(table, np.frombuffer(labels.tobytes(), LABEL) + np.uint64(hub * route.per_hub))
+
+    def relay(batches: Batches) -> Batches:
+        for hub, arrivals in groupby(_unpacked(batches, labelled_bytes), itemgetter(0)):
+            held = bytearray()
+            for _, content in arrivals:
+                if len(held) >= load:
+                    yield repacked(hub, held)
+                    held = bytearray()
+                held += content
+            yield repacked(hub, held)
+
+    # Spare tasks share a hub by sender. A sender that is run again thus gives every record to the same task.
+    lanes = max(shuffle_partitions(parcels.sparkSession) // ceil(route.buckets / route.per_hub), 1)
+    return _dealt(parcels, F.col("address") * lanes + F.spark_partition_id() % lanes).mapInArrow(relay, PARCELS)
 
 
 def deliver(
     parcels: DataFrame,
+    route: Route,
     record: np.dtype,
     handle: Callable[[np.ndarray], pa.RecordBatch],
     schema: str,
@@ -79,8 +144,8 @@ def deliver(
     """
     allowance = 2 * RECORDS_PER_BUCKET * record.itemsize
 
-    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, bucket in groupby(_unpacked(batches, record), itemgetter(0)):
+    def receive(batches: Batches) -> Batches:
+        for _, bucket in groupby(_unpacked(batches, record.itemsize), itemgetter(0)):
             held, limit = bytearray(), allowance
             for _, content in bucket:
                 held += content
@@ -92,6 +157,5 @@ def deliver(
                     limit = len(held) + allowance
             yield handle(np.frombuffer(held, record))
 
-    tasks = shuffle_partitions(parcels.sparkSession)
-    dealt = parcels.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
-    return dealt.sortWithinPartitions("bucket").mapInArrow(receive, schema)
+    for_buckets = parcels if route.per_hub == 1 else _through_hubs(parcels, route, record)
+    return _dealt(for_buckets, F.col("address")).mapInArrow(receive, schema)

@@ -53,10 +53,10 @@ def _windows(width: int, docs: pa.RecordBatch) -> np.ndarray:
     return windows
 
 
-def _return_repeats(buckets: int, windows: np.ndarray) -> pa.RecordBatch:
+def _return_repeats(route: parcels.Route, windows: np.ndarray) -> pa.RecordBatch:
     repeats = windows[~_first_holders(windows)]
     repeats["key"] = 0
-    return parcels.pack(repeats, scramble(repeats["doc_id"]), buckets)
+    return parcels.pack(repeats, scramble(repeats["doc_id"]), route)
 
 
 def _join_repeats(width: int, repeats: np.ndarray) -> pa.RecordBatch:
@@ -75,11 +75,11 @@ def _join_repeats(width: int, repeats: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _repeated_stretches(docs: DataFrame, width: int, buckets: int) -> DataFrame:
+def _repeated_stretches(docs: DataFrame, width: int, route: parcels.Route) -> DataFrame:
     """Stretches of words with their ``holder``. Each window that has earlier holders lies in a stretch of one."""
-    posted = parcels.post(docs.where("doc_id IS NOT NULL"), partial(_windows, width), _first_holders, buckets)
-    repeats = parcels.deliver(posted, WINDOW, partial(_return_repeats, buckets), parcels.PARCELS, _first_holders)
-    return parcels.deliver(repeats, WINDOW, partial(_join_repeats, width), STRETCHES)
+    posted = parcels.post(docs.where("doc_id IS NOT NULL"), partial(_windows, width), _first_holders, route)
+    repeats = parcels.deliver(posted, route, WINDOW, partial(_return_repeats, route), parcels.PARCELS, _first_holders)
+    return parcels.deliver(repeats, route, WINDOW, partial(_join_repeats, width), STRETCHES)
 
 
 def _shipments(stretches: DataFrame, blocks: int) -> DataFrame:
@@ -186,8 +186,8 @@ def duplicate_spans(docs: DataFrame, width: int = 13) -> DataFrame:
     """
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
     text_bytes = docs.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    blocks = parcels.buckets_for(text_bytes // BYTES_PER_WORD)
-    shipments = _shipments(settle(_repeated_stretches(docs, width, blocks)), blocks)
+    route = parcels.route_for(text_bytes // BYTES_PER_WORD)
+    shipments = _shipments(settle(_repeated_stretches(docs, width, route)), route.buckets)
     # Null-safe like the join in remove_repeats, so that both can read one shuffle of the texts.
     senders = docs.join(shipments, F.expr("doc_id <=> sender")).selectExpr("*", "xxhash64(text) AS text_hash")
     texts = map_texts(senders, _cut_shipments, BLOCK_TEXTS)

@@ -5,8 +5,9 @@ import pytest
 from adtally.llm import parcels
 
 
-@pytest.fixture
-def overfull_buckets(monkeypatch) -> None:
-    """Give a small corpus many buckets, and each more records than it should hold at once."""
-    monkeypatch.setattr(parcels, "buckets_for", lambda records: records // 5000 + 1)
+@pytest.fixture(params=[parcels.MOST_DIRECT_BUCKETS, 1], ids=["directly", "through_hubs"])
+def overfull_buckets(monkeypatch, request) -> None:
+    """Give a small corpus many buckets, reached either way, and each more records than it should hold at once."""
+    monkeypatch.setattr(parcels, "MOST_DIRECT_BUCKETS", request.param)
+    monkeypatch.setattr(parcels, "buckets_for", lambda records: records // 5000 + 4)
     monkeypatch.setattr(parcels, "RECORDS_PER_BUCKET", 100)
