@@ -17,11 +17,13 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from adtally.llm import ragged
 from adtally.llm.projection_forest import Forest
 from adtally.llm.runtime import prepare, settle
 from adtally.operators.frames import aggregate
+from adtally.operators.joins import lookup_join
 from adtally.operators.ranking import top_per_group
 
 PAIRS = "query_id bigint, vec_id bigint, score double"
@@ -32,7 +34,9 @@ DISTANCES_AT_ONCE = 2_000_000
 class SearchSettings:
     """``sample_size`` vectors fit the trees, and ``trial_queries`` queries set the leaves to visit for ``recall``.
 
-    A larger sample allows deeper trees. A leaf with more than ``vectors_per_task`` vectors or visitors is divided.
+    Leaves hold about ``leaf_size`` vectors as far as the sample can split them, and on average never more than
+    ``vectors_per_task``: for that, trees grow by up to one level per dimension. A leaf that still has more vectors or
+    visitors is divided among tasks.
     """
 
     trees: int = 8
@@ -114,11 +118,36 @@ def _sample(rows: DataFrame, size: int, seed: int) -> pa.Table:
     return drawn.where(f"draw < {size:d}").orderBy("draw", "vec_id").limit(size).drop("draw").toArrow()
 
 
-def _fit(index: DataFrame, k: int, settings: SearchSettings) -> Forest:
-    sample = np.unique(_matrix(_sample(index, settings.sample_size, settings.seed)), axis=0)
-    # With twice k sampled vectors in every leaf, any leaf alone has enough candidates.
-    leaves = min(index.count() // settings.leaf_size, len(sample) // max(settings.least_sample_per_leaf, 2 * k + 2))
-    return Forest.fit(sample, settings.trees if leaves > 1 else 1, max(leaves.bit_length() - 1, 0), settings.seed)
+def _stocked_leaves(forest: Forest, sample: np.ndarray, k: int) -> np.ndarray:
+    """For each cell of the first tree, leaves that together hold more than ``k`` vectors, or none if any leaf does.
+
+    Lower levels can leave a leaf empty. A query that also visits these is sure of enough candidates.
+    """
+    count = min(k + 1, len(sample)) if forest.lower_levels else 0
+    leaves = np.sort(forest.leaves_of(sample)[:, 0])
+    firsts = np.searchsorted(leaves >> forest.lower_levels, np.arange(forest.cells_per_tree))
+    return leaves[np.minimum(firsts, len(leaves) - count)[:, None] + np.arange(count)]
+
+
+def _fit(index: DataFrame, k: int, settings: SearchSettings) -> tuple[Forest, np.ndarray]:
+    """The forest and its ``_stocked_leaves``."""
+    sample, size = np.unique(_matrix(_sample(index, settings.sample_size, settings.seed)), axis=0), index.count()
+    # With twice k sampled vectors in every cell, any cell alone has enough candidates.
+    cells = min(size // settings.leaf_size, len(sample) // max(settings.least_sample_per_leaf, 2 * k + 2))
+    depth = max(cells.bit_length() - 1, 0)
+    lower_levels = min(((size >> depth) // settings.vectors_per_task).bit_length(), sample.shape[1]) if depth else 0
+    forest = Forest.fit(sample, settings.trees if depth else 1, depth, settings.seed, lower_levels)
+    return forest, _stocked_leaves(forest, sample, k)
+
+
+def visits_for_recall(forest: Forest, queries: np.ndarray, neighbours: list[np.ndarray], recall: float) -> int:
+    """Let all queries take a leaf in turn until they have met that share of their ``neighbours``, given as vectors."""
+    searches = [(forest.search(query), forest.leaves_of(own)) for query, own in zip(queries, neighbours)]
+    total, visits = sum(map(len, neighbours)), 0
+    while total - sum(len(unmet) for _, unmet in searches) < ceil(recall * total):
+        searches = [(leaves, unmet[(unmet != next(leaves)).all(axis=1)]) for leaves, unmet in searches if len(unmet)]
+        visits += 1
+    return max(visits, len(forest.offsets))
 
 
 def _leaves_to_visit(forest: Forest, index: DataFrame, trials: pa.Table, k: int, recall: float) -> int:
@@ -127,33 +156,37 @@ def _leaves_to_visit(forest: Forest, index: DataFrame, trials: pa.Table, k: int,
     neighbours = index.join(truth.hint("broadcast"), "vec_id").toArrow()
     if not len(neighbours):
         return 1
-    homes, askers = forest.leaves_of(_matrix(neighbours)), np.asarray(neighbours["query_id"])
-    visits = []
-    for query_id, query in zip(trials["vec_id"].to_pylist(), _matrix(trials)):
-        turn_of_leaf = np.argsort(list(forest.search(query)))
-        visits += (turn_of_leaf[homes[askers == query_id]].min(axis=1) + 1).tolist()
-    return max(sorted(visits)[ceil(recall * len(visits)) - 1], len(forest.offsets))
+    points, askers = _matrix(neighbours), np.asarray(neighbours["query_id"])
+    by_query = [points[askers == query_id] for query_id in trials["vec_id"].to_pylist()]
+    return visits_for_recall(forest, _matrix(trials), by_query, recall)
 
 
-def _with_leaves(rows: DataFrame, forest: Broadcast, visits: int | None = None) -> DataFrame:
+def _with_leaves(rows: DataFrame, fitted: Broadcast, visits: int | None = None) -> DataFrame:
     """Add the ``leaves`` that hold each vector or, given a number of ``visits``, those that its search reaches."""
+    step = DISTANCES_AT_ONCE // (visits or 1) + 1
 
-    def leaves(vectors: pa.Array) -> pa.Array:
-        points = _matrix(pa.table({"embedding": vectors}))
+    def leaves(points: np.ndarray) -> np.ndarray:
+        forest, stocked = fitted.value
+        homes = forest.leaves_of(points)
         if visits is None:
-            found = forest.value.leaves_of(points)
-        else:
-            found = np.array([np.fromiter(forest.value.search(point), np.int32, visits) for point in points])
-        return ragged.to_lists(found.astype(np.int32).ravel(), found.shape[1] * np.arange(len(found) + 1))
+            return homes
+        reached = np.array([np.fromiter(forest.search(point), np.int64, visits) for point in points])
+        return np.hstack([reached, stocked[homes[:, 0] >> forest.lower_levels]])
+
+    def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (batch.slice(start, step) for batch in batches for start in range(0, len(batch), step)):
+            found = leaves(_matrix(block))
+            bounds = found.shape[1] * np.arange(len(found) + 1)
+            yield block.append_column("leaves", ragged.to_lists(found.ravel(), bounds))
 
-    return rows.withColumns({"leaves": F.arrow_udf(leaves, "array<int>")("embedding"), "is_query": F.lit(bool(visits))})
+    schema = StructType([*rows.schema, StructField("leaves", ArrayType(LongType()))])
+    return rows.mapInArrow(route, schema).withColumn("is_query", F.lit(bool(visits)))
 
 
 def _in_parts(routed: DataFrame, rows_per_task: int) -> DataFrame:
     """A crowded leaf is a grid of parts. A vector goes to one of its rows, and a query to one of its columns."""
-    visits = routed.selectExpr("explode(leaves) AS leaf", "is_query", "vec_id", "embedding")
+    visits = routed.selectExpr("explode(array_distinct(leaves)) AS leaf", "is_query", "vec_id", "embedding")
     sides = {"height": "NOT is_query", "width": "is_query"}
-    # One row per leaf of the forest, whose size the sample bounds.
     grids = aggregate(
         visits, ["leaf"], *(f"ceil(count_if({test}) / {rows_per_task:d}) AS {side}" for side, test in sides.items())
     )
@@ -162,7 +195,7 @@ def _in_parts(routed: DataFrame, rows_per_task: int) -> DataFrame:
         transform(sequence(0, height - 1), row -> row * width + pmod(hash(vec_id), width)),
         transform(sequence(0, width - 1), column -> pmod(hash(vec_id), height) * width + column)
     )"""
-    sized = visits.join(F.broadcast(settle(grids.where("height * width > 0"))), "leaf")
+    sized = lookup_join(visits, settle(grids.where("height * width > 0")), ["leaf"], "inner", ["vec_id"])
     return sized.selectExpr(*visits.columns, f"explode({parts}) AS part")
 
 
@@ -211,10 +244,11 @@ def nearest_neighbours(
     distinct = top_per_group(_one_per_id(usable_vectors(vectors), dimensions), ["embedding"], ["vec_id"], k + 1)
     index = settle(distinct.drop("rank_no"))
 
-    forest = _fit(index, k, settings)
+    forest, stocked = _fit(index, k, settings)
     trials = _sample(queries, settings.trial_queries, settings.seed + 1)
     visits = _leaves_to_visit(forest, index, trials, k, settings.recall)
-    shared_forest = spark.sparkContext.broadcast(forest)
-    routed = settle(_with_leaves(index, shared_forest).union(_with_leaves(queries, shared_forest, visits)))
+    # Both have a few numbers per cell, and the sample bounds the cells.
+    fitted = spark.sparkContext.broadcast((forest, stocked))
+    routed = settle(_with_leaves(index, fitted).union(_with_leaves(queries, fitted, visits)))
     met = _in_parts(routed, settings.vectors_per_task).repartition("leaf", "part")
     return _ranked(met.sortWithinPartitions("leaf", "part", "is_query").mapInArrow(partial(_rerank, k), PAIRS), k)

@@ -1,4 +1,9 @@
-"""A forest of random-projection trees. All trees are complete and have one depth, so each is stored as a heap."""
+"""A forest of random-projection trees. All trees are complete and have one depth, so nodes are numbered as in a heap.
+
+The upper levels have a hyperplane of their own for every node, and end in *cells* that a sample is too thin to split
+in that way. Any further level halves each cell along one more random axis, which the cells of a tree share. So a
+level doubles the leaves and adds just one number per cell, and the forest stays small however deep it is.
+"""
 
 import heapq
 from collections.abc import Iterator
@@ -19,54 +24,87 @@ def _direction(points: np.ndarray, random: np.random.Generator) -> np.ndarray:
     return direction / (np.linalg.norm(direction) or 1)
 
 
+def _axes(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    """Directions between random points, set at right angles so that no cut repeats another."""
+    return np.linalg.qr((random.choice(points, count) - random.choice(points, count)).T).Q.T
+
+
 @dataclass(frozen=True)
 class Forest:
-    """The hyperplanes by tree and node. Leaves are numbered through all trees."""
+    """By tree: the upper hyperplanes, the lower ``axes``, and where along each of them a cell has its middle.
+
+    Leaves are numbered through all trees.
+    """
 
     normals: np.ndarray
     offsets: np.ndarray
+    axes: np.ndarray
+    middles: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, trees: int, depth: int, seed: int) -> "Forest":
-        """Every split halves the sample, which needs at least two to the ``depth`` points."""
+    def fit(cls, sample: np.ndarray, trees: int, depth: int, seed: int, lower_levels: int = 0) -> "Forest":
+        """The sample needs two to the ``depth`` points, and at least as many dimensions as ``lower_levels``."""
         random = np.random.default_rng(seed)
-        forest = cls(np.zeros((trees, 2**depth, sample.shape[1])), np.zeros((trees, 2**depth)))
-        for normals, offsets in zip(forest.normals, forest.offsets):
+        cells, dimensions = 2**depth, sample.shape[1]
+        shapes = (cells, dimensions), (cells,), (lower_levels, dimensions), (cells, lower_levels)
+        forest = cls(*(np.zeros((trees, *shape)) for shape in shapes))
+        for normals, offsets, axes, middles in zip(forest.normals, forest.offsets, forest.axes, forest.middles):
             points_of = {1: sample}
-            for node in range(1, 2**depth):
+            for node in range(1, cells):
                 points = points_of.pop(node)
                 normals[node] = _direction(points, random)
                 heights = points @ normals[node]
                 offsets[node] = np.median(heights)
                 points_of[2 * node], points_of[2 * node + 1] = np.array_split(points[np.argsort(heights)], 2)
+            if lower_levels:
+                axes[:] = _axes(sample, lower_levels, random)
+                middles[:] = [np.median(points @ axes.T, axis=0) for points in points_of.values()]
         return forest
 
     @property
-    def leaves_per_tree(self) -> int:
+    def cells_per_tree(self) -> int:
         return self.offsets.shape[1]
 
+    @property
+    def lower_levels(self) -> int:
+        return self.axes.shape[1]
+
+    @property
+    def leaves_per_tree(self) -> int:
+        return self.cells_per_tree << self.lower_levels
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, its leaf in each tree."""
         leaves = np.ones((len(vectors), len(self.offsets)), np.int64)
         for tree, nodes in enumerate(leaves.T):
-            for _ in range(self.leaves_per_tree.bit_length() - 1):
+            for _ in range(self.cells_per_tree.bit_length() - 1):
                 heights = np.einsum("ij,ij->i", vectors, self.normals[tree, nodes])
                 nodes[:] = 2 * nodes + (heights > self.offsets[tree, nodes])
+            for is_above in (vectors @ self.axes[tree].T > self.middles[tree, nodes - self.cells_per_tree]).T:
+                nodes[:] = 2 * nodes + is_above
             nodes += (tree - 1) * self.leaves_per_tree
         return leaves
 
+    def _lower_margin(self, query: np.ndarray, tree: int, node: int) -> float:
+        level = node.bit_length() - self.cells_per_tree.bit_length()
+        cell = (node >> level) - self.cells_per_tree
+        return float(self.axes[tree, level] @ query) - self.middles.item(tree, cell, level)
+
     def search(self, query: np.ndarray) -> Iterator[int]:
         """All leaves, the most promising first.
 
         The trees share one priority queue, so effort goes to whichever has the closest call. A branch costs the sum
         of the squared distances to the hyperplanes that the query must cross to reach it.
         """
-        width = self.leaves_per_tree
+        cells, width = self.cells_per_tree, self.leaves_per_tree
         queue = [(0.0, tree, 1) for tree in range(len(self.offsets))]
         while queue:
             cost, tree, node = heapq.heappop(queue)
             while node < width:
-                margin = float(self.normals[tree, node] @ query) - self.offsets.item(tree, node)
+                if node < cells:
+                    margin = float(self.normals[tree, node] @ query) - self.offsets.item(tree, node)
+                else:
+                    margin = self._lower_margin(query, tree, node)
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield (tree - 1) * width + node

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from adtally.llm import queries
-from adtally.llm.neighbours import SearchSettings, nearest_neighbours
+from adtally.llm.neighbours import SearchSettings, nearest_neighbours, visits_for_recall
 from adtally.llm.projection_forest import Forest
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import stored_rows, with_clashing_columns
@@ -54,6 +54,37 @@ def test_a_search_starts_in_the_own_leaves_and_reaches_all():
     assert sorted(order[:3]) == forest.leaves_of(points)[7].tolist() and sorted(order) == list(range(48))
 
 
+def test_lower_levels_divide_the_cells_and_are_searched_alike():
+    points = np.random.default_rng(1).normal(size=(500, 8))
+    forest = Forest.fit(points[100:], trees=3, depth=2, seed=0, lower_levels=3)
+    order = list(forest.search(points[7]))
+    assert sorted(order[:3]) == forest.leaves_of(points)[7].tolist() and sorted(order) == list(range(96))
+    assert len(np.unique(forest.leaves_of(points))) > 90
+
+
+def test_lower_levels_cut_the_candidates_that_a_recall_takes():
+    points = np.random.default_rng(1).normal(size=(60_000, 10))
+    asked = points[-60:]
+    truth = [points[np.argsort(np.linalg.norm(points - query, axis=1))[1:11]] for query in asked]
+
+    def candidates(lower_levels: int) -> int:
+        forest = Forest.fit(points[:500], trees=8, depth=4, seed=0, lower_levels=lower_levels)
+        sizes = np.bincount(forest.leaves_of(points).ravel(), minlength=8 * forest.leaves_per_tree)
+        visits = visits_for_recall(forest, asked, truth, 0.97)
+        return sum(sizes[np.fromiter(forest.search(query), int, visits)].sum() for query in asked)
+
+    assert candidates(lower_levels=6) < candidates(lower_levels=0) / 4
+
+
+def test_queries_far_from_all_vectors_still_get_ten_from_deep_trees(spark):
+    random = np.random.default_rng(1)
+    on_a_line = random.normal(size=(3000, 1)) + 1e-3 * random.normal(size=(3000, 12))
+    vectors = spark.createDataFrame(list(enumerate(on_a_line.tolist())), VECTORS)
+    strays = spark.createDataFrame(list(enumerate((50 * random.normal(size=(40, 12))).tolist(), 5000)), VECTORS)
+    settings = SearchSettings(trees=2, sample_size=120, recall=0.0, vectors_per_task=8)
+    assert nearest_neighbours(vectors, strays, settings=settings).count() == 400
+
+
 def test_odd_rows_and_ties(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [(0, [1.0, 1.0]), (9, [1.0, 2.0]), (9, [1.0, 2.0]), (8, [2.0, 1.0]), (7, [1.0, 1.0]), (None, [1.0, 1.0])]
