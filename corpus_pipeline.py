@@ -3,6 +3,9 @@
 Every stage's result is written as Parquet and read again by the next, so a failure repeats only one stage.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,10 @@ from adtally.llm.packing import cut_documents, pack_pieces
 from adtally.llm.quality import judge_quality
 from adtally.llm.runtime import settle
 from adtally.llm.substring_dedup import remove_repeats
+from adtally.session import get_session
 from adtally.sources.feeds import read_input
+from adtally.sources.files import full_uri
+from adtally.sources.releases import begin_release, finished_run
 
 
 def _with_row(docs: DataFrame, key: str) -> DataFrame:
@@ -71,3 +77,46 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def _amounts(result: DataFrame, is_packed: bool) -> dict[str, int]:
+    if is_packed:
+        amounts = "count(*) AS pieces", "count_if(offset = 0) AS sequences", "coalesce(sum(length), 0) AS tokens"
+    else:
+        amounts = "count(*) AS documents", "coalesce(sum(n_chars), 0) AS chars"
+    return result.selectExpr(*amounts).first().asDict()
+
+
+def publish(
+    spark: SparkSession, data_dir: str, output_dir: str, run_name: str | None = None
+) -> dict[str, dict[str, int]]:
+    """Like ``run``, but keep every stage's result, and tell how much is left after each.
+
+    A stage publishes a table of its own name as a release of ``output_dir/<name>``. Started again under the same
+    ``run_name``, the job skips the stages that this run has finished from the same source. So a name stands for one
+    state of the documents; take a new one, or none, once they have changed.
+    """
+    docs, source = read_input(spark, data_dir, "documents"), full_uri(spark, data_dir)
+    left = {}
+    for name, stage in STAGES:
+        folder = f"{output_dir}/{name}"
+        release = finished_run(spark, folder, run_name)
+        if release is None or release.details()["source"] != source:
+            release = begin_release(spark, folder, run_name)
+            stored = release.write(name, stage(spark, docs, data_dir))
+            release.publish(source=source, left=_amounts(stored, is_packed=stage is pack_sequences))
+        docs, source, left[name] = release.read(name), full_uri(spark, release.path), release.details()["left"]
+    return left
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="gets a subfolder for each stage")
+    parser.add_argument("--run-name", help="lets a stopped run go on where it was")
+    for name, amounts in publish(**vars(parser.parse_args(arguments)), spark=get_session()).items():
+        print(f"{name}:", ", ".join(f"{amount:,} {unit}" for unit, amount in amounts.items()))
+
+
+if __name__ == "__main__":
+    main()
