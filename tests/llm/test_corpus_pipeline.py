@@ -5,6 +5,7 @@ import pytest
 import corpus_pipeline
 from adtally.llm.runtime import settle
 from adtally.sources.feeds import read_input
+from adtally.sources.releases import published_releases, read_table
 from tests.llm.corpora import ODD_TEXTS, edited, prose, with_clashing_columns
 from tests.llm.tokens import library_ids
 
@@ -62,3 +63,27 @@ def test_the_whole_run(spark, small_dir):
     pieces = corpus_pipeline.run(spark, small_dir)
     assert 0.5 < pieces.select("doc_id").distinct().count() / read_input(spark, small_dir, "documents").count() < 0.95
     assert pieces.where("octet_length(ids) != 4 * length OR offset + length > 1024").isEmpty()
+
+
+def test_a_stopped_run_goes_on_and_other_documents_start_anew(spark, tmp_path, monkeypatch, capsys):
+    def stop(spark, docs, data_dir):
+        raise InterruptedError
+
+    first, other, output = (str(tmp_path / name) for name in ("first", "other", "output"))
+    table(spark, [(1, clean_text(1)), (2, "too short")]).write.parquet(f"{first}/documents.parquet")
+    table(spark, []).write.parquet(f"{other}/documents.parquet")
+    quality, *_, packing = corpus_pipeline.STAGES
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [quality, ("packing", stop)])
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.publish(spark, first, output, "april")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("quality_rules", stop), packing])
+    left = corpus_pipeline.publish(spark, first, output, "april")
+    assert left["quality_rules"] == {"documents": 1, "chars": len(clean_text(1))}
+    assert left["packing"] == {"pieces": 1, "sequences": 1, "tokens": len(library_ids(clean_text(1))) + 1}
+    assert read_table(spark, f"{output}/packing", "packing").first().doc_id == 1
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [quality, packing])
+    corpus_pipeline.main([other, output, "--run-name", "april"])
+    assert "packing: 0 pieces, 0 sequences, 0 tokens" in capsys.readouterr().out
+    assert len(published_releases(spark, f"{output}/packing")) == 2
