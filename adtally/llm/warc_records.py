@@ -16,6 +16,9 @@ LINE_END = b"\r\n"
 BLANK_LINE = 2 * LINE_END
 # A gzip header with one extra field, "sl", of eight bytes: the member's size, and the record's.
 MEMBER_START = b"\x1f\x8b\x08\x04\x00\x00\x00\x00\x00\xff\x0c\x00sl\x08\x00"
+GZIP_MAGIC = MEMBER_START[:3]
+# Deflate can leave this many bytes in a row as they are.
+LONGEST_STORED_BLOCK = 65_535
 TWO_NUMBERS = struct.Struct("<II")
 HEADER_READ_BYTES = 1024
 READ_BYTES = 16 * 1024
@@ -40,6 +43,8 @@ class _Member(io.RawIOBase):
         self._pending = file.read(len(MEMBER_START) + TWO_NUMBERS.size)
         states_size = self._pending[: -TWO_NUMBERS.size] == MEMBER_START
         self.stated_end = start + TWO_NUMBERS.unpack_from(self._pending, len(MEMBER_START))[0] if states_size else None
+        if states_size and self.stated_end <= file.tell():
+            raise ValueError("a gzip member states an impossible size")
 
     def readable(self) -> bool:
         return True
@@ -111,12 +116,54 @@ def _records_of(stream: BinaryIO) -> Iterator[Record]:
         record.skip_block()
 
 
+def _is_gzipped(file: BinaryIO, start: int) -> bool:
+    file.seek(start)
+    return file.read(len(GZIP_MAGIC)) == GZIP_MAGIC
+
+
+def _starts_members(file: BinaryIO, start: int, size: int) -> bool:
+    """A payload can itself be an archive. But its members cannot follow one another beyond one stored block."""
+    proven_at = min(start + LONGEST_STORED_BLOCK + 1, size)
+    try:
+        while start < proven_at:
+            content = io.BufferedReader(member := _Member(file, start))
+            if content.read(5) != b"WARC/":
+                return False
+            while content.read(READ_BYTES):
+                pass
+            start = member.end
+    except (ValueError, zlib.error):
+        return False
+    return True
+
+
+def _first_member(file: BinaryIO, start: int, end: int, size: int) -> int:
+    """The first offset from ``start`` on at which a member of the archive starts, or ``end`` if none lies before it."""
+    for at in range(start, end, READ_BYTES):
+        file.seek(at)
+        stretch = file.read(min(READ_BYTES, end - at) + len(GZIP_MAGIC) - 1)
+        for found in re.finditer(GZIP_MAGIC, stretch):
+            if _starts_members(file, at + found.start(), size):
+                return at + found.start()
+    return end
+
+
+def member_range(file: BinaryIO, start: int, end: int) -> tuple[int, int]:
+    """Move any two offsets on to where gzip members start, so that neighbouring ranges share out all records.
+
+    A plain file, or one that is gzipped as a whole, belongs to the range that starts at 0. The others are empty.
+    """
+    size = file.seek(0, io.SEEK_END)
+    if not _is_gzipped(file, 0):
+        return (size, size) if start else (0, size)
+    first = start and _first_member(file, start, end, size)
+    return (first, _first_member(file, end, size, size)) if first < end else (size, size)
+
+
 def read_records(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
     """The records of the gzip members from ``start`` to ``end``, or of a whole plain file. Damage is a ValueError."""
-    file.seek(start)
-    is_gzipped = file.read(2) == MEMBER_START[:2]
-    file.seek(start)
-    if not is_gzipped:
+    if not _is_gzipped(file, start):
+        file.seek(start)
         yield from _records_of(file)
         return
     while start < end:
@@ -127,3 +174,5 @@ def read_records(file: BinaryIO, start: int, end: int) -> Iterator[Record]:
             if member.stated_end and record.unread:
                 break
         start = member.end
+    if start > end:
+        raise ValueError(f"a gzip member runs past offset {end}")

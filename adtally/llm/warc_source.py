@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import chain, pairwise
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
 from adtally.llm.runtime import SLICE_BYTES, prepare
-from adtally.llm.warc_records import BLANK_LINE, Record, encode_record, read_records
+from adtally.llm.warc_records import BLANK_LINE, Record, encode_record, member_range, read_records
 from adtally.sources.files import full_uri
 
 RECORDS = """record_type string, record_id string, target_uri string, date string, refers_to string,
@@ -72,6 +73,15 @@ def _holds(condition: source.Filter, row: dict) -> bool | None:
     return None if value is None else COMPARISONS[type(condition)](value, condition.value)
 
 
+class FileRange(NamedTuple):
+    """Bytes of an archive. The range ``is_exact`` if records are known to start at both its offsets."""
+
+    path: str
+    start: int
+    end: int
+    is_exact: bool
+
+
 class WarcReader(source.DataSourceReader):
     """Options: ``path``, a file or folder, and ``partitionBytes``, the compressed size of a task's share."""
 
@@ -93,8 +103,10 @@ class WarcReader(source.DataSourceReader):
             else:
                 yield condition
 
-    def _ranges(self) -> Iterator[tuple[str, int, int]]:
-        """Files written here count once a manifest lists them, with offsets to split at. Others are read whole."""
+    def _ranges(self) -> Iterator[FileRange]:
+        """Files written here count once a manifest lists them, with offsets to split at. Other gzipped ones are cut
+        anywhere, and each task finds the members of its range. Plain ones are read whole.
+        """
         file_system, path = fs.FileSystem.from_uri(self.uri)
         top = file_system.get_file_info(path)
         listed = [top] if top.is_file else file_system.get_file_info(fs.FileSelector(path, recursive=True))
@@ -103,18 +115,20 @@ class WarcReader(source.DataSourceReader):
             if name.startswith(MANIFEST_PREFIX) and name.endswith(".json"):
                 with file_system.open_input_file(file.path) as manifest:
                     for archive, offsets in json.load(manifest).items():
-                        yield from ((file.path.removesuffix(name) + archive, *span) for span in pairwise(offsets))
+                        archive_path = file.path.removesuffix(name) + archive
+                        yield from (FileRange(archive_path, *span, is_exact=True) for span in pairwise(offsets))
             elif file is top or name.endswith((".warc", ".warc.gz")) and not name.startswith((OWN_PREFIX, "_", ".")):
-                yield file.path, 0, file.size
+                starts = range(0, file.size, self.partition_bytes) if name.endswith(".gz") else [0]
+                yield from (FileRange(file.path, *span, is_exact=False) for span in pairwise([*starts, file.size]))
 
     def partitions(self) -> list[source.InputPartition]:
         shares, size = [[]], 0
-        for path, start, end in self._ranges():
-            if size and size + end - start > self.partition_bytes:
+        for part in self._ranges():
+            if size and size + part.end - part.start > self.partition_bytes:
                 shares.append([])
                 size = 0
-            shares[-1].append((path, start, end))
-            size += end - start
+            shares[-1].append(part)
+            size += part.end - part.start
         return list(map(source.InputPartition, shares))
 
     def _wanted_row(self, record: Record) -> dict | None:
@@ -127,11 +141,12 @@ class WarcReader(source.DataSourceReader):
             row.update(zip(BLOCK_COLUMNS, record.read_block()))
         return row
 
-    def _rows(self, path: str, start: int, end: int) -> Iterator[dict]:
+    def _rows(self, path: str, start: int, end: int, is_exact: bool) -> Iterator[dict]:
         file_system, _ = fs.FileSystem.from_uri(self.uri)
         with io.BufferedReader(file_system.open_input_file(path), MEGABYTE) as file:
             try:
-                yield from filter(None, map(self._wanted_row, read_records(file, start, end)))
+                span = (start, end) if is_exact else member_range(file, start, end)
+                yield from filter(None, map(self._wanted_row, read_records(file, *span)))
             except (ValueError, zlib.error) as error:
                 raise ValueError(f"cannot read {path}: {error}") from error
 

@@ -3,12 +3,15 @@
 import base64
 import gzip
 import hashlib
+import io
+import random
 import shutil
+from itertools import pairwise
 
 import pytest
 
 from adtally.llm import queries
-from adtally.llm.warc_records import encode_record
+from adtally.llm.warc_records import encode_record, member_range, read_records
 from adtally.llm.warc_source import read_warc, write_warc
 from adtally.llm.web_archive import archive_index, archive_pages
 from tests.comparing import assert_same_rows, final_plan
@@ -72,6 +75,36 @@ def test_archives_of_other_tools(spark, tmp_path):
     assert_same_rows(found.select("target_uri", "content_length", "payload"), [("b", 10, b"WARC/1.0\r\n")] * 3)
 
 
+def nesting_archive(level: int) -> list[bytes]:
+    """Members of which every third holds an archive of its own, shorter or longer than a stored block."""
+    noise = random.Random(1).randbytes
+    inner = [gzip.compress(plain_record("resource", "inner", noise(900))) for _ in range(150)]
+    blocks = [noise(number * 500) if number % 3 else b"".join(inner[: 5 * number + 1]) for number in range(31)]
+    return [gzip.compress(plain_record("resource", str(uri), block), level) for uri, block in enumerate(blocks)]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("step", [7001, 100_000])
+def test_any_cuts_share_out_the_outer_records(level, step):
+    members = b"".join(nesting_archive(level))
+    for archive in (members, gzip.decompress(members), gzip.compress(gzip.decompress(members), level)):
+        file = io.BytesIO(archive)
+        spans = [member_range(file, *cuts) for cuts in pairwise([*range(0, len(archive), step), len(archive)])]
+        found = [record.headers["warc-target-uri"] for span in spans for record in read_records(file, *span)]
+        assert found == list(map(str, range(31)))
+
+
+def test_a_range_that_ends_within_a_member_is_an_error():
+    with pytest.raises(ValueError, match="runs past offset 9"):
+        list(read_records(io.BytesIO(nesting_archive(6)[0]), 0, 9))
+
+
+def test_a_large_archive_of_another_tool_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(nesting_archive(6)))
+    found = read_warc(spark, str(tmp_path), "target_uri string", partitionBytes=250_000).rdd.glom().collect()
+    assert sum(map(bool, found)) > 3 and [row.target_uri for task in found for row in task] == list(map(str, range(31)))
+
+
 def test_unwanted_payloads_are_never_inflated(spark, tmp_path):
     # The end of the first record is corrupted on purpose.
     damaged = encode_record({"WARC-Type": "request"}, prose(1, 90_000).encode(), 1)[:-900] + b"\xff" * 900
