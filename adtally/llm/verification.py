@@ -7,6 +7,7 @@ a group costs about one comparison per member.
 """
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from adtally.llm import ragged
 from adtally.llm.runtime import settle
 from adtally.llm.segments import Scheme, shingle_sets
+from adtally.llm.words import scramble
 from adtally.operators.components import connected_components
 from adtally.operators.frames import aggregate
 from adtally.operators.ordering import running_totals
@@ -61,8 +63,24 @@ class _Tile:
         met, size = np.flatnonzero(is_met[:own]), self.sizes[own]
         return met[self.scheme.are_similar(np.minimum(self.sizes[met], size), np.maximum(self.sizes[met], size))]
 
+    @cached_property
+    def parities(self) -> np.ndarray:
+        """For each set a bitmap, twice as long as the mean set, in which each of its shingles has flipped one bit."""
+        n_words = int(self.sizes.mean()) // 32 + 1
+        words, bits = np.divmod(scramble(self.shingles) % np.uint64(64 * n_words), np.uint64(64))
+        parities = np.zeros((len(self.sizes), n_words), np.uint64)
+        np.bitwise_xor.at(parities, (ragged.owners(self.bounds), words), np.uint64(1) << bits)
+        return parities
+
+    def may_link(self, own: int, others: np.ndarray) -> np.ndarray:
+        """Two sets differ in at least as many shingles as bits. That rules out near misses, such as filled-in forms."""
+        differing = np.bitwise_count(self.parities[others] ^ self.parities[own]).sum(axis=1, dtype=np.int64)
+        both = self.sizes[own] + self.sizes[others]
+        return self.scheme.are_similar(both - differing, both + differing)
+
     def partners(self, own: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Those of the others that a set links with, and how similar they are to it."""
+        others = others[self.may_link(own, others)]
         shingles = self.shingles[self.bounds[own] : self.bounds[own + 1]]
         self.marks[shingles] = True
         is_shared = self.marks[self.shingles[ragged.ranges(self.bounds[others], self.sizes[others])]]
