@@ -105,8 +105,10 @@ def measures_by_selection(ads: DataFrame, sales: DataFrame, selections: DataFram
             f"least(datediff(last, {first_day}) + 1, {days}) AS stop",
         )
     )
+    # Spark's size estimates ignore that a setting turns into dozens of blocks, so it would broadcast them all.
+    blocks = _block_totals(cells, first_day, each_length).hint("merge")
     summed = aggregate(
-        _covering_blocks(ranges, each_length).join(_block_totals(cells, first_day, each_length), list(BLOCK)),
+        _covering_blocks(ranges, each_length).join(blocks, list(BLOCK)),
         [f"setting.{column} AS {column}" for column in FILTER],
         *(f"""{total(name, where="reading = 'selected'")} AS {name}""" for name in SUMS),
         f"""{total("total_spend", where="reading = 'all_regions'")} AS all_regions_spend""",

@@ -10,9 +10,10 @@ from adtally.dashboard.measures import evaluate_measures, mom_spend_change
 from adtally.dashboard.selections import measures_by_selection
 from adtally.operators.filters import Slicers
 from adtally.reports import audits, rankings, views
+from adtally.sources.scratch import pin, stage
 from adtally.warehouse.campaign_history import campaign_status_history
 from adtally.warehouse.star import observed_dates
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, final_plan
 from tests.exports import day, table
 
 SELECTIONS = "selection_id bigint, date_from date, date_to date, brand string, region_name string"
@@ -157,3 +158,11 @@ def test_blocks_cover_each_day_of_a_range_once(spark, worked_sales, days):
     found = measures_by_selection(ads, worked_sales, table(spark, SELECTIONS, chosen))
     expected = [(n, float(sum(x * x for x in range(low, high + 1)))) for n, (low, high) in enumerate(ranges)]
     assert_same_rows(found.select("selection_id", "total_spend"), expected)
+
+
+def test_the_blocks_of_selections_are_never_broadcast(spark, worked_ads, worked_sales, monkeypatch):
+    plans = []
+    monkeypatch.setattr("adtally.dashboard.selections.pin", lambda rows: plans.append(final_plan(rows)) or pin(rows))
+    logged = stage(table(spark, SELECTIONS, [(1, day(1), day(1, 31), "Brand A", None)]))
+    assert measures_by_selection(worked_ads, worked_sales, logged).first().total_spend == 190
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
