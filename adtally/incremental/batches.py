@@ -1,14 +1,19 @@
 """Batches of raw rows: cutting history into them, and finding the stored rows that one can touch."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from adtally.cleaning.copies import ROW_KEY, with_row_key
 from adtally.cleaning.rows import parse_rows
 from adtally.functions.calendar import date_literal
+from adtally.operators.joins import broadcast_if_few
+from adtally.operators.months import MonthSizes, month_sizes
 from adtally.sources.batch_log import Batch
 from adtally.sources.feeds import RECEIVED_AT, Feed
+from adtally.sources.scratch import pin
 
 
 def calendar_batches(raw: DataFrame, months: int) -> Iterator[tuple[date, DataFrame]]:
@@ -19,7 +24,7 @@ def calendar_batches(raw: DataFrame, months: int) -> Iterator[tuple[date, DataFr
         yield day, raw.where(f"{RECEIVED_AT} >= {first} AND {RECEIVED_AT} < add_months({first}, {months})")
 
 
-def in_months(months: Sequence[date]) -> str:
+def in_months(months: Collection[date]) -> str:
     return f"month_start IN ({', '.join(map(date_literal, months))})" if months else "false"
 
 
@@ -31,5 +36,36 @@ def in_months_of(raw: DataFrame, feed: Feed) -> str:
     return in_months(parse_rows(raw, feed).selectExpr("collect_set(trunc(date, 'month'))").first()[0])
 
 
+def dated_rows(raw: DataFrame, feed: Feed, *keep: str) -> DataFrame:
+    """The parsed rows that have a ``date_id``, with row keys. Copies stay, so this takes no shuffle."""
+    parsed = parse_rows(with_row_key(raw), feed, [*ROW_KEY, *keep])
+    # Generated, not projected, so that the filter doesn't parse the date a second time.
+    return parsed.selectExpr("* EXCEPT (date)", "explode(array(date)) AS date_id").where("date_id IS NOT NULL")
+
+
+def months_of(raw: DataFrame, feed: Feed) -> MonthSizes:
+    """The months on which raw rows report, with their numbers of rows.
+
+    Copies and restatements share their report date, so a load reads only these months of what it has stored.
+    """
+    return month_sizes(dated_rows(raw, feed).selectExpr("trunc(date_id, 'month') AS month_start"))
+
+
+def on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows whose ``date_id`` occurs in ``others``. The calendar bounds what is broadcast."""
+    return rows.join(F.broadcast(others.select("date_id").distinct()), "date_id", "left_semi")
+
+
+def sent_again(stored: DataFrame, raw: DataFrame, feed: Feed, *columns: str) -> DataFrame:
+    """The row key and ``columns`` of the stored rows of which ``raw`` holds a copy, ready for an anti join.
+
+    Only late rows, those of a day already stored, can be such copies. They are usually few, and then neither the
+    stored keys nor the batch's rows are shuffled.
+    """
+    late = pin(on_days_of(dated_rows(raw, feed), stored).select(*ROW_KEY).distinct())
+    copied = stored.join(broadcast_if_few(late), list(ROW_KEY), "left_semi")
+    return broadcast_if_few(pin(copied.select(*ROW_KEY, *columns)))
+
+
 def write_by_month(batch: Batch, table: str, rows: DataFrame) -> DataFrame:
     return batch.write(table, rows.hint("rebalance", "month_start"), ["month_start"])

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adtally.cleaning.copies import ROW_KEY, ROW_KEY_SCHEMA
 from adtally.cleaning.outliers import EITHER_FLAG, Baseline
-from adtally.cleaning.rows import clean_ad_rows, clean_sales
+from adtally.cleaning.rows import ROW_RATIOS, clean_ad_rows, clean_sales, with_row_ratios
 from adtally.functions.arithmetic import total
-from adtally.incremental.batches import in_months, in_months_of
+from adtally.incremental.batches import dated_rows, in_months, months_of, sent_again
 from adtally.operators.frames import aggregate, small_table, union_all
 from adtally.operators.joins import JoinFigures, lookup_join
 from adtally.operators.ordering import number_rows
@@ -32,22 +32,27 @@ REPORT_SCHEMA = """batch_start date, month_start date, added_ad_rows bigint, add
 
 @dataclass(frozen=True)
 class _Arm:
-    """A feed's way into the star: its fact, and the dimension of its labels."""
+    """A feed's way into the star: its fact, and the dimension of its labels.
+
+    ``complete`` adds the derived columns that ``clean`` leaves out, once the rows have reached their place.
+    """
 
     feed: Feed
     clean: Callable[[DataFrame], DataFrame]
     fact: str
     dimension: str
     labels: Sequence[str]
+    complete: Callable[[DataFrame], DataFrame]
 
 
 _ARMS = (
     _Arm(
         ADS,
-        lambda raw: as_ad_rows(clean_ad_rows(raw, keep=ROW_KEY)),
+        lambda raw: as_ad_rows(clean_ad_rows(raw, keep=ROW_KEY)).drop(*ROW_RATIOS),
         "fact_campaign_performance",
         "dim_campaign",
         star.CAMPAIGN_KEY_ORDER,
+        with_row_ratios,
     ),
     _Arm(
         STORE,
@@ -55,6 +60,7 @@ _ARMS = (
         "fact_sales",
         "dim_channel",
         star.CHANNEL_LABELS,
+        lambda sales: sales,
     ),
 )
 
@@ -79,14 +85,19 @@ class WarehouseLoad:
         """Append the unseen rows and their new labels. Returns those rows, and the next free value of both keys."""
         row_id, label_id = checks.PRIMARY_KEYS[arm.fact], checks.PRIMARY_KEYS[arm.dimension]
         free = {key: earlier[-1].entry["free_ids"][key] if earlier else 1 for key in (row_id, label_id)}
-        seen = self._log.read(arm.fact, f"{ROW_KEY_SCHEMA}, month_start date", earlier)
-        unseen = stage(arm.clean(raw).join(seen.where(in_months_of(raw, arm.feed)), list(ROW_KEY), "left_anti"))
+        months, unseen = months_of(raw, arm.feed), arm.clean(raw)
+        if earlier:
+            seen = self._log.read(arm.fact, f"{ROW_KEY_SCHEMA}, date_id date, month_start date", earlier)
+            unseen = unseen.join(sent_again(seen.where(in_months(months)), raw, arm.feed), list(ROW_KEY), "left_anti")
 
+        # Copies bring no new labels, so these come from the raw rows, and the clean ones go straight into the fact.
+        labels = stage(aggregate(dated_rows(raw, arm.feed), arm.labels, "count(*) AS row_count"))
         read_dimension = partial(self._log.read, arm.dimension, STORED_SCHEMAS[arm.dimension])
-        new_labels = unseen.select(*arm.labels).distinct().join(read_dimension(earlier), list(arm.labels), "left_anti")
-        batch.write(arm.dimension, number_rows(new_labels, arm.labels, label_id, start=free[label_id]))
-        keyed = star.storage_order(lookup_join(unseen, read_dimension([*earlier, batch]), arm.labels), label_id)
-        added = batch.write(arm.fact, star.with_row_id(keyed, row_id, start=free[row_id]), ["month_start"])
+        new_labels = labels.drop("row_count").join(read_dimension(earlier).hint("merge"), list(arm.labels), "left_anti")
+        batch.write(arm.dimension, number_rows(stage(new_labels), arm.labels, label_id, start=free[label_id]))
+        keyed = star.with_dimension_key(unseen, read_dimension([*earlier, batch]), arm.labels, labels)
+        facts = arm.complete(star.storage_order(keyed, label_id, months))
+        added = batch.write(arm.fact, star.with_row_id(facts, row_id, start=free[row_id]), ["month_start"])
         next_free = added.selectExpr(*(f"greatest(max({key}) + 1, {value}L) AS {key}" for key, value in free.items()))
         return added, next_free.first().asDict()
 

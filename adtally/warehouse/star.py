@@ -1,17 +1,21 @@
 """Dimensions and facts, built from ad rows and sales rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from adtally.cleaning.rows import AD_METRICS
 from adtally.functions.calendar import CALENDAR_FIELDS, calendar_columns
 from adtally.operators.frames import union_all
-from adtally.operators.joins import lookup_join
+from adtally.operators.joins import JoinFigures, lookup_join
+from adtally.operators.months import MonthSizes, gather_small_months
 from adtally.operators.ordering import number_rows
 
 CAMPAIGN_LABELS = ("brand", "campaign_name", "status", "region")
 CAMPAIGN_KEY_ORDER = ("brand", "campaign_name", "region", "status")
 CHANNEL_LABELS = ("brand", "sales_channel")
 SALES_COLUMNS = ("order_id", "brand", "region", "total_sales_inr", "returns_inr", "total_orders", "net_revenue_inr")
+_LABEL_KEY = ("_label_key_1", "_label_key_2")
 
 
 def observed_dates(*feeds: DataFrame) -> DataFrame:
@@ -38,9 +42,30 @@ def with_row_id(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
     return rows.selectExpr(f"monotonically_increasing_id() + {start:d}L AS {name}", "*")
 
 
-def storage_order(rows: DataFrame, dimension_key: str) -> DataFrame:
-    """Evenly sized pieces of one month each, sorted so that filters on day and brand skip most of a file."""
-    return rows.hint("rebalance", "month_start").sortWithinPartitions("month_start", "date_id", dimension_key)
+def with_dimension_key(
+    rows: DataFrame, dimension: DataFrame, labels: Sequence[str], label_counts: DataFrame | None = None
+) -> DataFrame:
+    """Join rows to the dimension of their ``labels``.
+
+    The rows travel with a 128-bit hash in place of their labels, and get them back from the dimension. Known
+    ``label_counts``, with a rough ``row_count`` for each combination, spare a pass over the rows.
+    """
+    key = [f"xxhash64({seed}, {', '.join(labels)}) AS {name}" for seed, name in enumerate(_LABEL_KEY)]
+
+    def hashed(side: DataFrame) -> DataFrame:
+        return side.where(" AND ".join(f"{label} IS NOT NULL" for label in labels)).selectExpr("*", *key)
+
+    lean, lookup = hashed(rows).drop(*labels), hashed(dimension)
+    figures = None if label_counts is None else JoinFigures.of(hashed(label_counts), lookup, _LABEL_KEY, "row_count")
+    return lookup_join(lean, lookup, _LABEL_KEY, spread_by=lean.columns, figures=figures).drop(*_LABEL_KEY)
+
+
+def storage_order(rows: DataFrame, dimension_key: str, months: MonthSizes | None = None) -> DataFrame:
+    """Evenly sized pieces of one month each, sorted so that filters on day and brand skip most of a file.
+
+    Given the sizes of the ``months``, the large ones are sorted where they lie.
+    """
+    return gather_small_months(rows, months).sortWithinPartitions("month_start", "date_id", dimension_key)
 
 
 def fact_campaign_performance(ads: DataFrame, campaigns: DataFrame, for_storage: bool = False) -> DataFrame:

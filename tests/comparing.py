@@ -2,6 +2,7 @@
 
 import io
 import math
+import re
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
@@ -64,3 +65,11 @@ def final_plan(result: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         result.explain()
     return printed.getvalue().rpartition("== Initial Plan ==")[0] or printed.getvalue()
+
+
+def shuffled_columns(result: DataFrame) -> list[set[str]]:
+    """For each shuffle in the plan, the names of the columns that it moves."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    inputs = re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)$", printed.getvalue(), re.MULTILINE)
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.session import changed_settings, get_session
+from adtally.sources.releases import Release
 from adtally.sources.scratch import pin
 from adtally.warehouse.rows import read_flagged_ads, read_sales
 from tests.exports import WORKED_ADS, WORKED_ORDERS, write_exports
@@ -53,6 +54,25 @@ def as_if_large(with_settings) -> None:
     )
 
 
+@pytest.fixture
+def with_large_months(monkeypatch) -> None:
+    """Let a month of three rows count as large."""
+    monkeypatch.setattr("adtally.operators.months.LEAST_ROWS_OF_LARGE_MONTH", 3)
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict[str, DataFrame]:
+    """The rows last handed over to be stored under each table name, with the plan that makes them."""
+    tables, write = {}, Release.write
+
+    def record(release, table, rows, *layout):
+        tables[table] = rows
+        return write(release, table, rows, *layout)
+
+    monkeypatch.setattr(Release, "write", record)
+    return tables
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return data_folder("sf0.001")

@@ -17,7 +17,7 @@ from adtally.sources.feeds import ADS, STORE, read_feed
 from adtally.sources.releases import Release
 from adtally.warehouse import star
 from adtally.warehouse.catalog import open_warehouse
-from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows, shuffled_columns
 from tests.exports import WORKED_ADS, ad, day, order, write_exports
 
 
@@ -132,3 +132,17 @@ def test_a_maintained_warehouse_equals_a_rebuilt_one_and_keeps_its_keys(spark, r
     keys = ("perf_id", "sale_id", "campaign_id", "channel_id")
     for name, rows in {**rebuilt.tables, **rebuilt.views}.items():
         assert_same_rows({**maintained.tables, **maintained.views}[name].drop(*keys), rows.drop(*keys))
+
+
+def test_new_facts_find_their_keys_without_labels_or_ratios(
+    spark, raw, tmp_path, as_if_large, with_large_months, written
+):
+    load = WarehouseLoad(spark, str(tmp_path))
+    load.apply({ADS: raw(WORKED_ADS[0])}, day(1))
+    load.apply({ADS: raw(*WORKED_ADS)}, day(4))
+    shuffles = shuffled_columns(written["fact_campaign_performance"])
+    joined = [columns for columns in shuffles if {"_salt", "spend_inr"} <= columns]
+    assert joined and not any("campaign_name" in columns for columns in joined)
+    assert not any("roas" in columns for columns in shuffles)
+    clean = clean_campaigns(raw(*WORKED_ADS)).withColumnRenamed("date", "date_id")
+    assert_same_rows(open_warehouse(spark, str(tmp_path)).ads.select(*clean.columns), clean)
