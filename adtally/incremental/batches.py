@@ -10,7 +10,7 @@ from adtally.cleaning.copies import ROW_KEY, with_row_key
 from adtally.cleaning.rows import parse_rows
 from adtally.functions.calendar import date_literal
 from adtally.operators.joins import broadcast_if_few
-from adtally.operators.months import MonthSizes, month_sizes
+from adtally.operators.months import MonthSizes, gather_small_months, month_sizes
 from adtally.sources.batch_log import Batch
 from adtally.sources.feeds import RECEIVED_AT, Feed
 from adtally.sources.scratch import pin
@@ -67,5 +67,5 @@ def sent_again(stored: DataFrame, raw: DataFrame, feed: Feed, *columns: str) ->
     return broadcast_if_few(pin(copied.select(*ROW_KEY, *columns)))
 
 
-def write_by_month(batch: Batch, table: str, rows: DataFrame) -> DataFrame:
-    return batch.write(table, rows.hint("rebalance", "month_start"), ["month_start"])
+def write_by_month(batch: Batch, table: str, rows: DataFrame, months: MonthSizes | None = None) -> DataFrame:
+    return batch.write(table, gather_small_months(rows, months), ["month_start"])

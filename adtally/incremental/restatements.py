@@ -8,11 +8,12 @@ from adtally.cleaning.copies import ROW_KEY, ROW_KEY_SCHEMA
 from adtally.cleaning.rows import clean_ad_rows
 from adtally.functions.arithmetic import ratio, total
 from adtally.functions.calendar import calendar_columns
-from adtally.incremental.batches import in_months_of, write_by_month
+from adtally.incremental.batches import dated_rows, in_months, months_of, on_days_of, sent_again, write_by_month
 from adtally.operators.frames import aggregate, union_all
+from adtally.operators.joins import broadcast_if_few
 from adtally.reports.views import AD_MEASURES
 from adtally.sources.batch_log import BatchLog
-from adtally.sources.feeds import ADS
+from adtally.sources.feeds import ADS, RECEIVED_AT
 from adtally.sources.keyed_table import KeyedTable
 from adtally.sources.scratch import pin
 from adtally.warehouse.rows import as_ad_rows
@@ -24,10 +25,13 @@ VERSION_SCHEMA = """ad_id bigint, date_id date, brand string, campaign_name stri
     spend_inr double, impressions double, clicks double, purchases double, conversion_value_inr double,
     arrived_at timestamp_ntz"""
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_RESULTS = ("purchases", "conversion_value_inr", "spend_inr", "impressions", "clicks")
+
 # The least of these wins: the latest arrival, then the fullest results, then the first labels.
 _PRECEDENCE = f"""struct(
-    TIMESTAMP_NTZ '1970-01-01' - arrived_at,
-    -purchases, -conversion_value_inr, -spend_inr, -impressions, -clicks,
+    {_EPOCH} - arrived_at AS age,
+    {", ".join(f"-{result} AS {result}" for result in _RESULTS)},
     {", ".join(CAMPAIGN_LABELS)}
 )"""
 
@@ -59,16 +63,26 @@ class LatestAdDays:
 
         A row keeps the arrival of its first copy, so an old version that is sent again doesn't win.
         """
-        stored = self._received().where(in_months_of(raw, ADS))
-        clean = as_ad_rows(clean_ad_rows(raw, keep=["ad_id", "arrived_at", *ROW_KEY])).select(*stored.columns)
-        came_before = [*(clean[half] == stored[half] for half in ROW_KEY), stored.arrived_at <= clean.arrived_at]
-        unseen = pin(clean.join(stored, came_before, "left_anti"))
-        if unseen.isEmpty():
+        months = months_of(raw, ADS)
+        stored = self._received().where(in_months(months))
+        known = sent_again(stored, raw, ADS, "arrived_at")
+        arrivals = dated_rows(raw, ADS, f"CAST({RECEIVED_AT} AS timestamp_ntz) AS arrived_at")
+        if _unless_came_before(arrivals, known).isEmpty():
             return
+        clean = as_ad_rows(clean_ad_rows(raw, keep=["ad_id", "arrived_at", *ROW_KEY])).select(*stored.columns)
         batch = self._table.log.begin()
-        new = write_by_month(batch, "received", unseen).where("ad_id IS NOT NULL")
-        restated = stored.join(new.select(*AD_DAY).distinct(), list(AD_DAY), "left_semi")
-        self._table.upsert(best_versions(_first_copies(new.unionByName(restated))), batch)
+        new = write_by_month(batch, "received", _unless_came_before(clean, known), months).where("ad_id IS NOT NULL")
+        late = pin(on_days_of(new, stored).select(*AD_DAY, *ROW_KEY))
+        late_ad_days = broadcast_if_few(late.select(*AD_DAY).distinct())
+        restated = on_days_of(stored, late).join(late_ad_days, list(AD_DAY), "left_semi")
+        # A stored version that is among the new ones has had its arrival corrected, and counts there.
+        others = restated.join(broadcast_if_few(late.select(*ROW_KEY)), list(ROW_KEY), "left_anti")
+        self._table.upsert(best_versions(union_all([new, _first_copies(others)])), batch)
+
+
+def _unless_came_before(rows: DataFrame, known: DataFrame) -> DataFrame:
+    came_before = [*(rows[half] == known[half] for half in ROW_KEY), known.arrived_at <= rows.arrived_at]
+    return rows.join(known, came_before, "left_anti")
 
 
 def _first_copies(received: DataFrame) -> DataFrame:
@@ -78,8 +92,11 @@ def _first_copies(received: DataFrame) -> DataFrame:
 
 def best_versions(ads: DataFrame) -> DataFrame:
     """The winning version of each ad's day among distinct ad rows with ``ad_id`` and ``arrived_at``."""
-    best = f"min_by(struct({', '.join(VERSION)}), {_PRECEDENCE}) AS best"
-    return aggregate(ads, AD_DAY, best, "count(*) AS versions").selectExpr(*AD_DAY, "best.*", "versions")
+    # The precedence holds the whole version, so it alone is sorted and shuffled.
+    best = aggregate(ads, AD_DAY, f"min({_PRECEDENCE}) AS best", "count(*) AS versions")
+    restored = {label: f"best.{label}" for label in CAMPAIGN_LABELS}
+    restored |= {result: f"-best.{result}" for result in _RESULTS} | {"arrived_at": f"{_EPOCH} - best.age"}
+    return best.selectExpr(*AD_DAY, *(f"{restored[name]} AS {name}" for name in VERSION), "versions")
 
 
 def restated_monthly_performance(ads: DataFrame) -> DataFrame:

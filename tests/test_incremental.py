@@ -146,3 +146,20 @@ def test_new_facts_find_their_keys_without_labels_or_ratios(
     assert not any("roas" in columns for columns in shuffles)
     clean = clean_campaigns(raw(*WORKED_ADS)).withColumnRenamed("date", "date_id")
     assert_same_rows(open_warehouse(spark, str(tmp_path)).ads.select(*clean.columns), clean)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_new_versions_are_stored_without_further_shuffles(
+    spark, raw, tmp_path, with_settings, with_large_months, written, broadcast_bytes
+):
+    with_settings({"spark.adtally.broadcastBytes": broadcast_bytes})
+    first, second, third = (datetime(2026, 1, number, 1, 2, 3, 456789) for number in (2, 3, 4))
+    ad_days = LatestAdDays(spark, str(tmp_path))
+    ad_days.apply(raw(ad(ad_id=1, received=third), ad(ad_id=1, spend="0", received=second)))
+    ad_days.apply(raw(ad(ad_id=1, received=first), ad(ad_id=2, received=third), ad(ad_id=2, day="2-1-2026")))
+    assert_same_rows(
+        ad_days.read().where("date_id = '2026-01-01'").select("ad_id", "spend_inr", "arrived_at", "versions"),
+        [(1, 0.0, second, 2), (2, 100.0, third, 1)],
+    )
+    moves_after_cleaning = sum("campaign_name" in columns for columns in shuffled_columns(written["received"]))
+    assert moves_after_cleaning == (0 if broadcast_bytes else 1)
