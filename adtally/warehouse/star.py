@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from adtally.cleaning.rows import AD_METRICS
+from adtally.cleaning.rows import AD_METRICS, ROW_RATIOS, row_ratio
 from adtally.functions.calendar import CALENDAR_FIELDS, calendar_columns
 from adtally.operators.frames import union_all
-from adtally.operators.joins import JoinFigures, lookup_join
-from adtally.operators.months import MonthSizes, gather_small_months
+from adtally.operators.joins import JoinFigures, broadcast_limit, lookup_join, size_in_memory
+from adtally.operators.months import MonthSizes, gather_small_months, month_sizes
 from adtally.operators.ordering import number_rows
 
 CAMPAIGN_LABELS = ("brand", "campaign_name", "status", "region")
@@ -68,15 +68,29 @@ def storage_order(rows: DataFrame, dimension_key: str, months: MonthSizes | None
     return gather_small_months(rows, months).sortWithinPartitions("month_start", "date_id", dimension_key)
 
 
+def _ads_in_storage_order(ads: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Key and order ad rows with one shuffle of their bulk: by month, or by campaign if there are too many of those.
+
+    Ratios are worked out again afterwards, and travel only with the rows from whose amounts they don't follow.
+    """
+    follow = " AND ".join(f"{name} <=> {row_ratio(name)}" for name in ROW_RATIOS)
+    lean = ads.selectExpr("*", f"if({follow}, NULL, struct({', '.join(ROW_RATIOS)})) AS _own").drop(*ROW_RATIOS)
+    months = month_sizes(ads) if size_in_memory(campaigns) > broadcast_limit(ads.sparkSession) else None
+    ordered = storage_order(with_dimension_key(lean, campaigns, CAMPAIGN_LABELS), "campaign_id", months)
+    ratios = (f"if(_own IS NULL, {row_ratio(name)}, _own.{name}) AS {name}" for name in ROW_RATIOS)
+    return ordered.selectExpr("* EXCEPT (_own)", *ratios)
+
+
 def fact_campaign_performance(ads: DataFrame, campaigns: DataFrame, for_storage: bool = False) -> DataFrame:
     """One fact row per ad row, with its calendar and campaign keys.
 
     ``for_storage`` also keeps the labels and ``month_start``, and orders the rows for writing.
     """
-    keyed = lookup_join(ads, campaigns, CAMPAIGN_LABELS)
     columns = ["date_id", "campaign_id", *AD_METRICS]
     if for_storage:
-        keyed, columns = storage_order(keyed, "campaign_id"), [*columns, *CAMPAIGN_LABELS, "month_start"]
+        keyed, columns = _ads_in_storage_order(ads, campaigns), [*columns, *CAMPAIGN_LABELS, "month_start"]
+    else:
+        keyed = lookup_join(ads, campaigns, CAMPAIGN_LABELS)
     return with_row_id(keyed.selectExpr(*columns), "perf_id")
 
 

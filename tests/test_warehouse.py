@@ -16,7 +16,7 @@ from adtally.sources.feeds import ADS, STORE
 from adtally.sources.releases import current_release, published_releases, replace_table
 from adtally.warehouse import checks, star
 from adtally.warehouse.catalog import open_warehouse
-from tests.comparing import assert_same_rows, final_plan
+from tests.comparing import assert_same_rows, final_plan, shuffled_columns
 from tests.exports import day
 
 
@@ -176,3 +176,13 @@ def test_a_conversation_on_the_command_line_follows_its_own_answers(warehouse_di
     assert cli.main(["ask", warehouse_dir, *questions]) == 0
     printed = capsys.readouterr().out
     assert all(words in printed for words in ("Tof_Sale: CPC INR 10.00", "Tof_Sale: ROAS 2.17", "India: ROAS 2.17"))
+
+
+def test_the_ad_fact_is_shuffled_once_and_keeps_given_ratios(worked_ads, as_if_large, with_large_months):
+    ads = worked_ads.where("month_start = '2026-01-01'").selectExpr(
+        "* EXCEPT (roas)", "CASE spend_inr WHEN 40 THEN 7d WHEN 50 THEN NULL ELSE roas END AS roas"
+    )
+    fact = star.fact_campaign_performance(ads, star.dim_campaign(ads), for_storage=True)
+    (moved,) = (columns for columns in shuffled_columns(fact) if "spend_inr" in columns)
+    assert not moved & {"roas", "campaign_name"}
+    assert_same_rows(fact.select(*ads.columns), ads)
