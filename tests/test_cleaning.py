@@ -102,3 +102,11 @@ def test_copies_merge_without_sorting_and_only_named_labels_travel(spark, worked
     plan = final_plan(read_ads(spark, worked_dir, ["region"]).select("region", "spend_inr"))
     (exchange,) = (line for line in plan.splitlines() if "Exchange" in line)
     assert "SortAggregate" not in plan and exchange.count("#") == len(["region", *ROW_KEY])
+
+
+def test_only_the_watched_ratio_is_staged(spark, worked_dir):
+    clean = clean_campaigns(read_feed(spark, worked_dir, ADS))
+    staged = spark.read.parquet(*clean.inputFiles())
+    assert {"ctr_pct", "cpc_inr", "cpm_inr", "roas", "roi_pct"} & set(staged.columns) == {"cpc_inr"}
+    unflagged = clean_ad_rows(read_feed(spark, worked_dir, ADS))
+    assert_same_rows(clean.drop("is_unusual_spend", "is_unusual_cpc"), unflagged)
