@@ -2,11 +2,40 @@
 
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from adtally.cleaning.copies import ROW_KEY
 
+BYTES_PER_RUN = 32 * 1024 * 1024
+ROWS_PER_BATCH = 10_000
+
+
+def _sorted_run(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    rows = pa.Table.from_batches(batches)
+    keys = np.column_stack([rows[half].to_numpy() for half in ROW_KEY])
+    order = np.argsort(keys[:, 0].astype(np.uint64).byteswap())
+    keys, is_first = keys[order], np.ones(len(order), bool)
+    is_first[1:] = (keys[1:] != keys[:-1]).any(axis=1)
+    return rows.take(order[is_first]).to_batches(ROWS_PER_BATCH)
+
+
+def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut a task's rows into runs of bounded size, each without copies and in the byte order of its keys.
+
+    The state store keeps keys in that order, and finds and adds neighbouring ones faster than scattered ones.
+    """
+    run, size = [], 0
+    for batch in batches:
+        run.append(batch)
+        size += batch.nbytes
+        if size >= BYTES_PER_RUN:
+            yield from _sorted_run(run)
+            run, size = [], 0
+    if run:
+        yield from _sorted_run(run)
+
 
 def first_copies(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The row key and ``columns`` of the rows whose key has not come before. The state holds only the keys.
@@ -14,11 +43,5 @@ def first_copies(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
     On a stream, ``dropDuplicates`` sends every copy to the one task that holds its key. So copies that lie
     close together are dropped first, where they are, and one row sent countless times swamps no task.
     """
-    key = list(ROW_KEY)
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~batch.select(key).to_pandas().duplicated()))
-
-    rows = stream.selectExpr(*key, *columns)
-    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates(key)
+    rows = stream.selectExpr(*ROW_KEY, *columns)
+    return rows.mapInArrow(drop_nearby_copies, rows.schema).dropDuplicates(list(ROW_KEY))

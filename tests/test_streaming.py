@@ -2,15 +2,17 @@
 
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from adtally.sources.feeds import ADS, STORE
+from adtally.sources.feeds import ADS, STORE, read_feed
 from adtally.sources.releases import Release
 from adtally.streaming.alerts import AnomalyAlerts
 from adtally.streaming.deliveries import Deliveries
+from adtally.streaming.first_copies import drop_nearby_copies
 from adtally.streaming.tables import CleanCampaigns, OrderLedger, QualityMonitor, SpendVsRevenue
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, final_plan
 from tests.exports import ad, day, order, write_rows
 
 
@@ -28,6 +30,13 @@ def job_of(spark, tmp_path):
     return lambda kind: kind(spark, Deliveries(f"{tmp_path}/in", files_per_batch=1), f"{tmp_path}/out")
 
 
+@pytest.fixture
+def plan_of(job_of, worked_dir, monkeypatch):
+    """The plan of a job's changes, run on the worked exports as a single batch."""
+    monkeypatch.setattr(Deliveries, "stream", lambda _, spark, feed: read_feed(spark, worked_dir, feed))
+    return lambda kind: final_plan(job_of(kind)._changes())
+
+
 def stop_while_storing(job, after_publishing: bool) -> None:
     publish = Release.publish
 
@@ -104,3 +113,19 @@ def test_the_quality_monitor_resumes_and_counts_each_raw_row_once(deliver, job_o
     deliver(ADS, ad(), ad(spend="junk"))
     expected = [("ads", day(3, 20), 4, 1, 3, 0, 1), ("store", day(3, 20), 1, 0, 0, 1, 0)]
     assert_same_rows(job_of(QualityMonitor).catch_up(), expected)
+
+
+def test_dropping_undated_rows_parses_no_date_again(plan_of):
+    filters = [line for line in plan_of(SpendVsRevenue).splitlines() if " Filter " in line]
+    assert filters and not any("report_date" in line for line in filters)
+
+
+def test_keys_reach_the_state_in_byte_order_and_in_bounded_runs(monkeypatch):
+    batches = [pa.record_batch({"row_key_1": keys, "row_key_2": [7, 7, 7]}) for keys in ([-1, 2, 2], [2, 256, 1])]
+
+    def passed_on() -> list[int]:
+        return pa.Table.from_batches(drop_nearby_copies(iter(batches)))["row_key_1"].to_pylist()
+
+    assert passed_on() == [256, 1, 2, -1]
+    monkeypatch.setattr("adtally.streaming.first_copies.BYTES_PER_RUN", 1)
+    assert passed_on() == [2, -1, 256, 1, 2]
