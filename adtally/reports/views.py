@@ -87,7 +87,7 @@ def daily_detail(ads: DataFrame, daily_sales: DataFrame, figures: JoinFigures |
     ``daily_sales`` should be stored or pinned, and is measured unless the join's ``figures`` are given.
     """
     row_id = ["perf_id"] if "perf_id" in ads.columns else []
-    return lookup_join(ads, daily_sales, BRAND_DAY, "left", row_id, figures).selectExpr(
+    return lookup_join(ads, daily_sales, BRAND_DAY, "left", row_id, figures, unique=True).selectExpr(
         "date_id",
         *calendar_columns(*CALENDAR_FIELDS),
         "brand",

@@ -13,7 +13,7 @@ from adtally.reports import audits, rankings, views
 from adtally.sources.scratch import pin, stage
 from adtally.warehouse.campaign_history import campaign_status_history
 from adtally.warehouse.star import observed_dates
-from tests.comparing import assert_same_rows, final_plan
+from tests.comparing import assert_same_rows, final_plan, shuffled_columns
 from tests.exports import day, table
 
 SELECTIONS = "selection_id bigint, date_from date, date_to date, brand string, region_name string"
@@ -166,3 +166,10 @@ def test_the_blocks_of_selections_are_never_broadcast(spark, worked_ads, worked_
     logged = stage(table(spark, SELECTIONS, [(1, day(1), day(1, 31), "Brand A", None)]))
     assert measures_by_selection(worked_ads, worked_sales, logged).first().total_spend == 190
     assert plans and not any("BroadcastExchange" in plan for plan in plans)
+
+
+def test_daily_detail_shuffles_ad_rows_only_for_store_columns(worked_ads, worked_sales, as_if_large):
+    detail = views.daily_detail(worked_ads, pin(views.sales_by_brand_day(worked_sales)))
+    assert shuffled_columns(detail.select("campaign_name", "spend_inr").where("spend_inr > 50")) == []
+    assert len(shuffled_columns(detail.groupBy("campaign_status").sum("spend_inr"))) == 1
+    assert detail.selectExpr("count(*)", "sum(store_sales_inr)").first() == (6, 2100)
