@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adtally.cleaning import profiles
 from adtally.cleaning.outliers import Baseline
 from adtally.cleaning.rows import baseline_of_parsed_ads, clean_campaigns, clean_sales, repair_ads, repair_sales
-from adtally.session import run_together
+from adtally.session import bounded_tasks, run_together
 from adtally.sources.feeds import ADS, FEEDS, STORE, Feed, read_feed
 from adtally.sources.releases import Release, begin_release
 from adtally.sources.scratch import pin, stage
@@ -34,7 +34,8 @@ def clean_feeds(
 ) -> Release:
     """Publish ``campaigns_clean`` and ``sales_clean``, with ``quality_report`` and four profiles beside them."""
     release = begin_release(spark, output_dir, run_name)
-    results = run_together(spark, [partial(_clean_and_count, rows, feed, release) for feed, rows in raw.items()])
+    with bounded_tasks(*raw.values()):
+        results = run_together(spark, [partial(_clean_and_count, rows, feed, release) for feed, rows in raw.items()])
     tables = {feed.name: clean for feed, (clean, _) in zip(raw, results)}
     counters = {feed: counted for feed, (_, counted) in zip(raw, results)}
     report = {
@@ -61,12 +62,14 @@ def clean_exports(spark: SparkSession, data_dir: str, output_dir: str) -> Releas
 def store_clean_tables(spark: SparkSession, data_dir: str, output_dir: str) -> Release:
     """Publish just the two clean tables of the exports in ``data_dir``, without counting the repairs."""
     release = begin_release(spark, output_dir)
-    run_together(
-        spark,
-        [
-            lambda: release.write("campaigns_clean", clean_campaigns(read_feed(spark, data_dir, ADS))),
-            lambda: release.write("sales_clean", clean_sales(read_feed(spark, data_dir, STORE))),
-        ],
-    )
+    ads, orders = read_feed(spark, data_dir, ADS), read_feed(spark, data_dir, STORE)
+    with bounded_tasks(ads, orders):
+        run_together(
+            spark,
+            [
+                lambda: release.write("campaigns_clean", clean_campaigns(ads)),
+                lambda: release.write("sales_clean", clean_sales(orders)),
+            ],
+        )
     release.publish()
     return release

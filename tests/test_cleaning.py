@@ -11,6 +11,7 @@ from adtally.cleaning.quarantine import dropped_rows
 from adtally.cleaning.rows import clean_ad_rows, clean_campaigns
 from adtally.plans.cleaning_run import clean_exports
 from adtally.sources.feeds import ADS, read_feed
+from adtally.sources.scratch import stage
 from adtally.warehouse.rows import read_ads
 from tests.comparing import assert_same_rows, final_plan
 from tests.exports import MORNING, ad, day, table, write_exports
@@ -110,3 +111,16 @@ def test_only_the_watched_ratio_is_staged(spark, worked_dir):
     assert {"ctr_pct", "cpc_inr", "cpm_inr", "roas", "roi_pct"} & set(staged.columns) == {"cpc_inr"}
     unflagged = clean_ad_rows(read_feed(spark, worked_dir, ADS))
     assert_same_rows(clean.drop("is_unusual_spend", "is_unusual_cpc"), unflagged)
+
+
+def test_the_cleaning_run_takes_more_tasks_for_more_rows(spark, tmp_path, monkeypatch):
+    def tasks() -> list[str | None]:
+        return [spark.conf.get(f"spark.sql.{name}", None) for name in ("shuffle.partitions", "files.minPartitionNum")]
+
+    before, during = tasks(), []
+    monkeypatch.setattr("adtally.session.ROWS_PER_TASK", 10)
+    monkeypatch.setattr("adtally.plans.cleaning_run.stage", lambda rows: during.append(tasks()) or stage(rows))
+    exports = write_exports(tmp_path / "in", [ad(ad_id=number) for number in range(95)])
+    assert clean_exports(spark, exports, f"{tmp_path}/out").read("campaigns_clean").count() == 95
+    assert during == [["10", "10"]] * 2
+    assert tasks() == before
