@@ -9,7 +9,7 @@ from adtally.cleaning.copies import ROW_KEY, ROW_KEY_SCHEMA, with_row_key
 from adtally.cleaning.outliers import EITHER_FLAG, OUTLIER_FLAGS, Baseline
 from adtally.cleaning.rows import CAMPAIGNS_CLEAN_SCHEMA, clean_ad_rows
 from adtally.functions.calendar import date_literal
-from adtally.incremental.batches import in_months_of, write_by_month
+from adtally.incremental.batches import in_months, months_of, sent_again, write_by_month
 from adtally.operators.frames import small_table, union_all
 from adtally.session import run_together
 from adtally.sources.batch_log import Batch, BatchLog
@@ -71,11 +71,17 @@ class AdLoad:
         if same_period and receipts.isEmpty():
             return
         batch, stored = self._log.begin(), self._rows()
-        clean = clean_ad_rows(raw, keep=ROW_KEY).selectExpr("*", "trunc(date, 'month') AS month_start")
-        unseen = clean.join(stored.where(in_months_of(raw, ADS)), list(ROW_KEY), "left_anti")
+        months = months_of(raw, ADS)
+        unseen = clean_ad_rows(raw, keep=ROW_KEY).selectExpr("*", "trunc(date, 'month') AS month_start")
+        if earlier:
+            seen = stored.where(in_months(months)).withColumnRenamed("date", "date_id")
+            unseen = unseen.join(sent_again(seen, raw, ADS), list(ROW_KEY), "left_anti")
         inserted, raw_rows = run_together(
             self.spark,
-            [lambda: write_by_month(batch, "inserted", unseen), lambda: batch.write("receipts", receipts).count()],
+            [
+                lambda: write_by_month(batch, "inserted", unseen, months),
+                lambda: batch.write("receipts", receipts).count(),
+            ],
         )
         summary = inserted.selectExpr(*Baseline.aggregates(), f"count_if(date < {date_literal(batch_start)})").first()
         before = Baseline.from_values(earlier[-1].entry["baseline"]) if earlier else Baseline()

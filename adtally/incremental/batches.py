@@ -28,14 +28,6 @@ def in_months(months: Collection[date]) -> str:
     return f"month_start IN ({', '.join(map(date_literal, months))})" if months else "false"
 
 
-def in_months_of(raw: DataFrame, feed: Feed) -> str:
-    """A filter on ``month_start`` for the months on which raw rows report.
-
-    Copies and restatements share their report date, so a load reads only these months of what it has stored.
-    """
-    return in_months(parse_rows(raw, feed).selectExpr("collect_set(trunc(date, 'month'))").first()[0])
-
-
 def dated_rows(raw: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     """The parsed rows that have a ``date_id``, with row keys. Copies stay, so this takes no shuffle."""
     parsed = parse_rows(with_row_key(raw), feed, [*ROW_KEY, *keep])
@@ -67,5 +59,5 @@ def sent_again(stored: DataFrame, raw: DataFrame, feed: Feed, *columns: str) ->
     return broadcast_if_few(pin(copied.select(*ROW_KEY, *columns)))
 
 
-def write_by_month(batch: Batch, table: str, rows: DataFrame, months: MonthSizes | None = None) -> DataFrame:
+def write_by_month(batch: Batch, table: str, rows: DataFrame, months: MonthSizes) -> DataFrame:
     return batch.write(table, gather_small_months(rows, months), ["month_start"])

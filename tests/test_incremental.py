@@ -163,3 +163,14 @@ def test_new_versions_are_stored_without_further_shuffles(
     )
     moves_after_cleaning = sum("campaign_name" in columns for columns in shuffled_columns(written["received"]))
     assert moves_after_cleaning == (0 if broadcast_bytes else 1)
+
+
+def test_a_batch_with_resent_rows_is_shuffled_only_to_merge_its_copies(
+    spark, raw, tmp_path, with_settings, with_large_months, written
+):
+    with_settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    load, rows = AdLoad(spark, str(tmp_path)), [ad(ad_id=number, day=f"{number}-1-2026") for number in range(1, 6)]
+    load.apply(raw(*rows[:2]), day(1))
+    load.apply(raw(*rows[1:]), day(4))
+    assert len(shuffled_columns(written["inserted"])) == 1
+    assert_same_rows(load.read(), clean_campaigns(raw(*rows)))
