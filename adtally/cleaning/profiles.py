@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from adtally.cleaning.rows import parse_distinct_rows
+from adtally.functions import cells
 from adtally.functions.cells import UNKNOWN, is_missing
 from adtally.operators.frames import as_rows, union_all
 from adtally.sources.feeds import ADS, Feed, Kind
@@ -18,6 +19,11 @@ def parse_for_profiling(raw: DataFrame, feed: Feed) -> DataFrame:
     return parse_distinct_rows(raw, feed, "count(*) AS copies", *missing)
 
 
+def with_bad_numbers(raw: DataFrame, feed: Feed) -> DataFrame:
+    """The raw rows that have a missing, unparseable or negative number. Copies of a row all do, or none does."""
+    return raw.where(" OR ".join(cells.needs_repair(cells.number(n.raw)) for n in feed.of_kind(Kind.NUMBER)))
+
+
 def count_defects(parsed: DataFrame, feed: Feed, *further_aggregates: str) -> DataFrame:
     """One row of counters for the result of ``parse_for_profiling``. Cells count only in dated rows."""
     defects = {f"{label}_unknown": f"{label} = '{UNKNOWN}'" for label in feed.labels}

@@ -1,15 +1,16 @@
 """Cleaning and profiling, run on the exports in a folder. What they store goes to the shared scratch folder."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.cleaning import profiles, quarantine, rows
 from adtally.operators.frames import union_all
-from adtally.session import run_together
+from adtally.session import bounded_tasks, run_together
 from adtally.sources.feeds import ADS, FEEDS, STORE, Feed, read_feed
 from adtally.sources.releases import begin_release, replace_table
-from adtally.sources.scratch import scratch_folder
+from adtally.sources.scratch import pin, scratch_folder
 
 
 def clean_campaigns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -37,28 +38,44 @@ def quarantine_dropped_rows(spark: SparkSession, data_dir: str, output_dir: str
     return union_all(losses)
 
 
-def _counters(spark: SparkSession, data_dir: str) -> profiles.Counters:
-    return {
-        feed: profiles.count_defects(profiles.parse_for_profiling(read_feed(spark, data_dir, feed), feed), feed)
-        for feed in FEEDS
-    }
+def _count_defects(raw: DataFrame, feed: Feed) -> DataFrame:
+    return profiles.count_defects(profiles.parse_for_profiling(raw, feed), feed)
+
+
+def _count_without_labels(raw: DataFrame, feed: Feed) -> DataFrame:
+    return _count_defects(raw, feed.with_texts(()))
+
+
+def _count_bad_numbers(raw: DataFrame, feed: Feed) -> DataFrame:
+    return _count_without_labels(profiles.with_bad_numbers(raw, feed), feed)
+
+
+def _profile(
+    spark: SparkSession,
+    data_dir: str,
+    count: Callable[[DataFrame, Feed], DataFrame],
+    report: Callable[[profiles.Counters], DataFrame],
+) -> DataFrame:
+    exports = {feed: read_feed(spark, data_dir, feed) for feed in FEEDS}
+    with bounded_tasks(*exports.values()):
+        return pin(report({feed: count(raw, feed) for feed, raw in exports.items()}))
 
 
 def duplicate_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact copies in each raw feed."""
-    return profiles.duplicate_profile(_counters(spark, data_dir))
+    return _profile(spark, data_dir, _count_without_labels, profiles.duplicate_profile)
 
 
 def date_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's rows without a usable date, and the span of its valid dates."""
-    return profiles.date_profile(_counters(spark, data_dir))
+    return _profile(spark, data_dir, _count_without_labels, profiles.date_profile)
 
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing, unparseable and negative cells in every number column, before repair."""
-    return profiles.numeric_profile(_counters(spark, data_dir))
+    return _profile(spark, data_dir, _count_bad_numbers, profiles.numeric_profile)
 
 
 def unknown_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every label column, the clean rows whose label ends up as Unknown."""
-    return profiles.unknown_profile(_counters(spark, data_dir))
+    return _profile(spark, data_dir, _count_defects, profiles.unknown_profile)

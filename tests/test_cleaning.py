@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from adtally.cleaning import queries
+from adtally.cleaning import profiles, queries
 from adtally.cleaning.copies import ROW_KEY
 from adtally.cleaning.outliers import Baseline, flag_outliers
 from adtally.cleaning.quarantine import dropped_rows
@@ -124,3 +124,15 @@ def test_the_cleaning_run_takes_more_tasks_for_more_rows(spark, tmp_path, monkey
     assert clean_exports(spark, exports, f"{tmp_path}/out").read("campaigns_clean").count() == 95
     assert during == [["10", "10"]] * 2
     assert tasks() == before
+
+
+def test_the_numeric_profile_groups_only_rows_with_bad_numbers(spark, tmp_path, monkeypatch):
+    grouped, parse = {}, profiles.parse_for_profiling
+    monkeypatch.setattr(
+        profiles, "parse_for_profiling", lambda raw, feed: grouped.setdefault(feed.name, parse(raw, feed))
+    )
+    # The faulty cells are made up for the test.
+    faulty = [ad(spend=None), ad(spend="NA"), ad(spend="7d"), ad(spend="-1"), ad(spend="-1", brand="BRAND A")]
+    exports = write_exports(tmp_path, [*faulty, ad(spend="-0"), *(ad(ad_id=number) for number in range(20))])
+    assert ("ads", "spend_inr", 1, 1, 2) in queries.numeric_profile(spark, exports).collect()
+    assert grouped["ads"].count() == 4 and "campaign_name" not in grouped["ads"].columns
