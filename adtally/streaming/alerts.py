@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from adtally.cleaning.copies import ROW_KEY
 from adtally.cleaning.outliers import EITHER_FLAG, OUTLIER_FLAGS, OUTLIER_LIMIT, Baseline
+from adtally.cleaning.rows import repair_ads
 from adtally.functions.arithmetic import beyond, z_score
+from adtally.functions.cells import label
 from adtally.operators.frames import aggregate, small_table, union_all
 from adtally.sources.feeds import ADS, RECEIVED_AT
 from adtally.streaming.first_copies import first_copies
@@ -13,6 +15,9 @@ from adtally.streaming.job import UpsertJob
 
 ALERT_COLUMNS = ("date_id", "brand", "campaign_name", "region", "spend_inr", "cpc_inr")
 
+# Labels decide no alert and cost most to clean, so they travel as written and are cleaned in the alerts.
+_LABELS_AS_WRITTEN = f"struct({', '.join(f'{field.raw} AS {field.clean}' for field in ADS.texts)})"
+
 
 class AnomalyAlerts(UpsertJob):
     """Rows whose spend or cost per click is unusual among the clean rows of all earlier arrival days.
@@ -30,7 +35,9 @@ class AnomalyAlerts(UpsertJob):
     def _changes(self) -> DataFrame:
         # Of copies within one batch, any one may get through. So the day of every copy travels along,
         # and the earliest is picked when the batch is stored.
-        ads = self._clean_ads().withColumnRenamed("date", "date_id")
+        keep = [*ROW_KEY, RECEIVED_AT]
+        parsed = self._parsed(ADS, [*keep, f"{_LABELS_AS_WRITTEN} AS written"]).drop(*ADS.labels)
+        ads = repair_ads(parsed.select("*", "written.*"), keep).withColumnRenamed("date", "date_id")
         days = ads.selectExpr(*ROW_KEY, f"date({RECEIVED_AT}) AS arrival_date")
         return union_all([first_copies(ads, ALERT_COLUMNS), days])
 
@@ -65,7 +72,8 @@ class AnomalyAlerts(UpsertJob):
             )
             dated = arrivals.where("date_id IS NOT NULL")
             judged = dated.join(F.broadcast(self._baselines(changes, days)), "arrival_date")
-            alerts = judged.selectExpr(*arrivals.columns, *flags).where(EITHER_FLAG)
+            columns = (f"{label(name)} AS {name}" if name in ADS.labels else name for name in arrivals.columns)
+            alerts = judged.selectExpr(*columns, *flags).where(EITHER_FLAG)
             self._table.upsert(alerts, batch_id=batch_id, days=_last_day_and_rest(days))
         finally:
             arrivals.unpersist()

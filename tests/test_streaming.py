@@ -129,3 +129,16 @@ def test_keys_reach_the_state_in_byte_order_and_in_bounded_runs(monkeypatch):
     assert passed_on() == [256, 1, 2, -1]
     monkeypatch.setattr("adtally.streaming.first_copies.BYTES_PER_RUN", 1)
     assert passed_on() == [2, -1, 256, 1, 2]
+
+
+def test_labels_are_not_cleaned_before_rows_are_judged(plan_of):
+    assert "initcap" not in plan_of(AnomalyAlerts)
+
+
+def test_alerts_have_clean_labels(deliver, job_of):
+    monday, tuesday = datetime(2026, 1, 5), datetime(2026, 1, 6)
+    spike = {"brand": " bRAND b ", "country": "none", "spend": "5000", "received": tuesday}
+    usual = [ad(spend=spend, received=monday) for spend in ("90", "110")]
+    deliver(ADS, *usual, ad(name=None, **spike), ad(name="#N/A", **spike))
+    alerts = job_of(AnomalyAlerts).catch_up()
+    assert alerts.select("brand", "campaign_name", "region").collect() == [("Brand B", "Unknown", "Unknown")]
