Read each delivery once in maintain_warehouse

Symptom: Every batch went back to its raw rows for months, late keys, labels and cleaning, then rescanned the facts for ids, counts, dates and hot keys.
Evidence: At sf0.01, six batches scanned the exports 48 times and read 1,432,049 rows in 568 stages; at sf0.1, 9,535,307 rows were read by the fourth batch.
Fix: Clean a batch once into staged rows that all steps share, and take ids, counts, dates and hot keys from daily totals instead of the facts.
Effect: at 1 GB of input CPU 3316 -> 2620 s, shuffle 6.49 -> 6.91 GB, spill 0.00 -> 0.00 GB, read 13.16 -> 9.76 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 12388 -> 9754 s, shuffle 40.12 -> 41.97 GB, spill 0.00 -> 0.00 GB, read 78.67 -> 57.18 GB, longest task 59 -> 66 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 3104 -> 2609 s, shuffle 6.55 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 13.07 -> 9.68 GB, longest task 21 -> 25 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -4,7 +4,6 @@ from collections.abc import Collection, Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adtally.cleaning.copies import ROW_KEY, with_row_key
 from adtally.cleaning.rows import parse_rows
@@ -13,7 +12,7 @@ from adtally.operators.joins import broadcast_if_few
 from adtally.operators.months import MonthSizes, gather_small_months, month_sizes
 from adtally.sources.batch_log import Batch
 from adtally.sources.feeds import RECEIVED_AT, Feed
-from adtally.sources.scratch import pin
+from adtally.sources.scratch import pin, stage
 
 
 def calendar_batches(raw: DataFrame, months: int) -> Iterator[tuple[date, DataFrame]]:
@@ -28,33 +27,55 @@ def in_months(months: Collection[date]) -> str:
     return f"month_start IN ({', '.join(map(date_literal, months))})" if months else "false"
 
 
-def dated_rows(raw: DataFrame, feed: Feed, *keep: str) -> DataFrame:
-    """The parsed rows that have a ``date_id``, with row keys. Copies stay, so this takes no shuffle."""
-    parsed = parse_rows(with_row_key(raw), feed, [*ROW_KEY, *keep])
+def stage_by_day(clean: DataFrame) -> DataFrame:
+    """Clean a batch once for all steps of a load. In order of day, so that a look at its late rows skips the rest."""
+    return stage(clean.sortWithinPartitions("date_id"))
+
+
+def dated_rows(rows: DataFrame, feed: Feed, *keep: str) -> DataFrame:
+    """The parsed rows that have a ``date_id``, with row keys. Copies stay, so this takes no shuffle.
+
+    ``rows`` are raw, or clean with their row keys. The latter are not parsed again, and keep all their columns.
+    """
+    if {"date_id", *ROW_KEY} <= set(rows.columns):
+        return rows
+    parsed = parse_rows(with_row_key(rows), feed, [*ROW_KEY, *keep])
     # Generated, not projected, so that the filter doesn't parse the date a second time.
     return parsed.selectExpr("* EXCEPT (date)", "explode(array(date)) AS date_id").where("date_id IS NOT NULL")
 
 
-def months_of(raw: DataFrame, feed: Feed) -> MonthSizes:
-    """The months on which raw rows report, with their numbers of rows.
+def months_of(rows: DataFrame, feed: Feed) -> MonthSizes:
+    """The months on which a batch's raw or clean rows report, with their numbers of rows.
 
     Copies and restatements share their report date, so a load reads only these months of what it has stored.
     """
-    return month_sizes(dated_rows(raw, feed).selectExpr("trunc(date_id, 'month') AS month_start"))
+    return month_sizes(dated_rows(rows, feed).selectExpr("trunc(date_id, 'month') AS month_start"))
+
+
+def days_of(rows: DataFrame) -> list[date]:
+    """The values of ``date_id``. The calendar bounds their number."""
+    return [day for (day,) in rows.select("date_id").distinct().collect() if day]
 
 
-def on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows whose ``date_id`` occurs in ``others``. The calendar bounds what is broadcast."""
-    return rows.join(F.broadcast(others.select("date_id").distinct()), "date_id", "left_semi")
+def on_days_of(rows: DataFrame, others: DataFrame | Collection[date]) -> DataFrame:
+    """The rows whose ``date_id`` occurs in ``others``, a table or its days, by a filter that reaches the scan."""
+    days = days_of(others) if isinstance(others, DataFrame) else others
+    column, values = "date_id", [date_literal(day) for day in days]
+    if any(day.year == 1582 for day in days):
+        # Dates reach the scan by way of the old calendar, which lacks ten days of that year. Day numbers lose none.
+        column, values = f"unix_date({column})", [f"unix_date({value})" for value in values]
+    return rows.where(f"{column} IN ({', '.join(values)})" if values else "false")
 
 
-def sent_again(stored: DataFrame, raw: DataFrame, feed: Feed, *columns: str) -> DataFrame:
-    """The row key and ``columns`` of the stored rows of which ``raw`` holds a copy, ready for an anti join.
+def sent_again(
+    stored: DataFrame, rows: DataFrame, feed: Feed, *columns: str, days: Collection[date] | None = None
+) -> DataFrame:
+    """The row key and ``columns`` of the stored rows of which ``rows`` hold a copy, ready for an anti join.
 
     Only late rows, those of a day already stored, can be such copies. They are usually few, and then neither the
-    stored keys nor the batch's rows are shuffled.
+    stored keys nor the batch's rows are shuffled. Known ``days`` of the stored rows spare a pass over them.
     """
-    late = pin(on_days_of(dated_rows(raw, feed), stored).select(*ROW_KEY).distinct())
+    late = pin(on_days_of(dated_rows(rows, feed), stored if days is None else days).select(*ROW_KEY).distinct())
     copied = stored.join(broadcast_if_few(late), list(ROW_KEY), "left_semi")
     return broadcast_if_few(pin(copied.select(*ROW_KEY, *columns)))
 

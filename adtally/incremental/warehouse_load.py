@@ -1,9 +1,11 @@
 """The recurring load: new deliveries of either feed go into a stored star schema, which is never rebuilt."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,13 +13,15 @@ from adtally.cleaning.copies import ROW_KEY, ROW_KEY_SCHEMA
 from adtally.cleaning.outliers import EITHER_FLAG, Baseline
 from adtally.cleaning.rows import ROW_RATIOS, clean_ad_rows, clean_sales, with_row_ratios
 from adtally.functions.arithmetic import total
-from adtally.incremental.batches import dated_rows, in_months, months_of, sent_again
+from adtally.functions.calendar import date_literal
+from adtally.incremental.batches import dated_rows, days_of, in_months, months_of, sent_again, stage_by_day
 from adtally.operators.frames import aggregate, small_table, union_all
 from adtally.operators.joins import JoinFigures, lookup_join
 from adtally.operators.ordering import number_rows
 from adtally.plans.warehouse_build import BrokenWarehouse
 from adtally.reports.views import BRAND_DAY, sales_by_brand_day
 from adtally.session import run_together
+from adtally.sources import files
 from adtally.sources.batch_log import Batch, BatchLog
 from adtally.sources.feeds import ADS, STORE, Feed
 from adtally.sources.scratch import stage
@@ -25,6 +29,8 @@ from adtally.warehouse import checks, star
 from adtally.warehouse.catalog import STORED_SCHEMAS, Warehouse
 from adtally.warehouse.rows import as_ad_rows, as_sales_rows
 
+AD_COUNTS = "ad_rows_by_brand_day"
+DAILY_SALES = "sales_by_brand_day"
 ADDED = ("added_ad_rows", "added_store_rows")
 REPORT_SCHEMA = """batch_start date, month_start date, added_ad_rows bigint, added_store_rows bigint, campaigns bigint,
     channels bigint, flagged_rows bigint, spend_inr double, net_revenue_inr double"""
@@ -65,6 +71,18 @@ _ARMS = (
 )
 
 
+class _Added(NamedTuple):
+    """What a batch appended to a fact: the rows, how many fall on each day, and the next free value of both keys."""
+
+    rows: DataFrame
+    day_sizes: dict[date, int]
+    free_ids: dict[str, int]
+
+    @property
+    def days(self) -> DataFrame:
+        return small_table(self.rows.sparkSession, [{"date_id": day} for day in self.day_sizes], "date_id date")
+
+
 @dataclass(frozen=True)
 class WarehouseLoad:
     """A warehouse that always equals a full build of all rows received so far, but whose keys never change.
@@ -81,25 +99,47 @@ class WarehouseLoad:
     def _log(self) -> BatchLog:
         return BatchLog(self.spark, self.folder)
 
-    def _extend(self, arm: _Arm, raw: DataFrame, batch: Batch, earlier: list[Batch]) -> tuple[DataFrame, dict]:
-        """Append the unseen rows and their new labels. Returns those rows, and the next free value of both keys."""
+    def _extend(self, arm: _Arm, raw: DataFrame, batch: Batch, earlier: list[Batch]) -> _Added:
+        """Append the unseen rows and their new labels, with one pass over ``raw``."""
         row_id, label_id = checks.PRIMARY_KEYS[arm.fact], checks.PRIMARY_KEYS[arm.dimension]
         free = {key: earlier[-1].entry["free_ids"][key] if earlier else 1 for key in (row_id, label_id)}
-        months, unseen = months_of(raw, arm.feed), arm.clean(raw)
-        if earlier:
+        clean = stage_by_day(arm.clean(raw))
+        months, unseen = months_of(clean, arm.feed), clean
+        if earlier and months:
             seen = self._log.read(arm.fact, f"{ROW_KEY_SCHEMA}, date_id date, month_start date", earlier)
-            unseen = unseen.join(sent_again(seen.where(in_months(months)), raw, arm.feed), list(ROW_KEY), "left_anti")
+            stored_days = self._stored_days(arm.feed, earlier, months)
+            resent = sent_again(seen.where(in_months(months)), clean, arm.feed, days=stored_days)
+            unseen = clean.join(resent, list(ROW_KEY), "left_anti")
 
-        # Copies bring no new labels, so these come from the raw rows, and the clean ones go straight into the fact.
-        labels = stage(aggregate(dated_rows(raw, arm.feed), arm.labels, "count(*) AS row_count"))
+        # Resent rows bring no new labels, so they need not be taken out here.
+        labels = stage(aggregate(dated_rows(clean, arm.feed), arm.labels, "count(*) AS row_count"))
         read_dimension = partial(self._log.read, arm.dimension, STORED_SCHEMAS[arm.dimension])
         new_labels = labels.drop("row_count").join(read_dimension(earlier).hint("merge"), list(arm.labels), "left_anti")
         batch.write(arm.dimension, number_rows(stage(new_labels), arm.labels, label_id, start=free[label_id]))
         keyed = star.with_dimension_key(unseen, read_dimension([*earlier, batch]), arm.labels, labels)
         facts = arm.complete(star.storage_order(keyed, label_id, months))
         added = batch.write(arm.fact, star.with_row_id(facts, row_id, start=free[row_id]), ["month_start"])
-        next_free = added.selectExpr(*(f"greatest(max({key}) + 1, {value}L) AS {key}" for key, value in free.items()))
-        return added, next_free.first().asDict()
+        highest = [f"max({key}) AS {key}" for key in free]
+        counted, size = added.selectExpr("*", "1L AS row_count"), "sum(row_count) AS row_count"
+        if arm.feed == ADS:
+            counted = batch.write(AD_COUNTS, aggregate(counted, BRAND_DAY, size, *highest))
+        days = aggregate(counted, ["date_id"], size, *highest).collect()
+        next_free = {key: max([value, *(day[key] + 1 for day in days)]) for key, value in free.items()}
+        return _Added(added, {day.date_id: day.row_count for day in days}, next_free)
+
+    def _ad_counts(self, batches: list[Batch]) -> DataFrame:
+        """The ``row_count`` of each batch's ads by brand and day. Only a batch stored without it has its facts read."""
+        counted = {batch: files.exists(self.spark, batch.table_path(AD_COUNTS)) for batch in batches}
+        keys = "date_id date, brand string"
+        counts = self._log.read(AD_COUNTS, f"{keys}, row_count bigint", list(filter(counted.get, batches)))
+        facts = self._log.read("fact_campaign_performance", keys, [batch for batch in batches if not counted[batch]])
+        return union_all([counts, facts.selectExpr(*BRAND_DAY, "1L AS row_count")])
+
+    def _stored_days(self, feed: Feed, batches: list[Batch], months: Collection[date]) -> list[date]:
+        """The days of some months on which a feed has facts, as its far smaller daily totals show them."""
+        daily = self._ad_counts(batches) if feed == ADS else self._log.read(DAILY_SALES, "date_id date", batches)
+        recent = daily.where(f"date_id >= {date_literal(min(months))}")
+        return days_of(recent.selectExpr("date_id", "trunc(date_id, 'month') AS month_start").where(in_months(months)))
 
     def apply(self, raw: Mapping[Feed, DataFrame], batch_start: date) -> None:
         """Take in new raw rows of either or both feeds. Rows that are already there, in any period, add nothing.
@@ -109,19 +149,19 @@ class WarehouseLoad:
         earlier, batch = self._log.batches(), self._log.begin()
         given = {arm.feed: small_table(self.spark, [], arm.feed.raw_schema) for arm in _ARMS} | dict(raw)
         jobs = [partial(self._extend, arm, given[arm.feed], batch, earlier) for arm in _ARMS]
-        (ads, free_ad_ids), (sales, free_sale_ids) = run_together(self.spark, jobs)
-        known_dates = self._log.read("dim_date", "date_id date", earlier)
-        added, baseline, *_ = run_together(
+        ads, sales = run_together(self.spark, jobs)
+        added = _added_by_month(ads, sales)
+        if earlier and not added:
+            return
+        dates, known_dates = star.dim_date(ads.days, sales.days), self._log.read("dim_date", "date_id date", earlier)
+        baseline, *_ = run_together(
             self.spark,
             [
-                lambda: _added_by_month(ads, sales),
-                lambda: Baseline.of(ads),
-                lambda: batch.write("dim_date", star.dim_date(ads, sales).join(known_dates, "date_id", "left_anti")),
-                lambda: batch.write("sales_by_brand_day", sales_by_brand_day(sales)),
+                lambda: Baseline.of(ads.rows),
+                lambda: batch.write("dim_date", dates.join(known_dates, "date_id", "left_anti")),
+                lambda: batch.write(DAILY_SALES, sales_by_brand_day(sales.rows)),
             ],
         )
-        if earlier and not added:
-            return
         if earlier:
             baseline = Baseline.from_values(earlier[-1].entry["baseline"]).merge(baseline)
         whole = Warehouse.of_batches([*earlier, batch], baseline)
@@ -129,13 +169,13 @@ class WarehouseLoad:
             self.spark,
             [
                 lambda: _month_figures(whole, list(added)),
-                lambda: JoinFigures.of(whole.ads, whole.daily_sales, BRAND_DAY),
+                lambda: JoinFigures.of(self._ad_counts([*earlier, batch]), whole.daily_sales, BRAND_DAY, "row_count"),
                 lambda: _verify(whole, Warehouse.of_batches([batch], baseline)),
             ],
         )
         batch.publish(
             baseline=baseline._asdict(),
-            free_ids=free_ad_ids | free_sale_ids,
+            free_ids=ads.free_ids | sales.free_ids,
             sales_join=sales_join,
             report=[{"batch_start": batch_start, **added[month["month_start"]], **month} for month in months],
         )
@@ -149,10 +189,12 @@ class WarehouseLoad:
         return small_table(self.spark, list(rows.values()), REPORT_SCHEMA)
 
 
-def _added_by_month(ads: DataFrame, sales: DataFrame) -> dict[date, dict]:
-    rows = union_all(feed.selectExpr("month_start", f"1 AS {name}") for feed, name in zip((ads, sales), ADDED))
-    counts = aggregate(rows, ["month_start"], *(f"count({name}) AS {name}" for name in ADDED))
-    return {row.month_start: row.asDict() for row in counts.collect()}
+def _added_by_month(ads: _Added, sales: _Added) -> dict[date, dict]:
+    months = defaultdict(lambda: dict.fromkeys(ADDED, 0))
+    for name, added in zip(ADDED, (ads, sales)):
+        for day, size in added.day_sizes.items():
+            months[day.replace(day=1)][name] += size
+    return dict(months)
 
 
 def _month_figures(warehouse: Warehouse, months: list[date]) -> list[dict]:

@@ -46,6 +46,12 @@ class JoinFigures(NamedTuple):
         """Measure both sides. Each of ``rows`` stands for ``weight`` rows of the join."""
         return cls(size_in_memory(lookup), _hot_keys(rows, keys, weight))
 
+    @classmethod
+    def for_one_join(cls, rows: DataFrame, lookup: DataFrame, keys: Sequence[str], weight: str = "1") -> "JoinFigures":
+        """As ``of``, for figures that are not kept: ``rows`` stay unread if this session broadcasts the lookup."""
+        size = size_in_memory(lookup)
+        return cls(size, _hot_keys(rows, keys, weight) if size > broadcast_limit(rows.sparkSession) else [])
+
 
 def lookup_join(
     rows: DataFrame,

@@ -26,5 +26,6 @@ def gather_small_months(rows: DataFrame, sizes: MonthSizes | None = None) -> Dat
         return rows.hint("rebalance", "month_start")
     if len(large) == len(sizes):
         return rows
-    stays = F.coalesce(F.col("month_start").isin(large), F.lit(False))
-    return rows.where(stays).union(rows.where(~stays).hint("rebalance", "month_start"))
+    # Plain comparisons, which Parquet can hold against its statistics to skip the other side's rows.
+    stays = F.col("month_start").isin(large)
+    return rows.where(stays).union(rows.where(~stays | F.isnull("month_start")).hint("rebalance", "month_start"))

@@ -56,7 +56,9 @@ def with_dimension_key(
         return side.where(" AND ".join(f"{label} IS NOT NULL" for label in labels)).selectExpr("*", *key)
 
     lean, lookup = hashed(rows).drop(*labels), hashed(dimension)
-    figures = None if label_counts is None else JoinFigures.of(hashed(label_counts), lookup, _LABEL_KEY, "row_count")
+    figures = None
+    if label_counts is not None:
+        figures = JoinFigures.for_one_join(hashed(label_counts), lookup, _LABEL_KEY, "row_count")
     return lookup_join(lean, lookup, _LABEL_KEY, spread_by=lean.columns, figures=figures).drop(*_LABEL_KEY)
 
 

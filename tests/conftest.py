@@ -4,6 +4,7 @@ import os
 from contextlib import ExitStack
 
 import pytest
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from adtally.session import changed_settings, get_session
@@ -73,6 +74,23 @@ def written(monkeypatch) -> dict[str, DataFrame]:
     return tables
 
 
+@pytest.fixture
+def count_reads(spark):
+    """Give a table a counter that rises whenever a job reads one of its rows."""
+
+    def counted(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+        reads = spark.sparkContext.accumulator(0)
+
+        def count(batches):
+            for batch in batches:
+                reads.add(batch.num_rows)
+                yield batch
+
+        return rows.mapInArrow(count, rows.schema), reads
+
+    return counted
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return data_folder("sf0.001")

@@ -6,13 +6,15 @@ import pytest
 
 from adtally.cleaning.rows import clean_campaigns
 from adtally.crosscheck import standalone_sql
-from adtally.incremental import queries
+from adtally.incremental import queries, warehouse_load
 from adtally.incremental.ad_load import AdLoad
 from adtally.incremental.campaign_keys import CampaignDimension
 from adtally.incremental.restatements import LatestAdDays
 from adtally.incremental.warehouse_load import WarehouseLoad
+from adtally.operators.joins import JoinFigures
 from adtally.plans.queries import build_warehouse
 from adtally.plans.warehouse_build import BrokenWarehouse
+from adtally.reports.views import BRAND_DAY
 from adtally.sources.feeds import ADS, STORE, read_feed
 from adtally.sources.releases import Release
 from adtally.warehouse import star
@@ -134,6 +136,33 @@ def test_a_maintained_warehouse_equals_a_rebuilt_one_and_keeps_its_keys(spark, r
         assert_same_rows({**maintained.tables, **maintained.views}[name].drop(*keys), rows.drop(*keys))
 
 
+def test_a_warehouse_load_reads_each_delivery_once_whatever_its_rows(spark, tmp_path, count_reads, with_large_months):
+    # Copies, empty cells and far-off dates, made up for the test.
+    ads = [*WORKED_ADS, ad(*[None] * 10), ad(None, "1-1-0226", None), ad(day="10-10-1582"), ad(day="31-12-9999")]
+    orders = [order(), order(), order(*[None] * 8), order(None, "2-2-2026", None, None)]
+    data_dir, folder = write_exports(tmp_path / "data", ads, orders), f"{tmp_path}/warehouse"
+    load = WarehouseLoad(spark, folder)
+    load.apply({ADS: read_feed(spark, data_dir, ADS).limit(1)}, day(1))
+    raw_ads, ad_reads = count_reads(read_feed(spark, data_dir, ADS))
+    raw_orders, order_reads = count_reads(read_feed(spark, data_dir, STORE))
+    load.apply({ADS: raw_ads, STORE: raw_orders}, day(1))
+    assert_matches_sql(load.report(), standalone_sql("maintain_warehouse"), data_dir)
+    assert_matches_sql(open_warehouse(spark, folder).tables["dim_date"], standalone_sql("dim_date"), data_dir)
+    assert (ad_reads.value, order_reads.value) == (len(ads), len(orders))
+
+
+def test_hot_days_come_from_stored_counts_or_else_from_the_facts(spark, raw, tmp_path, monkeypatch):
+    load = WarehouseLoad(spark, str(tmp_path))
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse_load, "AD_COUNTS", "elsewhere")
+        load.apply({ADS: raw(*(ad(ad_id=number) for number in range(5)))}, day(1))
+    load.apply({ADS: raw(ad(ad_id=9), *(ad(day="2-4-2026", ad_id=number) for number in range(4)))}, day(4))
+    warehouse = open_warehouse(spark, str(tmp_path))
+    measured = JoinFigures.of(warehouse.ads, warehouse.daily_sales, BRAND_DAY)
+    assert len(measured.hot_keys) == 2
+    assert_same_rows(map(dict.values, warehouse.sales_join.hot_keys), map(dict.values, measured.hot_keys))
+
+
 def test_new_facts_find_their_keys_without_labels_or_ratios(
     spark, raw, tmp_path, as_if_large, with_large_months, written
 ):

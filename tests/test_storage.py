@@ -1,15 +1,17 @@
 """Releases, keyed tables and scratch space."""
 
+from datetime import date
 from unittest.mock import Mock
 
 import pytest
 
+from adtally.incremental.batches import on_days_of, stage_by_day
 from adtally.sources import files, keyed_table
 from adtally.sources.batch_log import BatchLog
 from adtally.sources.keyed_table import KeyedTable
 from adtally.sources.releases import begin_release, current_release, read_table, replace_table
 from adtally.sources.scratch import scratch_folder, shared_folder
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, final_plan
 from tests.exports import table
 
 
@@ -66,6 +68,16 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert scratch_folder(spark, "trial").startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_a_filter_on_days_reaches_the_scan_and_loses_no_day(spark):
+    days = [date(226, 1, 1), date(1582, 10, 10), date(2026, 1, 1), date(9999, 12, 31)]
+    staged = stage_by_day(table(spark, "date_id date", [[day] for day in [*days, None]]))
+    for day in days:
+        assert on_days_of(staged, [day]).collect() == [(day,)]
+    assert on_days_of(staged, staged).count() == len(days)
+    assert on_days_of(staged, []).isEmpty()
+    assert "EqualTo(date_id,2026-01-01)" in final_plan(on_days_of(staged, [date(2026, 1, 1)]))
+
+
 def test_the_folder_that_the_session_names_comes_first():
     cluster = Mock()
     cluster.conf.get.return_value = "hdfs:///shared"
