@@ -8,12 +8,21 @@ from adtally.cleaning.copies import ROW_KEY, ROW_KEY_SCHEMA
 from adtally.cleaning.rows import clean_ad_rows
 from adtally.functions.arithmetic import ratio, total
 from adtally.functions.calendar import calendar_columns
-from adtally.incremental.batches import dated_rows, in_months, months_of, on_days_of, sent_again, write_by_month
+from adtally.incremental.batches import (
+    dated_rows,
+    days_of,
+    in_months,
+    months_of,
+    on_days_of,
+    sent_again,
+    stage_by_day,
+    write_by_month,
+)
 from adtally.operators.frames import aggregate, union_all
 from adtally.operators.joins import broadcast_if_few
 from adtally.reports.views import AD_MEASURES
 from adtally.sources.batch_log import BatchLog
-from adtally.sources.feeds import ADS, RECEIVED_AT
+from adtally.sources.feeds import ADS
 from adtally.sources.keyed_table import KeyedTable
 from adtally.sources.scratch import pin
 from adtally.warehouse.rows import as_ad_rows
@@ -63,21 +72,30 @@ class LatestAdDays:
 
         A row keeps the arrival of its first copy, so an old version that is sent again doesn't win.
         """
-        months = months_of(raw, ADS)
-        stored = self._received().where(in_months(months))
-        known = sent_again(stored, raw, ADS, "arrived_at")
-        arrivals = dated_rows(raw, ADS, f"CAST({RECEIVED_AT} AS timestamp_ntz) AS arrived_at")
-        if _unless_came_before(arrivals, known).isEmpty():
+        received = self._received()
+        clean = as_ad_rows(clean_ad_rows(raw, keep=["ad_id", "arrived_at", *ROW_KEY])).select(*received.columns)
+        arrivals = dated_rows(stage_by_day(clean), ADS)
+        months = months_of(arrivals, ADS)
+        stored = received.where(in_months(months))
+        stored_days = days_of(stored)
+        if stored_days:
+            arrivals = _unless_came_before(arrivals, sent_again(stored, arrivals, ADS, "arrived_at", days=stored_days))
+        if arrivals.isEmpty():
             return
-        clean = as_ad_rows(clean_ad_rows(raw, keep=["ad_id", "arrived_at", *ROW_KEY])).select(*stored.columns)
         batch = self._table.log.begin()
-        new = write_by_month(batch, "received", _unless_came_before(clean, known), months).where("ad_id IS NOT NULL")
-        late = pin(on_days_of(new, stored).select(*AD_DAY, *ROW_KEY))
-        late_ad_days = broadcast_if_few(late.select(*AD_DAY).distinct())
-        restated = on_days_of(stored, late).join(late_ad_days, list(AD_DAY), "left_semi")
-        # A stored version that is among the new ones has had its arrival corrected, and counts there.
-        others = restated.join(broadcast_if_few(late.select(*ROW_KEY)), list(ROW_KEY), "left_anti")
-        self._table.upsert(best_versions(union_all([new, _first_copies(others)])), batch)
+        versions = write_by_month(batch, "received", arrivals, months).where("ad_id IS NOT NULL")
+        if stored_days:
+            versions = union_all([versions, _other_versions(stored, on_days_of(versions, stored_days))])
+        self._table.upsert(best_versions(versions), batch)
+
+
+def _other_versions(stored: DataFrame, late_rows: DataFrame) -> DataFrame:
+    """The stored versions with which late rows compete."""
+    late = pin(late_rows.select(*AD_DAY, *ROW_KEY))
+    late_ad_days = broadcast_if_few(late.select(*AD_DAY).distinct())
+    restated = on_days_of(stored, late).join(late_ad_days, list(AD_DAY), "left_semi")
+    # A stored version that is among the new ones has had its arrival corrected, and counts there.
+    return _first_copies(restated.join(broadcast_if_few(late.select(*ROW_KEY)), list(ROW_KEY), "left_anti"))
 
 
 def _unless_came_before(rows: DataFrame, known: DataFrame) -> DataFrame:

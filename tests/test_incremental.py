@@ -96,6 +96,24 @@ def test_the_latest_version_wins_and_a_resent_one_does_not(spark, raw, tmp_path)
     assert ad_days.set_aside().count() == 1
 
 
+def test_a_merge_reads_each_batch_once_whatever_its_rows(spark, raw, tmp_path, count_reads, with_large_months):
+    # Copies, empty cells and far-off dates, made up for the test.
+    first = [ad(ad_id=1), ad(ad_id=1), ad(), ad(None, "10-10-1582", None, ad_id=2), ad(day="31-12-9999", ad_id=2)]
+    undated = [ad(*[None] * 10), ad(day="31-02-2026", ad_id=1)]
+    later = [*first, ad(ad_id=1, spend=None), ad(day="10-10-1582", ad_id=2, received=datetime(2026, 4, 1))]
+    ad_days, passes = LatestAdDays(spark, f"{tmp_path}/merged"), []
+    ad_days.apply(raw())
+    for rows in (first, undated, later, later):
+        batch, reads = count_reads(raw(*rows))
+        ad_days.apply(batch)
+        passes.append(reads.value / len(rows))
+    data_dir = write_exports(tmp_path / "data", first + undated + later)
+    assert_matches_sql(ad_days.read(), standalone_sql("merge_ad_restatements"), data_dir)
+    assert ad_days.set_aside().count() == 1
+    assert len(list(tmp_path.glob("merged/log/*.json"))) == 2
+    assert passes == [1, 1, 1, 1]
+
+
 @pytest.mark.parametrize(
     "query",
     [
