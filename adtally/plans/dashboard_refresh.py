@@ -1,13 +1,16 @@
 """The dashboard refresh: all ten datasets from one warehouse state and one set of slicers."""
 
+from collections.abc import Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adtally.dashboard import datasets
+from adtally.dashboard.measures import STORE_SUMS
 from adtally.functions.arithmetic import total, totals
 from adtally.operators.filters import NO_SLICERS, Slicers
-from adtally.operators.frames import aggregate, union_all
+from adtally.operators.frames import union_all
 from adtally.reports.views import AD_MEASURES
 from adtally.session import run_together
 from adtally.sources.releases import begin_release
@@ -16,29 +19,49 @@ from adtally.warehouse.catalog import Warehouse
 from adtally.warehouse.star import CAMPAIGN_LABELS
 
 
+def _sum_up(
+    fact: DataFrame, labels: Sequence[str], amounts: Iterable[str], slicers: Slicers
+) -> tuple[DataFrame, DataFrame]:
+    """A fact's totals by ``labels`` within the date range, and by day from the month before it, from one pass.
+
+    Both keep the labels that the slicers look at, and every region if that is among ``labels``.
+    """
+    needed = (slicers.without("region") if "region" in labels else slicers).with_month_before()
+    rows = needed.apply(fact).withColumn("in_range", Slicers(slicers.date_from, slicers.date_to).condition(fact))
+    label_keys, day_keys = [*dict.fromkeys([*labels, *slicers.labels]), "in_range"], ["date_id", *slicers.labels]
+    groups = rows.groupingSets([label_keys, day_keys], *label_keys, "date_id")
+    sums = pin(groups.agg(*map(F.expr, ["grouping(date_id) = 0 AS is_day", *totals(*amounts)])))
+    days = sums.where("is_day").selectExpr("*", "trunc(date_id, 'month') AS month_start")
+    return sums.where("NOT is_day AND in_range"), days
+
+
 def publish_dashboard(warehouse: Warehouse, output_dir: str, slicers: Slicers = NO_SLICERS) -> DataFrame:
     """Write each dataset to its own folder and publish them together, so that the pages always agree.
 
     Returns each dataset's page, and its row count and total spend as read back.
     """
-    ads, sales = warehouse.ads, warehouse.sales
-    # Seven datasets need no dates beyond the slicer, and share one pass over the ad fact.
-    selected = slicers.without("region").apply(ads)
-    campaigns = pin(aggregate(selected, CAMPAIGN_LABELS, *totals(*AD_MEASURES)))
+    spark, calendar = warehouse.ads.sparkSession, warehouse.tables["dim_date"]
+    (campaigns, ad_days), (channels, store_days) = run_together(
+        spark,
+        [
+            lambda: _sum_up(warehouse.ads, CAMPAIGN_LABELS, AD_MEASURES, slicers),
+            lambda: _sum_up(warehouse.sales, ["sales_channel"], STORE_SUMS.values(), slicers.without("ad_brand")),
+        ],
+    )
     labels = slicers.without("date_from", "date_to")
     visuals = {
-        "executive_kpis": (1, partial(datasets.executive_kpis, ads, sales, slicers, warehouse.tables["dim_date"])),
-        "daily_trend": (1, partial(datasets.daily_trend, ads, slicers)),
+        "executive_kpis": (1, partial(datasets.executive_kpis, ad_days, store_days, slicers, calendar)),
+        "daily_trend": (1, partial(datasets.daily_trend, ad_days, slicers)),
         "top_campaigns_by_spend": (1, partial(datasets.top_campaigns_by_spend, campaigns, labels)),
         "status_breakdown": (2, partial(datasets.status_breakdown, campaigns, labels)),
         "brand_spend_mix": (2, partial(datasets.brand_spend_mix, campaigns, labels)),
         "region_matrix": (2, partial(datasets.region_matrix, campaigns, labels)),
-        "channel_revenue": (2, partial(datasets.channel_revenue, sales, slicers)),
+        "channel_revenue": (2, partial(datasets.channel_revenue, channels, labels)),
         "campaign_funnel": (3, partial(datasets.campaign_funnel, campaigns, labels)),
         "campaign_scatter": (3, partial(datasets.campaign_scatter, campaigns, labels)),
         "audience_kpis": (3, partial(datasets.audience_kpis, campaigns, labels)),
     }
-    release = begin_release(ads.sparkSession, output_dir)
+    release = begin_release(spark, output_dir)
 
     def store(name: str) -> DataFrame:
         page, build = visuals[name]

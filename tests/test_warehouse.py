@@ -1,8 +1,10 @@
 """Building, verifying and reopening the warehouse, and the jobs and commands on top of it."""
 
+from functools import reduce
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from adtally import cli
 from adtally.cleaning.queries import clean_campaigns, clean_sales
@@ -14,8 +16,9 @@ from adtally.plans.dashboard_refresh import publish_dashboard
 from adtally.plans.warehouse_build import BrokenWarehouse, build_warehouse
 from adtally.sources.feeds import ADS, STORE
 from adtally.sources.releases import current_release, published_releases, replace_table
+from adtally.sources.scratch import pin
 from adtally.warehouse import checks, star
-from adtally.warehouse.catalog import open_warehouse
+from adtally.warehouse.catalog import Warehouse, open_warehouse
 from tests.comparing import assert_same_rows, final_plan, shuffled_columns
 from tests.exports import day
 
@@ -135,6 +138,36 @@ def test_the_slicers_reach_every_published_dataset(spark, warehouse, tmp_path):
     assert_same_rows(channels, [("Online Store", 500.0, 450.0), ("Social", 200.0, 200.0)])
 
 
+@pytest.mark.parametrize(
+    "slicers",
+    [
+        Slicers(),
+        Slicers(day(2, 2), day(3, 14)),
+        Slicers(date_from=day(2), brand="Brand A", region="India"),
+        Slicers(region="India", ad_brand="Brand A"),
+        Slicers(brand="Nobody"),
+    ],
+)
+def test_one_pass_over_each_fact_gives_every_dataset(spark, warehouse, tmp_path, count_reads, slicers):
+    tables, reads, sizes = dict(warehouse.tables), [], []
+    for name, rows in {"fact_campaign_performance": warehouse.ads, "fact_sales": warehouse.sales}.items():
+        # Repeated rows with null cells, made up for the test.
+        blanks = [{"date_id"}, {"campaign_name", "sales_channel", "region", "clicks", "total_sales_inr"}]
+        odd = (rows.selectExpr(*("NULL" if cell in blank else cell for cell in rows.columns)) for blank in blanks)
+        tables[name], counter = count_reads(reduce(DataFrame.union, odd, rows).coalesce(1))
+        reads.append(counter)
+        sizes.append(3 * rows.count())
+    listed = publish_dashboard(Warehouse(tables.get), str(tmp_path), slicers).collect()
+    assert [counter.value for counter in reads] == sizes
+
+    ads, sales = pin(tables["fact_campaign_performance"]), pin(tables["fact_sales"])
+    inputs = {"executive_kpis": [ads, sales], "channel_revenue": [sales]}
+    assert len(listed) == 10
+    for name, *_ in listed:
+        from_the_facts = getattr(datasets, name)(*inputs.get(name, [ads]), slicers)
+        assert_same_rows(current_release(spark, str(tmp_path)).read(name), from_the_facts)
+
+
 def test_the_csv_refresh_resumes_and_counts_resent_records_once(spark, tmp_path, monkeypatch):
     headers = [field.header for field in ADS.fields]
     cells = ["a", "1-1-2026", "c", "active", "India", "10", "1", "1", "1", "30"]
